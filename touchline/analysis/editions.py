@@ -63,7 +63,7 @@ def edition_summary(tournaments: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def scoring_cube(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Outcomes and goals by decade and stage, with subtotals. `grain` tells those from real nulls."""
+    """Outcomes and goals by decade and stage. `grain` tells subtotals from real nulls."""
     result, goals = F.col("result"), F.col("home_team_score") + F.col("away_team_score")
     # The cube copies its input four times, so it is given cells instead of matches.
     cells = (

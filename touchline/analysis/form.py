@@ -1,6 +1,6 @@
 """Each team's matches in the order in which they were played, across men's editions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.teams import RESULTS
@@ -40,7 +40,7 @@ def streaks(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.max("match_no").alias("last_match"))
     )
 
-    def most(column: str, kind: str):
+    def most(column: str, kind: str) -> Column:
         is_kind = F.col("kind") == list(kinds).index(kind)
         return F.max(F.when(is_kind, F.col(column)).otherwise(0))
 
@@ -56,12 +56,10 @@ def rolling_form(matches: DataFrame, tournaments: DataFrame, span: int = 5) -> D
 
     No row depends on its own result or a later one, so these can serve as a forecast's inputs.
     """
-    outcome = F.struct(
-        F.col("won").cast("long").alias("wins"), F.zeroifnull("goals_for").alias("goals"), "match_date"
-    )
-    played = _dated_sides(matches, tournaments).select("team_name", *_PLAYING_ORDER, "won", "goals_for")
+    wins, goals = F.col("won").cast("long"), F.zeroifnull("goals_for")
+    outcome = F.struct(wins.alias("wins"), goals.alias("goals"), "match_date")
     numbered = running.over(
-        played,
+        _dated_sides(matches, tournaments).select("team_name", *_PLAYING_ORDER, "won", "goals_for"),
         ["team_name"],
         _PLAYING_ORDER,
         match_no=running.row_number(),
@@ -82,6 +80,6 @@ def rolling_form(matches: DataFrame, tournaments: DataFrame, span: int = 5) -> D
         "match_no",
         form("wins").alias("form_wins"),
         form("goals").alias("form_goals"),
-        (F.col("wins") - F.col("won").cast("long")).alias("wins_before"),
+        (F.col("wins") - wins).alias("wins_before"),
         F.datediff("match_date", last_played).cast("long").alias("rest_days"),
     )

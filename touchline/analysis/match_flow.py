@@ -1,10 +1,13 @@
 """How matches unfolded goal by goal, in editions of every scope."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.dates import decade
 from touchline.models.current import credited_goals, latest_matches
 from touchline.operators import running
+from touchline.operators.joins import lookup
+from touchline.operators.versions import latest, with_values
 from touchline.sources.scratch import materialize
 
 CLOCK_COLUMNS = ("minute_regulation", "minute_stoppage", "goal_id")
@@ -73,3 +76,28 @@ def comeback_wins(goals: DataFrame, matches: DataFrame) -> DataFrame:
             F.least("home_goals", "away_goals").alias("loser_score"),
         )
     )
+
+
+def goal_timing(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """When goals are scored: per decade of the match and quarter of an hour, extra time included.
+
+    Stoppage time belongs to the period that it prolongs.
+    """
+    minute = F.col("minute_regulation")
+    timed = latest(goals, ["goal_id"]).where(minute.between(1, 120))
+    dates = with_values(latest_matches(matches), "match_date").select("match_id", "match_date")
+    periods = (
+        lookup(timed, dates, "match_id")
+        .groupBy(
+            decade(F.year("match_date")).alias("decade"),
+            (F.ceil(minute / 15) * 15).alias("up_to_minute"),
+        )
+        .agg(
+            F.count("*").alias("goals"),
+            F.count_if(F.col("minute_stoppage") > 0).alias("in_stoppage_time"),
+            F.count_if(F.col("penalty") == 1).alias("penalties"),
+            F.count_if(F.col("own_goal") == 1).alias("own_goals"),
+        )
+    )
+    share = F.col("goals") / F.sum("goals").over(Window.partitionBy("decade"))
+    return periods.withColumn("share_of_decade", share)

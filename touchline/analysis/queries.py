@@ -92,3 +92,13 @@ def running_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches won by a team that had been behind."""
     return match_flow.comeback_wins(**read_tables(spark, data_dir, "goals", "matches"))
+
+
+def goal_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in a match goals are scored, by decade."""
+    return match_flow.goal_timing(**read_tables(spark, data_dir, "goals", "matches"))
+
+
+def team_close_finishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record in extra time and shoot-outs."""
+    return teams.close_finishes(**read_tables(spark, data_dir, *_MATCHES))

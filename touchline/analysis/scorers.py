@@ -9,7 +9,7 @@ from touchline.models.sides import sums
 from touchline.operators import running
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_per_group
-from touchline.operators.versions import latest
+from touchline.operators.versions import latest, with_values
 from touchline.sources.scratch import materialize
 
 
@@ -50,9 +50,9 @@ def team_top_scorers(
     )
     # The team's total ranks first, and so reaches its few leaders without a join.
     order = [F.desc("is_total"), F.desc("goals_scored"), "player_id"]
-    leaders = top_per_group(tally, ["team_name"], order, count + 1)
     return (
-        leaders.withColumn("team_goals", F.max("goals_scored").over(Window.partitionBy("team_name")))
+        top_per_group(tally, ["team_name"], order, count + 1)
+        .withColumn("team_goals", F.max("goals_scored").over(Window.partitionBy("team_name")))
         .where(~F.col("is_total"))
         .select(
             "team_name",
@@ -119,12 +119,13 @@ def team_milestone_goals(
     goals: DataFrame, matches: DataFrame, tournaments: DataFrame, every: int = 100
 ) -> DataFrame:
     """Who scored each team's first goal in men's editions, and every hundredth one."""
-    dated = scored_goals(goals, matches, tournaments).dropna(subset=["team_name", "match_date"])
+    dated = with_values(scored_goals(goals, matches, tournaments), "team_name", "match_date")
     numbered = running.over(
         dated.select("team_name", "match_date", "match_id", *CLOCK_COLUMNS, "player_id"),
         ["team_name"],
         ["match_date", "match_id", *clock_order()],
         goal_no=running.row_number(),
     )
-    milestones = numbered.where((F.col("goal_no") == 1) | (F.col("goal_no") % every == 0))
-    return milestones.select("team_name", "goal_no", "goal_id", "match_id", "match_date", "player_id")
+    return numbered.where((F.col("goal_no") == 1) | (F.col("goal_no") % every == 0)).select(
+        "team_name", "goal_no", "goal_id", "match_id", "match_date", "player_id"
+    )

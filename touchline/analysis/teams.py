@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.teams import KNOCKOUT_STAGES, stages_from_final
+from touchline.models.current import current_matches
 from touchline.models.sides import between_two_teams, record_measures, sides, with_both_scores
 from touchline.models.staging import conform_matches, stage_tournaments, weighted_matches
 from touchline.operators.joins import lookup
@@ -116,3 +117,23 @@ def stage_reached(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
         .groupBy("team_name")
         .agg(F.count("*").alias("editions"), *counts)
     )
+
+
+def close_finishes(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """How each team fared when a match went beyond ninety minutes.
+
+    The team mart counts a shoot-out as an ordinary win or loss; this shows how many those are.
+    """
+    shootout = F.col("penalty_shootout").eqNullSafe(1)
+    in_extra_time = (F.col("extra_time") == 1) & ~shootout
+    return (
+        sides(current_matches(matches, tournaments).where(shootout | in_extra_time))
+        .where(F.col("team_name").isNotNull())
+        .groupBy("team_name")
+        .agg(
+            F.count_if(in_extra_time).alias("ended_in_extra_time"),
+            F.count_if(in_extra_time & F.col("won")).alias("won_in_extra_time"),
+            F.count_if(shootout).alias("shootouts"),
+            F.count_if(shootout & F.col("won")).alias("shootouts_won"),
+        )
+    )

@@ -27,7 +27,7 @@ def version_history(matches: DataFrame, match_updates: DataFrame) -> DataFrame:
     The exported row has no start, and the current one no end. A delete ends a version without
     starting one. Of updates made at the same instant, only the last counts.
     """
-    counted = latest(usable(match_updates), ["match_id", "changed_at"], "last_update_id")
+    counted = latest(usable(match_updates), ["match_id", "changed_at"], ["last_update_id"])
     steps = running.over(
         counted.select("match_id", *TRACKED_COLUMNS, "changed_at", "deleted"),
         ["match_id"],

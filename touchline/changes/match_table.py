@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.changes.updates import exported, unusable, version, winning
+from touchline.changes.updates import VERSION, exported, unusable, winning
 from touchline.sources.commits import CommitFolder, KeyedTable
 
 
@@ -32,10 +32,11 @@ class MatchTable:
             newest = self.rows.changes.newest()
             number = newest.number + 1 if newest else 1
         stored = self.rows.read(before=number, only=updates).where("changed_at IS NOT NULL")
+        version = F.struct(*VERSION)
         newer = (
             winning(updates)
-            .join(stored.select("match_id", version().alias("stored")), "match_id", "left")
-            .where(F.col("stored").isNull() | (version() > F.col("stored")))
+            .join(stored.select("match_id", version.alias("stored")), "match_id", "left")
+            .where(F.col("stored").isNull() | (version > F.col("stored")))
             .select(*stored.columns)
         )
         self.quarantine.write(unusable(updates), number, label)

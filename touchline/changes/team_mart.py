@@ -15,6 +15,7 @@ from touchline.models.sides import (
     with_goal_difference,
 )
 from touchline.models.staging import conform_matches, in_scope
+from touchline.operators.joins import union_all
 from touchline.sources.commits import Commit, CommitFolder
 
 # How many scores each goal total rests on. With none left, the total is null again.
@@ -88,14 +89,18 @@ class IncrementalTeamMart:
         return sides(counted).groupBy("team_name").agg(*record_measures(), *known)
 
 
-def change_report(matches: DataFrame, match_updates: DataFrame, tournaments: DataFrame) -> DataFrame:
+def change_report(
+    matches: DataFrame, match_updates: DataFrame, tournaments: DataFrame
+) -> DataFrame:
     """The teams whose record the updates would alter, and by how much. Nothing is written."""
     changes = winning(match_updates)
     touched = changes.select("match_id", F.lit(True).alias("touched"))
     old = exported(matches).join(touched, "match_id", "left")
-    old = old.withColumns({"before": F.lit(True), "after": F.isnull("touched")}).drop("touched")
-    new = changes.where(~F.col("deleted")).withColumns({"before": F.lit(False), "after": F.lit(True)})
-    moves = old.unionByName(new).withColumn("copies", F.expr("int(after) - int(before)"))
+    states = [
+        old.selectExpr("*", "true AS before", "touched IS NULL AS after"),
+        changes.where(~F.col("deleted")).selectExpr("*", "false AS before", "true AS after"),
+    ]
+    moves = union_all(states).withColumn("copies", F.expr("int(after) - int(before)"))
 
     kind = F.when(~F.bool_or("before"), "added").when(~F.bool_or("after"), "removed")
     deltas = {

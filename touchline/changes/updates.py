@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from touchline.operators.versions import latest
 from touchline.schemas import MATCH_COLUMNS
 
+# A match's updates are ordered by when they were made, and never by when they arrived.
+VERSION = ("changed_at", "last_update_id")
+
 
 def _fault() -> Column:
     known_type = F.coalesce(F.col("change_type").isin("upsert", "delete"), F.lit(False))
@@ -31,14 +34,9 @@ def usable(updates: DataFrame) -> DataFrame:
     )
 
 
-def version() -> Column:
-    """The order of a match's updates: by when they were made, and never by when they arrived."""
-    return F.struct("changed_at", "last_update_id")
-
-
 def winning(updates: DataFrame) -> DataFrame:
     """The last usable update of each match."""
-    return latest(usable(updates), ["match_id"], version())
+    return latest(usable(updates), ["match_id"], VERSION)
 
 
 def exported(matches: DataFrame) -> DataFrame:

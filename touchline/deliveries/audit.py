@@ -1,10 +1,10 @@
 """What was delivered: which files came, and what their columns hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import inferred_type, split_fields, split_records, value_of
 from touchline.deliveries.files import REQUIRED_FILES, to_chunks
+from touchline.functions.csv_text import inferred_type, split_fields, split_records, value_of
 
 
 def count_file_records(files: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def audit_deliveries(counts: DataFrame) -> DataFrame:
     A delivery is `loadable` if all four are present.
     """
 
-    def describe(name: str):
+    def describe(name: str) -> Column:
         is_this = F.col("file_name") == name
         count = F.sum(F.when(is_this, F.col("record_count")))
         status = F.when(count.isNotNull(), "present").when(F.bool_or(is_this), "empty")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.csv_text import split_fields, split_records
 from touchline.operators.joins import union_all
 from touchline.schemas import RAW_TABLES
+from touchline.session import defaults, listing_settings
 from touchline.sources.csv_files import read_records
 from touchline.sources.files import make_folder, qualified
 
@@ -80,7 +81,8 @@ def list_folder(
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_LISTING)
     names = "{" + ",".join(REQUIRED_FILES) + "}"
-    found = reader.options(recursiveFileLookup=True, pathGlobFilter=names, **options).load(folder)
+    with defaults(spark, listing_settings(spark)):
+        found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=names, **options)
     short = found.where(F.col("length") <= whole_file_bytes)
     long = found.where(F.col("length") > whole_file_bytes)
     return union_all([short.select("path", F.col("content").cast("string")), long.select("path")])

@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import decade
 from touchline.models.current import latest_matches
 from touchline.models.sides import between_two_teams
-from touchline.models.staging import stage_players, weighted_matches
+from touchline.models.staging import stage_matches, stage_players, weighted_matches
 from touchline.operators.joins import lookup
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
+# Sketches are merged in two levels, so that no task gets one from every other.
+_SKETCHES_PER_MERGE = 256
 
 
-def yearly_scorer_summaries(goals: DataFrame, matches: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Per year of men's editions, the exact number of `goals` and a `sketch` of who scored them."""
+def yearly_scorer_summaries(
+    goals: DataFrame, matches: DataFrame, tournaments: DataFrame
+) -> DataFrame:
+    """Per year of men's editions, the exact number of `goals` and a `sketch` of the scorers."""
     years = (
         weighted_matches(matches, tournaments, with_year=True)
         .where(F.col("year").isNotNull())
@@ -70,13 +74,40 @@ def scorer_ages(goals: DataFrame, matches: DataFrame, players: DataFrame) -> Dat
 
 
 def frequent_fixtures(matches: DataFrame, tournaments: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The pairings that make up at least one in `one_in` men's matches."""
+    """The pairings that make up about one in `one_in` men's matches or more.
+
+    Each task keeps a frequent-items sketch, so the long tail of rare pairings is never shuffled.
+    Counts are off by less than a quarter of that share. Every pairing that reaches the share is
+    therefore returned, and none with less than half of it.
+    """
     teams = ("home_team_canonical", "away_team_canonical")
-    fixtures = (
-        between_two_teams(weighted_matches(matches, tournaments))
-        .groupBy(F.least(*teams).alias("team_a"), F.greatest(*teams).alias("team_b"))
-        .agg(F.sum("copies").alias("meetings"))
+    tracked = 16 * one_in
+    partial = (
+        between_two_teams(stage_matches(matches, tournaments))
+        .select(
+            F.to_json(F.array(F.least(*teams), F.greatest(*teams))).alias("fixture"),
+            F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"),
+        )
+        .groupBy("merge")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(fixture, {tracked})").alias("sketch"),
+            F.count("*").alias("matches"),
+        )
+    )
+    # Spark cannot merge no sketches at all, and with a grouping key it is never asked to.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("matches").alias("total_matches"),
+    )
+    leaders = f"approx_top_k_estimate(sketch, {2 * one_in})"
+    pair = F.from_json("item", "array<string>")
+    return (
+        merged.select(F.inline(F.expr(leaders)), "total_matches")
+        .where(F.col("count") * one_in >= 0.75 * F.col("total_matches"))
+        .select(
+            pair[0].alias("team_a"),
+            pair[1].alias("team_b"),
+            F.col("count").alias("meetings"),
+            "total_matches",
+        )
     )
-    total = fixtures.agg(F.sum("meetings")).scalar()
-    counted = fixtures.withColumn("total_matches", total)
-    return counted.where(F.col("meetings") * one_in >= F.col("total_matches"))

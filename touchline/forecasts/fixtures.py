@@ -7,7 +7,7 @@ from touchline.functions.teams import KNOCKOUT_STAGES, hosts_of, stages_from_fin
 from touchline.models.current import latest_matches
 from touchline.models.staging import MENS
 from touchline.operators.joins import lookup
-from touchline.operators.versions import latest
+from touchline.operators.versions import latest, with_values
 from touchline.sources.scratch import materialize
 
 FIRST_PREDICTED_YEAR = 2021
@@ -36,18 +36,15 @@ def fixtures(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
         name = f"{side}_team_canonical"
         described.append(F.coalesce(f"{side}_team_id", name).alias(f"{side}_team"))
         described.append(is_host(name).alias(f"{side}_hosts"))
-    return (
-        lookup(latest_matches(matches), hosts, "tournament_id")
-        .dropna(subset=["match_date", "home_team_name", "away_team_name"])
-        .select(
-            "match_id",
-            "match_date",
-            (stages_from_final() < len(KNOCKOUT_STAGES)).alias("knockout"),
-            *described,
-            "home_team_score",
-            "away_team_score",
-            "result",
-        )
+    usable = with_values(latest_matches(matches), "match_date", "home_team_name", "away_team_name")
+    return lookup(usable, hosts, "tournament_id").select(
+        "match_id",
+        "match_date",
+        (stages_from_final() < len(KNOCKOUT_STAGES)).alias("knockout"),
+        *described,
+        "home_team_score",
+        "away_team_score",
+        "result",
     )
 
 

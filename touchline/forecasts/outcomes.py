@@ -61,12 +61,11 @@ class OutcomeModel:
     def predict(self, fixtures: DataFrame) -> DataFrame:
         """Add `p_home`, `p_draw` and `p_away`, which are positive and add up to 1."""
         features = array_to_vector(F.array(*_features()))
-        scored = self.regression.transform(self.goals.predict(fixtures).withColumn("features", features))
-        chances, scale = vector_to_array("probability"), 1 - len(OUTCOMES) * _LEAST_CHANCE
-        return scored.select(
-            *fixtures.columns,
-            *[(_LEAST_CHANCE + scale * chances[at]).alias(name) for at, name in enumerate(OUTCOMES)],
-        )
+        described = self.goals.predict(fixtures).withColumn("features", features)
+        fitted, scale = vector_to_array("probability"), 1 - len(OUTCOMES) * _LEAST_CHANCE
+        chances = {name: _LEAST_CHANCE + scale * fitted[at] for at, name in enumerate(OUTCOMES)}
+        predicted = self.regression.transform(described).withColumns(chances)
+        return predicted.select(*fixtures.columns, *OUTCOMES)
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def style_clusters(matches: DataFrame, tournaments: DataFrame, styles: int = 4)
     A poor start can leave k-means stuck, so it is started again if its groups do not explain half
     of the variance. Styles are numbered from the best margin of goals to the worst.
     """
-    teams = attack_defence(team_performance(with_both_scores(weighted_matches(matches, tournaments))))
+    scored = with_both_scores(weighted_matches(matches, tournaments))
+    teams = attack_defence(team_performance(scored))
     points, spread = materialize_measured(
         teams.where(F.col("team_name").isNotNull()).selectExpr(
             "team_name",

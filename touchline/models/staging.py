@@ -171,8 +171,6 @@ def stage_players(players: DataFrame) -> DataFrame:
 
 def players_view(players: str) -> str:
     """`stage_players` as a query on a named table."""
-    values = ", ".join(
-        f"max_by({name}, key_id) AS {name}" for name in ("given_name", "family_name", "birth_date")
-    )
-    newest = f"SELECT player_id, {values} FROM {players} WHERE player_id IS NOT NULL GROUP BY 1"
-    return f"SELECT {', '.join(_player_columns())} FROM ({newest})"
+    age = "row_number() OVER (PARTITION BY player_id ORDER BY key_id DESC) AS age"
+    versions = f"(SELECT *, {age} FROM {players} WHERE player_id IS NOT NULL)"
+    return f"SELECT {', '.join(_player_columns())} FROM {versions} WHERE age = 1"

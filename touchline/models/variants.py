@@ -46,7 +46,7 @@ def present_names(team_aliases: DataFrame) -> DataFrame:
     loops left.
     """
     renamings = team_aliases.where(F.col("former_name") != F.col("successor_name"))
-    chains = latest(renamings, ["former_name"], "alias_id").select(
+    chains = latest(renamings, ["former_name"], ["alias_id"]).select(
         "former_name", F.col("successor_name").alias("present_name"), F.lit(False).alias("ended")
     )
     resolved, resolved_before = 0, None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.networks import connections, ratings
+from touchline.networks import connections, elo, ratings
 from touchline.sources.tables import read_tables
 
 _TABLES = ("matches", "tournaments")
@@ -30,4 +30,4 @@ def schedule_adjusted_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo-style ratings, carried forward from year to year."""
-    return ratings.ratings_by_year(**read_tables(spark, data_dir, *_TABLES))
+    return elo.ratings_by_year(**read_tables(spark, data_dir, *_TABLES))

@@ -4,12 +4,9 @@ Matches are first added up per pair of teams. Ratings then travel along those pa
 aggregate, so neither the teams nor one team's opponents have to fit in one place.
 """
 
-from itertools import batched
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.teams import RESULTS
 from touchline.models.sides import (
     between_two_teams,
     sides,
@@ -19,10 +16,10 @@ from touchline.models.sides import (
 )
 from touchline.models.staging import weighted_matches
 from touchline.operators.iteration import iterate
-from touchline.operators.joins import lookup, union_all
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.operators.joins import lookup
+from touchline.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 10
+_STEPS_PER_WRITE = 8
 _MAX_STEPS = 5000
 
 
@@ -46,7 +43,7 @@ def _pairs_with_self(played: DataFrame) -> DataFrame:
     )
 
 
-def _own(column: str):
+def _own(column: str) -> Column:
     return F.max(F.when(F.col("is_self"), F.col(column)))
 
 
@@ -93,9 +90,9 @@ def adjusted_margins(
 ) -> DataFrame:
     """Each team's goal difference per match, plus the mean rating of its opponents.
 
-    Every team is given `prior_matches` goalless draws with an average team, which pulls thin records
-    towards 0. The equations are solved by Jacobi steps with momentum, until the ratings returned
-    satisfy each one within `tolerance`.
+    Every team is given `prior_matches` draws with an average team, which pulls thin records towards
+    0. The equations are solved by Jacobi steps with momentum, until the ratings returned satisfy
+    each one within `tolerance`.
     """
     played = sides(between_two_teams(with_both_scores(weighted_matches(matches, tournaments))))
     pairs = materialize(_pairs_with_self(played).drop("wins", "losses"))
@@ -118,52 +115,5 @@ def adjusted_margins(
 
     start = pairs.where("is_self").selectExpr("team_name", "0D AS rating", "0D AS proposed")
     unsettled = F.max(F.abs("residual")) > tolerance
-    return iterate(start, step, unsettled, _STEPS_PER_WRITE, _MAX_STEPS).drop("residual", "proposed")
-
-
-def ratings_by_year(
-    matches: DataFrame, tournaments: DataFrame, initial: float = 1500.0, swing: float = 100.0
-) -> DataFrame:
-    """Elo-style ratings after each year in which a team played.
-
-    All matches of a year use the ratings from before it. A rating then moves by `swing` times the
-    team's mean of points earned less points expected, so a busy year counts no more than a quiet one.
-    """
-    decided = weighted_matches(matches, tournaments, with_year=True).where(
-        F.col("result").isin(*RESULTS) & F.col("year").isNotNull()
-    )
-    earned = weighted_count(F.col("won")) + 0.5 * weighted_count(F.col("drew"))
-    meetings, years = materialize_measured(
-        sides(between_two_teams(decided))
-        .groupBy("year", "team_name", "opponent")
-        .agg(F.sum("copies").alias("matches_played"), earned.alias("earned"))
-        .sortWithinPartitions("year"),
-        F.collect_set("year"),
-    )
-    ratings = meetings.select("team_name", F.lit(initial).alias("rating")).distinct()
-    results = [meetings.selectExpr("team_name", "year", "matches_played", "0D AS rating").limit(0)]
-    fixture = Window.partitionBy(F.least("team_name", "opponent"), F.greatest("team_name", "opponent"))
-    gap = F.sum("rating").over(fixture) - 2 * F.col("rating")
-    expected = F.col("matches_played") / (1 + F.pow(10, gap / 400))
-    played = F.sum("matches_played")
-    rating = F.max("rating") + F.zeroifnull(swing * F.sum("surprise") / played)
-    for span in batched(sorted(years), 6):
-        kept = []
-        for at, year in enumerate(span):
-            met = ratings.join(meetings.where(F.col("year") == year), "team_name", "left")
-            ratings = met.withColumn("surprise", F.col("earned") - expected).groupBy("team_name").agg(
-                rating.alias("rating"),
-                played.alias(f"played_{at}"),
-                rating.alias(f"rating_{at}"),
-                *[F.max(name).alias(name) for name in kept],
-            )
-            kept += [f"played_{at}", f"rating_{at}"]
-        stored = materialize(ratings)
-        cells = ", ".join(f"{year}L, played_{at}, rating_{at}" for at, year in enumerate(span))
-        results.append(
-            stored.selectExpr(
-                "team_name", f"stack({len(span)}, {cells}) AS (year, matches_played, rating)"
-            )
-        )
-        ratings = stored.select("team_name", "rating")
-    return union_all(results).where("matches_played IS NOT NULL")
+    state = iterate(start, step, unsettled, _STEPS_PER_WRITE, _MAX_STEPS)
+    return state.drop("residual", "proposed")

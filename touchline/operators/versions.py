@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.ranking import top_per_group
 
-def latest(rows: DataFrame, key: Sequence[str], version: Column | str = "key_id") -> DataFrame:
-    """The row with the highest `version` for each non-null key.
 
-    Rows that tie must be copies. This is an aggregate rather than a window, so each task sends one
-    row per key however many it holds, and columns that nobody reads are pruned from the scan.
+def with_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike `dropna`, this reaches the scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str] = ("key_id",)) -> DataFrame:
+    """The row with the highest `version` for each non-null key. Rows that tie must be copies.
+
+    Each task sends one row per key into the shuffle, however many versions or copies it holds.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
-    for name in key:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+    newest_first = [F.desc(column) for column in version]
+    return top_per_group(with_values(rows, *key), key, newest_first, 1).drop("standing")

@@ -21,7 +21,8 @@ class MatchesByYear:
 
     def backfill(self, staged: DataFrame, from_year: int, load_no: int) -> None:
         """Replace the years from `from_year` on, and leave the files of all others untouched."""
-        rows, written = _for_writing(staged.where(F.col("year") >= from_year), load_no), Observation()
+        rows = _for_writing(staged.where(F.col("year") >= from_year), load_no)
+        written = Observation()
         (
             rows.observe(written, F.collect_set("year").alias("years"))
             .write.mode("overwrite")
@@ -52,7 +53,7 @@ class MatchesByYear:
         )
 
     def _stored_years(self) -> set[int]:
-        years = [entry.name.removeprefix("year=") for entry in files.entries(self.spark, self.path)]
+        years = [name.removeprefix("year=") for name in files.names_in(self.spark, self.path)]
         return {int(year) for year in years if year.lstrip("-").isdigit()}
 
 

@@ -55,7 +55,7 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw tables into the session's database, publish the team mart there, and query it."""
-    database = Database.from_session(spark)
+    database = Database.from_session(spark, or_embedded=True)
     load_into_database(read_tables(spark, data_dir, "tournaments", "matches"), database)
     build_in_database(spark, database, [TEAMS])
     return read_mart(spark, database, TEAMS)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.teams import AWAY_WIN, HOME_WIN, canonical_team
 from touchline.models.current import credited_goals, latest_matches
-from touchline.models.staging import MENS
+from touchline.models.marts import match_copies, scorer_totals
+from touchline.models.staging import MENS, weighted_matches
 from touchline.operators.joins import lookup, union_all
-from touchline.operators.versions import latest
+from touchline.operators.versions import latest, with_values
 
 
 def row_accounting(matches: DataFrame, goals: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -30,20 +31,18 @@ def row_accounting(matches: DataFrame, goals: DataFrame, tournaments: DataFrame)
     )
 
 
-def _fates(table: str, rows: DataFrame, parents: DataFrame, key: str, if_staged: Column) -> DataFrame:
+def _fates(
+    table: str, rows: DataFrame, parents: DataFrame, key: str, if_staged: Column
+) -> DataFrame:
     copies, fate = F.col("copies"), F.col("fate")
     counted = rows.groupBy(key, if_staged.alias("fate")).agg(F.count("*").alias("raw_rows"))
     dropped = F.when(copies.isNull(), "orphan").when(copies == 0, "out_of_scope")
+    output = F.when(fate == "kept", copies * F.col("raw_rows")).otherwise(0)
     return (
         counted.join(parents, key, "left")
         .withColumn("fate", dropped.otherwise(fate))
         .groupBy(F.lit(table).alias("table_name"), "fate")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            F.sum(F.when(fate == "kept", copies * F.col("raw_rows")).otherwise(0)).alias(
-                "output_rows"
-            ),
-        )
+        .agg(F.sum("raw_rows").alias("raw_rows"), F.sum(output).alias("output_rows"))
     )
 
 
@@ -88,3 +87,21 @@ def winner_audit(tournaments: DataFrame, matches: DataFrame) -> DataFrame:
         .fillna({"finals": 0})
         .withColumn("status", status.otherwise("unknown"))
     )
+
+
+def split_scorers(goals: DataFrame, matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The players whose goals the scorer mart spreads over several names or teams.
+
+    `goals_elsewhere` is how far the player's best row falls short of the true total.
+    """
+    totals = scorer_totals(goals, match_copies(weighted_matches(matches, tournaments)))
+    return (
+        with_values(totals, "player_id")
+        .groupBy("player_id")
+        .agg(
+            F.count("*").alias("scorer_rows"),
+            F.sum("goals_scored").alias("goals_scored"),
+            (F.sum("goals_scored") - F.max("goals_scored")).alias("goals_elsewhere"),
+        )
+        .where(F.col("scorer_rows") > 1)
+    )

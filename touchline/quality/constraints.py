@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import union_all
+from touchline.operators.versions import with_values
 
 REQUIRED_COLUMNS = {
     "tournaments": ("tournament_id", "tournament_name", "year"),
@@ -32,7 +33,9 @@ def null_counts(
 
     def count(table: str) -> DataFrame:
         tests = [
-            F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_rows"))
+            F.struct(
+                F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_rows")
+            )
             for name in required[table]
         ]
         totals = tables[table].agg(F.count("*").alias("row_count"), F.array(*tests).alias("tests"))
@@ -71,7 +74,7 @@ def orphans(
 
     def dangling(table: str, target: str) -> DataFrame:
         key = NATURAL_IDS[target]
-        used = tables[table].dropna(subset=key).groupBy(key).agg(F.count("*").alias("orphan_rows"))
+        used = with_values(tables[table], key).groupBy(key).agg(F.count("*").alias("orphan_rows"))
         return used.join(tables[target].select(key).distinct(), key, "left_anti").select(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("column_name"),
@@ -84,12 +87,15 @@ def orphans(
 
 def failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All three kinds of test together: the `failing_rows` of each test that does not pass."""
+    repeats = repeated_ids(tables).withColumn("column_name", F.col("table_name"))
+    tests = {
+        "not_null": (null_counts(tables), "null_rows"),
+        "unique": (repeats.replace(NATURAL_IDS, subset="column_name"), "row_count"),
+        "relationship": (orphans(tables), "orphan_rows"),
+    }
     findings = [
-        null_counts(tables).selectExpr("'not_null' AS test", "*", "null_rows AS failing_rows"),
-        orphans(tables).selectExpr("'relationship' AS test", "*", "orphan_rows AS failing_rows"),
-        repeated_ids(tables)
-        .selectExpr("'unique' AS test", "*", "table_name AS column_name", "row_count AS failing_rows")
-        .replace(NATURAL_IDS, subset="column_name"),
+        rows.withColumns({"test": F.lit(test), "failing_rows": F.col(count)})
+        for test, (rows, count) in tests.items()
     ]
     return (
         union_all(findings)

@@ -23,6 +23,11 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphans(read_tables(spark, data_dir, *RAW_TABLES))
 
 
+def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each not-null, uniqueness or foreign-key test that fails."""
+    return constraints.failures(read_tables(spark, data_dir, *RAW_TABLES))
+
+
 def validate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the matches into a clean table and a quarantine, and return each record's verdict."""
     tables = read_tables(spark, data_dir, "matches", "tournaments")
@@ -44,6 +49,11 @@ def winner_final_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.winner_audit(**read_tables(spark, data_dir, "tournaments", "matches"))
 
 
+def split_scorer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players whose goals the scorer mart spreads over several rows."""
+    return audits.split_scorers(**read_tables(spark, data_dir, "goals", "matches", "tournaments"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the raw tables."""
     return profile.profile(read_tables(spark, data_dir, *RAW_TABLES))

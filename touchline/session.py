@@ -1,5 +1,8 @@
 """The Spark settings that the jobs are tuned for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +20,27 @@ SETTINGS = {
 def session_builder(app_name: str = "touchline") -> SparkSession.Builder:
     """Return a builder with `SETTINGS`; the master, sizes and folders are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings to list many small folders with one task per core, and not one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -5,6 +5,7 @@ there. Nothing is changed or removed afterwards, so a reader never sees a half-w
 keeps its files for as long as it needs them. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup, matching
 from touchline.sources import files
 
+_WRITE_NAME = re.compile(r"(?P<number>\d{10})-(?P<attempt>[0-9a-f]{8})-(?P<label>[\w.-]+)")
+
 
 class Commit(NamedTuple):
     """One finished write. The label tells which run or batch made it."""
@@ -35,13 +38,12 @@ class CommitFolder:
 
     def commits(self, before: int | None = None) -> Iterator[Commit]:
         """The finished writes, newest first. Of repeated attempts at a number, one counts."""
-        for entry in reversed(files.entries(self.spark, self.path)):
-            digits, _, label = entry.name.split("-", 2)
-            number = int(digits)
-            wanted = before is None or number < before
-            if wanted and files.exists(self.spark, f"{entry.path}/_SUCCESS"):
-                before = number
-                yield Commit(number, label, entry.path)
+        for name in reversed(files.names_in(self.spark, self.path)):
+            parts, path = _WRITE_NAME.fullmatch(name), f"{self.path}/{name}"
+            wanted = parts and (before is None or int(parts["number"]) < before)
+            if wanted and files.exists(self.spark, f"{path}/_SUCCESS"):
+                before = int(parts["number"])
+                yield Commit(before, parts["label"], path)
 
     def newest(self, before: int | None = None) -> Commit | None:
         """The last finished write, if there is one."""
@@ -49,12 +51,13 @@ class CommitFolder:
 
     def write(self, rows: DataFrame, number: int | None = None, label: str = "rows") -> Commit:
         """Write rows under `number`, by default the next one. Repeating a number adds no rows."""
-        if not label.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 0
-        path = files.qualified(self.spark, f"{self.path}/{number:010d}-{uuid4().hex[:8]}-{label}")
+        name = f"{number:010d}-{uuid4().hex[:8]}-{label}"
+        if not _WRITE_NAME.fullmatch(name):
+            raise ValueError(f"a label may hold only letters, digits, '.', '-' and '_': {label!r}")
+        path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._written_schemas = {path: rows.schema}
         return Commit(number, label, path)

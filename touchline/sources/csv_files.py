@@ -10,7 +10,6 @@ from touchline.functions.csv_text import inferred_type, is_bad_integer, split_fi
 from touchline.functions.text import sql_name
 from touchline.operators import running
 from touchline.operators.joins import lookup
-from touchline.sources import files
 
 # A longer file is split among tasks.
 ONE_TASK_BYTES = 1 << 30
@@ -66,7 +65,7 @@ def _read_text(spark: SparkSession, path: str, one_task_bytes: int) -> DataFrame
     file's own lines end in CRLF. Its line mode has neither flaw but allows no quoted line break.
     """
     reader = spark.read.options(**_FORMAT, enforceSchema=False)
-    if all(entry.size <= one_task_bytes for entry in files.entries(spark, path)):
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > one_task_bytes).isEmpty():
         first_line = spark.read.text(path, lineSep="\n").first()
         if first_line is None:
             raise ValueError(f"{path} has no header")

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import is_local
 from touchline.sources import files
-from touchline.sources.scratch import is_local, materialize, scratch_path
+from touchline.sources.scratch import materialize, scratch_path
 
 _SETTINGS = "spark.touchline.jdbc."
 
@@ -21,19 +21,19 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database named by the settings `spark.touchline.jdbc.<option>`, such as `url`.
 
-        A single-machine session without them gets a new embedded Derby database in scratch space,
-        which only this process sees.
+        With `or_embedded`, a single-machine session that names none gets a new Derby database in
+        scratch space, which only this process sees.
         """
         settings = spark.conf.getAll.items()
         options = {k.removeprefix(_SETTINGS): v for k, v in settings if k.startswith(_SETTINGS)}
         if "url" in options:
             return cls(options.pop("url"), options)
-        if not is_local(spark):
+        scheme, _, folder = scratch_path(spark, "database").partition(":")
+        if not (or_embedded and is_local(spark) and scheme == "file"):
             raise RuntimeError(f"set {_SETTINGS}url to a database that all executors reach")
-        folder = urlparse(scratch_path(spark, "database")).path
         files.make_folder(spark, folder)
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/data;create=true", options)

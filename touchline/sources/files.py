@@ -1,18 +1,8 @@
 """Listings and renames on any file system that Spark can read."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    path: str
-    size: int
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -30,13 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, or the file itself, less the markers and checksums that Spark hides."""
-    system, location = _resolve(spark, path)
-    statuses = system.listStatus(location) if system.exists(location) else []
-    sizes = {status.getPath().toString(): status.getLen() for status in statuses}
-    found = [Entry(child.rpartition("/")[2], child, size) for child, size in sizes.items()]
-    return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, if it exists, less the markers and checksums Spark hides."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = [status.getPath().getName() for status in system.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

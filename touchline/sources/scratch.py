@@ -7,16 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchline.session import is_local
 from touchline.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a single-machine session may go without one."""
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()

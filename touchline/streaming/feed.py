@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import running
 from touchline.operators.joins import lookup
+from touchline.operators.versions import with_values
 
 ALLOWED_DELAYS = (0, 60, 600, 3600, 86400, 604800)
 
@@ -45,7 +46,7 @@ def _time_slot(seconds: int) -> Column:
 
 def lateness(goal_feed: DataFrame, allowed: Sequence[int] = ALLOWED_DELAYS) -> DataFrame:
     """How many messages a watermark of each length, in seconds, would have found too late."""
-    timed = goal_feed.select("received_at", "message_id", "event_time").dropna(subset="event_time")
+    timed = with_values(goal_feed, "event_time").select("received_at", "message_id", "event_time")
     newest = running.highest_before("event_time")
     ordered = running.over(timed.distinct(), [], ["received_at", "message_id"], newest=newest)
     lag = F.col("newest") - F.col("event_time")
@@ -77,7 +78,7 @@ def scores(messages: DataFrame) -> DataFrame:
     first = F.min(F.when(announced, F.struct("received_at", "message_id", "side")))
     side, stands = F.col("side"), ~F.col("revoked")
     return (
-        messages.dropna(subset=["match_id", "goal_id"])
+        with_values(messages, "match_id", "goal_id")
         .groupBy("match_id", "goal_id")
         .agg(first["side"].alias("side"), (F.count_if(is_revoke()) > 0).alias("revoked"))
         .where(side.isNotNull())
@@ -128,10 +129,11 @@ def revocations(messages: DataFrame) -> DataFrame:
     An announcement is offered to its own ten-minute slot and the next, which makes the time range
     part of the join key.
     """
-    timed = messages.dropna(subset=["goal_id", "event_time"]).distinct()
+    timed = with_values(messages, "goal_id", "event_time").distinct()
     slot = _time_slot(REVOKE_SECONDS)
     revokes = timed.where(is_revoke()).withColumn("slot", slot).alias("revoke")
-    goals = timed.where(is_goal()).withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("goal")
+    both_slots = F.explode(F.array(slot, slot + 1))
+    goals = timed.where(is_goal()).withColumn("slot", both_slots).alias("goal")
     waited = F.col("revoke.event_time") - F.col("goal.event_time")
     overturns = (
         (F.col("revoke.goal_id") == F.col("goal.goal_id"))

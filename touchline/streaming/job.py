@@ -1,17 +1,18 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.session import defaults, is_local, listing_settings
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,27 +49,18 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
+        settings = _STATE_SETTINGS | listing_settings(self.spark)
+        if is_local(self.spark):
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         # A query copies the session's settings when it starts.
-        with _settings(self.spark, _STATE_SETTINGS):
+        with defaults(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what has arrived since the last run, and stop."""
-        query = self.start(stream)
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """`start` the job and wait until it ends."""
+        query = self.start(stream, interval)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session leaves open."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,12 +1,15 @@
 """Streaming jobs on the live goal feed."""
 
 from collections.abc import Callable
+from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.sides import sums
 from touchline.operators.joins import matching, union_all
+from touchline.operators.versions import with_values
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.streaming import feed
 from touchline.streaming.job import StreamJob
@@ -56,7 +59,7 @@ class WindowCountStream(StreamJob):
         self.counts = CommitFolder(spark, f"{folder}/counts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counted = stream.where((feed.is_goal() | feed.is_revoke()) & F.col("event_time").isNotNull())
+        counted = with_values(stream, "event_time").where(feed.is_goal() | feed.is_revoke())
         needed = counted.select("message_id", "received_at", "kind", "event_time")
         return first_messages(needed, "message_id")
 
@@ -64,7 +67,8 @@ class WindowCountStream(StreamJob):
         counts = feed.window_counts(batch)
         if self.counts.newest(before=number):
             both = counts.unionByName(self.counts.read_newest(before=number))
-            counts = both.groupBy("window_start", "window_end").agg(*sums("announcements", "revokes"))
+            windows = both.groupBy("window_start", "window_end")
+            counts = windows.agg(*sums("announcements", "revokes"))
         self.counts.write(counts, number)
 
     def read(self) -> DataFrame:
@@ -95,15 +99,29 @@ class RevisingStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         logged = self.log.read([self.log.write(batch, number)])
-        mentioned = logged.where(F.col("first_heard").isNotNull())
-        since = mentioned.agg(F.min("first_heard").cast("string")).first()[0]
-        recent = self.log.read_all().where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
-        messages = matching(recent.drop("first_heard"), mentioned, self.key)
-        self.results.upsert(self.compute(messages), number)
+        since, until = logged.agg(F.min("first_heard"), F.max("received_at")).first()
+        history = self._log_since(since, number) if since else logged
+        messages = with_values(history, "message_id").drop("first_heard")
+        in_play = matching(messages, with_values(logged, "first_heard"), self.key)
+        # Each result is labelled with the latest arrival so far, which makes an index of the log.
+        previous = self.results.changes.newest(before=number)
+        label = max(_sortable(until or datetime.min), previous.label if previous else "")
+        self.results.upsert(self.compute(in_play), number, label)
 
     def read(self) -> DataFrame:
         return self.results.read()
 
+    def _log_since(self, moment: datetime, number: int) -> DataFrame:
+        """Batch `number`, and the earlier ones that can hold an arrival from `moment` on."""
+        earlier = self.results.changes.commits(before=number)
+        needed = takewhile(lambda commit: commit.label >= _sortable(moment), earlier)
+        oldest = min((commit.number for commit in needed), default=number)
+        return self.log.read(takewhile(lambda commit: commit.number >= oldest, self.log.commits()))
+
+
+def _sortable(moment: datetime) -> str:
+    return moment.isoformat(timespec="microseconds").replace(":", "")
+
 
 def score_stream(spark: SparkSession, folder: str) -> RevisingStream:
     """Each match's live score; see `feed.scores`."""

@@ -1,6 +1,6 @@
 """Marts and the match table, kept current while their inputs stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.changes.match_table import MatchTable
 from touchline.models import marts
@@ -13,10 +13,10 @@ from touchline.streaming.job import StreamJob
 class TeamPerformanceStream(StreamJob):
     """The team mart, from a stream of matches. Each batch rewrites only the teams that played."""
 
-    def __init__(self, folder: str, tournaments: DataFrame):
-        super().__init__(tournaments.sparkSession, folder)
+    def __init__(self, spark: SparkSession, folder: str, tournaments: DataFrame):
+        super().__init__(spark, folder)
         self.tournaments = tournaments
-        self.teams = KeyedTable(self.spark, f"{folder}/teams", ["team_name"])
+        self.teams = KeyedTable(spark, f"{folder}/teams", ["team_name"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return marts.team_performance(weighted_matches(stream, self.tournaments))
@@ -36,12 +36,11 @@ class TopScorersStream(StreamJob):
     """
 
     def __init__(
-        self, folder: str, matches: DataFrame, tournaments: DataFrame, count: int = marts.TOP_SCORERS
+        self, spark: SparkSession, folder: str, matches: DataFrame, tournaments: DataFrame
     ):
-        super().__init__(matches.sparkSession, folder)
-        self.count = count
+        super().__init__(spark, folder)
         self.matches = materialize(marts.match_copies(weighted_matches(matches, tournaments)))
-        self.leaders = CommitFolder(self.spark, f"{folder}/leaders")
+        self.leaders = CommitFolder(spark, f"{folder}/leaders")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return marts.scorer_totals(stream, self.matches)
@@ -58,15 +57,15 @@ class TopScorersStream(StreamJob):
         return self._best(self.leaders.read_newest())
 
     def _best(self, scorers: DataFrame) -> DataFrame:
-        return marts.in_listed_order(marts.SCORERS, scorers).limit(self.count)
+        return marts.in_listed_order(marts.SCORERS, scorers).limit(marts.TOP_SCORERS)
 
 
 class MatchUpdateStream(StreamJob):
     """The match table, from its export and a stream of updates in any order."""
 
-    def __init__(self, folder: str, matches: DataFrame):
-        super().__init__(matches.sparkSession, folder)
-        self.table = MatchTable(self.spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, matches: DataFrame):
+        super().__init__(spark, folder)
+        self.table = MatchTable(spark, folder)
         self.table.start(matches)
 
     def store(self, batch: DataFrame, number: int) -> None:

@@ -34,20 +34,21 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mart, kept current while matches stream in."""
     tournaments = read_table(spark, data_dir, "tournaments")
-    job = TeamPerformanceStream(scratch_path(spark, "stream"), tournaments)
+    job = TeamPerformanceStream(spark, scratch_path(spark, "stream"), tournaments)
     return replay(job, read_table(spark, data_dir, "matches"), "key_id")
 
 
 def stream_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best scorers, kept current while goals stream in."""
     tables = read_tables(spark, data_dir, "matches", "tournaments")
-    job = TopScorersStream(scratch_path(spark, "stream"), **tables)
+    job = TopScorersStream(spark, scratch_path(spark, "stream"), **tables)
     return replay(job, read_table(spark, data_dir, "goals"), "key_id")
 
 
 def stream_match_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table, kept current while updates stream in out of order."""
-    job = MatchUpdateStream(scratch_path(spark, "stream"), read_table(spark, data_dir, "matches"))
+    matches = read_table(spark, data_dir, "matches")
+    job = MatchUpdateStream(spark, scratch_path(spark, "stream"), matches)
     return replay(job, read_table(spark, data_dir, "match_updates"), "received_at")
 
 

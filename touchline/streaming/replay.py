@@ -14,9 +14,11 @@ from touchline.streaming.job import StreamJob
 BATCHES = 3
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, **options: str
+) -> DataFrame:
     """The rows of Parquet files as they arrive under a folder."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **options)
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = BATCHES) -> DataFrame:
@@ -26,7 +28,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = BATCHES
     """
     waiting = scratch_path(job.spark, "waiting")
     _with_batch(rows, arrival, batches).write.partitionBy("batch").parquet(waiting)
-    if not files.entries(job.spark, waiting):
+    if not files.names_in(job.spark, waiting):
         rows.write.parquet(f"{waiting}/batch=0")
     return _release(job, waiting, lambda inbox: watch_parquet(job.spark, inbox, rows.schema))
 
@@ -53,8 +55,8 @@ def _release(job: StreamJob, waiting: str, watch: Callable[[str], DataFrame]) ->
     inbox = scratch_path(job.spark, "inbox")
     files.make_folder(job.spark, inbox)
     stream = watch(inbox)
-    numbers = [int(entry.name.partition("=")[2]) for entry in files.entries(job.spark, waiting)]
+    numbers = [int(name.removeprefix("batch=")) for name in files.names_in(job.spark, waiting)]
     for batch in sorted(numbers):
         files.rename(job.spark, f"{waiting}/batch={batch}", f"{inbox}/{batch}")
-        job.catch_up(stream)
+        job.run(stream)
     return job.read()

@@ -1,4 +1,5 @@
-WITH timed AS (SELECT DISTINCT * FROM goal_feed WHERE goal_id IS NOT NULL AND event_time IS NOT NULL)
+WITH timed AS (
+    SELECT DISTINCT * FROM goal_feed WHERE goal_id IS NOT NULL AND event_time IS NOT NULL)
 SELECT r.message_id AS revoke_message_id, g.message_id AS goal_message_id, r.goal_id, g.player_id,
        (epoch_us(r.event_time) - epoch_us(g.event_time)) // 1000000 AS seconds_to_revoke
 FROM timed r

@@ -3,9 +3,11 @@ WITH paced AS (
            event_time > lag(event_time) OVER (PARTITION BY match_id ORDER BY event_time)
                + INTERVAL 10 MINUTE AS after_pause
     FROM goal_feed
-    WHERE kind = 'goal' AND match_id IS NOT NULL AND goal_id IS NOT NULL AND event_time IS NOT NULL),
+    WHERE kind = 'goal' AND match_id IS NOT NULL AND goal_id IS NOT NULL
+      AND event_time IS NOT NULL),
 spells AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY match_id ORDER BY event_time) AS spell
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY match_id ORDER BY event_time) AS spell
     FROM paced)
 SELECT match_id, min(event_time) AS burst_start, max(event_time) AS burst_end,
        count(DISTINCT goal_id) AS goals
