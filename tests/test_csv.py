@@ -5,6 +5,7 @@ import io
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, rows, table
 from touchline.deliveries import files, records
@@ -27,7 +28,7 @@ def as_csv(lines, line_end="\n"):
 
 
 def test_written_values_are_read_back_unchanged(spark, tmp_path):
-    notes = [*ONE_LINE, *BROKEN_LINES, "ends in a return\r", None, "not applicable"]
+    notes = [*ONE_LINE, *BROKEN_LINES, "ends in a return\r", "a,\0", None, "not applicable"]
     players = table(spark, "players", [dict(given_name=note, notes=note) for note in notes])
     write_csv(players, f"{tmp_path}/players.csv")
     found = read_csv(spark, f"{tmp_path}/players.csv", SCHEMAS["players"])
@@ -90,6 +91,7 @@ def test_records_bind_by_their_own_header(spark):
 
 def test_long_delivered_files_give_the_same_records(spark, tmp_path, folders):
     delivered = files.required(read_table(spark, folders["awkward"], "csv_files"))
+    delivered = delivered.withColumn("delivery_id", F.concat(F.lit("no. +"), "delivery_id"))
     folder = str(tmp_path / "in box")
     files.unpack(delivered, folder)
 
@@ -114,6 +116,6 @@ def test_incomplete_deliveries_are_skipped_and_reported(spark, tmp_path):
 
     warehouse = Warehouse.temporary(spark)
     lacking = refresh_from_folder(str(tmp_path), warehouse)
-    assert sorted(rows(lacking)) == [(2, "goals.csv", "missing"), (2, "players.csv", "empty")]
+    assert sorted(rows(lacking)) == [("2", "goals.csv", "missing"), ("2", "players.csv", "empty")]
     assert rows(warehouse.read(BRONZE, "matches"), "key_id") == [(1,)]
-    assert rows(warehouse.read(BRONZE, QUARANTINE), "delivery_id", "record") == [(1, "one")]
+    assert rows(warehouse.read(BRONZE, QUARANTINE), "delivery_id", "record") == [("1", "one")]

@@ -62,7 +62,7 @@ def test_folding_composes_and_lowers(spark):
 def test_integers_are_signed_digits_that_fit(spark):
     good = {"+7": 7, "-0": 0, "007": 7, str(-(2**63)): -(2**63)}
     bad = [" 1", "1\n", "1.0", "1e3", "٣", "+", "", str(2**63)]
-    assert_maps(spark, csv_text.as_integer(F.col("x")), good | dict.fromkeys(bad))
+    assert_maps(spark, F.expr(csv_text.integer_sql("x")), good | dict.fromkeys(bad))
 
 
 @pytest.mark.parametrize(
@@ -76,7 +76,7 @@ def test_integers_are_signed_digits_that_fit(spark):
     ],
 )
 def test_type_inference(spark, values, expected):
-    assert frame(spark, x=values).agg(csv_text.inferred_type(F.col("x"))).first()[0] == expected
+    assert frame(spark, x=values).agg(csv_text.inferred_type("x")).first()[0] == expected
 
 
 @settings(max_examples=25, deadline=None, database=None)

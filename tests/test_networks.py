@@ -11,7 +11,7 @@ from touchline.networks import queries
 
 @pytest.fixture(scope="module", params=["awkward", "shapes"])
 def folder(request, folders, tmp_path_factory):
-    """Besides the dirty tables: a chain, a pair that meets endlessly, and teams with no opponent."""
+    """Besides the dirty tables: a chain, a pair that meets endlessly, and lone teams."""
     if request.param in folders:
         return folders[request.param]
     years = range(1990, 1997)

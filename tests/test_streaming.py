@@ -11,9 +11,10 @@ from tests.support import bag, rows, select, table
 from touchline.cli import STREAMS
 from touchline.deliveries.files import list_folder, unpack
 from touchline.schemas import SCHEMAS
+from touchline.sources.arrivals import watch_parquet
 from touchline.sources.tables import read_table, read_tables
 from touchline.streaming import live
-from touchline.streaming.replay import replay, watch_parquet
+from touchline.streaming.replay import replay
 
 STATEMENTS = {
     "files": "stream_csv_ingest",

@@ -28,12 +28,12 @@ from touchline.quality.validation import validate
 from touchline.schemas import RAW_TABLES, SCHEMAS
 from touchline.session import session_builder
 from touchline.sources import files
+from touchline.sources.arrivals import watch_parquet
 from touchline.sources.database import Database
 from touchline.sources.warehouse import BRONZE, DEFAULT_NAMESPACE, GOLD, LAYERS, Warehouse
 from touchline.streaming import live
 from touchline.streaming.ingest import CsvIngestStream
 from touchline.streaming.marts import MatchUpdateStream, TeamPerformanceStream, TopScorersStream
-from touchline.streaming.replay import watch_parquet
 
 # Each streaming job, the table whose rows it watches for, and the raw tables that it needs at rest.
 STREAMS = {
@@ -88,7 +88,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Refresh from numbered folders of untidy files, and list the files that are lacking."""
+    """Refresh from one folder of untidy files per delivery, and list those lacking."""
     return refresh_from_folder(args.source, _warehouse(spark, args), _rules(args), args.run_id)
 
 

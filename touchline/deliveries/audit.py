@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.deliveries.files import REQUIRED_FILES, to_chunks
-from touchline.functions.csv_text import inferred_type, split_fields, split_records, value_of
+from touchline.functions.csv_text import inferred_type, split_fields, split_records, value_sql
 
 
 def count_file_records(files: DataFrame) -> DataFrame:
@@ -53,7 +53,6 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     fitting = F.filter(
         F.transform("records", split_fields), lambda fields: F.size(fields) <= F.size("header")
     )
-    field = F.col("field")
     per_file = (
         to_chunks(csv)
         .withColumn("fields", F.explode(fitting))
@@ -61,9 +60,9 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .withColumn("field", F.get("fields", F.col("position")))
         .groupBy("file_id", "file_name", "column_name")
         .agg(
-            inferred_type(field).alias("inferred_type"),
+            inferred_type("field").alias("inferred_type"),
             F.count("*").alias("records"),
-            F.count_if(value_of(field).isNull()).alias("null_values"),
+            F.count_if(F.expr(value_sql("field")).isNull()).alias("null_values"),
         )
     )
     return per_file.groupBy("file_name", "column_name", "inferred_type").agg(

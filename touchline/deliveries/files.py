@@ -4,6 +4,11 @@ Both end up as chunks: rows with a file's identifying columns, its `header` as a
 (null if the file is empty) and some of its `records` as an array of texts.
 """
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,7 @@ from touchline.functions.csv_text import split_fields, split_records
 from touchline.operators.joins import union_all
 from touchline.schemas import RAW_TABLES
 from touchline.session import defaults, listing_settings
+from touchline.sources.arrivals import watcher
 from touchline.sources.csv_files import read_records
 from touchline.sources.files import make_folder, qualified
 
@@ -31,40 +37,40 @@ def required(files: DataFrame) -> DataFrame:
 def to_chunks(files: DataFrame) -> DataFrame:
     """Cut each file's `content` into chunks, spread over tasks so that a long file delays none."""
     keys = [name for name in files.columns if name != "content"]
-    split = files.select(*keys, split_records("content").alias("lines"))
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_RECORDS_PER_CHUNK))
     pieces = F.transform(starts, lambda start: F.slice("lines", start, _RECORDS_PER_CHUNK))
-    headed = split.select(*keys, split_fields(F.get("lines", 0)).alias("header"), pieces.alias("p"))
-    chunks = headed.select(*keys, "header", F.posexplode_outer("p").alias("chunk", "records"))
-    return chunks.repartition(*keys, "chunk").drop("chunk")
+    return (
+        files.select(*keys, split_records("content").alias("lines"))
+        .select(*keys, split_fields(F.get("lines", 0)).alias("header"), pieces.alias("pieces"))
+        .select(*keys, "header", F.posexplode_outer("pieces").alias("chunk", "records"))
+        .repartition(*keys, "chunk")
+        .drop("chunk")
+    )
 
 
-def unpack(files: DataFrame, folder: str) -> None:
-    """Write the required files of a table to `<folder>/<delivery_id>/<file_name>`, in parallel.
+def unpack(files: DataFrame, folder: str, subfolder: Column | str = "delivery_id") -> None:
+    """Write the required files of a table to `<folder>/<subfolder>/<file_name>`, in parallel.
 
-    A retried task writes the same bytes to the same names. Spark passes over files of no length,
-    so an empty one is written as a single empty line.
+    Spark's writers cannot name their files, so the tasks write through Arrow. A retried task writes
+    the same bytes to the same names. Spark's readers pass over files of no length, so an empty one
+    is written as a single empty line.
     """
     spark = files.sparkSession
     make_folder(spark, folder)
-    root = qualified(spark, folder)
-
-    def write(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
+    uri = quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://")
 
-        system, base = FileSystem.from_uri(quote(root.replace("s3a:", "s3:", 1), safe=":/@"))
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
-                delivery = f"{base}/{file['delivery_id']}"
-                system.create_dir(delivery)
-                with system.open_output_stream(f"{delivery}/{file['file_name']}") as stream:
+                parent = f"{root}/{file['subfolder']}"
+                system.create_dir(parent)
+                with system.open_output_stream(f"{parent}/{file['name']}") as stream:
                     stream.write(file["content"] or b"\n")
         yield from ()
 
-    content = F.col("content").cast("binary")
-    written = required(files).select("delivery_id", "file_name", content).mapInArrow(write, "n int")
+    named = required(files).select(subfolder, "file_name", F.col("content").cast("binary"))
+    written = named.toDF("subfolder", "name", "content").mapInArrow(write, "nothing int")
     written.write.format("noop").mode("append").save()
 
 
@@ -77,22 +83,25 @@ def list_folder(
 ) -> DataFrame:
     """The `path` and `content` of the required files under a folder, at rest or as they arrive.
 
-    The content of a long file is left null, for `folder_chunks` to read in pieces.
+    A file that `is_long` has no content here; `folder_chunks` reads it in pieces.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_LISTING)
+    reader = watcher(spark) if streaming else spark.read.option("recursiveFileLookup", True)
     names = "{" + ",".join(REQUIRED_FILES) + "}"
     with defaults(spark, listing_settings(spark)):
-        found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=names, **options)
-    short = found.where(F.col("length") <= whole_file_bytes)
-    long = found.where(F.col("length") > whole_file_bytes)
-    return union_all([short.select("path", F.col("content").cast("string")), long.select("path")])
+        found = reader.load(folder, "binaryFile", _LISTING, pathGlobFilter=names, **options)
+    is_long, text = F.col("length") > whole_file_bytes, F.col("content").cast("string")
+    return union_all(
+        [
+            found.where(~is_long).select("path", F.lit(False).alias("is_long"), text),
+            found.where(is_long).select("path", F.lit(True).alias("is_long")),
+        ]
+    )
 
 
 def folder_chunks(listed: DataFrame) -> DataFrame:
     """The chunks of the files from `list_folder`, with their `delivery_id` and `file_name`."""
-    chunks = to_chunks(listed.where(F.col("content").isNotNull()))
-    unread = listed.where(F.col("content").isNull()).select("path")
-    long_files = [row.path for row in unread.collect()]
+    chunks = to_chunks(listed.where(~F.col("is_long")).select("path", "content"))
+    long_files = [row.path for row in listed.where("is_long").select("path").collect()]
     if long_files:
         records = read_records(listed.sparkSession, long_files)
         singly = F.array_compact(F.array("record")).alias("records")
@@ -101,9 +110,9 @@ def folder_chunks(listed: DataFrame) -> DataFrame:
 
 
 def file_identity() -> list[Column]:
-    """The `delivery_id` and `file_name` in a `path`. A delivery's folder is named by its number."""
+    """The `file_name` in a `path`, and the name of its folder as the `delivery_id`."""
     parts = F.split("path", "/")
     return [
-        F.element_at(parts, -2).cast("long").alias("delivery_id"),
+        F.element_at(parts, -2).alias("delivery_id"),
         F.element_at(parts, -1).alias("file_name"),
     ]

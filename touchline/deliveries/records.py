@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import is_bad_integer, split_fields, value_of
+from touchline.functions.csv_text import integer_sql, split_fields, value_sql
 from touchline.schemas import INTEGER, RAW_TABLES, SCHEMAS
 
-_CHUNK_COLUMNS = ("header", "records")
-_CHECK_COLUMNS = ("positions", "fields", "fault")
 
+def _bound_columns() -> Column:
+    """The columns of the table that a chunk's file holds, each with its `position` in the header.
 
-def _columns_by_file() -> Column:
-    """For the row's `file_name`, the names of the table's columns and which hold integers."""
+    The position counts from 0, and is -1 for a column that the file lacks.
+    """
     layouts = []
     for table in RAW_TABLES:
         columns = ", ".join(
-            f"named_struct('name', '{field.name}', 'is_integer', {field.dataType == INTEGER})"
+            f"struct('{field.name}' AS name, {field.dataType == INTEGER} AS is_integer, "
+            f"int(array_position(header, '{field.name}') - 1) AS position)"
             for field in SCHEMAS[table]
         )
         layouts.append(f"WHEN '{table}.csv' THEN array({columns})")
@@ -27,45 +28,32 @@ def check_records(chunks: DataFrame) -> DataFrame:
 
     A record is at fault if it has more fields than its header, or text in an integer column.
     """
-    keys = [name for name in chunks.columns if name not in _CHUNK_COLUMNS]
-    bound = F.transform(
-        _columns_by_file(),
-        lambda column: column.withField(
-            "position", (F.array_position("header", column["name"]) - 1).cast("int")
-        ),
-    )
-    laid_out = chunks.withColumn("bound", bound).select(
-        *keys,
-        "records",
-        F.size("header").alias("width"),
-        F.col("bound.position").alias("positions"),
-        F.filter("bound", lambda column: column["is_integer"]).alias("integers"),
-    )
-    split = laid_out.withColumn("record", F.explode("records")).withColumn(
-        "fields", split_fields(F.col("record"))
-    )
-    bad = F.filter("integers", lambda column: is_bad_integer(F.get("fields", column["position"])))
-    first_bad, nothing = F.col("first_bad"), F.lit(None).cast("string")
-    fault = F.when(F.size("fields") > F.col("width"), _fault("too_many_fields", nothing, nothing))
-    fault = fault.when(
-        first_bad.isNotNull(),
-        _fault("bad_integer", first_bad["name"], F.get("fields", first_bad["position"])),
-    )
-    checked = split.withColumn("first_bad", F.get(bad, 0))
-    return checked.select(*keys, "positions", "fields", fault.alias("fault"))
-
-
-def _fault(reason: str, column_name: Column, bad_value: Column) -> Column:
-    return F.struct(
-        F.lit(reason).alias("reason"),
-        column_name.alias("column_name"),
-        bad_value.alias("bad_value"),
+    file_columns = chunks.drop("header", "records").columns
+    field = "get(fields, c.position)"
+    is_bad = f"{integer_sql(field)} IS NULL AND {value_sql(field)} IS NOT NULL"
+    first_bad = F.expr(f"get(filter(integers, c -> {is_bad}), 0)")
+    too_long = F.size("fields") > F.col("width")
+    fault = F.struct(
+        F.when(too_long, "too_many_fields").otherwise("bad_integer").alias("reason"),
+        F.col("first_bad.name").alias("column_name"),
+        F.get("fields", F.col("first_bad.position")).alias("bad_value"),
         "record",
     )
-
-
-def _file_columns(checked: DataFrame) -> list[str]:
-    return [name for name in checked.columns if name not in _CHECK_COLUMNS]
+    return (
+        chunks.withColumn("bound", _bound_columns())
+        .selectExpr(
+            *file_columns,
+            "records",
+            "size(header) AS width",
+            "bound.position AS positions",
+            "filter(bound, c -> c.is_integer) AS integers",
+        )
+        .withColumn("record", F.explode("records"))
+        .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("first_bad", F.when(~too_long, first_bad))
+        .withColumn("fault", F.when(too_long | F.col("first_bad").isNotNull(), fault))
+        .select(*file_columns, "positions", "fields", "fault")
+    )
 
 
 def accepted(checked: DataFrame, table: str, *keep: str) -> DataFrame:
@@ -76,13 +64,14 @@ def accepted(checked: DataFrame, table: str, *keep: str) -> DataFrame:
     # Spark would push a filter on `fault` below the split, and repeat the split for every column.
     sound = F.explode(F.when(F.col("fault").isNull(), F.array("fields"))).alias("fields")
     records = checked.where(F.col("file_name") == f"{table}.csv").select(*keep, "positions", sound)
-    fields = SCHEMAS[table].fields
-    texts = [F.get("fields", F.get("positions", at)).alias(f.name) for at, f in enumerate(fields)]
-    values = [value_of(F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields]
-    return records.select(*keep, *texts).select(*keep, *values)
+    values = []
+    for at, field in enumerate(SCHEMAS[table]):
+        value = value_sql(f"get(fields, positions[{at}])")
+        values.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")
+    return records.selectExpr(*keep, *values)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The records at fault: the `reason`, the first bad column and value, and the `record` text."""
     faults = F.inline(F.array_compact(F.array("fault")))
-    return checked.select(*_file_columns(checked), faults)
+    return checked.select("*", faults).drop("positions", "fields", "fault")

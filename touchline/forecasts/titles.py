@@ -22,8 +22,8 @@ PLACES = {"round_of_16": 16, "quarter_finals": 8, "semi_finals": 4, "final": 2,
 
 # Strength is the ratio of goals for and against, each with these added, to this power.
 _PRIOR_GOALS = 12.0
-_EXPONENT = 2.0
-_HOST_FACTOR = 2.0
+_EXPONENT = 3.0
+_HOST_FACTOR = 2.5
 
 
 def title_chances(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -101,12 +101,13 @@ def _deadlines(field: DataFrame) -> DataFrame:
     strength, improved, errors = F.col("strength"), [], []
     for stage, places in PLACES.items():
         deadline = F.col(f"by_{stage}")
-        missing_out = F.exp(-strength * deadline)
-        left_out = F.when(F.count("*") > places, F.count("*") - places)
-        slope = F.sum(strength * missing_out) / F.sum(missing_out)
-        correction = F.log(F.sum(missing_out) / left_out) / slope
+        in_time = -F.expm1(-strength * deadline)
+        unfilled = F.when(F.count("*") > places, places - F.sum(in_time))
+        # The step is taken on the logarithm of how many miss out, which is nearly linear.
+        slope = F.sum(strength * (1 - in_time)) / F.sum(1 - in_time)
+        correction = F.log1p(F.try_divide(unfilled, F.count("*") - places)) / slope
         improved.append((F.max(deadline) + correction).alias(f"by_{stage}"))
-        errors.append(F.abs(F.sum(missing_out) - left_out))
+        errors.append(F.abs(unfilled))
 
     def step(deadlines: DataFrame) -> DataFrame:
         racing = lookup(field.select("tournament_id", "strength"), deadlines, "tournament_id")

@@ -1,5 +1,4 @@
 """Column expressions shared by the jobs. All of them run inside the JVM.
 
-Rules that the catalog views need too are written once as SQL text (`*_sql`) and wrapped as
-columns.
+Rules that go into catalog views or wide select lists are written as SQL text (`*_sql`).
 """

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.text import sql_string
+
 # Whole fields that stand for a missing value: the defaults of `pandas.read_csv`.
 MISSING_VALUES = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -35,26 +37,21 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def value_of(field: Column) -> Column:
-    """The field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
-
-
-def as_integer(field: Column) -> Column:
-    """An optionally signed run of digits that fits 64 bits, and null for anything else."""
-    return F.when(field.rlike(_INTEGER), field.try_cast("long"))
+def value_sql(field: str) -> str:
+    """SQL for a field's text, which is null if it stands for a missing value."""
+    return f"IF({field} IN ({', '.join(map(sql_string, MISSING_VALUES))}), NULL, {field})"
 
 
-def is_bad_integer(field: Column) -> Column:
-    """Whether a field is neither missing nor an integer."""
-    return as_integer(field).isNull() & value_of(field).isNotNull()
+def integer_sql(field: str) -> str:
+    """SQL for an optionally signed run of digits that fits 64 bits, and null for anything else."""
+    return f"IF({field} RLIKE {sql_string(_INTEGER)}, try_cast({field} AS BIGINT), NULL)"
 
 
-def inferred_type(field: Column) -> Column:
+def inferred_type(field: str) -> Column:
     """Aggregate: the narrowest type that holds every value. Without values it is `double`."""
     width = (
-        F.when(as_integer(field).isNotNull(), 0)
-        .when(field.rlike(_DECIMAL), 1)
-        .when(value_of(field).isNotNull(), 2)
+        F.when(F.expr(integer_sql(field)).isNotNull(), 0)
+        .when(F.expr(field).rlike(_DECIMAL), 1)
+        .when(F.expr(value_sql(field)).isNotNull(), 2)
     )
     return F.coalesce(F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(width)), F.lit("double"))

@@ -28,6 +28,7 @@ SCORERS = "mart_top_scorers"
 MARTS = (WINNERS, HOSTS, TEAMS, SCORERS)
 
 TOP_SCORERS = 20
+SCORER = ("player_id", "given_name", "family_name", "country")
 
 
 @dataclass(frozen=True)
@@ -115,10 +116,10 @@ def match_copies(staged_matches: DataFrame) -> DataFrame:
 
 def scorer_totals(goals: DataFrame, copies_per_match: DataFrame) -> DataFrame:
     """Goals per scorer, without own goals. Each spelling of a name or team is its own scorer."""
-    country = F.col("player_team_name").alias("country")
     return (
         lookup(goals.where(F.col("own_goal") == 0), copies_per_match, "match_id")
-        .groupBy("player_id", "given_name", "family_name", country)
+        .withColumnRenamed("player_team_name", "country")
+        .groupBy(*SCORER)
         .agg(F.sum("copies").alias("goals_scored"))
     )
 

@@ -8,10 +8,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import defaults
+
 Result = TypeVar("Result")
 
 THREADS = 4
 
+# Lets adaptive execution size a cached frame's partitions, and so the files written from it.
+_SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def run_all(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]], threads: int = THREADS
@@ -34,7 +39,8 @@ def run_all(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for all actions in a block. Lost partitions are computed again."""
-    rows.persist()
+    with defaults(rows.sparkSession, _SIZED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

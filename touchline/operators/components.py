@@ -20,7 +20,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = _simplified(links.toDF("a", "b"))
     merges = []
     while remaining:
-        merge = _leaders(links, seed=len(merges))
+        merge = materialize(_leaders(links, seed=len(merges)))
         merges.append(merge)
         half = lookup(links.toDF("node", "b"), merge, "node").select("b", "leader")
         both = lookup(half.toDF("node", "a"), merge, "node").select("a", "leader")

@@ -52,8 +52,8 @@ def rows_per_edition(
 ) -> DataFrame:
     """Count each edition's rows in every table. Repeats in one table never multiply another's."""
     played = matches.select("tournament_id", "match_id").distinct()
-    scored = lookup(goals.select("match_id", "player_id"), played, "match_id")
-    scorers = scored.groupBy("tournament_id", "player_id").agg(F.count("*").alias("goal_rows"))
+    scored = lookup(goals.groupBy("match_id", "player_id").count(), played, "match_id")
+    scorers = scored.groupBy("tournament_id", "player_id").agg(F.sum("count").alias("goal_rows"))
     registered = players.groupBy("player_id").agg(F.count("*").alias("player_rows"))
     parts = [
         tournaments.select("tournament_id", F.lit(1).alias("tournament_rows")),

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.actions import cached
 from touchline.operators.joins import lookup, matching
 from touchline.sources import files
 
@@ -59,7 +60,7 @@ class CommitFolder:
             raise ValueError(f"a label may hold only letters, digits, '.', '-' and '_': {label!r}")
         path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._written_schemas = {path: rows.schema}
+        self._written_schemas[path] = rows.schema
         return Commit(number, label, path)
 
     def read(self, commits: Iterable[Commit]) -> DataFrame:
@@ -107,25 +108,30 @@ class KeyedTable:
             self.replace(self.read(before=number + 1), number)
         return commit
 
+    def add(self, amounts: DataFrame, number: int) -> Commit:
+        """Add `amounts` to the stored totals of their keys. Nulls are skipped, as in any sum."""
+        totals = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
+        with cached(amounts) as rows:
+            if any(self._parts(before=number)):
+                rows = rows.unionByName(self.read(before=number, only=rows))
+            return self.upsert(rows.groupBy(*self.key).agg(*totals), number)
+
     def read_change(self, commit: Commit) -> DataFrame:
-        """The rows that one upsert wrote."""
+        """The rows that one write stored."""
         return self.changes.read([commit]).drop("_commit")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was `before` a write and `only` for some non-null keys."""
+        """The table, optionally as it was `before` a write and `only` for the keys of some rows."""
+        key = F.struct(*self.key).alias("_key")
         base, changes = self._parts(before)
-        rows = self.changes.read(changes + base) if changes else self.bases.read(base)
+        rows = (self.changes if changes else self.bases).read(changes + base).select("*", key)
         if only is not None:
-            rows = matching(rows, only, *self.key)
-        if not changes:
-            return rows.drop("_commit")
-        key = F.struct(*self.key).alias("_key")
-        newest = self.changes.read(changes).groupBy(key).agg(F.max("_commit").alias("_newest"))
-        return (
-            lookup(rows.select("*", key), newest, "_key", "left")
-            .where(F.col("_newest").isNull() | (F.col("_commit") == F.col("_newest")))
-            .drop("_key", "_commit", "_newest")
-        )
+            rows = matching(rows, only.select(key), "_key")
+        if len(changes + base) > 1:
+            newest = self.changes.read(changes).groupBy(key).agg(F.max("_commit").alias("_newest"))
+            is_newest = F.col("_newest").isNull() | (F.col("_commit") == F.col("_newest"))
+            rows = lookup(rows, newest, "_key", "left").where(is_newest)
+        return rows.drop("_key", "_commit", "_newest")
 
     def _parts(self, before: int | None) -> tuple[list[Commit], list[Commit]]:
         base = self.bases.newest(before)

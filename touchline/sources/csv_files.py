@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.csv_text import inferred_type, is_bad_integer, split_fields, value_of
-from touchline.functions.text import sql_name
+from touchline.functions.csv_text import inferred_type, integer_sql, split_fields, value_sql
+from touchline.functions.text import sql_name, sql_string
 from touchline.operators import running
 from touchline.operators.joins import lookup
 
@@ -18,6 +18,8 @@ _FORMAT = dict(
     header=True,
     encoding="UTF-8",
     escape='"',
+    # Left at its default, this makes the reader drop NUL characters inside quotes.
+    charToEscapeQuoteEscaping='"',
     ignoreLeadingWhiteSpace=False,
     ignoreTrailingWhiteSpace=False,
 )
@@ -44,18 +46,18 @@ def read_csv(
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
     unknown = [name for name in text.columns if name not in types]
     if unknown:
-        inferred = text.agg(*[inferred_type(F.col(sql_name(name))) for name in unknown]).first()
+        inferred = text.agg(*[inferred_type(sql_name(name)) for name in unknown]).first()
         types.update(zip(unknown, inferred))
     return text.select(*[_typed(name, types[name], path).alias(name) for name in text.columns])
 
 
 def _typed(name: str, kind: str, path: str) -> Column:
-    field = F.col(sql_name(name))
-    value = value_of(field).cast(kind)
+    field = sql_name(name)
     if kind != "bigint":
-        return value
-    problem = F.concat(F.lit(f"{name} in {path} is not an integer: "), field)
-    return F.when(is_bad_integer(field), F.raise_error(problem)).otherwise(value)
+        return F.expr(value_sql(field)).cast(kind)
+    problem = sql_string(f"{name} in {path} is not an integer: ")
+    failure = f"IF({value_sql(field)} IS NULL, NULL, raise_error({problem} || {field}))"
+    return F.expr(f"coalesce({integer_sql(field)}, {failure})")
 
 
 def _read_text(spark: SparkSession, path: str, one_task_bytes: int) -> DataFrame:
@@ -97,7 +99,7 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     null record, so that a file without records still shows.
     """
     lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("record"),

@@ -1,5 +1,6 @@
 """The bronze, silver and gold layers, as catalog namespaces over one target folder."""
 
+import atexit
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ LAYERS = (BRONZE, SILVER, GOLD)
 
 DEFAULT_NAMESPACE = "touchline"
 
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
+
 
 def new_run_id() -> str:
     """A name for a run that no earlier run has had."""
@@ -46,9 +49,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, with namespaces of its own."""
+        """An empty warehouse in scratch space. Its namespaces last as long as its files."""
         suffix = uuid4().hex[:8]
         namespaces = {layer: f"{layer}_{suffix}" for layer in LAYERS}
+        atexit.register(_drop_namespaces, spark, list(namespaces.values()))
         return cls(spark, scratch_path(spark, "warehouse"), namespaces)
 
     def name(self, layer: str, table: str) -> str:
@@ -133,5 +137,14 @@ class Warehouse:
         return CommitFolder(self.spark, f"{self.target}/{layer}/{table}")
 
     def _create_namespace(self, layer: str) -> None:
-        namespace, location = sql_name(self.namespaces[layer]), f"{self.target}/{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_string(location)}")
+        # The tables lie outside the namespace's own folder, so dropping it cannot remove them.
+        namespace = sql_name(self.namespaces[layer])
+        location = sql_string(f"{self.target}/_namespaces/{layer}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
+
+
+def _drop_namespaces(spark: SparkSession, namespaces: Sequence[str]) -> None:
+    """Leave nothing behind in a catalog that outlives the session."""
+    if SparkSession.getActiveSession() and spark.conf.get(_CATALOG_SETTING) != "in-memory":
+        for namespace in namespaces:
+            spark.sql(f"DROP SCHEMA IF EXISTS {namespace} CASCADE")

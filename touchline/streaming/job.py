@@ -49,7 +49,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        settings = _STATE_SETTINGS | listing_settings(self.spark)
+        settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
@@ -59,8 +59,9 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """`start` the job and wait until it ends."""
-        query = self.start(stream, interval)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with defaults(self.spark, listing_settings(self.spark)):
+            query = self.start(stream, interval)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

@@ -1,9 +1,14 @@
-"""Marts and the match table, kept current while their inputs stream in."""
+"""Marts and the match table, kept current while their inputs stream in.
+
+Each batch is joined and added up as a batch query. In a streaming aggregation Spark would turn off
+adaptive execution, and one hot edition or match would put its whole share of the join in one task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.changes.match_table import MatchTable
 from touchline.models import marts
+from touchline.models.sides import with_goal_difference
 from touchline.models.staging import weighted_matches
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.sources.scratch import materialize
@@ -11,28 +16,26 @@ from touchline.streaming.job import StreamJob
 
 
 class TeamPerformanceStream(StreamJob):
-    """The team mart, from a stream of matches. Each batch rewrites only the teams that played."""
+    """The team mart, from a stream of matches. Each batch writes only the teams that played."""
 
     def __init__(self, spark: SparkSession, folder: str, tournaments: DataFrame):
         super().__init__(spark, folder)
         self.tournaments = tournaments
         self.teams = KeyedTable(spark, f"{folder}/teams", ["team_name"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return marts.team_performance(weighted_matches(stream, self.tournaments))
-
     def store(self, batch: DataFrame, number: int) -> None:
-        self.teams.upsert(batch, number)
+        records = marts.team_performance(weighted_matches(batch, self.tournaments))
+        self.teams.add(records.drop("goal_difference"), number)
 
     def read(self) -> DataFrame:
-        return self.teams.read()
+        return with_goal_difference(self.teams.read())
 
 
 class TopScorersStream(StreamJob):
     """The scorer mart, from a stream of goals.
 
-    Every scorer's total is kept in state. Totals only grow, so the new leaders are always among the
-    old leaders and those who have just scored.
+    Every scorer's total is stored. Totals only grow, so the new leaders are always among the old
+    leaders and those who have just scored.
     """
 
     def __init__(
@@ -40,24 +43,23 @@ class TopScorersStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self.matches = materialize(marts.match_copies(weighted_matches(matches, tournaments)))
+        self.totals = KeyedTable(spark, f"{folder}/totals", marts.SCORER)
         self.leaders = CommitFolder(spark, f"{folder}/leaders")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return marts.scorer_totals(stream, self.matches)
-
     def store(self, batch: DataFrame, number: int) -> None:
-        candidates = self._best(batch)
+        changed = self.totals.add(marts.scorer_totals(batch, self.matches), number)
+        candidates = _best(self.totals.read_change(changed))
         if self.leaders.newest(before=number):
-            scorer = batch.drop("goals_scored").columns
             both = candidates.unionByName(self.leaders.read_newest(before=number))
-            candidates = both.groupBy(*scorer).max("goals_scored").toDF(*batch.columns)
-        self.leaders.write(self._best(candidates), number)
+            candidates = both.groupBy(*marts.SCORER).max("goals_scored").toDF(*both.columns)
+        self.leaders.write(_best(candidates), number)
 
     def read(self) -> DataFrame:
-        return self._best(self.leaders.read_newest())
+        return _best(self.leaders.read_newest())
+
 
-    def _best(self, scorers: DataFrame) -> DataFrame:
-        return marts.in_listed_order(marts.SCORERS, scorers).limit(marts.TOP_SCORERS)
+def _best(scorers: DataFrame) -> DataFrame:
+    return marts.in_listed_order(marts.SCORERS, scorers).limit(marts.TOP_SCORERS)
 
 
 class MatchUpdateStream(StreamJob):

@@ -2,25 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from touchline.deliveries.files import list_folder, unpack
 from touchline.sources import files
+from touchline.sources.arrivals import watch_parquet
 from touchline.sources.scratch import scratch_path
 from touchline.streaming.job import StreamJob
 
 BATCHES = 3
 
 
-def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, **options: str
-) -> DataFrame:
-    """The rows of Parquet files as they arrive under a folder."""
-    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **options)
-
-
 def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = BATCHES) -> DataFrame:
     """Give a job the rows in batches by their `arrival` column, and return its result.
 
@@ -36,9 +29,8 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = BATCHES
 def replay_files(job: StreamJob, delivered: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Like `replay`, for a table of delivered files, which the job gets as real files."""
     waiting = scratch_path(job.spark, "waiting")
-    numbered = _with_batch(delivered, "received_at", batches)
-    for batch in range(batches):
-        unpack(numbered.where(F.col("batch") == batch), f"{waiting}/batch={batch}")
+    subfolder = F.format_string("batch=%s/%s", "batch", "delivery_id")
+    unpack(_with_batch(delivered, "received_at", batches), waiting, subfolder)
     return _release(job, waiting, lambda inbox: list_folder(job.spark, inbox, streaming=True))
 
 
