@@ -84,8 +84,15 @@ def test_running_measures_equal_plain_windows(spark, configure, by, size):
     )
     assert sorted(rows(found)) == sorted(rows(expected))
 
-    ranked = running.over(data, by, order[:1], rank=running.rank())
-    ranks = F.rank().over(Window.partitionBy(*by).orderBy(order[0]))
+
+def test_ranks_hold_when_a_tie_is_cut_into_several_slices(spark, configure):
+    configure(MANY_SLICES)
+    data = spark.range(900, numPartitions=16).selectExpr(
+        "id", "if(id % 7 = 0, NULL, 'hot') AS group", "nullif(greatest(id % 11, 5), 9) AS score"
+    )
+    order = [F.desc_nulls_first("score")]
+    ranked = running.over(data, ["group"], order, rank=running.rank("score"))
+    ranks = F.rank().over(Window.partitionBy("group").orderBy(*order))
     assert sorted(rows(ranked)) == sorted(rows(data.select("*", ranks)))
 
 

@@ -33,7 +33,8 @@ def group_standings(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     )
     difference = F.col("goals_for") - F.col("goals_against")
     order = [F.desc("points"), difference.desc(), F.desc("goals_for")]
-    return running.over(table, group, order, standing=running.rank())
+    standing = running.rank("points", "goals_for", "goals_against")
+    return running.over(table, group, order, standing=standing)
 
 
 def edition_summary(tournaments: DataFrame, matches: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from touchline.models.sides import (
     with_goal_difference,
 )
 from touchline.models.staging import MENS, Rules, stage_tournaments, weighted_matches
-from touchline.operators.joins import lookup
+from touchline.operators.joins import hide_partitioning, lookup
 
 WINNERS = "mart_winners"
 HOSTS = "mart_host_performance"
@@ -77,7 +77,7 @@ def edition_records(staged_matches: DataFrame) -> DataFrame:
     Merged names can put a team on both sides of a match. Here that is one match, played at home.
     """
     counted = F.col("is_home") | ~F.col("team_name").eqNullSafe(F.col("opponent"))
-    played = sides(staged_matches).where(counted)
+    played = sides(hide_partitioning(staged_matches, "tournament_id")).where(counted)
     return played.groupBy("tournament_id", "team_name").agg(*record_measures())
 
 

@@ -19,11 +19,12 @@ def lookup(
     way in and on the way out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _hide_partitioning(rows.join(_hide_partitioning(details, keys), keys, how), keys)
+    return hide_partitioning(rows.join(hide_partitioning(details, keys[0]), keys, how), keys[0])
 
 
-def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(keys[0], F.greatest(keys[0], keys[0]))
+def hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but the planner no longer knows how they are partitioned by `key`."""
+    return rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

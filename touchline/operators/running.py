@@ -26,13 +26,16 @@ class Measure:
     local: Callable[[WindowSpec], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    keeps_ties_together: bool = False
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _plus(carry: Column, local: Column) -> Column:
     return F.coalesce(carry, F.lit(0)) + local
 
@@ -56,23 +59,40 @@ def row_number() -> Measure:
     return total(F.lit(1))
 
 
-def rank() -> Measure:
-    """One more than the number of rows that are strictly ahead."""
-    return Measure(
-        local=lambda window: F.struct(
-            F.rank().over(window).alias("rank"), F.row_number().over(window).alias("rows")
-        ),
-        carry=lambda last, window: F.sum(last["rows"]).over(_so_far(window)),
-        combine=lambda carry, local: _plus(carry, local["rank"]),
-        keeps_ties_together=True,
-    )
+def rank(*tied_by: Column | str) -> Measure:
+    """One more than the number of rows strictly ahead. Rows tie when `tied_by` are all equal."""
+
+    def local(window: WindowSpec) -> Column:
+        return F.struct(
+            F.struct(*tied_by).alias("value"),
+            F.rank().over(window).alias("rank"),
+            F.row_number().over(window).alias("rows"),
+        )
+
+    def carry(last: Column, window: WindowSpec) -> Column:
+        rows = F.sum(last["rows"]).over(_so_far(window))
+        value_before = F.last(last["value"], ignorenulls=True).over(_before(window))
+        # A tie that runs on through several slices keeps the rank that it had in the first.
+        starts_tie = ~last["value"].eqNullSafe(value_before)
+        opening_rank = F.when(starts_tie, rows - last["rows"] + last["rank"])
+        return F.struct(
+            value_before.alias("value"),
+            F.max(opening_rank).over(_so_far(window)).alias("rank"),
+            rows.alias("rows"),
+        )
+
+    def combine(carried: Column, own: Column) -> Column:
+        continues_tie = own["value"] == carried["value"]
+        return F.when(continues_tie, carried["rank"]).otherwise(_plus(carried["rows"], own["rank"]))
+
+    return Measure(local, carry, combine)
 
 
 def highest_before(value: Column | str) -> Measure:
     """The greatest value among the earlier rows, and null for the first."""
     return Measure(
         local=lambda window: F.struct(
-            F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+            F.max(value).over(_before(window)).alias("before"),
             F.max(value).over(_so_far(window)).alias("so_far"),
         ),
         carry=lambda last, window: F.max(last["so_far"]).over(_so_far(window)),
@@ -101,9 +121,8 @@ def over(
 ) -> DataFrame:
     """Add each measure as a column, taken within groups `by` (possibly none) in `order`."""
     # Adding the input partition to the range key lets a cut fall inside a long run of ties.
-    together = any(measure.keeps_ties_together for measure in measures.values())
     sliced = (
-        rows.withColumn("_origin", F.lit(0) if together else F.spark_partition_id())
+        rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*by, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
     )

@@ -1,8 +1,9 @@
 """Splitting raw matches into a clean table and a quarantine."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import real_date
@@ -16,28 +17,48 @@ QUARANTINE = "matches_quarantine"
 OK = "ok"
 
 
-def with_verdicts(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Each record once, with its first fault or `ok` as its `verdict`. No match is `ok` twice."""
-    newest = matches.groupBy("match_id").agg(F.max("key_id").alias("newest_key_id"))
+def _first_fault(requirements: Mapping[str, Column]) -> Column:
+    """The name of the first requirement that is false or unknown, and null if all hold."""
+    faults = [F.when(~holds.eqNullSafe(True), fault) for fault, holds in requirements.items()]
+    return F.coalesce(*faults)
+
+
+def _id_faults(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The `id_fault` of each `key_id` that has one. These joins shuffle ids, not whole records."""
+    ids = matches.select("key_id", "match_id", "tournament_id")
+    newest = ids.groupBy("match_id").agg(F.max("key_id").alias("newest_key_id"))
     editions = tournaments.select("tournament_id", F.lit(True).alias("known")).distinct()
-    records = lookup(matches.distinct(), newest, "match_id", "left")
-    records = lookup(records, editions, "tournament_id", "left")
+    fault = _first_fault(
+        {
+            "missing_id": F.col("match_id").isNotNull(),
+            "superseded": F.col("key_id") == F.col("newest_key_id"),
+            "unknown_tournament": F.col("known"),
+        }
+    )
+    joined = lookup(lookup(ids, newest, "match_id", "left"), editions, "tournament_id", "left")
+    return joined.select("key_id", fault.alias("id_fault")).dropna().distinct()
+
 
+def _value_fault() -> Column:
     home, away, result = F.col("home_team_score"), F.col("away_team_score"), F.col("result")
     by_score = F.when(home > away, HOME_WIN).when(home < away, AWAY_WIN).otherwise(DRAW)
     shootout = (home == away) & (F.col("penalty_shootout") == 1)
-    requirements = {
-        "missing_id": F.col("match_id").isNotNull(),
-        "superseded": F.col("key_id") == F.col("newest_key_id"),
-        "unknown_tournament": F.col("known"),
-        "bad_date": real_date("match_date").isNotNull(),
-        "bad_team": F.col("home_team_name") != F.col("away_team_name"),
-        "bad_score": (home >= 0) & (away >= 0),
-        "bad_result": result.isin(*RESULTS),
-        "result_conflict": (result == by_score) | shootout,
-    }
-    faults = [F.when(~holds.eqNullSafe(True), fault) for fault, holds in requirements.items()]
-    return records.select(*matches.columns, F.coalesce(*faults, F.lit(OK)).alias("verdict"))
+    return _first_fault(
+        {
+            "bad_date": real_date("match_date").isNotNull(),
+            "bad_team": F.col("home_team_name") != F.col("away_team_name"),
+            "bad_score": (home >= 0) & (away >= 0),
+            "bad_result": result.isin(*RESULTS),
+            "result_conflict": (result == by_score) | shootout,
+        }
+    )
+
+
+def with_verdicts(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Each record once, with its first fault or `ok` as its `verdict`. No match is `ok` twice."""
+    verdict = F.coalesce("id_fault", _value_fault(), F.lit(OK)).alias("verdict")
+    records = latest(matches, ["key_id"]).join(_id_faults(matches, tournaments), "key_id", "left")
+    return records.select(*matches.columns, verdict)
 
 
 def validate(matches: DataFrame, tournaments: DataFrame, warehouse: Warehouse) -> DataFrame:
