@@ -11,7 +11,7 @@ from touchline.operators.actions import run_all
 from touchline.operators.components import connected_components
 from touchline.operators.iteration import iterate
 from touchline.operators.joins import lookup, matching
-from touchline.operators.spelling import with_edit_keys
+from touchline.operators.spelling import with_edit_keys, with_possible_twin
 from touchline.operators.versions import latest
 
 MANY_SLICES = {
@@ -131,6 +131,15 @@ def test_texts_share_an_edit_key_exactly_if_within_one_edit(spark):
     assert sharing == {pair for pair in itertools.product(texts, texts) if within_one_edit(*pair)}
 
 
+def test_the_sieve_keeps_every_pair_within_one_edit(spark):
+    texts = ["".join(word) for size in range(6) for word in itertools.product("aé", repeat=size)]
+    pairs = [pair for pair in itertools.product(texts, texts) if within_one_edit(*pair)]
+    twins = [(block, *member) for block, pair in enumerate(pairs) for member in enumerate(pair)]
+    block, member, text = zip(*twins, (-1, 0, "Kern"), (-1, 1, "Lind"), (-2, 0, "Kern"))
+    kept = with_possible_twin(frame(spark, block=block, id=member, text=text), ["block"], "text")
+    assert sorted(rows(kept)) == twins
+
+
 def test_iteration_that_does_not_settle_is_an_error(spark):
     def count_up(state):
         return state.selectExpr("id + 1 AS id")

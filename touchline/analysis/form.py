@@ -66,20 +66,14 @@ def rolling_form(matches: DataFrame, tournaments: DataFrame, span: int = 5) -> D
         wins=running.count_if(F.col("won")),
         recent=running.recent(outcome, span + 1),
     )
-    earlier = F.size("recent") - 1
-
-    def form(name: str):
-        values = F.slice(F.col("recent")[name], 1, earlier)
-        return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
-
-    last_played = F.get("recent", earlier - 1)["match_date"]
+    earlier = [F.try_element_at("recent", F.lit(-2 - back)) for back in range(span)]
     return numbered.select(
         "team_name",
         "match_id",
         "match_date",
         "match_no",
-        form("wins").alias("form_wins"),
-        form("goals").alias("form_goals"),
+        sum(F.zeroifnull(match["wins"]) for match in earlier).alias("form_wins"),
+        sum(F.zeroifnull(match["goals"]) for match in earlier).alias("form_goals"),
         (F.col("wins") - wins).alias("wins_before"),
-        F.datediff("match_date", last_played).cast("long").alias("rest_days"),
+        F.datediff("match_date", earlier[0]["match_date"]).cast("long").alias("rest_days"),
     )

@@ -133,7 +133,7 @@ def over(
             *rows.columns,
             "_slice",
             F.lit(True).alias("_all"),
-            F.row_number().over(window).alias("_position"),
+            F.lead("_slice").over(window).isNull().alias("_ends_group"),
             *[measure.local(window).alias(name) for name, measure in measures.items()],
         )
     ).withColumn("_group", F.struct("_all", *by))
@@ -150,10 +150,10 @@ def over(
 
 def _carries(local: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     """One row per slice: its first group, and what earlier slices have seen of that group."""
-    ends = local.groupBy("_slice").agg(
+    ends = local.where("_ends_group").groupBy("_slice").agg(
         F.min("_group").alias("first_group"),
         F.max("_group").alias("last_group"),
-        F.max_by(F.struct(*measures), F.struct("_group", "_position")).alias("last_values"),
+        F.max_by(F.struct(*measures), "_group").alias("last_values"),
     )
     leaving = F.col("leaving")
     crossings = ends.withColumn("leaving", F.explode(F.lit([False, True]))).select(

@@ -1,11 +1,31 @@
 """Finding texts that are at most one edit apart, without comparing pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup
+
 _DIGEST_LENGTH = 64
 
 
+def with_possible_twin(rows: DataFrame, block: Sequence[str], column: str) -> DataFrame:
+    """Of distinct rows, keep at least those whose text is within one edit of another in its block.
+
+    One edit leaves either the first or the second half of the shorter text intact. Sieving on that
+    takes four keys per row, and spares most rows the many keys of `with_edit_keys`.
+    """
+    halves = []
+    for shorter in (F.length(column), F.length(column) - 1):
+        first = F.shiftright(shorter, 1)
+        halves.append(F.xxhash64(*block, 2 * shorter, F.left(column, first)))
+        halves.append(F.xxhash64(*block, 2 * shorter + 1, F.right(column, shorter - first)))
+    keyed = rows.withColumn("_half", F.explode(F.array(*halves)))
+    shared = keyed.groupBy("_half").count().where(F.col("count") > 1)
+    return lookup(keyed, shared, "_half", "left_semi").drop("_half").distinct()
+
+
 def with_edit_keys(rows: DataFrame, column: str) -> DataFrame:
     """Repeat each row once per `edit_key` of its text.
 

@@ -9,7 +9,7 @@ from touchline.models.sides import own, sides
 from touchline.models.staging import conform_matches
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
-from touchline.operators.spelling import with_edit_keys
+from touchline.operators.spelling import with_edit_keys, with_possible_twin
 from touchline.operators.versions import latest
 from touchline.sources.scratch import materialize
 
@@ -86,16 +86,14 @@ def player_identities(players: DataFrame) -> DataFrame:
         )
         .replace(NO_GIVEN_NAME, "", subset="given")
     )
-    comparable = people.dropna()
-    shared = comparable.groupBy("born", "given").count().where(F.col("count") > 1).drop("count")
-    suspects = lookup(comparable, shared, ["born", "given"], "left_semi")
+    suspects = materialize(with_possible_twin(people.dropna(), ["born", "given"], "family"))
 
     # Ids link to the first id with their exact spelling, and those to the first within one edit.
     spelling = ["born", "given", "family"]
     spellings = suspects.groupBy(*spelling).agg(F.min("player_id").alias("first_id"))
     same = lookup(suspects, spellings, spelling).select("player_id", "first_id")
     # Different spellings under one key differ in one letter, so the alphabet bounds this window.
-    nearest = F.min("first_id").over(Window.partitionBy("born", "given", "edit_key"))
+    nearest = F.min("first_id").over(Window.partitionBy("edit_key", "born", "given"))
     similar = with_edit_keys(spellings, "family").select("first_id", nearest)
     persons = connected_components(people.select("player_id"), same.union(similar))
     return persons.toDF("player_id", "person_id", "registrations")

@@ -32,7 +32,8 @@ class CsvIngestStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as files, cached(check_records(folder_chunks(files))) as checked:
             rows = {table: accepted(checked, table) for table in RAW_TABLES}
-            rows |= {QUARANTINE: rejected(checked), FILES_SEEN: files.select(*file_identity())}
+            rows[QUARANTINE] = rejected(checked)
+            rows[FILES_SEEN] = files.select(*file_identity()).hint("rebalance")
             writes = {name: partial(self.tables[name].write, rows[name], number) for name in rows}
             run_all(batch.sparkSession, writes, threads=len(writes))
 
