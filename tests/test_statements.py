@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import bag, database, rows
 from touchline.catalog import all_queries
+from touchline.operators import running
 from touchline.statements import has_statement, statement
 
 QUERIES = all_queries()
@@ -53,6 +54,7 @@ def test_other_queries_have_no_rows_without_input(results, name, data):
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_result_holds_when_groups_are_cut_into_slices(spark, folders, configure, name):
+def test_result_holds_when_groups_are_cut_into_slices(spark, folders, configure, monkeypatch, name):
+    monkeypatch.setattr(running, "SMALL_GROUP", 100)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_as_stated(name, folders["awkward"], *run(spark, name, folders["awkward"]))

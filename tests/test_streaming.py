@@ -1,5 +1,6 @@
 """The streaming jobs under crashes and disorder. `test_statements` covers the orderly case."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -86,6 +87,28 @@ def test_an_orderly_feed_writes_each_goal_once(spark, folders, tmp_path):
     assert max(bag(rows(job.goals.changes.read_all(), "goal_id")).values()) == 1
 
 
+def test_a_running_job_takes_up_files_however_old_they_are(spark, folders, tmp_path):
+    inbox, messages = tmp_path / "inbox", read_table(spark, folders["awkward"], "goal_feed")
+    messages.where("message_id < 200").repartition(2).write.parquet(f"{inbox}/new")
+    messages.where("message_id >= 100").write.parquet(f"{tmp_path}/old")
+    for file in (tmp_path / "old").iterdir():
+        os.utime(file, (1e9, 1e9))
+
+    job = live.WindowCountStream(spark, f"{tmp_path}/job")
+    stream = watch_parquet(spark, str(inbox), messages.schema, maxFilesPerTrigger="1")
+    query = job.start(stream, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "old").rename(inbox / "old")
+        # The first wait can end on a listing that began before the rename.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = select(folders["awkward"], "SELECT * FROM stream_goal_windows")
+    assert bag(rows(job.read())) == bag(expected)
+
+
 def test_a_late_goal_joins_two_bursts_and_old_batches_are_read_only_for_it(spark, tmp_path):
     kick_off = datetime(2024, 6, 1, 18)
     job, inbox = live.burst_stream(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"

@@ -17,10 +17,19 @@ from touchline.operators.iteration import iterate
 from touchline.operators.joins import lookup, union_all
 from touchline.sources.scratch import materialize
 
-# The places in each stage. All but the title are named after the flag that says it is played.
-PLACES = {"round_of_16": 16, "quarter_finals": 8, "semi_finals": 4, "final": 2, "title": 1}
-
-# Strength is the ratio of goals for and against, each with these added, to this power.
+# The usual places in each stage. All but the title are named after the flag that says it is played.
+PLACES = {
+    "round_of_16": 16,
+    "second_group_stage": 8,
+    "quarter_finals": 8,
+    "final_round": 4,
+    "semi_finals": 4,
+    "final": 2,
+    "title": 1,
+}
+
+# Strength is the ratio of goals for and against, each with the prior added, to a power, and more
+# for a host. The power and the factor were chosen by log loss on the titles won before 2021.
 _PRIOR_GOALS = 12.0
 _EXPONENT = 3.0
 _HOST_FACTOR = 2.5

@@ -54,10 +54,12 @@ def team_name_suggestions(matches: DataFrame, times_as_common: int = 5) -> DataF
     keyed = equal.unionByName(near).drop("plain")
 
     offer = F.struct("edits", (-appearances).alias("rarity"), F.col("team_name").alias("name"))
-    offers = keyed.where(appearances >= times_as_common).groupBy("edit_key", "edits")
+    common = keyed.where(appearances >= times_as_common).groupBy("edit_key", "edits")
+    # Spark's size estimate overlooks the many keys per name, and would broadcast far too much.
+    offers = common.agg(F.min(offer).alias("offer")).hint("merge")
     best = F.min("offer")
     return (
-        lookup(keyed, offers.agg(F.min(offer).alias("offer")), ["edit_key", "edits"])
+        lookup(keyed, offers, ["edit_key", "edits"])
         .where(-F.col("offer.rarity") >= times_as_common * appearances)
         .groupBy("team_name", "appearances")
         .agg(

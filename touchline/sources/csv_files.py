@@ -39,8 +39,8 @@ def read_csv(
     """Read a CSV table with exactly the columns of its header.
 
     Types come from `schema` by name, and are inferred for columns that it does not know.
-    Missing-value tokens become null. Text in an integer column fails the read; the delivery jobs
-    are the ones that set such records aside.
+    Missing-value tokens and missing fields become null, and surplus fields are ignored. Text in an
+    integer column fails the read. The delivery jobs are the ones that set faulty records aside.
     """
     text = _read_text(spark, path, one_task_bytes)
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
