@@ -12,7 +12,7 @@ from touchline.deliveries import files, records
 from touchline.deliveries.refresh import QUARANTINE, refresh_from_folder
 from touchline.functions.csv_text import MISSING_VALUES
 from touchline.schemas import SCHEMAS
-from touchline.sources.csv_files import ONE_TASK_BYTES, read_csv, read_records, write_csv
+from touchline.sources.csv_files import ONE_TASK_BYTES, read_chunks, read_csv, write_csv
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import BRONZE, Warehouse
 
@@ -55,8 +55,8 @@ def test_a_record_may_span_several_tasks(spark, tmp_path, configure):
     configure(SMALL_SPLITS)
     record = '1,"' + "a line\n" * 5000 + '"'
     (tmp_path / "long.csv").write_text(f"a,b\n{record}\n2,x\n{record}")
-    found = rows(read_records(spark, [f"{tmp_path}/long.csv"]), "record")
-    assert bag(found) == bag([(None,), (record,), ("2,x",), (record,)])
+    found = rows(read_chunks(spark, [f"{tmp_path}/long.csv"]), "header", F.explode("records"))
+    assert sorted(found) == [(["a", "b"], text) for text in (record, record, "2,x")]
 
 
 def test_unknown_columns_are_kept_with_inferred_types(spark, tmp_path):

@@ -59,8 +59,9 @@ def test_frequent_fixtures(spark, folder):
         assert meetings == pytest.approx(exact[team_a, team_b], abs=total / 2000)
 
 
-def test_a_frequent_fixture_is_found_among_more_rare_ones_than_a_sketch_holds(spark):
-    pairings = spark.range(400_000, numPartitions=4).selectExpr(
+@pytest.mark.parametrize("tasks", [4, 600])
+def test_a_frequent_fixture_is_found_among_more_rare_ones_than_a_sketch_holds(spark, tasks):
+    pairings = spark.range(400_000, numPartitions=tasks).selectExpr(
         "'t' AS tournament_id",
         "'a\"' AS home_team_name",
         "CASE WHEN id % 1000 = 0 THEN 'often' WHEN id % 2100 = 1 THEN 'seldom' ELSE string(id) END"

@@ -36,9 +36,9 @@ def version_history(matches: DataFrame, match_updates: DataFrame) -> DataFrame:
         upserts=running.count_if(~F.col("deleted")),
     )
     originals = exported(matches).withColumns({"step": F.lit(0), "version_no": F.lit(1)})
-    head_starts = matches.select("match_id", F.lit(1).alias("originals")).distinct()
-    revisions = lookup(steps.where(~F.col("deleted")), head_starts, "match_id", "left").withColumn(
-        "version_no", F.col("upserts") + F.zeroifnull("originals")
+    exported_ids = matches.select("match_id", F.lit(1).alias("exported_versions")).distinct()
+    revisions = lookup(steps.where(~F.col("deleted")), exported_ids, "match_id", "left").withColumn(
+        "version_no", F.zeroifnull("exported_versions") + F.col("upserts")
     )
     columns = ["match_id", "version_no", *TRACKED_COLUMNS, F.col("changed_at").alias("valid_from")]
     versions = originals.select(*columns, "step").unionByName(revisions.select(*columns, "step"))

@@ -17,7 +17,7 @@ from touchline.operators.joins import union_all
 from touchline.schemas import RAW_TABLES
 from touchline.session import defaults, listing_settings
 from touchline.sources.arrivals import watcher
-from touchline.sources.csv_files import read_records
+from touchline.sources.csv_files import RECORDS_PER_CHUNK, read_chunks
 from touchline.sources.files import make_folder, qualified
 
 REQUIRED_FILES = tuple(f"{table}.csv" for table in RAW_TABLES)
@@ -25,7 +25,6 @@ REQUIRED_FILES = tuple(f"{table}.csv" for table in RAW_TABLES)
 # A longer file is read in pieces by several tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-_RECORDS_PER_CHUNK = 1000
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -37,8 +36,8 @@ def required(files: DataFrame) -> DataFrame:
 def to_chunks(files: DataFrame) -> DataFrame:
     """Cut each file's `content` into chunks, spread over tasks so that a long file delays none."""
     keys = [name for name in files.columns if name != "content"]
-    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_RECORDS_PER_CHUNK))
-    pieces = F.transform(starts, lambda start: F.slice("lines", start, _RECORDS_PER_CHUNK))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
+    pieces = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     return (
         files.select(*keys, split_records("content").alias("lines"))
         .select(*keys, split_fields(F.get("lines", 0)).alias("header"), pieces.alias("pieces"))
@@ -103,9 +102,7 @@ def folder_chunks(listed: DataFrame) -> DataFrame:
     chunks = to_chunks(listed.where(~F.col("is_long")).select("path", "content"))
     long_files = [row.path for row in listed.where("is_long").select("path").collect()]
     if long_files:
-        records = read_records(listed.sparkSession, long_files)
-        singly = F.array_compact(F.array("record")).alias("records")
-        chunks = chunks.unionByName(records.select("path", "header", singly))
+        chunks = chunks.unionByName(read_chunks(listed.sparkSession, long_files))
     return chunks.select(*file_identity(), "header", "records")
 
 

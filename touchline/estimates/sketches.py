@@ -36,15 +36,9 @@ def yearly_scorer_summaries(
 
 def distinct_scorers(summaries: DataFrame) -> DataFrame:
     """The goals and estimated `scorers` of each year, each decade and all time."""
-    periods = summaries.select(
-        F.stack(
-            F.lit(3),
-            *(F.lit("year"), F.col("year")),
-            *(F.lit("decade"), decade(F.col("year"))),
-            *(F.lit("total"), F.lit(None).cast("long")),
-        ).alias("grain", "period"),
-        "goals",
-        "sketch",
+    grains = {"year": F.col("year"), "decade": decade(F.col("year")), "total": F.lit(None)}
+    periods = summaries.withColumns(grains).unpivot(
+        ["goals", "sketch"], list(grains), "grain", "period"
     )
     return periods.groupBy("grain", "period").agg(
         F.sum("goals").alias("goals"),

@@ -77,15 +77,14 @@ def _entries(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 
 def _entrants(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The entries with their edition's stages, and each team's `strength` going into it."""
     start = F.least("year", F.year(real_date("start_date")), "first_year")
     listed = editions(tournaments).withColumn("title", F.lit(1))
+    formats = listed.select("tournament_id", "year", "start_date", "hosts", *PLACES)
     entries = materialize(
-        lookup(_entries(matches, tournaments), listed, "tournament_id").select(
-            *("tournament_id", "year", "team", "team_id", "team_name", *PLACES),
-            *("goals_for", "goals_against", "last_year"),
-            start.alias("as_of"),
-            is_host("team_name").alias("is_host"),
-        )
+        lookup(_entries(matches, tournaments), formats, "tournament_id")
+        .withColumns({"as_of": start, "is_host": is_host("team_name")})
+        .drop("start_date", "hosts")
     )
     # A team has one row per year here, whether it has a result in that year or needs a forecast.
     results = entries.selectExpr("team", "last_year AS as_of", "goals_for", "goals_against")

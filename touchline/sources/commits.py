@@ -78,9 +78,9 @@ class CommitFolder:
         newest = self.newest(before)
         return self.read([newest] if newest else [])
 
-    def read_all(self) -> DataFrame:
+    def read_all(self, before: int | None = None) -> DataFrame:
         """The table, if each write is a batch appended to it."""
-        return self.read(self.commits())
+        return self.read(self.commits(before))
 
 
 class KeyedTable:

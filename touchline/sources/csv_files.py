@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from touchline.functions.csv_text import inferred_type, integer_sql, split_fields, value_sql
 from touchline.functions.text import sql_name, sql_string
 from touchline.operators import running
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, union_all
+from touchline.sources.scratch import materialize
 
 # A longer file is split among tasks.
 ONE_TASK_BYTES = 1 << 30
 
+RECORDS_PER_CHUNK = 1000
+
 _FORMAT = dict(
     header=True,
     encoding="UTF-8",
@@ -76,27 +79,48 @@ def _read_text(spark: SparkSession, path: str, one_task_bytes: int) -> DataFrame
     if spark.read.text(path).where(_unpaired_quotes(F.col("value")) == 1).isEmpty():
         return reader.csv(path)
 
-    records = read_records(spark, [path])
-    headers = records.select("header").distinct().take(2)
+    chunks = read_chunks(spark, [path])
+    headers = chunks.select("header").distinct().take(2)
     if len(headers) > 1:
         raise ValueError(f"the files of {path} have different headers")
-    fields = records.where(F.col("record").isNotNull()).select(
-        split_fields(F.col("record")).alias("fields")
+    return (
+        chunks.select(F.explode("records").alias("record"))
+        .select(split_fields(F.col("record")).alias("fields"))
+        .select(*[F.get("fields", at).alias(name) for at, name in enumerate(headers[0].header)])
     )
-    names = headers[0].header
-    return fields.select(*[F.get("fields", at).alias(name) for at, name in enumerate(names)])
 
 
 def _unpaired_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Split CSV files of any size into `path`, `header` and `record`, using many tasks per file.
+def read_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Cut CSV files of any size into rows of `path`, `header` and some `records`.
+
+    Many tasks read each file. One with only a header gets a row without records.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line", "record")))["record"]
+    chunks = materialize(
+        _records(spark, paths)
+        .groupBy("path", "block", F.expr(f"line div {RECORDS_PER_CHUNK}").alias("chunk"))
+        .agg(in_order.alias("records"), in_order[0].alias("first_record"))
+    ).withColumn("place", F.struct("block", "chunk"))
+    headers = chunks.groupBy("path").agg(
+        F.min("place").alias("start"), F.min_by("first_record", "place").alias("header")
+    )
+    skipped = (F.col("place") == F.col("start")).cast("int")
+    return lookup(chunks, materialize(headers), "path").select(
+        "path",
+        split_fields(F.col("header")).alias("header"),
+        F.slice("records", 1 + skipped, RECORDS_PER_CHUNK).alias("records"),
+    )
+
+
+def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `record` with its `path`, and the `block` and `line` that give its order there.
 
     Tasks read plain lines. A running count of unpaired quotes then shows which lines belong to a
-    record with a quoted line break, and those are put together again. The header's own row has a
-    null record, so that a file without records still shows.
+    record with a quoted line break, and those are put together again.
     """
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
@@ -105,24 +129,22 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("value").alias("record"),
         _unpaired_quotes(F.col("value")).alias("unpaired"),
     )
-    lines = running.over(lines, ["path"], ["block", "line"], quotes=running.total("unpaired"))
-    place = F.struct("block", "line").alias("place")
-    is_piece = (F.col("unpaired") == 1) | (F.col("quotes") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct(place, "record")))
-    rejoined = (
-        lines.where(is_piece)
-        .groupBy("path", F.ceil(F.col("quotes") / 2))
-        .agg(F.min(place).alias("place"), F.array_join(pieces["record"], "\n").alias("record"))
-    )
-    records = (
-        lines.where(~is_piece)
-        .select("path", place, "record")
-        .unionByName(rejoined.select("path", "place", "record"))
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-        .where(F.col("record") != "")
-    )
-    headers = records.groupBy("path").agg(
-        F.min("place").alias("start"), split_fields(F.min_by("record", "place")).alias("header")
-    )
-    record = F.when(F.col("place") != F.col("start"), F.col("record"))
-    return lookup(records, headers, "path").select("path", "header", record.alias("record"))
+    records = lines.drop("unpaired")
+    if not lines.where(F.col("unpaired") == 1).isEmpty():
+        lines = running.over(lines, ["path"], ["block", "line"], quotes=running.total("unpaired"))
+        is_piece = (F.col("unpaired") == 1) | (F.col("quotes") % 2 == 1)
+        pieces = F.sort_array(F.collect_list(F.struct("block", "line", "record")))
+        rejoined = (
+            lines.where(is_piece)
+            .groupBy("path", F.ceil(F.col("quotes") / 2))
+            .agg(
+                pieces[0]["block"].alias("block"),
+                pieces[0]["line"].alias("line"),
+                F.array_join(pieces["record"], "\n").alias("record"),
+            )
+        )
+        records = union_all([lines.where(~is_piece), rejoined]).select(*records.columns)
+
+    record = F.col("record")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.withColumn("record", bare).where(record != "")

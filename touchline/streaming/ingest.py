@@ -33,13 +33,15 @@ class CsvIngestStream(StreamJob):
         with cached(batch) as files, cached(check_records(folder_chunks(files))) as checked:
             rows = {table: accepted(checked, table) for table in RAW_TABLES}
             rows[QUARANTINE] = rejected(checked)
-            rows[FILES_SEEN] = files.select(*file_identity()).hint("rebalance")
             writes = {name: partial(self.tables[name].write, rows[name], number) for name in rows}
             run_all(batch.sparkSession, writes, threads=len(writes))
+            # The list of files comes last, and makes the batch visible in all tables at once.
+            self.tables[FILES_SEEN].write(files.select(*file_identity()).hint("rebalance"), number)
 
     def read_table(self, name: str) -> DataFrame:
-        """Everything appended so far to a raw table, the quarantine or the list of files seen."""
-        return self.tables[name].read_all()
+        """The finished batches of a raw table, the quarantine or the list of files seen."""
+        finished = self.tables[FILES_SEEN].newest()
+        return self.tables[name].read_all(before=finished.number + 1 if finished else 0)
 
     def read(self) -> DataFrame:
         """Per raw table, the `files` seen and the rows loaded and rejected."""
@@ -57,6 +59,6 @@ class CsvIngestStream(StreamJob):
         found = [
             self.read_table(name).select(table.alias("table_name"), F.lit(1).alias(count))
             for name, (table, count) in counted_as.items()
-            if self.tables[name].newest()
+            if self.tables[FILES_SEEN].newest()
         ]
         return union_all([nothing, *found]).groupBy("table_name").agg(*sums(*counts))
