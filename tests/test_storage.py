@@ -100,6 +100,15 @@ def test_a_failed_replacement_keeps_the_table_and_a_new_catalog_finds_it(spark,
     assert Warehouse(spark, target, default_namespace="after_failure").read(GOLD, "t").count() == 2
 
 
+def test_a_warehouse_reads_its_own_table_when_the_catalog_points_elsewhere(spark, tmp_path):
+    def warehouse(name):
+        return Warehouse(spark, f"{tmp_path}/{name}", default_namespace="shared")
+
+    warehouse("live").replace(GOLD, "t", spark.range(1))
+    warehouse("trial").replace(GOLD, "t", spark.range(2))
+    assert warehouse("live").read(GOLD, "t").count() == 1
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark):
     warehouse = Warehouse.temporary(spark)
     warehouse.replace(GOLD, "ours", spark.range(1))

@@ -29,8 +29,8 @@ _FORMAT = dict(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a new folder of CSV part files, with nulls as empty fields."""
-    rows.write.options(**_FORMAT).csv(path)
+    """Write rows as a new folder of CSV files that each suit one task. Nulls are empty fields."""
+    rows.write.options(**_FORMAT, maxRecordsPerFile=1_000_000).csv(path)
 
 
 def read_csv(

@@ -31,8 +31,8 @@ class Warehouse:
     """Tables and views by layer and name.
 
     A table is replaced by writing a new version under `<target>/<layer>/<name>/` and then pointing
-    the catalog at it, so readers see the old rows or the new ones and views stay valid throughout.
-    Storage is the record of what exists: a catalog that has forgotten a table learns it again.
+    the catalog at it, so readers see the old rows or the new ones, and views need no redefining.
+    Storage is the record of what exists: a catalog that is empty or out of date is corrected.
     """
 
     def __init__(
@@ -46,6 +46,7 @@ class Warehouse:
         self.target = files.qualified(spark, target)
         given = {layer: (name or "").strip() for layer, name in (namespaces or {}).items()}
         self.namespaces = {layer: given.get(layer) or default_namespace for layer in LAYERS}
+        self._attached = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -60,14 +61,12 @@ class Warehouse:
         return f"{sql_name(self.namespaces[layer])}.{sql_name(table)}"
 
     def has(self, layer: str, table: str) -> bool:
-        """Whether a reader finds the table or view, after registering it if it is only stored."""
-        if self.spark.catalog.tableExists(self.name(layer, table)):
-            return True
-        versions = self._versions(layer, table)
-        stored = versions.newest()
-        if stored:
-            self.attach(layer, table, stored.path, versions.read([stored]).schema)
-        return stored is not None
+        """Whether a reader finds the table or view. On first use, a stored table is registered."""
+        if (layer, table) not in self._attached:
+            versions = self._versions(layer, table)
+            if stored := versions.newest():
+                self.attach(layer, table, stored.path, versions.read([stored]).schema)
+        return self.spark.catalog.tableExists(self.name(layer, table))
 
     def require(self, layer: str, table: str) -> str:
         """The SQL name of a table or view that has to exist."""
@@ -110,11 +109,11 @@ class Warehouse:
         location = files.qualified(self.spark, path)
         self._create_namespace(layer)
         exists = catalog.tableExists(name)
+        if exists and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} already exists, and is not a table of this warehouse")
         cached = exists and catalog.isCached(name)
         if cached:
             catalog.uncacheTable(name)
-        if exists and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists, and is not a table of this warehouse")
         if exists and self.spark.table(name).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
         else:
@@ -123,6 +122,7 @@ class Warehouse:
             catalog.createTable(name, location, "parquet", schema)
         if cached:
             catalog.cacheTable(name)
+        self._attached.add((layer, table))
 
     def define_view(self, layer: str, view: str, query: str) -> None:
         """Create or replace a view, which reflects its tables whenever it is read."""
