@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import bag, edition, rows, select, table
+from tests.support import bag, edition, match, rows, select, table
 from touchline.estimates import queries, sketches
 from touchline.operators.joins import union_all
 
@@ -70,3 +70,10 @@ def test_a_frequent_fixture_is_found_among_more_rare_ones_than_a_sketch_holds(sp
     matches = union_all([table(spark, "matches", []), pairings])
     found = rows(sketches.frequent_fixtures(matches, table(spark, "tournaments", [edition()])))
     assert found == [('a"', "often", pytest.approx(400, abs=100), 400_000)]
+
+
+def test_fixtures_of_a_much_repeated_edition_count_every_copy(spark):
+    played = [match("m", "Borea", "Arden")] * 50_000 + [match("m", "Arden", "Corin")]
+    tournaments = table(spark, "tournaments", [edition()] * 50_000)
+    found = rows(sketches.frequent_fixtures(table(spark, "matches", played), tournaments))
+    assert found == [("Arden", "Borea", 50_000 * 50_000, 50_001 * 50_000)]

@@ -61,6 +61,22 @@ def test_a_failing_view_leaves_its_marts_unbuilt(spark, raw):
     assert not any(warehouse.has(GOLD, mart) for mart in (HOSTS, TEAMS, SCORERS))
 
 
+def test_marts_count_ten_billion_staged_matches_without_making_them(spark):
+    def copies(name, record):
+        return table(spark, name, [record] * 100_000)
+
+    repeated = {
+        "tournaments": copies("tournaments", edition(host_country="Borea")),
+        "matches": copies("matches", match("m", "Arden", "Borea")),
+        "goals": copies("goals", {"match_id": "m", "own_goal": 0}),
+    }
+    warehouse = Warehouse.temporary(spark)
+    refresh(repeated, warehouse)
+    assert rows(warehouse.read(GOLD, TEAMS), "matches_played") == [(10**10,)] * 2
+    assert rows(warehouse.read(GOLD, HOSTS), "host_matches") == [(10**15,)]
+    assert rows(warehouse.read(GOLD, SCORERS), "goals_scored") == [(10**15,)]
+
+
 def test_a_restarted_refresh_keeps_finished_work(spark, raw, folders, monkeypatch):
     first = Warehouse.temporary(spark)
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):

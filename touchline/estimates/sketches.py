@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import decade
 from touchline.models.current import latest_matches
 from touchline.models.sides import between_two_teams
-from touchline.models.staging import stage_matches, stage_players, weighted_matches
+from touchline.models.staging import (
+    needs_weights,
+    stage_matches,
+    stage_players,
+    stage_tournaments,
+    weighted_matches,
+)
 from touchline.operators.joins import lookup
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -70,38 +76,50 @@ def scorer_ages(goals: DataFrame, matches: DataFrame, players: DataFrame) -> Dat
 def frequent_fixtures(matches: DataFrame, tournaments: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairings that make up about one in `one_in` men's matches or more.
 
-    Each task keeps a frequent-items sketch, so the long tail of rare pairings is never shuffled.
     Counts are off by less than a quarter of that share. Every pairing that reaches the share is
     therefore returned, and none with less than half of it.
     """
+    # The sketch takes no weights, so heavily repeated editions are counted exactly.
+    if needs_weights(stage_tournaments(tournaments)):
+        counts = _count_fixtures(weighted_matches(matches, tournaments))
+    else:
+        counts = _sketch_fixtures(stage_matches(matches, tournaments), one_in)
+    pair = F.from_json("item", "array<string>")
+    return counts.where(F.col("count") * one_in >= 0.75 * F.col("total_matches")).select(
+        pair[0].alias("team_a"),
+        pair[1].alias("team_b"),
+        F.col("count").alias("meetings"),
+        "total_matches",
+    )
+
+
+def _with_fixture(staged_matches: DataFrame) -> DataFrame:
     teams = ("home_team_canonical", "away_team_canonical")
+    fixture = F.to_json(F.array(F.least(*teams), F.greatest(*teams)))
+    return between_two_teams(staged_matches).withColumn("item", fixture)
+
+
+def _count_fixtures(weighted: DataFrame) -> DataFrame:
+    counts = _with_fixture(weighted).groupBy("item").agg(F.sum("copies").alias("count"))
+    return counts.withColumn("total_matches", counts.agg(F.sum("count")).scalar())
+
+
+def _sketch_fixtures(staged_matches: DataFrame, one_in: int) -> DataFrame:
+    """Each task keeps a frequent-items sketch, so the many rare pairings are never shuffled."""
     tracked = 16 * one_in
     partial = (
-        between_two_teams(stage_matches(matches, tournaments))
-        .select(
-            F.to_json(F.array(F.least(*teams), F.greatest(*teams))).alias("fixture"),
-            F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"),
-        )
+        _with_fixture(staged_matches)
+        .select("item", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
         .groupBy("merge")
         .agg(
-            F.expr(f"approx_top_k_accumulate(fixture, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
             F.count("*").alias("matches"),
         )
     )
-    # Spark cannot merge no sketches at all, and with a grouping key it is never asked to.
+    # Spark's merge fails on an empty input, which a grouping key keeps from it.
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("matches").alias("total_matches"),
     )
-    leaders = f"approx_top_k_estimate(sketch, {2 * one_in})"
-    pair = F.from_json("item", "array<string>")
-    return (
-        merged.select(F.inline(F.expr(leaders)), "total_matches")
-        .where(F.col("count") * one_in >= 0.75 * F.col("total_matches"))
-        .select(
-            pair[0].alias("team_a"),
-            pair[1].alias("team_b"),
-            F.col("count").alias("meetings"),
-            "total_matches",
-        )
-    )
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in}))"
+    return merged.selectExpr(leaders, "total_matches")

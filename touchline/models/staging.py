@@ -14,7 +14,7 @@ from touchline.functions.dates import real_date_sql
 from touchline.functions.teams import SCOPES, TEAM_ALIASES, canonical_team_sql
 from touchline.functions.text import NO_GIVEN_NAME, sql_string, strip_sql
 from touchline.operators.joins import lookup, matching
-from touchline.operators.versions import latest
+from touchline.operators.versions import latest, with_values
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Rules:
 
 MENS = Rules()
 
+_MOST_LISTINGS = 8
 _GIVEN_NAME = f"nullif(given_name, {sql_string(NO_GIVEN_NAME)})"
 
 
@@ -117,6 +118,12 @@ def weighted_matches(
     return conform_matches(listed, rules)
 
 
+def needs_weights(staged_tournaments: DataFrame) -> bool:
+    """Whether some edition is listed too often for its matches to be repeated row by row."""
+    listings = with_values(staged_tournaments, "tournament_id").groupBy("tournament_id").count()
+    return not listings.where(F.col("count") > _MOST_LISTINGS).isEmpty()
+
+
 def in_scope(matches: DataFrame, tournaments: DataFrame, rules: Rules = MENS) -> DataFrame:
     """The rows of `matches` whose edition is in scope, unchanged and never multiplied."""
     return matching(matches, tournaments.where(rules.in_scope), "tournament_id")
@@ -146,11 +153,16 @@ def stage_goals(
     return scoped.selectExpr(*_goal_columns(rules))
 
 
-def goals_view(goals: str, staged_matches: str, rules: Rules = MENS) -> str:
-    """`stage_goals` as a query on a named table and view."""
-    # Selecting max(match_id) hides the grouping from the planner, as `lookup` does.
-    ids = f"(SELECT max(match_id) AS match_id FROM {staged_matches} GROUP BY match_id)"
-    return f"SELECT {', '.join(_goal_columns(rules))} FROM {goals} JOIN {ids} USING (match_id)"
+def goals_view(goals: str, matches: str, staged_tournaments: str, rules: Rules = MENS) -> str:
+    """`stage_goals` as a query on two named tables and a view."""
+    scoped = _matching_sql(matches, staged_tournaments, "tournament_id")
+    columns = ", ".join(_goal_columns(rules))
+    return f"SELECT {columns} FROM {_matching_sql(goals, scoped, 'match_id')}"
+
+
+def _matching_sql(rows: str, others: str, key: str) -> str:
+    """SQL for `matching`. Selecting the key's maximum hides the grouping from the planner."""
+    return f"{rows} JOIN (SELECT max({key}) AS {key} FROM {others} GROUP BY {key}) USING ({key})"
 
 
 def _player_columns() -> list[str]:

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from touchline.models import marts, staging
 from touchline.models.staging import MENS, Rules
 from touchline.operators.actions import THREADS, run_all
@@ -13,7 +15,7 @@ from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse, new_run
 VIEWS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "stg_tournaments": (staging.tournaments_view, ("tournaments",)),
     "stg_matches": (staging.matches_view, ("matches", "stg_tournaments")),
-    "stg_goals": (staging.goals_view, ("goals", "stg_matches")),
+    "stg_goals": (staging.goals_view, ("goals", "matches", "stg_tournaments")),
     "stg_players": (lambda players, rules: staging.players_view(players), ("players",)),
 }
 TABLES: dict[str, tuple[Callable, tuple[str, ...]]] = {
@@ -54,13 +56,22 @@ def build(
     needed, run_id = _with_upstream(models), run_id or new_run_id()
     for name, (query, inputs) in VIEWS.items():
         if name in needed:
-            sources = [warehouse.require(layer_of(source), source) for source in inputs]
-            warehouse.define_view(SILVER, name, query(*sources, rules=rules))
-
-    def replace_mart(name: str) -> None:
-        model, inputs = TABLES[name]
-        rows = model(*[warehouse.read(layer_of(source), source) for source in inputs])
-        warehouse.replace(GOLD, name, rows, run_id)
+            named = [warehouse.require(layer_of(source), source) for source in inputs]
+            warehouse.define_view(SILVER, name, query(*named, rules=rules))
 
-    writes = {name: partial(replace_mart, name) for name in TABLES if name in needed}
+    wanted = {name: model for name, model in TABLES.items() if name in needed}
+    sources = {source for _, inputs in wanted.values() for source in inputs}
+    frames = {source: _read_for_marts(warehouse, source, rules) for source in sources}
+    writes = {
+        name: partial(warehouse.replace, GOLD, name, model(*map(frames.get, inputs)), run_id)
+        for name, (model, inputs) in wanted.items()
+    }
     run_all(warehouse.spark, writes, threads)
+
+
+def _read_for_marts(warehouse: Warehouse, name: str, rules: Rules) -> DataFrame:
+    """A table or view. If repeats would swell the match view, its rows come as weights instead."""
+    if name == "stg_matches" and staging.needs_weights(warehouse.read(SILVER, "stg_tournaments")):
+        raw = {table: warehouse.read(BRONZE, table) for table in ("matches", "tournaments")}
+        return staging.weighted_matches(**raw, rules=rules)
+    return warehouse.read(layer_of(name), name)
