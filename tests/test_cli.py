@@ -42,6 +42,12 @@ def test_command_prints_its_report(places, tmp_path, capsys, command, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_a_stream_with_nothing_to_do_succeeds(places, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    main(["stream", f"{tmp_path}/inbox", places["target"], f"{tmp_path}/job", "--job", "goals"])
+    assert capsys.readouterr().out == ""
+
+
 def test_check_fails_on_dirty_keys(places):
     with pytest.raises(SystemExit, match="unique fails on matches.match_id"):
         main(["check", places["target"]])

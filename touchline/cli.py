@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -154,7 +155,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(f"{args.output}/accuracy")
 
 
-def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a streaming job on the files that arrive in a folder."""
     create, watched, at_rest = STREAMS[args.job]
     job = create(spark, args.output, **_raw(spark, args, *at_rest))
@@ -164,7 +165,9 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         stream = list_folder(spark, args.source, streaming=True, **limit)
     job.run(stream, args.interval)
-    return job.read()
+    # There is no result until the first file has arrived.
+    with suppress(FileNotFoundError):
+        return job.read()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:

@@ -100,6 +100,7 @@ def list_folder(
 def folder_chunks(listed: DataFrame) -> DataFrame:
     """The chunks of the files from `list_folder`, with their `delivery_id` and `file_name`."""
     chunks = to_chunks(listed.where(~F.col("is_long")).select("path", "content"))
+    # These are only names, and a part of the listing that Spark already holds.
     long_files = [row.path for row in listed.where("is_long").select("path").collect()]
     if long_files:
         chunks = chunks.unionByName(read_chunks(listed.sparkSession, long_files))
