@@ -12,7 +12,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one column of distinct values, and `links` has two columns of them.
 
-    Each pass merges every node into the lowest of itself and its neighbours under a fresh hash
+    Each pass merges every node into the lowest of itself and its neighbours. The first two passes
+    use the nodes' own order, which finishes stars and cliques. Every further two use a fresh hash
     order. In expectation that shrinks any graph, long chains included, by a constant factor, so
     the passes are logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). A hub's neighbours are only ever aggregated.
@@ -20,7 +21,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = _simplified(links.toDF("a", "b"))
     merges = []
     while remaining:
-        merge = materialize(_leaders(links, seed=len(merges)))
+        merge = materialize(_leaders(links, seed=len(merges) // 2))
         merges.append(merge)
         half = lookup(links.toDF("node", "b"), merge, "node").select("b", "leader")
         both = lookup(half.toDF("node", "a"), merge, "node").select("a", "leader")
@@ -49,9 +50,7 @@ def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
+    orders = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    a, b = (F.struct(orders[end].alias("order"), F.col(end).alias("node")) for end in orders)
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
