@@ -6,7 +6,7 @@ which has the arcs of their old target less `v`. After the last merge every word
 one path, and the labels on that path are its tokens (Berglund, Martens and van der Merwe,
 "Constructing a BPE tokenization DFA", 2024).
 
-A full table would have 50,000 rows of 50,000 arcs. Two facts shrink it to a few megabytes. All arcs
+A full table would have 50,000 rows of 50,000 arcs. Two facts shrink it to ten megabytes. All arcs
 with one label lead to the same state, so a row only has to say which arcs are missing. And a state
 without `v` also lacks every later token that begins with `v`. The columns are ordered so that those
 are adjacent, and a gadget removes just one range of columns.
@@ -16,9 +16,12 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
+import numpy as np
+
 Merge = tuple[int, int, int]
 
 _NONE = -1
+_FEW_WORDS = 16
 
 
 class TokenAutomaton:
@@ -36,63 +39,103 @@ class TokenAutomaton:
                 raise ValueError(f"token {merged} is made twice, or before its parts")
             spellings[merged] = spellings[left] + spellings[right]
 
-        self.size = size
-        self.columns, targets = _add_gadgets(size, merges)
-        # A state is the slice of `missing` that holds the bounds of its ranges of missing columns.
-        self.missing, self.states = array("i"), [(0, 0)] * size
-        stored = {}
-        for token, bounds in targets.items():
-            if id(bounds) not in stored:
-                stored[id(bounds)] = len(self.missing), len(self.missing) + len(bounds)
-                self.missing += bounds
-            self.states[token] = stored[id(bounds)]
-        self._index_labels({token: spellings[token] for token in targets})
-
-    def _index_labels(self, spellings: dict[int, tuple[int, ...]]) -> None:
+        columns, targets = _add_gadgets(size, merges)
+        self.width = size + 1
+        self.columns = np.array(columns)
+        self.lengths = np.array([len(spellings[token]) for token in range(size)])
+        self._tabulate_arcs(targets)
+        self._tabulate_labels({token: spellings[token] for token in targets})
+
+    def _tabulate_arcs(self, targets: dict[int, array]) -> None:
+        """Number the cells of the full table row by row, and list where runs of gaps begin and end."""
+        distinct = {id(bounds): bounds for bounds in targets.values()}
+        first_cell = {state: row * self.width for row, state in enumerate(distinct)}
+        self.rows = np.zeros(self.width, np.int64)
+        self.rows[list(targets)] = [first_cell[id(bounds)] for bounds in targets.values()]
+        self.gaps = np.concatenate(
+            [np.array(bounds, np.int64) + first_cell[state] for state, bounds in distinct.items()]
+        )
+
+    def _tabulate_labels(self, spellings: dict[int, tuple[int, ...]]) -> None:
         """Build the trie that tells which labels the rest of a word begins with."""
-        self.steps, self.longest, self.shorter = {}, [_NONE], [_NONE] * self.size
+        steps, longest, shorter = {}, [_NONE], [_NONE] * self.width
         for token, spelling in sorted(spellings.items(), key=lambda item: len(item[1])):
             node = 0
             for symbol in spelling:
-                step = node * self.size + symbol
-                if step not in self.steps:
-                    self.steps[step] = len(self.longest)
-                    self.longest.append(self.longest[node])
-                node = self.steps[step]
-            self.shorter[token], self.longest[node] = self.longest[node], token
-        self.lengths = [len(spellings.get(token, ())) for token in range(self.size)]
-
-    def has_arc(self, after: int, token: int) -> bool:
-        """Whether the state that the label `after` leads to has an arc labelled `token`."""
-        return bisect_right(self.missing, self.columns[token], *self.states[after]) % 2 == 0
-
-    def path(self, symbols: Sequence[int]) -> list[int]:
-        """The labels on the one path that spells a word.
-
-        The walk takes the longest arc that fits, and the next shorter one after a dead end. Each
-        prefix of the word has only one path too, so no position is entered twice and the time is
-        linear in the word's length.
+                step = node * self.width + symbol
+                if step not in steps:
+                    steps[step] = len(longest)
+                    longest.append(longest[node])
+                node = steps[step]
+            shorter[token], longest[node] = longest[node], token
+        steps[len(longest) * self.width] = 0
+        self.steps, self.step_targets = map(np.array, zip(*sorted(steps.items())))
+        self.longest, self.shorter = np.array(longest), np.array(shorter)
+
+    def has_arcs(self, after: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Whether the states that the labels `after` lead to have arcs with these labels."""
+        return self.gaps.searchsorted(self.rows[after] + self.columns[labels], "right") & 1 == 0
+
+    def paths(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels on the paths that spell non-empty words, and the offsets that bound each path.
+
+        A walk takes the longest arc that fits, and the next shorter one after a dead end. Each
+        prefix of a word has only one path too, so no position is entered twice and the time is
+        linear. All words step together, until so few are left that they are quicker one by one.
         """
-        path, at = [], 0
-        while at < len(symbols):
-            token = self._longest_label(symbols, at)
-            while path and not self.has_arc(path[-1], token):
-                token = self.shorter[token]
-                while token == _NONE:
-                    at -= self.lengths[path[-1]]
-                    token = self.shorter[path.pop()]
-            path.append(token)
-            at += self.lengths[token]
-        return path
-
-    def _longest_label(self, symbols: Sequence[int], start: int) -> int:
-        node, steps, size = 0, self.steps, self.size
-        for at in range(start, len(symbols)):
-            following = steps.get(node * size + symbols[at])
-            if following is None:
-                break
-            node = following
-        return self.longest[node]
+        arrived_by = np.full(len(symbols) + 1, _NONE)
+        start, at, stop = offsets[:-1], offsets[:-1].copy(), offsets[1:]
+        label = self._longest_labels(symbols, at, stop)
+        while len(at) > _FEW_WORDS:
+            moves = (at == start) | self.has_arcs(arrived_by[at], label)
+            at += self.lengths[label] * moves
+            arrived_by[at[moves]] = label[moves]
+            label = np.where(moves, label, self.shorter[label])
+            stuck = np.flatnonzero(label == _NONE)
+            while len(stuck):
+                undone, arrived_by[at[stuck]] = arrived_by[at[stuck]], _NONE
+                at[stuck] -= self.lengths[undone]
+                label[stuck] = self.shorter[undone]
+                stuck = stuck[label[stuck] == _NONE]
+            open_words = np.flatnonzero(at < stop)
+            start, at, stop, label, moves = (x[open_words] for x in (start, at, stop, label, moves))
+            label[moves] = self._longest_labels(symbols, at[moves], stop[moves])
+        for walk in np.column_stack([start, at, stop, label]).tolist():
+            self._finish(symbols.data, arrived_by.data, *walk)
+        ends = np.flatnonzero(arrived_by != _NONE)
+        return arrived_by[ends], np.searchsorted(ends, offsets, "right")
+
+    def _longest_labels(self, symbols: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        nodes, words, depth = np.zeros(len(at), np.int64), np.arange(len(at)), 0
+        while len(words):
+            steps = nodes[words] * self.width + symbols[at[words] + depth]
+            places = self.steps.searchsorted(steps)
+            exists = np.flatnonzero(self.steps[places] == steps)
+            words, depth = words[exists], depth + 1
+            nodes[words] = self.step_targets[places[exists]]
+            words = words[at[words] + depth < stop[words]]
+        return self.longest[nodes]
+
+    def _finish(
+        self, symbols: memoryview, arrived_by: memoryview, start: int, at: int, stop: int, label: int
+    ) -> None:
+        """The same walk for one word, from where it stands."""
+        gaps, rows, columns = self.gaps.data, self.rows.data, self.columns.data
+        lengths, shorter, steps = self.lengths.data, self.shorter.data, self.steps.data
+        while at < stop:
+            while at > start and bisect_right(gaps, rows[arrived_by[at]] + columns[label]) & 1:
+                label = shorter[label]
+                while label == _NONE:
+                    undone, arrived_by[at] = arrived_by[at], _NONE
+                    at, label = at - lengths[undone], shorter[undone]
+            at += lengths[label]
+            arrived_by[at], node = label, 0
+            for symbol in symbols[at:stop]:
+                place = bisect_left(steps, node * self.width + symbol)
+                if steps[place] != node * self.width + symbol:
+                    break
+                node = self.step_targets.item(place)
+            label = self.longest.item(node)
 
 
 def _add_gadgets(size: int, merges: Sequence[Merge]) -> tuple[list[int], dict[int, array]]:

@@ -1,43 +1,36 @@
 """Encoding text as BPE token ids, and decoding it, with a tokenization automaton.
 
 The automaton is compiled once from a tokenizer file and travels with the tasks; its size depends on
-the vocabulary alone. Nothing is shuffled. The `tokenizers` library lends its Unicode rules for
-normalising and pre-splitting, and is never given the vocabulary or the merges.
+the vocabulary alone. Nothing is shuffled.
 """
 
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.llm.automaton import TokenAutomaton
-from touchline.llm.batches import portions, utf8
+from touchline.llm.batches import portions, strings, utf8
+from touchline.llm.presplit import Rules, Splitter
 
+# Larger than for other operators, since each different word is walked once per portion.
 _PORTION_BYTES = 1 << 21
 _PORTION_TOKENS = 1 << 18
-# A task remembers the ids of this many chunks of up to this length.
-_REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 400_000, 64
-
-# The bytes in which a white-space character can end.
-_ENDS_SPACE = np.zeros(256, bool)
-_ENDS_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 
 
 class Tokenizer:
     """A byte-level BPE tokenizer, with or without a mark for word ends, as column functions.
 
     It gives the ids of the `tokenizers` library without added special tokens, truncation or
-    padding. The text of a special token is encoded as that token. The file's pre-splitting must
-    never join a word to white space that follows it, which holds for the GPT-2 and CLIP families.
+    padding. The text of a special token is encoded as that token. A file that asks for anything
+    that is not supported is refused.
     """
 
     def __init__(self, definition: dict):
@@ -55,10 +48,11 @@ class Tokenizer:
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.automaton = TokenAutomaton(max(names) + 1, merges)
 
-        word_end = model.get("end_of_word_suffix") or ""
-        self.symbols = {letter: ids[letter] for letter in _byte_of_letter()}
-        self.last_symbols = {letter: ids[letter + word_end] for letter in _byte_of_letter()}
-        self.rules = {key: definition[key] for key in ("normalizer", "pre_tokenizer")}
+        byte_of, word_end = _byte_of_letter(), model.get("end_of_word_suffix") or ""
+        alphabet = sorted(byte_of, key=byte_of.get)
+        self.symbols = np.array([ids[letter] for letter in alphabet], np.int32)
+        self.last_symbols = np.array([ids[letter + word_end] for letter in alphabet], np.int32)
+        self.rules = Rules.of(definition)
         self.labels, self.separator = _labels(names, definition["decoder"])
 
     @classmethod
@@ -72,10 +66,10 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(self)
+            splitter = Splitter(self.rules)
             for texts in batches:
                 for rows in portions(pc.binary_length(texts), _PORTION_BYTES):
-                    yield encoder.encode(texts[rows])
+                    yield self.encode_texts(strings(texts[rows]), splitter)
 
         return encode(text)
 
@@ -95,52 +89,26 @@ class Tokenizer:
 
         return decode(ids)
 
-
-class Encoder:
-    """One task's encoder. Texts are cut before white space, and each chunk is walked only once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        rules = tokenizers.Tokenizer.from_str(json.dumps(tokenizer.rules | {"model": no_model}))
-        self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self.pre_split = rules.pre_tokenizer.pre_tokenize_str
-        specials = sorted(tokenizer.specials, key=len, reverse=True)
-        self.around_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text."""
-        data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data == ord(" ")) | (data == ord("\n")))[1:] & ~_ENDS_SPACE[data[:-1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-
-        chunks, known = chunks.dictionary_encode(), self.known.get
-        packed = [known(chunk) or self._walk(chunk) for chunk in chunks.dictionary.to_pylist()]
-        ids, ends = utf8(pa.array(packed, pa.large_binary()).take(chunks.indices))
-        bounds = (ends[np.searchsorted(cuts, offsets)] // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
-
-    def _walk(self, chunk: bytes) -> bytes:
-        """The ids of one chunk, packed as 32-bit integers."""
-        tokenizer, ids = self.tokenizer, array("i")
-        for place, part in enumerate(self.around_specials(chunk.decode(errors="replace"))):
-            if place % 2:
-                ids.append(tokenizer.specials[part])
-                continue
-            for word, _ in self.pre_split(self.normalize(part)):
-                symbols = [*map(tokenizer.symbols.get, word[:-1]), tokenizer.last_symbols[word[-1]]]
-                ids.extend(tokenizer.automaton.path(symbols))
-        packed = ids.tobytes()
-        if len(chunk) <= _REMEMBERED_BYTES:
-            if len(self.known) >= _REMEMBERED_CHUNKS:
-                self.known.clear()
-            self.known[chunk] = packed
-        return packed
+    def encode_texts(self, texts: list[str], splitter: Splitter) -> pa.Array:
+        """A list of ids for each text of one portion."""
+        specials = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))
+        parts = [re.split(f"({specials})", text) if specials else [text] for text in texts]
+        words, word_bounds = splitter.words([plain for split in parts for plain in split[::2]])
+
+        words = words.dictionary_encode()
+        data, offsets = utf8(words.dictionary)
+        symbols = self.symbols[data]
+        symbols[offsets[1:] - 1] = self.last_symbols[data[offsets[1:] - 1]]
+        labels, bounds = self.automaton.paths(symbols, offsets)
+        paths = pa.ListArray.from_arrays(np.int32(bounds), np.int32(labels)).take(words.indices)
+
+        # Every plain part but a text's first has a special token before it.
+        part_starts = paths.offsets.to_numpy()[word_bounds]
+        firsts = np.cumsum([0, *(len(split[::2]) for split in parts)])
+        between = [self.specials[special] for split in parts for special in split[1::2]]
+        ids = np.insert(paths.values.to_numpy(), np.delete(part_starts, firsts), between)
+        text_starts = part_starts[firsts] + firsts - np.arange(len(firsts))
+        return pa.ListArray.from_arrays(np.int32(text_starts), ids)
 
 
 def _byte_of_letter() -> dict[str, int]:
