@@ -18,10 +18,12 @@ def portions(sizes: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)]))
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of `text`."""
+def text_portions(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded amount of text in `column`."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"])):
+        for rows in portions(pc.binary_length(batch[column])):
             yield batch[rows]
 
 

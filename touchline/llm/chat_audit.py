@@ -45,7 +45,7 @@ def format_and_read_back(
     parts = read.sortWithinPartitions("conv_id", "part").select(
         F.col("conv_id").cast("long"),
         F.size("turns").alias("n_turns"),
-        F.array_join(said, "").alias("text"),
+        F.array_join(said, "").alias("said"),
         chat.read_learnt(F.col("text"), F.col("loss_spans")).alias("learnt"),
         F.length("text").alias("formatted_chars"),
     )
@@ -53,7 +53,7 @@ def format_and_read_back(
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in text_portions(batches) for part in batch.to_pylist())
+    parts = (part for batch in text_portions(batches, "said") for part in batch.to_pylist())
     rows = (_fold(*group) for group in groupby(parts, itemgetter("conv_id")))
     while some := list(islice(rows, 1000)):
         yield pa.RecordBatch.from_pylist(some, _DIGESTS)
@@ -63,7 +63,7 @@ def _fold(conv_id: int | None, parts: Iterator[dict]) -> dict:
     said, learnt = hashlib.sha256(), hashlib.sha256()
     row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
-        said.update(part["text"].encode())
+        said.update(part["said"].encode())
         learnt.update(part["learnt"].encode())
         row["n_turns"] += part["n_turns"]
         row["loss_chars"] += len(part["learnt"])
