@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -191,7 +193,7 @@ class Page:
         self._in_link.append(bool(self._depths.get("a")))
 
     def _add_text(self, markup: str) -> None:
-        text = unescape(markup)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", markup)) if "&" in markup else markup
         words = " ".join(text.split())
         self._open[-1].content.update(words.encode(errors="replace"))
         self._add_piece(text, len(words))
@@ -208,7 +210,8 @@ class Page:
             ended, shield = (max(map(self._depth, tags)) for tags in _IMPLIED_ENDS[tag])
             if ended > shield:
                 self._close_from(ended)
-        if tag not in _WITHOUT_ELEMENT and not attributes.endswith(('"/', "'/", " /")):
+        closes_itself = f" {attributes}".endswith(('"/', "'/", " /"))
+        if tag not in _WITHOUT_ELEMENT and not closes_itself:
             element = Element(tag, _kind(tag, attributes), len(self.pieces))
             self.elements.append(element)
             self._depths.setdefault(tag, []).append(len(self._open))
