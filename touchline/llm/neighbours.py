@@ -34,9 +34,9 @@ class Forest:
     vectors need far less, and `recall` shows how much.
     """
 
-    trees: int = 128
-    share: float = 0.2
-    min_candidates: int = 800
+    trees: int = 256
+    share: float = 0.3
+    min_candidates: int = 1000
     seed: int = 0
 
     def index(self, vectors: np.ndarray, k: int) -> Candidates:
