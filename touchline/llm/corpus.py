@@ -32,6 +32,15 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(identity(), F.struct("*").alias("row"))
 
 
+def join_texts(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join rows that hold whole texts to small `findings`, of which a `doc` has one or none.
+
+    A hash join spares the texts a sort. The findings grow with the corpus and are never broadcast:
+    Spark would judge them by their files, which are a tenth of their size in memory.
+    """
+    return texts.join(findings.hint("shuffle_hash"), "doc", how)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, and let Spark free the shuffles that led to them."""
     with defaults(rows.sparkSession, _FREE_SHUFFLES):

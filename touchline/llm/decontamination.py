@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import rows_as_lists, strings, text_portions
-from touchline.llm.corpus import identity, packed, settle
+from touchline.llm.corpus import identity, join_texts, packed, settle
 from touchline.llm.hashing import pattern_hashes, word_hashes
 from touchline.operators.joins import lookup
 
@@ -92,7 +92,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
     contaminated = settle(_overlaps(documents, benchmark, tolerance).select("doc"))
-    return packed(documents).join(contaminated, "doc", "left_anti").select("row.*")
+    return join_texts(packed(documents), contaminated, "left_anti").select("row.*")
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import batches as arrow
-from touchline.llm.corpus import IDENTITY, identity, packed, settle
+from touchline.llm.corpus import IDENTITY, identity, join_texts, packed, settle
 from touchline.llm.minhash import Banding, ngram_hashes, similarities
 from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup, matching
+from touchline.operators.joins import lookup
 
 # A block holds about this many n-grams at most, however long its texts are.
 _BLOCK_NGRAMS = 500_000
@@ -53,7 +53,7 @@ def similarity_join(documents: DataFrame, **options) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Of each class of `similarity_join`, keep the one row that names it, with all its columns."""
     surplus = _classes(documents, **options).where(F.col("doc") != F.col("first")).select("doc")
-    kept = packed(documents).join(settle(surplus), "doc", "left_anti")
+    kept = join_texts(packed(documents), settle(surplus.distinct()), "left_anti")
     repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
@@ -115,11 +115,11 @@ def _tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, block_rows: i
     described = members.join(nodes.drop("digest"), "node")
     placed = lookup(described, described.groupBy("anchor").agg(blocks.alias("blocks")), "anchor")
 
-    wanted = matching(texts, described, "doc").dropDuplicates(["doc"])
+    wanted = join_texts(texts, described.select("doc").distinct(), "left_semi")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
-        placed.join(wanted, "doc")
+        placed.join(wanted.dropDuplicates(["doc"]), "doc")
         .select("*", block.alias("block"), other.alias("other"))
         .select(
             "anchor",

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.corpus import join_texts
+
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -20,7 +22,7 @@ def merged(spans: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give every row the `spans` of its `doc`, or an empty list."""
-    joined = rows.join(spans, "doc", "left")
+    joined = join_texts(rows, spans, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
