@@ -2,7 +2,9 @@
 
 import csv
 import io
+import random
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, rows, table
 from touchline.deliveries import files, records
 from touchline.deliveries.refresh import QUARANTINE, refresh_from_folder
-from touchline.functions.csv_text import MISSING_VALUES
+from touchline.functions.csv_text import MISSING_VALUES, split_fields
 from touchline.schemas import SCHEMAS
-from touchline.sources.csv_files import ONE_TASK_BYTES, read_chunks, read_csv, write_csv
+from touchline.sources import csv_records
+from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import BRONZE, Warehouse
+from touchline.streaming.ingest import CsvIngestStream
 
 ONE_LINE = ["a, b", 'say "x", y', '"', "ends in \\", '\\"', " padded\t", "#1", "Düna", "y" * 30_000]
 BROKEN_LINES = ["two\nlines", "two\r\nlines", '\n\n"\n', "lone\rreturn"]
@@ -27,6 +31,11 @@ def as_csv(lines, line_end="\n"):
     return text.getvalue()
 
 
+@pytest.fixture(params=[{}, SMALL_SPLITS], ids=["one split", "many splits"])
+def splits(request, configure):
+    configure(request.param)
+
+
 def test_written_values_are_read_back_unchanged(spark, tmp_path):
     notes = [*ONE_LINE, *BROKEN_LINES, "ends in a return\r", "a,\0", None, "not applicable"]
     players = table(spark, "players", [dict(given_name=note, notes=note) for note in notes])
@@ -36,17 +45,13 @@ def test_written_values_are_read_back_unchanged(spark, tmp_path):
     assert bag(rows(found)) == bag(rows(players))
 
 
-@pytest.mark.parametrize("one_task_bytes", [ONE_TASK_BYTES, 100])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("values", [ONE_LINE, ONE_LINE + BROKEN_LINES], ids=["plain", "breaks"])
-def test_every_way_of_reading_a_file_agrees(
-    spark, tmp_path, configure, values, line_end, one_task_bytes
-):
-    configure(SMALL_SPLITS)
+def test_every_way_of_reading_a_file_agrees(spark, tmp_path, splits, values, line_end):
     expected = [(value, number) for number, value in enumerate(values * 2)]
     content = as_csv([("notes", "key_id"), (), *expected], line_end)
     (tmp_path / "players.csv").write_bytes(content.encode("utf-8-sig"))
-    found = read_csv(spark, f"{tmp_path}/players.csv", SCHEMAS["players"], one_task_bytes)
+    found = read_csv(spark, f"{tmp_path}/players.csv", SCHEMAS["players"])
     assert found.dtypes == [("notes", "string"), ("key_id", "bigint")]
     assert bag(rows(found)) == bag(expected)
 
@@ -55,8 +60,53 @@ def test_a_record_may_span_several_tasks(spark, tmp_path, configure):
     configure(SMALL_SPLITS)
     record = '1,"' + "a line\n" * 5000 + '"'
     (tmp_path / "long.csv").write_text(f"a,b\n{record}\n2,x\n{record}")
-    found = rows(read_chunks(spark, [f"{tmp_path}/long.csv"]), "header", F.explode("records"))
-    assert sorted(found) == [(["a", "b"], text) for text in (record, record, "2,x")]
+    found = rows(read_csv(spark, f"{tmp_path}/long.csv"))
+    assert sorted(found) == [(1, "a line\n" * 5000)] * 2 + [(2, "x")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quote_inside_a_field_is_plain_text(spark, tmp_path, splits, line_end):
+    notes = ["height 5'11\" tall" if number == 10 else "nothing" for number in range(1000)]
+    lines = ["key_id,notes", *(f"{number},{note}" for number, note in enumerate(notes))]
+    (tmp_path / "t[1].csv").write_bytes(line_end.join(lines).encode())
+    found = read_csv(spark, f"{tmp_path}/t[1].csv", SCHEMAS["players"])
+    assert sorted(rows(found)) == list(enumerate(notes))
+
+
+@pytest.mark.parametrize("split_bytes", [97, 20_000])
+def test_odd_quoting_is_read_as_pandas_reads_it(spark, tmp_path, configure, split_bytes):
+    configure(SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    fields = ["x", 'x"', 'x"y"', ' "x', '"x"y"', '","']
+    fields += ['"\n"', '"""\r\n,""x"', '",\n\n"z', '"\n"""']
+    draw, count = random.Random(0), 150 if split_bytes < 1000 else 5000
+    lines = [f"{n},{draw.choice(fields)},{draw.choice(fields)}" for n in range(count)]
+    content = "\n" * 200 + "".join(line + draw.choice(["\n", "\r\n"]) for line in ["n,a,b", *lines])
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    expected = list(pd.read_csv(tmp_path / "t.csv").itertuples(index=False, name=None))
+    assert sorted(rows(read_csv(spark, f"{tmp_path}/t.csv"))) == expected
+
+    in_memory = files.to_chunks(frame(spark, file_id=[1], content=[content]))
+    found = rows(in_memory.select(F.explode(F.transform("records", split_fields))))
+    assert sorted((int(n), a, b) for ((n, a, b),) in found) == expected
+
+
+def test_an_unclosed_quote_fails_the_read(spark, tmp_path, splits):
+    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 5000)
+    with pytest.raises(ValueError, match="never closed"):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
+def test_no_task_gathers_the_rest_of_a_file(spark, tmp_path, splits, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 10_000)
+    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 5000)
+    with pytest.raises(PySparkException, match="not closed within 10000 bytes"):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
+def test_a_surplus_field_fails_the_read(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("key_id,notes\n1,a,b\n")
+    with pytest.raises(PySparkException, match="more fields than its header: 1,a,b"):
+        read_csv(spark, f"{tmp_path}/t.csv", SCHEMAS["players"]).count()
 
 
 def test_unknown_columns_are_kept_with_inferred_types(spark, tmp_path):
@@ -89,7 +139,7 @@ def test_records_bind_by_their_own_header(spark):
     ]
 
 
-def test_long_delivered_files_give_the_same_records(spark, tmp_path, folders):
+def test_files_in_a_folder_give_the_same_records_as_in_a_table(spark, tmp_path, folders, splits):
     delivered = files.required(read_table(spark, folders["awkward"], "csv_files"))
     delivered = delivered.withColumn("delivery_id", F.concat(F.lit("no. +"), "delivery_id"))
     folder = str(tmp_path / "in box")
@@ -101,7 +151,7 @@ def test_long_delivered_files_give_the_same_records(spark, tmp_path, folders):
         )
         return bag(rows(described))
 
-    in_pieces = files.folder_chunks(files.list_folder(spark, folder, whole_file_bytes=1000))
+    in_pieces = files.folder_chunks(files.folder_lines(spark, folder))
     assert listed(in_pieces) == listed(files.to_chunks(delivered))
 
 
@@ -119,3 +169,41 @@ def test_incomplete_deliveries_are_skipped_and_reported(spark, tmp_path):
     assert sorted(rows(lacking)) == [("2", "goals.csv", "missing"), ("2", "players.csv", "empty")]
     assert rows(warehouse.read(BRONZE, "matches"), "key_id") == [(1,)]
     assert rows(warehouse.read(BRONZE, QUARANTINE), "delivery_id", "record") == [("1", "one")]
+
+
+@pytest.fixture
+def untidy_folder(tmp_path):
+    """Two complete deliveries, one with a file of no length, and one with only a stray file."""
+    for number, delivery in enumerate(["d[1]", "d1", "blank"]):
+        (tmp_path / "in" / delivery).mkdir(parents=True)
+        for name in files.REQUIRED_FILES:
+            (tmp_path / "in" / delivery / name).write_text(f"key_id\n{number}\n")
+    (tmp_path / "in/d1/players.csv").write_text('key_id\n1\n"2\n3\n')
+    (tmp_path / "in/blank/goals.csv").write_text("")
+    (tmp_path / "in/stray").mkdir()
+    (tmp_path / "in/stray/Matches.csv").write_text("key_id\n9\n")
+    return str(tmp_path / "in")
+
+
+def test_every_delivery_in_a_real_folder_is_loaded_once_or_reported(spark, untidy_folder):
+    warehouse = Warehouse.temporary(spark)
+    lacking = refresh_from_folder(untidy_folder, warehouse)
+    all_four = [("stray", name, "missing") for name in files.REQUIRED_FILES]
+    assert bag(rows(lacking)) == bag([("blank", "goals.csv", "empty"), *all_four])
+    assert sorted(rows(warehouse.read(BRONZE, "matches"), "key_id")) == [(0,), (1,)]
+    quarantined = rows(warehouse.read(BRONZE, QUARANTINE), "delivery_id", "reason", "record")
+    assert quarantined == [("d1", "unclosed_quote", '"2\n3')]
+
+
+def test_a_stream_counts_a_file_of_no_length(spark, untidy_folder, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    job = CsvIngestStream(spark, f"{tmp_path}/job")
+    job.run(files.folder_lines(spark, untidy_folder, streaming=True))
+    (tmp_path / "in/stray/goals.csv").touch()
+    job.run(files.folder_lines(spark, untidy_folder, streaming=True))
+    assert sorted(rows(job.read())) == [
+        ("goals", 4, 2, 0),
+        ("matches", 3, 3, 0),
+        ("players", 3, 3, 1),
+        ("tournaments", 3, 3, 0),
+    ]

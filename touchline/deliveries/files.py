@@ -13,20 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.csv_text import split_fields, split_records
-from touchline.operators.joins import union_all
+from touchline.operators.joins import lookup
 from touchline.schemas import RAW_TABLES
 from touchline.session import defaults, listing_settings
 from touchline.sources.arrivals import watcher
-from touchline.sources.csv_files import RECORDS_PER_CHUNK, read_chunks
-from touchline.sources.files import make_folder, qualified
+from touchline.sources.csv_records import RECORDS_PER_CHUNK, assemble_records, read_lines
+from touchline.sources.files import all_files, make_folder, qualified
+from touchline.sources.scratch import materialize
 
 REQUIRED_FILES = tuple(f"{table}.csv" for table in RAW_TABLES)
 
-# A longer file is read in pieces by several tasks.
-WHOLE_FILE_BYTES = 32 << 20
-
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
 
 def required(files: DataFrame) -> DataFrame:
     """The files that hold one of the raw tables."""
@@ -48,11 +44,10 @@ def to_chunks(files: DataFrame) -> DataFrame:
 
 
 def unpack(files: DataFrame, folder: str, subfolder: Column | str = "delivery_id") -> None:
-    """Write the required files of a table to `<folder>/<subfolder>/<file_name>`, in parallel.
+    """Write the files of a table to `<folder>/<subfolder>/<file_name>`, in parallel.
 
     Spark's writers cannot name their files, so the tasks write through Arrow. A retried task writes
-    the same bytes to the same names. Spark's readers pass over files of no length, so an empty one
-    is written as a single empty line.
+    the same bytes to the same names. Names are percent-encoded, so that none can leave its folder.
     """
     spark = files.sparkSession
     make_folder(spark, folder)
@@ -64,47 +59,37 @@ def unpack(files: DataFrame, folder: str, subfolder: Column | str = "delivery_id
             for file in batch.to_pylist():
                 parent = f"{root}/{file['subfolder']}"
                 system.create_dir(parent)
-                with system.open_output_stream(f"{parent}/{file['name']}") as stream:
-                    stream.write(file["content"] or b"\n")
+                name = quote(file["name"], safe="") + ("" if file["name"].strip(".") else "%")
+                with system.open_output_stream(f"{parent}/{name}", compression=None) as stream:
+                    stream.write(file["content"])
         yield from ()
 
-    named = required(files).select(subfolder, "file_name", F.col("content").cast("binary"))
+    named = files.select(subfolder, "file_name", F.col("content").cast("binary"))
     written = named.toDF("subfolder", "name", "content").mapInArrow(write, "nothing int")
     written.write.format("noop").mode("append").save()
 
 
-def list_folder(
-    spark: SparkSession,
-    folder: str,
-    streaming: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    **options: str,
-) -> DataFrame:
-    """The `path` and `content` of the required files under a folder, at rest or as they arrive.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `delivery_id` and `file_name` of all files under a folder, also stray and empty ones."""
+    with defaults(spark, listing_settings(spark)):
+        return all_files(spark, folder).select(*file_identity())
 
-    A file that `is_long` has no content here; `folder_chunks` reads it in pieces.
-    """
+
+def folder_lines(
+    spark: SparkSession, folder: str, streaming: bool = False, **options: str
+) -> DataFrame:
+    """The lines of the required files under a folder, at rest or as they arrive."""
     reader = watcher(spark) if streaming else spark.read.option("recursiveFileLookup", True)
     names = "{" + ",".join(REQUIRED_FILES) + "}"
     with defaults(spark, listing_settings(spark)):
-        found = reader.load(folder, "binaryFile", _LISTING, pathGlobFilter=names, **options)
-    is_long, text = F.col("length") > whole_file_bytes, F.col("content").cast("string")
-    return union_all(
-        [
-            found.where(~is_long).select("path", F.lit(False).alias("is_long"), text),
-            found.where(is_long).select("path", F.lit(True).alias("is_long")),
-        ]
-    )
+        return read_lines(reader.options(pathGlobFilter=names, **options), folder)
 
 
-def folder_chunks(listed: DataFrame) -> DataFrame:
-    """The chunks of the files from `list_folder`, with their `delivery_id` and `file_name`."""
-    chunks = to_chunks(listed.where(~F.col("is_long")).select("path", "content"))
-    # These are only names, and a part of the listing that Spark already holds.
-    long_files = [row.path for row in listed.where("is_long").select("path").collect()]
-    if long_files:
-        chunks = chunks.unionByName(read_chunks(listed.sparkSession, long_files))
-    return chunks.select(*file_identity(), "header", "records")
+def folder_chunks(lines: DataFrame) -> DataFrame:
+    """The chunks of the files from `folder_lines`, with their `delivery_id` and `file_name`."""
+    found, chunks = assemble_records(lines)
+    with_header = lookup(chunks, materialize(found.select("path", "header")), "path")
+    return with_header.select(*file_identity(), "header", "records")
 
 
 def file_identity() -> list[Column]:

@@ -27,7 +27,7 @@ def _stored(table: str, rows: DataFrame) -> DataFrame:
 def csv_typed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of all match files, whatever their layout, as one typed raw table."""
     delivered = read_table(spark, data_dir, "csv_files").where(F.col("file_name") == "matches.csv")
-    chunks = files.folder_chunks(files.list_folder(spark, _unpacked(delivered)))
+    chunks = files.folder_chunks(files.folder_lines(spark, _unpacked(delivered)))
     file_ids = delivered.select(F.col("delivery_id").cast("string"), "file_id")
     checked = records.check_records(lookup(chunks, file_ids, "delivery_id"))
     return _stored("matches", records.accepted(checked, "matches", "file_id"))

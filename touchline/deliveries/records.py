@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import integer_sql, split_fields, value_sql
+from touchline.functions.csv_text import ends_in_quotes, integer_sql, split_fields, value_sql
 from touchline.schemas import INTEGER, RAW_TABLES, SCHEMAS
 
 
@@ -26,15 +26,19 @@ def _bound_columns() -> Column:
 def check_records(chunks: DataFrame) -> DataFrame:
     """One row per record, with its `fields`, the columns' `positions` in them, and any `fault`.
 
-    A record is at fault if it has more fields than its header, or text in an integer column.
+    A record is at fault if it has a quote that is never closed, more fields than its header, or
+    text in an integer column.
     """
     file_columns = chunks.drop("header", "records").columns
     field = "get(fields, c.position)"
     is_bad = f"{integer_sql(field)} IS NULL AND {value_sql(field)} IS NOT NULL"
     first_bad = F.expr(f"get(filter(integers, c -> {is_bad}), 0)")
-    too_long = F.size("fields") > F.col("width")
+    malformed = F.when(ends_in_quotes(F.col("record")), "unclosed_quote").when(
+        F.size("fields") > F.col("width"), "too_many_fields"
+    )
+    well_formed = F.col("malformed").isNull()
     fault = F.struct(
-        F.when(too_long, "too_many_fields").otherwise("bad_integer").alias("reason"),
+        F.coalesce("malformed", F.lit("bad_integer")).alias("reason"),
         F.col("first_bad.name").alias("column_name"),
         F.get("fields", F.col("first_bad.position")).alias("bad_value"),
         "record",
@@ -50,8 +54,9 @@ def check_records(chunks: DataFrame) -> DataFrame:
         )
         .withColumn("record", F.explode("records"))
         .withColumn("fields", split_fields(F.col("record")))
-        .withColumn("first_bad", F.when(~too_long, first_bad))
-        .withColumn("fault", F.when(too_long | F.col("first_bad").isNotNull(), fault))
+        .withColumn("malformed", malformed)
+        .withColumn("first_bad", F.when(well_formed, first_bad))
+        .withColumn("fault", F.when(~well_formed | F.col("first_bad").isNotNull(), fault))
         .select(*file_columns, "positions", "fields", "fault")
     )
 

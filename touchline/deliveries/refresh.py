@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.deliveries.audit import audit_deliveries, count_chunk_records
-from touchline.deliveries.files import folder_chunks, list_folder
+from touchline.deliveries.files import folder_chunks, folder_lines, list_folder
 from touchline.deliveries.records import accepted, check_records, rejected
 from touchline.models.staging import MENS, Rules
 from touchline.operators.actions import cached
-from touchline.operators.joins import matching
+from touchline.operators.joins import matching, union_all
 from touchline.plans.refresh import refresh
 from touchline.schemas import RAW_TABLES
 from touchline.sources.warehouse import BRONZE, Warehouse
@@ -25,11 +25,13 @@ def refresh_from_folder(
     Beside the raw tables, the bronze layer gets the audit of all deliveries and the quarantine of
     records that could not be loaded. A bad record fails neither its file nor the job.
     """
-    with cached(folder_chunks(list_folder(warehouse.spark, folder))) as chunks:
-        warehouse.replace(BRONZE, AUDIT, audit_deliveries(count_chunk_records(chunks)), run_id)
+    chunks = folder_chunks(folder_lines(warehouse.spark, folder))
+    counts = union_all([count_chunk_records(chunks), list_folder(warehouse.spark, folder)])
+    with warehouse.run(run_id, "deliveries", folder, rules) as run:
+        warehouse.replace(BRONZE, AUDIT, audit_deliveries(counts), run)
         audit = warehouse.read(BRONZE, AUDIT)
         complete = matching(chunks, audit.where("loadable"), "delivery_id")
         with cached(check_records(complete)) as checked:
             tables = {table: accepted(checked, table) for table in RAW_TABLES}
-            refresh({**tables, QUARANTINE: rejected(checked)}, warehouse, rules, run_id)
+            refresh({**tables, QUARANTINE: rejected(checked)}, warehouse, rules, run)
     return audit.where(F.col("status") != "present").select("delivery_id", "file_name", "status")

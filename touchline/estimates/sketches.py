@@ -1,26 +1,20 @@
 """Estimates whose summaries have a fixed size, however many rows they describe."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import decade
 from touchline.models.current import latest_matches
 from touchline.models.sides import between_two_teams
-from touchline.models.staging import (
-    needs_weights,
-    stage_matches,
-    stage_players,
-    stage_tournaments,
-    weighted_matches,
-)
+from touchline.models.staging import stage_players, weighted_matches
 from touchline.operators.joins import lookup
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
-# Sketches are merged in two levels, so that no task gets one from every other.
-_SKETCHES_PER_MERGE = 256
+# A rare pairing shares a counter with a frequent one at most about once in this many times.
+_COUNTERS_PER_FREQUENT = 64
 
 
 def yearly_scorer_summaries(
@@ -74,52 +68,23 @@ def scorer_ages(goals: DataFrame, matches: DataFrame, players: DataFrame) -> Dat
 
 
 def frequent_fixtures(matches: DataFrame, tournaments: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The pairings that make up about one in `one_in` men's matches or more.
+    """The pairings that make up one in `one_in` men's matches or more.
 
-    Counts are off by less than a quarter of that share. Every pairing that reaches the share is
-    therefore returned, and none with less than half of it.
+    A first pass adds the matches into a fixed number of hashed counters, as in a count-min sketch.
+    A counter never understates a pairing, so a second pass counts only the pairings under counters
+    that reach the share. The many rare pairings are never shuffled.
     """
-    # The sketch takes no weights, so heavily repeated editions are counted exactly.
-    if needs_weights(stage_tournaments(tournaments)):
-        counts = _count_fixtures(weighted_matches(matches, tournaments))
-    else:
-        counts = _sketch_fixtures(stage_matches(matches, tournaments), one_in)
-    pair = F.from_json("item", "array<string>")
-    return counts.where(F.col("count") * one_in >= 0.75 * F.col("total_matches")).select(
-        pair[0].alias("team_a"),
-        pair[1].alias("team_b"),
-        F.col("count").alias("meetings"),
-        "total_matches",
-    )
-
-
-def _with_fixture(staged_matches: DataFrame) -> DataFrame:
     teams = ("home_team_canonical", "away_team_canonical")
-    fixture = F.to_json(F.array(F.least(*teams), F.greatest(*teams)))
-    return between_two_teams(staged_matches).withColumn("item", fixture)
-
-
-def _count_fixtures(weighted: DataFrame) -> DataFrame:
-    counts = _with_fixture(weighted).groupBy("item").agg(F.sum("copies").alias("count"))
-    return counts.withColumn("total_matches", counts.agg(F.sum("count")).scalar())
-
-
-def _sketch_fixtures(staged_matches: DataFrame, one_in: int) -> DataFrame:
-    """Each task keeps a frequent-items sketch, so the many rare pairings are never shuffled."""
-    tracked = 16 * one_in
-    partial = (
-        _with_fixture(staged_matches)
-        .select("item", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
-        .groupBy("merge")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
-            F.count("*").alias("matches"),
-        )
-    )
-    # Spark's merge fails on an empty input, which a grouping key keeps from it.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("matches").alias("total_matches"),
-    )
-    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in}))"
-    return merged.selectExpr(leaders, "total_matches")
+    pair = [F.least(*teams).alias("team_a"), F.greatest(*teams).alias("team_b")]
+    counter = F.pmod(F.xxhash64(*pair), F.lit(_COUNTERS_PER_FREQUENT * one_in)).alias("counter")
+    played = between_two_teams(weighted_matches(matches, tournaments))
+    played = played.select(*pair, counter, "copies")
+
+    meetings = F.sum("copies").alias("meetings")
+    total = F.sum("meetings").over(Window.partitionBy(F.lit(0)))
+    sketch = played.groupBy("counter").agg(meetings).withColumn("total_matches", total)
+    is_frequent = F.col("meetings") >= F.col("total_matches") / one_in
+    # No more than `one_in` counters can hold that share each.
+    candidates = played.join(F.broadcast(sketch.where(is_frequent).drop("meetings")), "counter")
+    counted = candidates.groupBy("team_a", "team_b", "total_matches").agg(meetings)
+    return counted.where(is_frequent).select("team_a", "team_b", "meetings", "total_matches")

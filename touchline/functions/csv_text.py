@@ -1,4 +1,8 @@
-"""Records, fields and values of CSV text."""
+"""Records, fields and values of CSV text.
+
+A double quote opens a quoted value only at the very start of a field, and is plain text anywhere
+else. Within the value, two quotes stand for one, and commas and line breaks are plain text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +16,11 @@ MISSING_VALUES = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a value is.
-_RECORD = r'(?!\A\x{FEFF})(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+"?)*+),'
+_QUOTED = r'(?:[^"]++|"")*+'
+_IN_RECORD = rf'(?:"{_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\A\x{{FEFF}}|\r?(?:\n|\z)){_IN_RECORD}(?:,{_IN_RECORD})*+"
+_FIELD = rf'((?:"{_QUOTED}")?+[^,]*+),'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -33,8 +40,15 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED})"?(.*)', at) for at in (1, 2))
+    value = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), value).otherwise(field)
+
+
+def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted value is still open at the end of a line or record."""
+    whole = F.concat(F.lit('"'), text) if starts_in_quotes else text
+    return F.when(text.contains('"'), whole.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
 def value_sql(field: str) -> str:

@@ -15,8 +15,8 @@ NO_GIVEN_NAME = "not applicable"
 
 
 def sql_string(text: str) -> str:
-    """Quote text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text as a Spark SQL string literal, in which `${...}` is not taken for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def sql_name(name: str) -> str:

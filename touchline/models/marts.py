@@ -71,13 +71,13 @@ def winners(staged_tournaments: DataFrame) -> DataFrame:
     return staged_tournaments.select("year", "host_country", "winner", "count_teams")
 
 
-def edition_records(staged_matches: DataFrame) -> DataFrame:
-    """Each team's record in each edition.
+def edition_records(staged_matches: DataFrame, teams: str = "true") -> DataFrame:
+    """The record in each edition of each team that meets the SQL condition `teams`.
 
     Merged names can put a team on both sides of a match. Here that is one match, played at home.
     """
     counted = F.col("is_home") | ~F.col("team_name").eqNullSafe(F.col("opponent"))
-    played = sides(hide_partitioning(staged_matches, "tournament_id")).where(counted)
+    played = sides(hide_partitioning(staged_matches, "tournament_id")).where(counted).where(teams)
     return played.groupBy("tournament_id", "team_name").agg(*record_measures())
 
 
@@ -90,7 +90,10 @@ def host_performance(staged_tournaments: DataFrame, staged_matches: DataFrame) -
     editions = staged_tournaments.groupBy("tournament_id", "host_country", "year", "winner").agg(
         F.count("*").alias("copies")
     )
-    records = edition_records(staged_matches).withColumnRenamed("team_name", "host_country")
+    # Weighted matches know their hosts, so the guests' records need never be added up.
+    knows_hosts = "first_host" in staged_matches.columns
+    hosts = "team_name BETWEEN first_host AND last_host" if knows_hosts else "true"
+    records = edition_records(staged_matches, hosts).withColumnRenamed("team_name", "host_country")
     return (
         editions.join(records, ["tournament_id", "host_country"])
         .groupBy("year", "host_country", "winner")

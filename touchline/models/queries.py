@@ -103,8 +103,11 @@ def report_winners_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all four marts, numbered in display order."""
-    return reports.listings({name: _mart(spark, data_dir, name) for name in MARTS})
+    """The rows of all four stored marts, numbered in display order."""
+    warehouse = Warehouse.temporary(spark)
+    attach_raw_tables(warehouse, data_dir, ["tournaments", "matches", "goals"])
+    build(warehouse, MARTS)
+    return reports.listings({name: warehouse.read(GOLD, name) for name in MARTS})
 
 
 def host_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from touchline.functions.dates import real_date_sql
 from touchline.functions.teams import SCOPES, TEAM_ALIASES, canonical_team_sql
 from touchline.functions.text import NO_GIVEN_NAME, sql_string, strip_sql
 from touchline.operators.joins import lookup, matching
-from touchline.operators.versions import latest, with_values
+from touchline.operators.versions import latest
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,11 @@ class Rules:
 
 MENS = Rules()
 
-_MOST_LISTINGS = 8
+_LISTINGS = (
+    "count(*) AS copies",
+    "min(host_country) AS first_host",
+    "max(host_country) AS last_host",
+)
 _GIVEN_NAME = f"nullif(given_name, {sql_string(NO_GIVEN_NAME)})"
 
 
@@ -110,18 +114,21 @@ def weighted_matches(
     """The staged matches, with a count of `copies` in place of the rows that repeats would add.
 
     Sums over this frame equal those over `stage_matches`, but an edition that is listed a million
-    times costs no more than one that is listed once.
+    times costs no more than one that is listed once. All hosts in those listings lie between
+    `first_host` and `last_host`, which as a rule are the same.
     """
     keys = ["tournament_id", "year"] if with_year else ["tournament_id"]
     editions = stage_tournaments(tournaments, rules).groupBy(*keys)
-    listed = lookup(matches, editions.agg(F.count("*").alias("copies")), "tournament_id")
+    listed = lookup(matches, editions.agg(*map(F.expr, _LISTINGS)), "tournament_id")
     return conform_matches(listed, rules)
 
 
-def needs_weights(staged_tournaments: DataFrame) -> bool:
-    """Whether some edition is listed too often for its matches to be repeated row by row."""
-    listings = with_values(staged_tournaments, "tournament_id").groupBy("tournament_id").count()
-    return not listings.where(F.col("count") > _MOST_LISTINGS).isEmpty()
+def weighted_matches_view(matches: str, staged_tournaments: str, rules: Rules = MENS) -> str:
+    """`weighted_matches` as a query on a named table and view."""
+    key, columns = "tournament_id", ", ".join(_match_columns(rules))
+    listed = f"SELECT max({key}) AS {key}, {', '.join(_LISTINGS)} FROM {staged_tournaments}"
+    joined = f"{matches} JOIN ({listed} GROUP BY {key}) USING ({key})"
+    return f"SELECT {columns}, copies, first_host, last_host FROM {joined}"
 
 
 def in_scope(matches: DataFrame, tournaments: DataFrame, rules: Rules = MENS) -> DataFrame:

@@ -3,26 +3,28 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from touchline.models import marts, staging
 from touchline.models.staging import MENS, Rules
 from touchline.operators.actions import THREADS, run_all
 from touchline.schemas import RAW_TABLES
-from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse, new_run_id
+from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Run, Warehouse
+
+# The marts read the staged matches through this view, in which repeats are weights and not rows.
+WEIGHTED_MATCHES = "stg_weighted_matches"
 
 # Each model with the tables and views that it reads. A view comes after those that it reads.
 VIEWS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "stg_tournaments": (staging.tournaments_view, ("tournaments",)),
     "stg_matches": (staging.matches_view, ("matches", "stg_tournaments")),
+    WEIGHTED_MATCHES: (staging.weighted_matches_view, ("matches", "stg_tournaments")),
     "stg_goals": (staging.goals_view, ("goals", "matches", "stg_tournaments")),
     "stg_players": (lambda players, rules: staging.players_view(players), ("players",)),
 }
 TABLES: dict[str, tuple[Callable, tuple[str, ...]]] = {
     marts.WINNERS: (marts.winners, ("stg_tournaments",)),
-    marts.HOSTS: (marts.host_performance, ("stg_tournaments", "stg_matches")),
-    marts.TEAMS: (marts.team_performance, ("stg_matches",)),
-    marts.SCORERS: (marts.top_scorers, ("goals", "stg_matches")),
+    marts.HOSTS: (marts.host_performance, ("stg_tournaments", WEIGHTED_MATCHES)),
+    marts.TEAMS: (marts.team_performance, (WEIGHTED_MATCHES,)),
+    marts.SCORERS: (marts.top_scorers, ("goals", WEIGHTED_MATCHES)),
 }
 
 STANDARD_MODELS = ("stg_tournaments", "stg_matches", *marts.MARTS)
@@ -38,6 +40,8 @@ def layer_of(name: str) -> str:
 
 def _with_upstream(names: Sequence[str]) -> set[str]:
     needed = {name for name in names if layer_of(name) != BRONZE}
+    if "stg_matches" in needed:
+        needed.add(WEIGHTED_MATCHES)
     return needed.union(*[_with_upstream((VIEWS | TABLES)[name][1]) for name in needed])
 
 
@@ -45,7 +49,7 @@ def build(
     warehouse: Warehouse,
     models: Sequence[str] = STANDARD_MODELS,
     rules: Rules = MENS,
-    run_id: str | None = None,
+    run_id: str | Run | None = None,
     threads: int = THREADS,
 ) -> None:
     """Define the views and replace the marts in `models`, and the views that those read.
@@ -53,7 +57,7 @@ def build(
     A failing view stops the job before any mart is touched. A failing mart keeps its earlier rows
     and fails the job. Cached reads of a mart follow as soon as it is replaced.
     """
-    needed, run_id = _with_upstream(models), run_id or new_run_id()
+    needed = _with_upstream(models)
     for name, (query, inputs) in VIEWS.items():
         if name in needed:
             named = [warehouse.require(layer_of(source), source) for source in inputs]
@@ -61,17 +65,10 @@ def build(
 
     wanted = {name: model for name, model in TABLES.items() if name in needed}
     sources = {source for _, inputs in wanted.values() for source in inputs}
-    frames = {source: _read_for_marts(warehouse, source, rules) for source in sources}
-    writes = {
-        name: partial(warehouse.replace, GOLD, name, model(*map(frames.get, inputs)), run_id)
-        for name, (model, inputs) in wanted.items()
-    }
-    run_all(warehouse.spark, writes, threads)
-
-
-def _read_for_marts(warehouse: Warehouse, name: str, rules: Rules) -> DataFrame:
-    """A table or view. If repeats would swell the match view, its rows come as weights instead."""
-    if name == "stg_matches" and staging.needs_weights(warehouse.read(SILVER, "stg_tournaments")):
-        raw = {table: warehouse.read(BRONZE, table) for table in ("matches", "tournaments")}
-        return staging.weighted_matches(**raw, rules=rules)
-    return warehouse.read(layer_of(name), name)
+    frames = {source: warehouse.read(layer_of(source), source) for source in sources}
+    with warehouse.run(run_id, "build", rules) as run:
+        writes = {
+            name: partial(warehouse.replace, GOLD, name, model(*map(frames.get, inputs)), run)
+            for name, (model, inputs) in wanted.items()
+        }
+        run_all(warehouse.spark, writes, threads)

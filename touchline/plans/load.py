@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import sql_name
 from touchline.operators.actions import THREADS, run_all
+from touchline.plans.controls import text_chars
 from touchline.schemas import RAW_TABLES, SCHEMAS
 from touchline.sources import files
 from touchline.sources.csv_files import read_csv, write_csv
 from touchline.sources.tables import table_path
-from touchline.sources.warehouse import BRONZE, Warehouse
+from touchline.sources.warehouse import BRONZE, Run, Warehouse
 
 
 def load(
     source_dir: str,
     warehouse: Warehouse,
     tables: Sequence[str] = RAW_TABLES,
-    run_id: str | None = None,
+    run_id: str | Run | None = None,
     threads: int = THREADS,
 ) -> DataFrame:
     """Replace each raw table with `<source_dir>/<table>.csv`, and report what was loaded.
@@ -35,17 +36,18 @@ def load(
         raise FileNotFoundError(f"nothing was loaded, for lack of {', '.join(missing)}")
 
     reads = {table: partial(read_csv, spark, paths[table], SCHEMAS.get(table)) for table in tables}
-    writes = {
-        table: partial(_load_table, warehouse, table, rows, run_id)
-        for table, rows in run_all(spark, reads, threads).items()
-    }
-    report = run_all(spark, writes, threads)
+    with warehouse.run(run_id, "load", source_dir) as run:
+        writes = {
+            table: partial(_load_table, warehouse, table, rows, run)
+            for table, rows in run_all(spark, reads, threads).items()
+        }
+        report = run_all(spark, writes, threads)
     return spark.createDataFrame(pa.Table.from_pylist(list(report.values())))
 
 
-def _load_table(warehouse: Warehouse, table: str, rows: DataFrame, run_id: str | None) -> dict:
+def _load_table(warehouse: Warehouse, table: str, rows: DataFrame, run: Run) -> dict:
     measures, observation = _load_measures(rows), Observation()
-    if warehouse.replace(BRONZE, table, rows.observe(observation, *measures), run_id):
+    if warehouse.replace(BRONZE, table, rows.observe(observation, *measures), run):
         measured = observation.get
     else:
         measured = warehouse.read(BRONZE, table).agg(*measures).first().asDict()
@@ -61,28 +63,22 @@ def _load_table(warehouse: Warehouse, table: str, rows: DataFrame, run_id: str |
 
 def _load_measures(rows: DataFrame) -> list[Column]:
     filled = [F.count(sql_name(name)) for name in rows.columns]
-    lengths = [
-        F.coalesce(F.length(sql_name(name)).cast("long"), F.lit(0))
-        for name, kind in rows.dtypes
-        if kind == "string"
-    ]
     return [
         F.count("*").alias("row_count"),
         sum(filled, F.lit(0)).alias("filled_cells"),
-        F.sum(sum(lengths, F.lit(0))).alias("text_chars"),
+        F.sum(text_chars(rows)).alias("text_chars"),
     ]
 
 
 def store_raw_tables(
     tables: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    run_id: str | None = None,
+    run: Run | None = None,
     threads: int = THREADS,
 ) -> None:
     """Replace raw tables with rows that are already typed."""
     writes = {
-        name: partial(warehouse.replace, BRONZE, name, rows, run_id)
-        for name, rows in tables.items()
+        name: partial(warehouse.replace, BRONZE, name, rows, run) for name, rows in tables.items()
     }
     run_all(warehouse.spark, writes, threads)
 

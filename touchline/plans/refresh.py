@@ -8,24 +8,27 @@ from touchline.models.staging import MENS, Rules
 from touchline.operators.actions import THREADS
 from touchline.plans.build import build
 from touchline.plans.load import load, store_raw_tables
-from touchline.sources.warehouse import Warehouse, new_run_id
+from touchline.sources.warehouse import Run, Warehouse
 
 
 def refresh(
     source: str | Mapping[str, DataFrame],
     warehouse: Warehouse,
     rules: Rules = MENS,
-    run_id: str | None = None,
+    run_id: str | Run | None = None,
     threads: int = THREADS,
 ) -> None:
     """Replace the raw tables and then, only if that succeeded, rebuild the models.
 
     `source` is a folder of CSV files, or the raw tables themselves. After a failure, call this
     again with the same `run_id`: tables that the run had finished are kept, and the rest written.
+    With other arguments, or once the run has finished, the same id writes everything anew.
     """
-    run_id = run_id or new_run_id()
-    if isinstance(source, str):
-        load(source, warehouse, run_id=run_id, threads=threads)
-    else:
-        store_raw_tables(source, warehouse, run_id, threads)
-    build(warehouse, rules=rules, run_id=run_id, threads=threads)
+    is_folder = isinstance(source, str)
+    origin = source if is_folder else {name: rows.semanticHash() for name, rows in source.items()}
+    with warehouse.run(run_id, "refresh", origin, rules) as run:
+        if is_folder:
+            load(source, warehouse, run_id=run, threads=threads)
+        else:
+            store_raw_tables(source, warehouse, run, threads)
+        build(warehouse, rules=rules, run_id=run, threads=threads)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from touchline.sources.files import from_uri, literal
+
 
 def watcher(spark: SparkSession) -> DataStreamReader:
     """A reader of all new files. By default Spark ignores those that are a week behind the rest."""
@@ -14,4 +16,14 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, **options: str
 ) -> DataFrame:
     """The rows of Parquet files as they arrive. `maxBytesPerTrigger` limits the size of a batch."""
-    return watcher(spark).load(folder, "parquet", schema, **options)
+    return watcher(spark).load(literal(folder), "parquet", schema, **options)
+
+
+def files_of_batch(spark: SparkSession, progress: str, number: int) -> DataFrame:
+    """The `path` of each file in one batch of a query on a single watched folder.
+
+    A file of no length leaves no row in the batch, but the query's saved `progress` names it.
+    """
+    log = f"{literal(progress)}/sources/0/{{{number},{number}.compact}}"
+    entries = spark.read.json(log, schema="path string, batchId long")
+    return entries.where(entries.batchId == number).select(from_uri("path").alias("path"))

@@ -1,27 +1,17 @@
 """Tables as CSV: UTF-8, with a header, in one file or a folder of part files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.csv_text import inferred_type, integer_sql, split_fields, value_sql
 from touchline.functions.text import sql_name, sql_string
-from touchline.operators import running
-from touchline.operators.joins import lookup, union_all
-from touchline.sources.scratch import materialize
-
-# A longer file is split among tasks.
-ONE_TASK_BYTES = 1 << 30
-
-RECORDS_PER_CHUNK = 1000
+from touchline.sources.csv_records import assemble_records, read_lines
 
 _FORMAT = dict(
     header=True,
     encoding="UTF-8",
     escape='"',
-    # Left at its default, this makes the reader drop NUL characters inside quotes.
     charToEscapeQuoteEscaping='"',
     ignoreLeadingWhiteSpace=False,
     ignoreTrailingWhiteSpace=False,
@@ -29,23 +19,19 @@ _FORMAT = dict(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a new folder of CSV files that each suit one task. Nulls are empty fields."""
-    rows.write.options(**_FORMAT, maxRecordsPerFile=1_000_000).csv(path)
+    """Write rows as a new folder of CSV files. Nulls are empty fields."""
+    rows.write.options(**_FORMAT).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    one_task_bytes: int = ONE_TASK_BYTES,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV table with exactly the columns of its header.
 
     Types come from `schema` by name, and are inferred for columns that it does not know.
-    Missing-value tokens and missing fields become null, and surplus fields are ignored. Text in an
-    integer column fails the read. The delivery jobs are the ones that set faulty records aside.
+    Missing-value tokens and missing fields become null. Nothing is lost in silence: a quote that
+    is never closed, a surplus field or text in an integer column fails the read. The delivery jobs
+    are the ones that set faulty records aside.
     """
-    text = _read_text(spark, path, one_task_bytes)
+    text = _read_text(spark, path)
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
     unknown = [name for name in text.columns if name not in types]
     if unknown:
@@ -63,88 +49,32 @@ def _typed(name: str, kind: str, path: str) -> Column:
     return F.expr(f"coalesce({integer_sql(field)}, {failure})")
 
 
-def _read_text(spark: SparkSession, path: str, one_task_bytes: int) -> DataFrame:
-    """Read every column as text, in the cheapest way that is both exact and parallel.
-
-    Spark's multi-line mode gives each file to one task, and turns a quoted CRLF into LF if the
-    file's own lines end in CRLF. Its line mode has neither flaw but allows no quoted line break.
-    """
-    reader = spark.read.options(**_FORMAT, enforceSchema=False)
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > one_task_bytes).isEmpty():
-        first_line = spark.read.text(path, lineSep="\n").first()
-        if first_line is None:
-            raise ValueError(f"{path} has no header")
-        if not first_line.value.endswith("\r"):
-            return reader.csv(path, multiLine=True)
-    if spark.read.text(path).where(_unpaired_quotes(F.col("value")) == 1).isEmpty():
-        return reader.csv(path)
-
-    chunks = read_chunks(spark, [path])
-    headers = chunks.select("header").distinct().take(2)
-    if len(headers) > 1:
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column as text."""
+    found, chunks = assemble_records(read_lines(spark.read, path))
+    unclosed = F.min(F.when(F.col("unclosed"), F.col("path")))
+    header, other_header, broken = found.agg(F.min("header"), F.max("header"), unclosed).first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    if broken:
+        raise ValueError(f"a quote in {broken} is never closed")
+    if header != other_header:
         raise ValueError(f"the files of {path} have different headers")
-    return (
-        chunks.select(F.explode("records").alias("record"))
-        .select(split_fields(F.col("record")).alias("fields"))
-        .select(*[F.get("fields", at).alias(name) for at, name in enumerate(headers[0].header)])
-    )
-
 
-def _unpaired_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    def fitting(fields: Column) -> Column:
+        problem = F.lit(f"a record in {path} has more fields than its header: ")
+        failure = F.raise_error(F.concat(problem, F.left(F.array_join(fields, ","), F.lit(200))))
+        return F.when(F.size(fields) > len(header), failure).otherwise(fields)
 
+    records = F.explode(F.transform(F.transform("records", split_fields), fitting))
+    columns = [F.get("fields", at).alias(name) for at, name in enumerate(_distinct_names(header))]
+    return chunks.select(records.alias("fields")).select(*columns)
 
-def read_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Cut CSV files of any size into rows of `path`, `header` and some `records`.
 
-    Many tasks read each file. One with only a header gets a row without records.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("line", "record")))["record"]
-    chunks = materialize(
-        _records(spark, paths)
-        .groupBy("path", "block", F.expr(f"line div {RECORDS_PER_CHUNK}").alias("chunk"))
-        .agg(in_order.alias("records"), in_order[0].alias("first_record"))
-    ).withColumn("place", F.struct("block", "chunk"))
-    headers = chunks.groupBy("path").agg(
-        F.min("place").alias("start"), F.min_by("first_record", "place").alias("header")
-    )
-    skipped = (F.col("place") == F.col("start")).cast("int")
-    return lookup(chunks, materialize(headers), "path").select(
-        "path",
-        split_fields(F.col("header")).alias("header"),
-        F.slice("records", 1 + skipped, RECORDS_PER_CHUNK).alias("records"),
-    )
-
-
-def _records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `record` with its `path`, and the `block` and `line` that give its order there.
-
-    Tasks read plain lines. A running count of unpaired quotes then shows which lines belong to a
-    record with a quoted line break, and those are put together again.
-    """
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("record"),
-        _unpaired_quotes(F.col("value")).alias("unpaired"),
-    )
-    records = lines.drop("unpaired")
-    if not lines.where(F.col("unpaired") == 1).isEmpty():
-        lines = running.over(lines, ["path"], ["block", "line"], quotes=running.total("unpaired"))
-        is_piece = (F.col("unpaired") == 1) | (F.col("quotes") % 2 == 1)
-        pieces = F.sort_array(F.collect_list(F.struct("block", "line", "record")))
-        rejoined = (
-            lines.where(is_piece)
-            .groupBy("path", F.ceil(F.col("quotes") / 2))
-            .agg(
-                pieces[0]["block"].alias("block"),
-                pieces[0]["line"].alias("line"),
-                F.array_join(pieces["record"], "\n").alias("record"),
-            )
-        )
-        records = union_all([lines.where(~is_piece), rejoined]).select(*records.columns)
-
-    record = F.col("record")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return records.withColumn("record", bare).where(record != "")
+def _distinct_names(header: list[str]) -> list[str]:
+    """The header's names, with the position added to any that is empty or taken."""
+    names = []
+    for at, name in enumerate(header):
+        is_usable = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_usable else f"{name}_c{at}")
+    return names

@@ -1,6 +1,9 @@
 """Listings and renames on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -8,12 +11,37 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(java_array)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def from_uri(uri: Column | str) -> Column:
+    """The path that one of Spark's percent-encoded file names stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file under a folder, also those of no length, which scans pass over.
+
+    This is the listing that Spark makes for any scan. Names that start with `_` or `.` are hidden.
+    """
+    scan = spark.read.load(literal(folder), "binaryFile", recursiveFileLookup=True)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(_sequence(spark, scan._jdf.inputFiles()), as_text)
+    return DataFrame(listed.toDF(), spark).select(from_uri("value").alias("path"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)
@@ -25,7 +53,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined into one string, since a call into the JVM for each name would take far longer.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = _sequence(spark, paths).mkString("\0")
+    names = [path.rpartition("/")[2] for path in joined.split("\0") if path]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

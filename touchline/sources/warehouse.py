@@ -1,7 +1,11 @@
 """The bronze, silver and gold layers, as catalog namespaces over one target folder."""
 
 import atexit
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import RLock
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +25,25 @@ DEFAULT_NAMESPACE = "touchline"
 
 _CATALOG_SETTING = "spark.sql.catalogImplementation"
 
+# Held while a catalog entry changes, so that no other thread finds it missing.
+_CATALOG_LOCK = RLock()
 
-def new_run_id() -> str:
-    """A name for a run that no earlier run has had."""
-    return uuid4().hex[:12]
+
+class Run(NamedTuple):
+    """One run of a job, with all attempts at it. The tables that it writes carry its label."""
+
+    label: str
 
 
 class Warehouse:
     """Tables and views by layer and name.
 
     A table is replaced by writing a new version under `<target>/<layer>/<name>/` and then pointing
-    the catalog at it, so readers see the old rows or the new ones, and views need no redefining.
+    the catalog at it, so `read` gives the old rows or the new ones, and views need no redefining.
     Storage is the record of what exists: a catalog that is empty or out of date is corrected.
+
+    Spark cannot change a table's columns in one step. Plain SQL, which bypasses `read`, can
+    therefore miss a table for the instant in which it is registered with other columns.
     """
 
     def __init__(
@@ -62,11 +73,14 @@ class Warehouse:
 
     def has(self, layer: str, table: str) -> bool:
         """Whether a reader finds the table or view. On first use, a stored table is registered."""
-        if (layer, table) not in self._attached:
+        with _CATALOG_LOCK:
+            listed = self.spark.catalog.tableExists(self.name(layer, table))
+            if listed and (layer, table) in self._attached:
+                return True
             versions = self._versions(layer, table)
             if stored := versions.newest():
                 self.attach(layer, table, stored.path, versions.read([stored]).schema)
-        return self.spark.catalog.tableExists(self.name(layer, table))
+            return listed or stored is not None
 
     def require(self, layer: str, table: str) -> str:
         """The SQL name of a table or view that has to exist."""
@@ -76,7 +90,8 @@ class Warehouse:
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Read a table or view by name."""
-        return self.spark.table(self.require(layer, table))
+        with _CATALOG_LOCK:
+            return self.spark.table(self.require(layer, table))
 
     def read_one_run(self, layer: str, tables: Sequence[str]) -> dict[str, DataFrame]:
         """Read several tables as the last run that finished all of them left them."""
@@ -90,39 +105,57 @@ class Warehouse:
                 return {table: folders[table].read([found[table]]) for table in tables}
         raise LookupError(f"no run has finished all of {', '.join(tables)} in {self.target}")
 
-    def replace(self, layer: str, table: str, rows: DataFrame, run_id: str | None = None) -> bool:
+    @contextmanager
+    def run(self, run_id: str | Run | None = None, *arguments: object) -> Iterator[Run]:
+        """Begin a run, or take up the unfinished one that has this id and these arguments.
+
+        Once a run has finished, its id begins a new one. A job that is a step of another is given
+        that one's `Run`, and just takes part in it.
+        """
+        if not isinstance(run_id, str):
+            yield run_id or Run(uuid4().hex[:12])
+            return
+        digest = hashlib.sha256(repr((run_id, arguments)).encode()).hexdigest()[:12]
+        finished = f"{self.target}/_runs/{digest}"
+        number = len(files.names_in(self.spark, finished))
+        yield Run(f"{run_id}.{digest}.{number}")
+        files.make_folder(self.spark, f"{finished}/{number}")
+
+    def replace(self, layer: str, table: str, rows: DataFrame, run: Run | None = None) -> bool:
         """Replace a table's columns and rows, and tell whether that took a write.
 
-        A restarted run, known by its `run_id`, does not write again what it had finished.
+        A `run` that was taken up after a failure does not write again what it had finished.
         """
         versions = self._versions(layer, table)
-        stored = versions.newest()
-        needed = stored is None or stored.label != run_id
+        label, stored = run.label if run else uuid4().hex[:12], versions.newest()
+        needed = stored is None or stored.label != label
         if needed:
-            stored = versions.write(rows, label=run_id or new_run_id())
-        self.attach(layer, table, stored.path, rows.schema)
+            stored = versions.write(rows, label=label)
+        schema = rows.schema if needed else versions.read([stored]).schema
+        self.attach(layer, table, stored.path, schema)
         return needed
 
     def attach(self, layer: str, table: str, path: str, schema: StructType) -> None:
         """Point a table at existing Parquet files. A cached table is cached anew."""
         catalog, name = self.spark.catalog, self.name(layer, table)
         location = files.qualified(self.spark, path)
-        self._create_namespace(layer)
-        exists = catalog.tableExists(name)
-        if exists and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists, and is not a table of this warehouse")
-        cached = exists and catalog.isCached(name)
-        if cached:
-            catalog.uncacheTable(name)
-        if exists and self.spark.table(name).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
-        else:
-            if exists:
-                self.spark.sql(f"DROP TABLE {name}")
-            catalog.createTable(name, location, "parquet", schema)
-        if cached:
-            catalog.cacheTable(name)
-        self._attached.add((layer, table))
+        with _CATALOG_LOCK:
+            self._create_namespace(layer)
+            exists = catalog.tableExists(name)
+            if exists and catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} already exists, and is not a table of this warehouse")
+            cached = exists and catalog.isCached(name)
+            if cached:
+                catalog.uncacheTable(name)
+            if exists and self.spark.table(name).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
+            else:
+                if exists:
+                    self.spark.sql(f"DROP TABLE {name}")
+                catalog.createTable(name, location, "parquet", schema)
+            if cached:
+                catalog.cacheTable(name)
+            self._attached.add((layer, table))
 
     def define_view(self, layer: str, view: str, query: str) -> None:
         """Create or replace a view, which reflects its tables whenever it is read."""

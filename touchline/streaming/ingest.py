@@ -11,6 +11,7 @@ from touchline.models.sides import sums
 from touchline.operators.actions import cached, run_all
 from touchline.operators.joins import union_all
 from touchline.schemas import RAW_TABLES
+from touchline.sources.arrivals import files_of_batch
 from touchline.sources.commits import CommitFolder
 from touchline.streaming.job import StreamJob
 
@@ -19,7 +20,7 @@ FILES_SEEN = "files"
 
 
 class CsvIngestStream(StreamJob):
-    """Appends each file from `deliveries.files.list_folder` to its raw table, exactly once.
+    """Appends each file from `deliveries.files.folder_lines` to its raw table, exactly once.
 
     Files are loaded whether or not their delivery is complete. Records at fault go to a quarantine.
     """
@@ -30,13 +31,14 @@ class CsvIngestStream(StreamJob):
         self.tables = {name: CommitFolder(spark, f"{folder}/{name}") for name in names}
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as files, cached(check_records(folder_chunks(files))) as checked:
+        with cached(check_records(folder_chunks(batch))) as checked:
             rows = {table: accepted(checked, table) for table in RAW_TABLES}
             rows[QUARANTINE] = rejected(checked)
             writes = {name: partial(self.tables[name].write, rows[name], number) for name in rows}
             run_all(batch.sparkSession, writes, threads=len(writes))
-            # The list of files comes last, and makes the batch visible in all tables at once.
-            self.tables[FILES_SEEN].write(files.select(*file_identity()).hint("rebalance"), number)
+        # The list of files comes last, and makes the batch visible in all tables at once.
+        seen = files_of_batch(self.spark, self.progress, number).select(*file_identity())
+        self.tables[FILES_SEEN].write(seen, number)
 
     def read_table(self, name: str) -> DataFrame:
         """The finished batches of a raw table, the quarantine or the list of files seen."""

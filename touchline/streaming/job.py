@@ -25,7 +25,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.progress = f"{folder}/progress"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregate passes on only the rows that changed."""
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", self.progress)
             .trigger(**trigger)
             .foreachBatch(self.store)
         )

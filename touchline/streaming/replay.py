@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.files import list_folder, unpack
+from touchline.deliveries.files import folder_lines, unpack
 from touchline.sources import files
 from touchline.sources.arrivals import watch_parquet
 from touchline.sources.scratch import scratch_path
@@ -31,7 +31,7 @@ def replay_files(job: StreamJob, delivered: DataFrame, batches: int = BATCHES) -
     waiting = scratch_path(job.spark, "waiting")
     subfolder = F.format_string("batch=%s/%s", "batch", "delivery_id")
     unpack(_with_batch(delivered, "received_at", batches), waiting, subfolder)
-    return _release(job, waiting, lambda inbox: list_folder(job.spark, inbox, streaming=True))
+    return _release(job, waiting, lambda inbox: folder_lines(job.spark, inbox, streaming=True))
 
 
 def _with_batch(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
