@@ -1,5 +1,7 @@
 """The models are judged on later matches that they have not seen."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import edition, match, rows, select, table
 from touchline.forecasts import queries
 from touchline.forecasts.backtest import backtest
+from touchline.forecasts.fixtures import fixtures
+from touchline.forecasts.goals import TOLERANCE, GoalModel
 from touchline.forecasts.styles import style_clusters
 from touchline.forecasts.titles import PLACES, title_chances
 from touchline.sources.tables import read_tables
@@ -60,6 +64,23 @@ def test_expected_goals_beat_the_means(spark, folders, tmp_path):
     assert reported == [pytest.approx((len(later), model, baseline))]
 
 
+def test_the_goal_fit_stops_within_its_tolerance_of_the_fixed_point(spark, folders):
+    played = fixtures(**inputs(spark, folders["sf0.001"]))
+    neutral = played.withColumns({"home_hosts": F.lit(False), "away_hosts": F.lit(False)})
+    model = GoalModel.fit(neutral)
+    strengths = {team: np.array(pair) for team, *pair in rows(model.teams)}
+    goals, expected = (defaultdict(lambda: np.full(2, 12.0)) for _ in range(2))
+    usual = np.array(model.usual_goals[1::-1])
+    for row in neutral.where("home_team_score >= 0 AND away_team_score >= 0").collect():
+        score = np.array([row.home_team_score, row.away_team_score])
+        for view in (1, -1):
+            team, other = (row.home_team, row.away_team)[::view]
+            goals[team] += score[::view]
+            expected[team] += usual[::view] * strengths[other][::-1]
+    for team, fitted in strengths.items():
+        assert fitted == pytest.approx(goals[team] / expected[team], rel=TOLERANCE)
+
+
 def test_outcome_chances_beat_the_shares(spark, folders, tmp_path):
     folder = folders["sf0.1"]
     found = predictions(backtest("outcomes", **inputs(spark, folder), folder=str(tmp_path)))

@@ -22,13 +22,8 @@ def clock_order() -> list[Column]:
 def _scores_after_goals(goals: DataFrame, played: DataFrame) -> DataFrame:
     credited = with_values(credited_goals(goals, played), "side")
     timed = credited.select("match_id", "side", *CLOCK_COLUMNS)
-    counted = {f"{side}_goals": F.col("side") == side for side in ("home", "away")}
     # A real match has few goals, but an id that was filled in by default can gather any number.
-    if running.has_only_small_groups(with_values(goals, "match_id"), "match_id"):
-        clock = Window.partitionBy("match_id").orderBy(*clock_order())
-        scores = {name: F.count_if(counts).over(clock) for name, counts in counted.items()}
-        return timed.withColumns(scores)
-    scores = {name: running.count_if(counts) for name, counts in counted.items()}
+    scores = {f"{side}_goals": running.count_if(F.col("side") == side) for side in ("home", "away")}
     return running.over(timed, ["match_id"], clock_order(), **scores)
 
 

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.sides import by_side, sides, sums
+from touchline.operators.iteration import iterate
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 
 # Each team starts with the evidence of this many goals at average strength.
 _PRIOR_GOALS = 12.0
-_FITTING_STEPS = 10
+# The fit has settled when no strength is further than this share from what its goals imply.
+TOLERANCE = 1e-3
+# A full step would overshoot, since attacks and defences both make up for the same error.
+_STEP_SIZE = 0.7
 _SETTINGS = 8
 
 
@@ -37,8 +41,8 @@ class GoalModel:
     teams: DataFrame
 
     @classmethod
-    def fit(cls, fixtures: DataFrame) -> "GoalModel":
-        """Scale all attacks and defences, again and again, to the goals scored and conceded."""
+    def fit(cls, fixtures: DataFrame, tolerance: float = TOLERANCE) -> "GoalModel":
+        """Scale all attacks and defences to the goals scored and conceded, until they settle."""
         home, away = _setting("home"), _setting("away")
         played = sides(_scored(fixtures), named_by="team").withColumns(
             {"setting": by_side(home, away), "opposing_setting": by_side(away, home)}
@@ -48,26 +52,39 @@ class GoalModel:
         usual_goals = [seen.get(setting, 1.0) for setting in range(_SETTINGS)]
 
         usual = F.lit(usual_goals)
+        # Each team also meets itself, in a row without goals, to learn its own last strengths.
         pairs = materialize(
-            played.groupBy(F.col("team_name").alias("team"), "opponent").agg(
+            played.withColumn("is_own", F.explode(F.lit([False, True])))
+            .groupBy(
+                F.col("team_name").alias("team"),
+                F.expr("IF(is_own, team_name, opponent)").alias("opponent"),
+                "is_own",
+            )
+            .agg(
                 *sums("goals_for", "goals_against"),
                 F.sum(F.get(usual, F.col("setting"))).alias("usual_for"),
                 F.sum(F.get(usual, F.col("opposing_setting"))).alias("usual_against"),
             )
         )
 
-        def ratio(goals: str, expected: Column) -> Column:
-            return (F.sum(goals) + _PRIOR_GOALS) / (F.sum(expected) + _PRIOR_GOALS)
-
-        strengths = [
-            ratio("goals_for", F.col("usual_for") * F.col("leakiness")).alias("attack"),
-            ratio("goals_against", F.col("usual_against") * F.col("attack")).alias("leakiness"),
-        ]
-        faced = pairs.withColumns({"attack": F.lit(1.0), "leakiness": F.lit(1.0)})
-        for _ in range(_FITTING_STEPS):
-            teams = faced.groupBy("team").agg(*strengths)
-            faced = lookup(pairs, teams.toDF("opponent", "attack", "leakiness"), "opponent")
-        return cls(usual_goals, materialize(teams))
+        def implied(direction: str, opposing: str) -> Column:
+            goals = F.sum(F.expr(f"IF(is_own, 0, goals_{direction})"))
+            expected = F.sum(F.expr(f"IF(is_own, 0, usual_{direction} * {opposing})"))
+            return (goals + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)
+
+        targets = {"attack": implied("for", "leakiness"), "leakiness": implied("against", "attack")}
+        own = {name: F.max(F.when(F.col("is_own"), F.col(name))) for name in targets}
+        errors = {name: F.log(targets[name] / own[name]) for name in targets}
+        updates = [(own[name] * F.exp(_STEP_SIZE * errors[name])).alias(name) for name in targets]
+        error = F.greatest(*map(F.abs, errors.values())).alias("error")
+
+        def step(teams: DataFrame) -> DataFrame:
+            faced = lookup(pairs, teams.withColumnRenamed("team", "opponent"), "opponent")
+            return faced.groupBy("team").agg(*updates, error)
+
+        average = pairs.where("is_own").selectExpr("team", "1D AS attack", "1D AS leakiness")
+        teams = iterate(average, step, F.max("error") > tolerance, steps_per_write=6, max_steps=600)
+        return cls(usual_goals, teams.drop("error"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

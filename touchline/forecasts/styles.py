@@ -1,5 +1,7 @@
 """Playing styles: teams grouped by how many goals they score and concede."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,7 +20,8 @@ def style_clusters(matches: DataFrame, tournaments: DataFrame, styles: int = 4)
     """Group teams with enough men's matches by k-means on their mean `attack` and `defence`.
 
     A poor start can leave k-means stuck, so it is started again if its groups do not explain half
-    of the variance. Styles are numbered from the best margin of goals to the worst.
+    of the variance. If no attempt does, the best is returned with a warning. Styles are numbered
+    from the best margin of goals to the worst.
     """
     scored = with_both_scores(weighted_matches(matches, tournaments))
     teams = attack_defence(team_performance(scored))
@@ -41,6 +44,8 @@ def style_clusters(matches: DataFrame, tournaments: DataFrame, styles: int = 4)
         models.append(KMeans(k=styles, seed=seed, maxIter=200).fit(vectors))
         if models[-1].summary.trainingCost <= spread / 2:
             break
+    else:
+        logging.getLogger(__name__).warning("no %d styles explain half of the variance", styles)
     grouped = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     centres = grouped.groupBy("prediction").avg("attack", "defence").collect()

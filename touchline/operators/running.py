@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from touchline.sources.scratch import materialize
 
-# A group of up to this many rows is no burden to one task.
-SMALL_GROUP = 1000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -119,11 +116,6 @@ def recent(value: Column | str, count: int) -> Measure:
     )
 
 
-def has_only_small_groups(rows: DataFrame, *by: str) -> bool:
-    """Whether a plain window will do, which takes one shuffle and one write less than `over`."""
-    return rows.groupBy(*by).count().where(F.col("count") > SMALL_GROUP).isEmpty()
-
-
 def over(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
