@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +84,19 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_reads(spark):
+    """Gives a list that gets the number of rows that the block reads from files and caches."""
+    context, counts = spark.sparkContext._jsc.sc(), [0]
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        # Stages that were skipped are forgotten first.
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts[0] += context.statusStore().lastStageAttempt(stage).inputRecords()
+
+
 def within_one_edit(first, second):
     shorter, longer = sorted((first, second), key=len)
     if len(shorter) == len(longer):

@@ -62,6 +62,12 @@ def test_a_batch_that_stopped_before_the_mart_is_completed_by_the_next(spark, ma
     assert sorted(rows(mart.read())) == FINAL_MART
 
 
+def test_later_updates_of_a_month_that_was_applied_still_count(spark, mart):
+    for known in (UPDATES[:1], UPDATES):
+        mart.apply_by_month(table(spark, "match_updates", known))
+    assert sorted(rows(mart.read())) == FINAL_MART
+
+
 def test_the_change_report_names_added_and_removed_teams(spark):
     report = change_report(
         table(spark, "matches", EXPORT),

@@ -1,9 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, frame, rows
+from tests.support import bag, counting_reads, frame, rows
+from touchline.operators.pruning import around_keys
 from touchline.sources import files
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.sources.database import Database
@@ -56,7 +58,7 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_pa
         [("a", 9)],
         [(None, 10), ("d", 11)],
     ]
-    table, states = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), [[]]
+    table, states = KeyedTable(spark, str(tmp_path), ["key"], fold=2), [[]]
     for number, written in enumerate(writes):
         keys, values = zip(*written)
         table.upsert(frame(spark, key=keys, value=values), number)
@@ -67,6 +69,45 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_pa
     assert rows(table.read(only=frame(spark, key=["c", "c", "z"]))) == [("c", 7)]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(2_000_000).selectExpr("concat('k', id) AS key", "1L AS total"), 0)
+    keys = [f"k{1_900_000 + n}" for n in range(7)] + ["k5", "new", None]
+    with counting_reads(spark) as counts:
+        totals = table.add(frame(spark, key=keys, total=[10] * 10), 1)
+    assert bag(rows(totals)) == bag(zip(keys, [11] * 8 + [10] * 2))
+    assert 0 < counts[0] < 100_000
+
+
+def test_key_ranges_are_few_and_leave_out_what_lies_between(spark):
+    keys = [f"k{n:06}" for n in (7, *range(900_000, 905_000))]
+    stored = spark.range(1_000_000).selectExpr("format_string('k%06d', id) AS key")
+    assert sorted(rows(stored.where(around_keys(frame(spark, key=keys), ["key"])))) == [
+        (key,) for key in keys
+    ]
+
+
+def test_any_key_passes_its_own_range(spark):
+    texts = ["", "it's", "\\", "${spark.master}", "\0\n", None]
+    keys = frame(spark, a=texts, b=[1, -2, 3, 4, None, 6])
+    assert keys.where(around_keys(keys, ["a", "b"])).count() == 6
+
+
+def test_a_reader_always_finds_a_table_whose_columns_change(spark):
+    warehouse = Warehouse.temporary(spark)
+
+    def replace(times):
+        for number in range(times):
+            warehouse.replace(GOLD, "t", spark.range(1).toDF(f"c{number}"))
+
+    replace(1)
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(replace, 8)
+        while not writer.done():
+            assert len(warehouse.read(GOLD, "t").columns) == 1
+    writer.result()
+
+
 def test_namespaces_are_trimmed_and_default_when_not_given(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {BRONZE: "  landing ", SILVER: None}, "main")
     assert warehouse.namespaces == {BRONZE: "landing", SILVER: "main", GOLD: "main"}

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows, select, table
+from tests.support import bag, counting_reads, rows, select, table
 from touchline.cli import STREAMS
-from touchline.deliveries.files import list_folder, unpack
+from touchline.deliveries.files import folder_lines, unpack
 from touchline.schemas import SCHEMAS
 from touchline.sources.arrivals import watch_parquet
 from touchline.sources.tables import read_table, read_tables
@@ -52,7 +52,7 @@ def run_out_of_order_with_a_crash(spark, name, data_dir, folder):
             part.write.parquet(f"{inbox}/{half}")
             return watch_parquet(spark, inbox, source.schema)
         unpack(part, inbox)
-        return list_folder(spark, inbox, streaming=True)
+        return folder_lines(spark, inbox, streaming=True)
 
     def new_job():
         return create(spark, f"{folder}/job", **read_tables(spark, data_dir, *at_rest))
@@ -109,33 +109,44 @@ def test_a_running_job_takes_up_files_however_old_they_are(spark, folders, tmp_p
     assert bag(rows(job.read())) == bag(expected)
 
 
-def test_a_late_goal_joins_two_bursts_and_old_batches_are_read_only_for_it(spark, tmp_path):
+def announcements(spark, day, match_id, goals):
+    """Messages that arrive `day` days after kick-off, from (goal, minute) pairs."""
     kick_off = datetime(2024, 6, 1, 18)
-    job, inbox = live.burst_stream(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
-    compute, batches_read = job.compute, []
-
-    def noting_inputs(messages):
-        batches_read.append(len({path.rpartition("/")[0] for path in messages.inputFiles()}))
-        return compute(messages)
-
-    def announce(day, match_id, *minutes):
-        messages = [
-            dict(
-                message_id=100 * day + minute,
-                kind="goal",
-                goal_id=f"g{minute}",
-                match_id=match_id,
-                event_time=kick_off + timedelta(minutes=minute),
-                received_at=kick_off + timedelta(days=day),
-            )
-            for minute in minutes
-        ]
-        table(spark, "goal_feed", messages).write.parquet(f"{inbox}/{day}")
+    messages = [
+        dict(
+            message_id=10_000 * day + number,
+            kind="goal",
+            goal_id=f"g{goal}",
+            match_id=match_id,
+            side="home",
+            event_time=kick_off + timedelta(minutes=minute),
+            received_at=kick_off + timedelta(days=day),
+        )
+        for number, (goal, minute) in enumerate(goals)
+    ]
+    return table(spark, "goal_feed", messages)
+
+
+def test_a_late_goal_joins_two_bursts_and_a_goal_in_both_counts_once(spark, tmp_path):
+    job, inbox = live.BurstStream(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
+
+    def announce(day, match_id, goals, minutes):
+        announcements(spark, day, match_id, zip(goals, minutes)).write.parquet(f"{inbox}/{day}")
         job.run(watch_parquet(spark, inbox, SCHEMAS["goal_feed"]))
         return sorted(rows(job.read(), "match_id", "goals"))
 
-    job.compute = noting_inputs
-    assert announce(1, "a", 0, 5, 15, 35, 36, 40) == [("a", 3), ("a", 3)]
-    assert announce(2, "b", 1, 2, 3) == [("a", 3), ("a", 3), ("b", 3)]
-    assert announce(9, "a", 25) == [("a", 7), ("b", 3)]
-    assert batches_read == [1, 1, 3]
+    assert announce(1, "a", "pqrstp", [0, 5, 15, 35, 36, 40]) == [("a", 3), ("a", 3)]
+    assert announce(2, "b", "pqr", [1, 2, 3]) == [("a", 3), ("a", 3), ("b", 3)]
+    assert announce(9, "a", "u", [25]) == [("a", 6), ("b", 3)]
+
+
+def test_reads_do_not_grow_with_the_history_of_a_match_that_is_in_every_batch(spark, tmp_path):
+    job, reads = live.ScoreStream(spark, str(tmp_path)), []
+    for day in range(30):
+        goals = [(f"{day:02}-{number}", number) for number in range(200)]
+        with counting_reads(spark) as counts:
+            job.store(announcements(spark, day, "endless", [("always", 0), *goals]), day)
+        reads += counts
+    assert rows(job.read()) == [("endless", 6001, 0, 0)]
+    # Every eighth batch also folds the last eight, so whole cycles are compared.
+    assert 0 < sum(reads[22:]) <= 1.25 * sum(reads[6:14])

@@ -1,5 +1,7 @@
 """The team mart under match updates: kept current without rebuilds, or previewed."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,13 @@ from touchline.models.sides import (
     RECORD,
     record_measures,
     sides,
-    sums,
     weighted_count,
     weighted_sum,
     with_goal_difference,
 )
 from touchline.models.staging import conform_matches, in_scope
 from touchline.operators.joins import union_all
-from touchline.sources.commits import Commit, CommitFolder
+from touchline.sources.commits import Commit, KeyedTable
 
 # How many scores each goal total rests on. With none left, the total is null again.
 _SCORES_KNOWN = {"goals_for": "known_for", "goals_against": "known_against"}
@@ -33,24 +34,24 @@ class IncrementalTeamMart:
     def __init__(self, path: str, tournaments: DataFrame):
         self.tournaments = tournaments
         self.matches = MatchTable(tournaments.sparkSession, path)
-        self.versions = CommitFolder(tournaments.sparkSession, f"{path}/team_performance")
+        self.teams = KeyedTable(tournaments.sparkSession, f"{path}/team_performance", ["team_name"])
 
     def start(self, matches: DataFrame) -> None:
         """Store the exported matches and their mart, unless that has been done."""
         self.matches.start(matches)
-        if self.versions.newest() is None:
-            self.versions.write(self._counters(self.matches.rows.read(before=1)), 0, "start")
+        if self.teams.bases.newest() is None:
+            self.teams.replace(self._counters(self.matches.rows.read(before=1)), 0)
 
     def applied_batches(self) -> set[str]:
         """The names of the batches that have been merged."""
         return {commit.label for commit in self.matches.rows.changes.commits()}
 
     def apply(self, batch: str, updates: DataFrame) -> None:
-        """Apply a named batch of updates. A name that has been applied before changes nothing."""
-        if batch not in self.applied_batches():
-            self.matches.merge(updates, label=batch)
-        done = self.versions.newest().number
-        for commit in sorted(c for c in self.matches.rows.changes.commits() if c.number > done):
+        """Apply a named batch. Updates that were applied before, under any name, change nothing."""
+        self.matches.merge(updates, label=batch)
+        done = (self.teams.changes.newest() or self.teams.bases.newest()).number
+        merged = self.matches.rows.changes.commits()
+        for commit in sorted(takewhile(lambda commit: commit.number > done, merged)):
             self._catch_up(commit)
 
     def apply_by_month(self, updates: DataFrame) -> None:
@@ -65,20 +66,14 @@ class IncrementalTeamMart:
     def read(self) -> DataFrame:
         """The mart, equal to a rebuild from the stored matches."""
         totals = {goals: F.when(F.col(n) > 0, F.col(goals)) for goals, n in _SCORES_KNOWN.items()}
-        records = self.versions.read_newest().withColumns(totals).select("team_name", *RECORD)
-        return with_goal_difference(records)
+        records = self.teams.read().where("matches_played > 0").withColumns(totals)
+        return with_goal_difference(records.select("team_name", *RECORD))
 
     def _catch_up(self, commit: Commit) -> None:
         new = self.matches.rows.read_change(commit)
         old = self.matches.rows.read(before=commit.number, only=new)
         moves = new.withColumn("copies", F.lit(1)).unionByName(old.withColumn("copies", F.lit(-1)))
-        counters = (
-            self.versions.read_newest(before=commit.number)
-            .unionByName(self._counters(moves))
-            .groupBy("team_name")
-            .agg(*sums(*RECORD, *_SCORES_KNOWN.values()))
-        )
-        self.versions.write(counters.where("matches_played > 0"), commit.number, commit.label)
+        self.teams.add(self._counters(moves), commit.number)
 
     def _counters(self, matches: DataFrame) -> DataFrame:
         known = [

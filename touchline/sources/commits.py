@@ -6,8 +6,7 @@ keeps its files for as long as it needs them. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,10 +15,15 @@ from pyspark.sql import functions as F
 
 from touchline.operators.actions import cached
 from touchline.operators.joins import lookup, matching
+from touchline.operators.pruning import around_keys
 from touchline.sources import files
+from touchline.sources.scratch import materialize
 
 _WRITE_NAME = re.compile(r"(?P<number>\d{10})-(?P<attempt>[0-9a-f]{8})-(?P<label>[\w.-]+)")
 
+# A page is the least that a read of one key must decode.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+
 
 class Commit(NamedTuple):
     """One finished write. The label tells which run or batch made it."""
@@ -32,9 +36,10 @@ class Commit(NamedTuple):
 class CommitFolder:
     """A folder of numbered writes: either the versions of a table or its appended batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
+        self.options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(options or {})}
         self._written_schemas = {}
 
     def commits(self, before: int | None = None) -> Iterator[Commit]:
@@ -59,7 +64,7 @@ class CommitFolder:
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '.', '-' and '_': {label!r}")
         path = f"{self.path}/{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**self.options).parquet(path)
         self._written_schemas[path] = rows.schema
         return Commit(number, label, path)
 
@@ -71,7 +76,7 @@ class CommitFolder:
         reader = self.spark.read
         if paths[0] in self._written_schemas:
             reader = reader.schema(self._written_schemas[paths[0]])
-        return reader.parquet(*paths)
+        return reader.parquet(*map(files.literal, paths))
 
     def read_newest(self, before: int | None = None) -> DataFrame:
         """The table, if each write is a whole version of it."""
@@ -86,35 +91,52 @@ class CommitFolder:
 class KeyedTable:
     """A table in which each write replaces the rows of the keys that it holds.
 
-    A write costs as much as its own rows, not the whole table: changes are stored beside a base,
-    and reads lay them over it. Every `compact_after` writes they are folded into a new base.
+    A write stores only its own rows, and reads lay later writes over earlier ones. Rows are stored
+    in key order, so a read of some keys skips the files and pages that cannot hold them.
+
+    Every `fold` writes are folded into one part, every `fold` such parts into a larger one, and so
+    on. A read therefore opens few parts, and a row is rewritten a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold: int = 8):
         self.key = key
-        self.compact_after = compact_after
-        self.bases = CommitFolder(spark, f"{path}/base")
-        self.changes = CommitFolder(spark, f"{path}/changes")
+        self.fold = fold
+        # The label of a folded part is the number of the first write in it.
+        self.bases = CommitFolder(spark, f"{path}/base", _SMALL_PAGES)
+        self.changes = CommitFolder(spark, f"{path}/changes", _SMALL_PAGES)
 
-    def replace(self, rows: DataFrame, number: int) -> None:
-        """Store the whole table as it stands after write `number`."""
-        self.bases.write(rows.withColumn("_commit", F.lit(number).cast("long")), number)
+    def replace(self, rows: DataFrame, number: int, since: int = 0) -> None:
+        """Store the outcome of the writes `since` up to `number`: by default, the whole table."""
+        self.bases.write(_numbered(rows, number).orderBy(*self.key), number, str(since))
 
     def upsert(self, rows: DataFrame, number: int, label: str = "rows") -> Commit:
         """Replace the rows of every key in `rows`, null keys included."""
-        numbered = rows.withColumn("_commit", F.lit(number).cast("long"))
-        commit = self.changes.write(numbered, number, label)
-        if len(self._parts(number + 1)[1]) >= self.compact_after:
-            self.replace(self.read(before=number + 1), number)
+        in_order = _numbered(rows, number).sortWithinPartitions(*self.key)
+        commit, span = self.changes.write(in_order, number, label), 1
+        while (number + 1) % (span * self.fold) == 0:
+            span *= self.fold
+        if span > 1:
+            since = number + 1 - span
+            self.replace(self._overlay(self._parts(number + 1, since)), number, since)
         return commit
 
-    def add(self, amounts: DataFrame, number: int) -> Commit:
-        """Add `amounts` to the stored totals of their keys. Nulls are skipped, as in any sum."""
+    def combine(
+        self, rows: DataFrame, number: int, condense: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store what `condense` makes of `rows` together with the stored rows of their keys.
+
+        Returns the rows of those keys before and after.
+        """
+        if not self._parts(number):
+            return rows.where("false"), self.read_change(self.upsert(condense(rows), number))
+        with cached(rows) as rows:
+            old = self.read(number, only=rows)
+            return old, self.read_change(self.upsert(condense(rows.unionByName(old)), number))
+
+    def add(self, amounts: DataFrame, number: int) -> DataFrame:
+        """Add `amounts` to the totals of their keys and return those. Sums skip nulls."""
         totals = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
-        with cached(amounts) as rows:
-            if any(self._parts(before=number)):
-                rows = rows.unionByName(self.read(before=number, only=rows))
-            return self.upsert(rows.groupBy(*self.key).agg(*totals), number)
+        return self.combine(amounts, number, lambda rows: rows.groupBy(*self.key).agg(*totals))[1]
 
     def read_change(self, commit: Commit) -> DataFrame:
         """The rows that one write stored."""
@@ -122,20 +144,33 @@ class KeyedTable:
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was `before` a write and `only` for the keys of some rows."""
-        key = F.struct(*self.key).alias("_key")
-        base, changes = self._parts(before)
-        rows = (self.changes if changes else self.bases).read(changes + base).select("*", key)
+        return self._overlay(self._parts(before), only)
+
+    def _overlay(self, parts: list[Commit], only: DataFrame | None = None) -> DataFrame:
+        """Of each key, the rows from the last write that had it."""
+        key, rows = F.struct(*self.key).alias("_key"), self.changes.read(parts)
         if only is not None:
-            rows = matching(rows, only.select(key), "_key")
-        if len(changes + base) > 1:
-            newest = self.changes.read(changes).groupBy(key).agg(F.max("_commit").alias("_newest"))
+            near = rows.where(around_keys(only, self.key[:2])).select("*", key)
+            rows = materialize(matching(near, only.select(key), "_key").drop("_key"))
+        if len(parts) > 1:
+            later = rows.where(F.col("_commit") > parts[-1].number)
+            newest = later.groupBy(key).agg(F.max("_commit").alias("_newest"))
             is_newest = F.col("_newest").isNull() | (F.col("_commit") == F.col("_newest"))
-            rows = lookup(rows, newest, "_key", "left").where(is_newest)
+            rows = lookup(rows.select("*", key), newest, "_key", "left").where(is_newest)
         return rows.drop("_key", "_commit", "_newest")
 
-    def _parts(self, before: int | None) -> tuple[list[Commit], list[Commit]]:
-        base = self.bases.newest(before)
-        changes = self.changes.commits(before)
-        if base is None:
-            return [], list(changes)
-        return [base], list(takewhile(lambda change: change.number > base.number, changes))
+    def _parts(self, before: int | None, since: int = 0) -> list[Commit]:
+        """The fewest parts that cover the writes from `since` until `before`, newest first."""
+        base, parts = self.bases.newest(before), []
+        for change in self.changes.commits(before):
+            if change.number < since or base and change.number <= base.number:
+                break
+            parts.append(change)
+        if base and base.number >= since:
+            first = int(base.label)
+            parts += [base, *(self._parts(first, since) if first > since else [])]
+        return parts
+
+
+def _numbered(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("_commit", F.lit(number).cast("long"))

@@ -1,16 +1,17 @@
-"""What the live goal feed says. These functions take stored messages; `live` runs them on a stream.
+"""What the live goal feed says, as the steps that `live` takes for each batch of a stream.
 
-The feed repeats, delays and loses messages, and a revoke can overtake its goal. None of these
-results depends on the order of the rows or on repeats.
+The feed repeats, delays and loses messages, and a revoke can overtake its goal. So messages become
+facts, which condense to the same few rows whatever their order and repeats.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.models.sides import sums, weighted_count
 from touchline.operators import running
-from touchline.operators.joins import lookup
+from touchline.operators.joins import union_all
 from touchline.operators.versions import with_values
 
 ALLOWED_DELAYS = (0, 60, 600, 3600, 86400, 604800)
@@ -72,68 +73,118 @@ def window_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def scores(messages: DataFrame) -> DataFrame:
-    """Each match's score and revoked goals. A goal counts for the side first announced for it."""
+def goal_facts(messages: DataFrame) -> DataFrame:
+    """What each message says of a goal: its `announcement` for a side, or that it is `revoked`."""
     announced = is_goal() & F.col("side").isin("home", "away")
-    first = F.min(F.when(announced, F.struct("received_at", "message_id", "side")))
-    side, stands = F.col("side"), ~F.col("revoked")
     return (
         with_values(messages, "match_id", "goal_id")
-        .groupBy("match_id", "goal_id")
-        .agg(first["side"].alias("side"), (F.count_if(is_revoke()) > 0).alias("revoked"))
-        .where(side.isNotNull())
+        .where(announced | is_revoke())
+        .select(
+            "match_id",
+            "goal_id",
+            F.when(announced, F.struct("received_at", "message_id", "side")).alias("announcement"),
+            is_revoke().alias("revoked"),
+        )
+    )
+
+
+def condense_goals(facts: DataFrame) -> DataFrame:
+    """One fact per goal. It counts for the side first announced for it."""
+    return facts.groupBy("match_id", "goal_id").agg(
+        F.min("announcement").alias("announcement"), F.bool_or("revoked").alias("revoked")
+    )
+
+
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both sets of rows, with `copies` that take the first back and add the second."""
+    return union_all(rows.withColumn("copies", F.lit(n)) for rows, n in ((before, -1), (after, 1)))
+
+
+def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What each match's score gains as the condensed facts of some goals change."""
+    side, stands = F.col("announcement.side"), ~F.col("revoked")
+    return (
+        with_values(_signed(before, after), "announcement")
         .groupBy("match_id")
         .agg(
-            F.count_if(stands & (side == "home")).alias("home_goals"),
-            F.count_if(stands & (side == "away")).alias("away_goals"),
-            F.count_if("revoked").alias("revoked_goals"),
+            weighted_count(stands & (side == "home")).alias("home_goals"),
+            weighted_count(stands & (side == "away")).alias("away_goals"),
+            weighted_count(F.col("revoked")).alias("revoked_goals"),
         )
     )
 
 
-def bursts(messages: DataFrame) -> DataFrame:
+def timing_facts(messages: DataFrame) -> DataFrame:
+    """The ten-minute `slot` in which each announcement puts a goal, with its time there."""
+    timed = with_values(messages.where(is_goal()), "match_id", "goal_id", "event_time")
+    times = [F.col("event_time").alias(name) for name in ("first", "last")]
+    return timed.select("match_id", "goal_id", _time_slot(BURST_GAP_SECONDS).alias("slot"), *times)
+
+
+def _time_span() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last")]
+
+
+def condense_timings(facts: DataFrame) -> DataFrame:
+    """One fact per goal and slot."""
+    return facts.groupBy("match_id", "goal_id", "slot").agg(*_time_span())
+
+
+def slot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What each match's slots gain as the condensed timings of some goals change.
+
+    A slot's `goals` are counted apart by the slot in which they were `last_seen`, if any. That way
+    a spell can leave out those that it has counted already, without knowing which they are.
+    """
+    earlier = running.highest_before("slot")
+    goal = ["match_id", "goal_id", "copies"]
+    timings = running.over(_signed(before, after), goal, ["slot"], last_seen=earlier)
+    return condense_slots(timings.withColumnRenamed("copies", "goals"))
+
+
+def condense_slots(slots: DataFrame) -> DataFrame:
+    """Add up changes to the same slots."""
+    return slots.groupBy("match_id", "slot", "last_seen").agg(*_time_span(), *sums("goals"))
+
+
+def bursts(slots: DataFrame) -> DataFrame:
     """The spells of a match with three or more goals, each within ten minutes of the one before.
 
-    Announcements in one ten-minute slot always share a spell. So spells are found among a match's
-    slots, which the clock bounds, and not among its messages.
+    Announcements in one slot always share a spell, and it can only go on in the very next slot.
     """
-    announced = (
-        messages.where(is_goal())
-        .select("match_id", "goal_id", "event_time", _time_slot(BURST_GAP_SECONDS).alias("slot"))
-        .dropna()
-    )
-    in_order = Window.partitionBy("match_id").orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(in_order)
-    spells = (
-        announced.groupBy("match_id", "slot")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("after_pause", pause > _seconds(BURST_GAP_SECONDS))
-        .select("match_id", "slot", F.count_if("after_pause").over(in_order).alias("spell"))
-    )
+    spans = slots.groupBy("match_id", "slot").agg(*_time_span())
+    before = spans.selectExpr("match_id", "slot + 1 AS slot", "last AS previous")
+    goes_on = F.col("first") - F.col("previous") <= _seconds(BURST_GAP_SECONDS)
+    openings = spans.join(before, ["match_id", "slot"], "left").where(~goes_on.eqNullSafe(True))
+    marked = union_all([slots, openings.selectExpr("match_id", "slot", "slot AS opening")])
+    order = ["slot", F.asc_nulls_last("opening")]
+    spells = running.over(marked, ["match_id"], order, spell=running.highest_before("opening"))
+
+    is_new = F.isnull("last_seen") | (F.col("last_seen") < F.col("spell"))
     return (
-        lookup(announced, spells, ["match_id", "slot"])
+        spells.where(F.isnull("opening"))
         .groupBy("match_id", "spell")
-        .agg(
-            F.min("event_time").alias("burst_start"),
-            F.max("event_time").alias("burst_end"),
-            F.count_distinct("goal_id").alias("goals"),
-        )
+        .agg(*_time_span(), F.sum(F.when(is_new, F.col("goals"))).alias("goals"))
         .where(F.col("goals") >= BURST_GOALS)
-        .drop("spell")
+        .selectExpr("match_id", "first AS burst_start", "last AS burst_end", "goals")
     )
 
 
-def revocations(messages: DataFrame) -> DataFrame:
-    """Each revoke with every announcement of its goal in the ten minutes up to it, or with nulls.
+def revocation_facts(messages: DataFrame) -> DataFrame:
+    """Each revoke in its ten-minute `slot`, and each announcement in its own slot and the next.
 
-    An announcement is offered to its own ten-minute slot and the next, which makes the time range
-    part of the join key.
+    So a revoke finds all announcements that it can overturn under its own goal and slot.
     """
-    timed = with_values(messages, "goal_id", "event_time").distinct()
     slot = _time_slot(REVOKE_SECONDS)
-    revokes = timed.where(is_revoke()).withColumn("slot", slot).alias("revoke")
-    both_slots = F.explode(F.array(slot, slot + 1))
-    goals = timed.where(is_goal()).withColumn("slot", both_slots).alias("goal")
+    slots = F.when(is_goal(), F.array(slot, slot + 1)).when(is_revoke(), F.array(slot))
+    return with_values(messages, "goal_id", "event_time").select(
+        "goal_id", F.explode(slots).alias("slot"), "message_id", "kind", "player_id", "event_time"
+    )
+
+
+def revocations(facts: DataFrame) -> DataFrame:
+    """Each revoke with every announcement of its goal in the ten minutes up to it, or nulls."""
+    revokes, goals = facts.where(is_revoke()).alias("revoke"), facts.where(is_goal()).alias("goal")
     waited = F.col("revoke.event_time") - F.col("goal.event_time")
     overturns = (
         (F.col("revoke.goal_id") == F.col("goal.goal_id"))
@@ -146,4 +197,5 @@ def revocations(messages: DataFrame) -> DataFrame:
         "revoke.goal_id",
         "goal.player_id",
         _whole_seconds(waited).alias("seconds_to_revoke"),
+        "revoke.slot",
     )

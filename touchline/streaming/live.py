@@ -1,14 +1,9 @@
 """Streaming jobs on the live goal feed."""
 
-from collections.abc import Callable
-from datetime import datetime
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.sides import sums
-from touchline.operators.joins import matching, union_all
 from touchline.operators.versions import with_values
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.streaming import feed
@@ -75,64 +70,57 @@ class WindowCountStream(StreamJob):
         return self.counts.read_newest()
 
 
-class RevisingStream(StreamJob):
-    """A result per key that a late message can change in any way, such as by joining two bursts.
-
-    Each batch is added to a log, and `compute` is run again for the keys that it mentions. State
-    holds only when each key was first heard of. That tells how far back the log has to be read, so
-    the work per batch follows the age of the keys in play and not the length of the log.
-    """
+class ScoreStream(StreamJob):
+    """Each match's live score. A batch reads one stored row per goal and match that it names."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str, compute: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.key = key
-        self.compute = compute
-        self.log = CommitFolder(spark, f"{folder}/log")
-        self.results = KeyedTable(spark, f"{folder}/results", [key])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.where(F.col(self.key).isNotNull())
-        mentioned = messages.groupBy(self.key).agg(F.min("received_at").alias("first_heard"))
-        return union_all([messages, mentioned])
+        self.goals = KeyedTable(spark, f"{folder}/goals", ["match_id", "goal_id"])
+        self.scores = KeyedTable(spark, f"{folder}/scores", ["match_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        logged = self.log.read([self.log.write(batch, number)])
-        since, until = logged.agg(F.min("first_heard"), F.max("received_at")).first()
-        history = self._log_since(since, number) if since else logged
-        messages = with_values(history, "message_id").drop("first_heard")
-        in_play = matching(messages, with_values(logged, "first_heard"), self.key)
-        # Each result is labelled with the latest arrival so far, which makes an index of the log.
-        previous = self.results.changes.newest(before=number)
-        label = max(_sortable(until or datetime.min), previous.label if previous else "")
-        self.results.upsert(self.compute(in_play), number, label)
+        before, after = self.goals.combine(feed.goal_facts(batch), number, feed.condense_goals)
+        self.scores.add(feed.score_changes(before, after), number)
 
     def read(self) -> DataFrame:
-        return self.results.read()
+        return self.scores.read()
 
-    def _log_since(self, moment: datetime, number: int) -> DataFrame:
-        """Batch `number`, and the earlier ones that can hold an arrival from `moment` on."""
-        earlier = self.results.changes.commits(before=number)
-        needed = takewhile(lambda commit: commit.label >= _sortable(moment), earlier)
-        oldest = min((commit.number for commit in needed), default=number)
-        return self.log.read(takewhile(lambda commit: commit.number >= oldest, self.log.commits()))
 
+class BurstStream(StreamJob):
+    """Each match's bursts of goals, which a late message can join.
 
-def _sortable(moment: datetime) -> str:
-    return moment.isoformat(timespec="microseconds").replace(":", "")
+    A batch reads the timings of its own goals, and a tally for every ten minutes of its matches.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.goals = KeyedTable(spark, f"{folder}/goals", ["match_id", "goal_id"])
+        self.slots = KeyedTable(spark, f"{folder}/slots", ["match_id"])
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", ["match_id"])
 
-def score_stream(spark: SparkSession, folder: str) -> RevisingStream:
-    """Each match's live score; see `feed.scores`."""
-    return RevisingStream(spark, folder, "match_id", feed.scores)
+    def store(self, batch: DataFrame, number: int) -> None:
+        before, after = self.goals.combine(feed.timing_facts(batch), number, feed.condense_timings)
+        _, slots = self.slots.combine(feed.slot_changes(before, after), number, feed.condense_slots)
+        self.bursts.upsert(feed.bursts(slots), number)
+
+    def read(self) -> DataFrame:
+        return self.bursts.read()
 
 
-def burst_stream(spark: SparkSession, folder: str) -> RevisingStream:
-    """Each match's bursts of goals; see `feed.bursts`."""
-    return RevisingStream(spark, folder, "match_id", feed.bursts)
+class RevocationStream(StreamJob):
+    """Each revoke with the announcements that it overturns, whichever arrives first.
 
+    A batch reads only the messages that are near its own in time and name the same goals.
+    """
 
-def revocation_stream(spark: SparkSession, folder: str) -> RevisingStream:
-    """Each revoke with the announcements that it overturns; see `feed.revocations`."""
-    return RevisingStream(spark, folder, "goal_id", feed.revocations)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.facts = KeyedTable(spark, f"{folder}/facts", ["goal_id", "slot"])
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", ["goal_id", "slot"])
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        _, facts = self.facts.combine(feed.revocation_facts(batch), number, lambda f: f.distinct())
+        self.pairs.upsert(feed.revocations(facts), number)
+
+    def read(self) -> DataFrame:
+        return self.pairs.read().drop("slot")

@@ -2,6 +2,7 @@
 
 Each batch is joined and added up as a batch query. In a streaming aggregation Spark would turn off
 adaptive execution, and one hot edition or match would put its whole share of the join in one task.
+The tables at rest and the totals are stored in key order, and a batch reads only around its keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from touchline.changes.match_table import MatchTable
 from touchline.models import marts
 from touchline.models.sides import with_goal_difference
 from touchline.models.staging import weighted_matches
+from touchline.operators.pruning import around_keys
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.sources.scratch import materialize
 from touchline.streaming.job import StreamJob
@@ -20,11 +22,12 @@ class TeamPerformanceStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tournaments: DataFrame):
         super().__init__(spark, folder)
-        self.tournaments = tournaments
+        self.tournaments = materialize(tournaments.orderBy("tournament_id"))
         self.teams = KeyedTable(spark, f"{folder}/teams", ["team_name"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        records = marts.team_performance(weighted_matches(batch, self.tournaments))
+        tournaments = self.tournaments.where(around_keys(batch, ["tournament_id"]))
+        records = marts.team_performance(weighted_matches(batch, tournaments))
         self.teams.add(records.drop("goal_difference"), number)
 
     def read(self) -> DataFrame:
@@ -42,13 +45,14 @@ class TopScorersStream(StreamJob):
         self, spark: SparkSession, folder: str, matches: DataFrame, tournaments: DataFrame
     ):
         super().__init__(spark, folder)
-        self.matches = materialize(marts.match_copies(weighted_matches(matches, tournaments)))
+        copies = marts.match_copies(weighted_matches(matches, tournaments))
+        self.matches = materialize(copies.orderBy("match_id"))
         self.totals = KeyedTable(spark, f"{folder}/totals", marts.SCORER)
         self.leaders = CommitFolder(spark, f"{folder}/leaders")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changed = self.totals.add(marts.scorer_totals(batch, self.matches), number)
-        candidates = _best(self.totals.read_change(changed))
+        matches = self.matches.where(around_keys(batch, ["match_id"]))
+        candidates = _best(self.totals.add(marts.scorer_totals(batch, matches), number))
         if self.leaders.newest(before=number):
             both = candidates.unionByName(self.leaders.read_newest(before=number))
             candidates = both.groupBy(*marts.SCORER).max("goals_scored").toDF(*both.columns)

@@ -64,14 +64,14 @@ def stream_goal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's live score, despite repeated, late and revoked goals."""
-    return _on_feed(spark, data_dir, live.score_stream)
+    return _on_feed(spark, data_dir, live.ScoreStream)
 
 
 def stream_scoring_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of goals in quick succession, from the live feed."""
-    return _on_feed(spark, data_dir, live.burst_stream)
+    return _on_feed(spark, data_dir, live.BurstStream)
 
 
 def stream_goal_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live revoke with the announcement that it overturns, if there is one."""
-    return _on_feed(spark, data_dir, live.revocation_stream)
+    return _on_feed(spark, data_dir, live.RevocationStream)
