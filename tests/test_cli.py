@@ -5,7 +5,7 @@ import pytest
 from tests.support import bag, rows, select
 from touchline.cli import main
 from touchline.models.marts import MARTS
-from touchline.plans.database import read_mart
+from touchline.plans.database import DatabaseWarehouse
 from touchline.plans.load import export_source_folder
 from touchline.schemas import RAW_TABLES
 from touchline.sources.database import Database
@@ -26,6 +26,7 @@ def places(spark, folders, tmp_path_factory):
     [
         ("load {source} {target}", "players.csv"),
         ("build {target} --select stg_players mart_winners --gold shiny", "stg_players"),
+        ("gate {target}", "published"),
         ("export {target} {output}", "report_kpis"),
         ("show {target} mart_team_performance --rows 3", "goal_difference"),
         ("validate {target}", "superseded"),
@@ -53,10 +54,25 @@ def test_check_fails_on_dirty_keys(places):
         main(["check", places["target"]])
 
 
-def test_publish_puts_every_mart_in_the_database(spark, places, configure):
+def test_the_database_is_published_rebuilt_and_exported(spark, places, configure, tmp_path, capsys):
     database = Database.from_session(spark, or_embedded=True)
     configure({"spark.touchline.jdbc.url": database.url})
-    main(["publish", places["target"]])
+    warehouse = DatabaseWarehouse(spark, database, {"gold": "Top"})
+    schema = ["--gold-schema", "Top"]
+    with pytest.raises(Exception, match="Top"):
+        main(["export-database", f"{tmp_path}/early", *schema])
+    assert not (tmp_path / "early").exists()
+
+    main(["publish", places["target"], *schema])
     for mart in MARTS:
         expected = select(places["data"], f"SELECT * FROM {mart}")
-        assert bag(rows(read_mart(spark, database, mart))) == bag(expected)
+        assert bag(rows(warehouse.read_mart(mart))) == bag(expected)
+
+    womens = "SELECT winner FROM tournaments WHERE tournament_name ILIKE '%women%' ORDER BY 1"
+    winners = [winner for (winner,) in select(places["data"], womens)]
+    rules = ["--scope", "women", "--no-default-aliases", "--alias", winners[0], "Renamed"]
+    main(["build-database", *schema, *rules])
+    main(["export-database", str(tmp_path), *schema])
+    assert "report_kpis" in capsys.readouterr().out
+    exported = rows(spark.read.parquet(f"{tmp_path}/report_winners_timeline"), "winner")
+    assert bag(exported) == bag(("Renamed" if name == winners[0] else name,) for name in winners)

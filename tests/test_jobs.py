@@ -8,17 +8,18 @@ from pyspark.errors import PySparkException
 
 from tests.support import bag, edition, match, rows, select, table
 from touchline.models.marts import HOSTS, MARTS, SCORERS, TEAMS, WINNERS
-from touchline.models.staging import stage_matches
-from touchline.plans import build
+from touchline.models.staging import Rules, stage_matches
+from touchline.plans import build, gate
 from touchline.plans.backfill import MatchesByYear
 from touchline.plans.controls import inventory
 from touchline.plans.dashboard import DATASETS, export_dashboard
-from touchline.plans.load import load
+from touchline.plans.load import load, store_raw_tables
 from touchline.plans.refresh import refresh
 from touchline.plans.sample import draw_editions, write_sample
-from touchline.schemas import RAW_TABLES
+from touchline.quality.constraints import KeyTestsFailed
+from touchline.schemas import RAW_TABLES, SCHEMAS
 from touchline.sources.tables import read_tables
-from touchline.sources.warehouse import BRONZE, GOLD, Warehouse
+from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 @pytest.fixture
@@ -26,6 +27,12 @@ def raw(spark, folders):
     return read_tables(spark, folders["awkward"], *RAW_TABLES)
 
 
+class FailsToWrite:
+    @property
+    def write(self):
+        raise OSError("made-up failure")
+
+
 def break_team_mart(patch):
     model, inputs = build.TABLES[TEAMS]
 
@@ -75,6 +82,46 @@ def test_marts_count_ten_billion_staged_matches_without_making_them(spark):
     assert rows(warehouse.read(GOLD, TEAMS), "matches_played") == [(10**10,)] * 2
     assert rows(warehouse.read(GOLD, HOSTS), "host_matches") == [(10**15,)]
     assert rows(warehouse.read(GOLD, SCORERS), "goals_scored") == [(10**15,)]
+    measured = inventory(warehouse, build.STANDARD_MODELS)
+    assert ("stg_matches", "silver", "view", 10**10, 10**10) in rows(measured)
+
+
+def test_the_id_of_a_finished_run_loads_the_new_rows(spark, tmp_path):
+    warehouse = Warehouse.temporary(spark)
+    for name in RAW_TABLES:
+        (tmp_path / f"{name}.csv").write_text(",".join(SCHEMAS[name].names) + "\n1,t,Cup\n")
+    for count in (1, 3):
+        (tmp_path / "matches.csv").write_text(",".join(SCHEMAS["matches"].names) + "\n1,t" * count)
+        refresh(str(tmp_path), warehouse, run_id="2026-03-01")
+        assert rows(warehouse.read(GOLD, TEAMS), "matches_played") == [(2 * count,)]
+
+
+def test_a_failed_run_is_not_taken_up_under_other_rules(spark, raw, monkeypatch):
+    warehouse = Warehouse.temporary(spark)
+    store_raw_tables({**raw, "tournaments": table(spark, "tournaments", [edition()])}, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setitem(build.TABLES, HOSTS, (lambda *_: FailsToWrite(), ()))
+        build.build(warehouse, run_id="nightly", threads=1)
+    assert warehouse.read(GOLD, WINNERS).count() == 1
+    build.build(warehouse, rules=Rules("women"), run_id="nightly")
+    assert warehouse.read(GOLD, WINNERS).count() == 0
+
+
+def test_the_gate_keeps_every_row_once_and_publishes_nothing_that_fails(spark, raw, monkeypatch):
+    warehouse = Warehouse.temporary(spark)
+    store_raw_tables(raw, warehouse)
+    gate.gated_build(warehouse)
+    clean = {name: warehouse.read(SILVER, f"clean_{name}") for name in RAW_TABLES}
+    for name in RAW_TABLES:
+        set_aside = warehouse.read(SILVER, f"quarantined_{name}").drop("outcome")
+        assert bag(rows(clean[name]) + rows(set_aside)) == bag(rows(raw[name]))
+        assert set(rows(gate.judge(name, clean[name], clean), "outcome")) == {("kept",)}
+
+    published = warehouse.read(GOLD, WINNERS).inputFiles()
+    monkeypatch.setattr(gate, "judge", lambda _, raw, __: raw.selectExpr("*", "'kept' AS outcome"))
+    with pytest.raises(KeyTestsFailed):
+        gate.gated_build(warehouse)
+    assert warehouse.read(GOLD, WINNERS).inputFiles() == published
 
 
 def test_a_restarted_refresh_keeps_finished_work(spark, raw, folders, monkeypatch):

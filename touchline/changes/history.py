@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.changes.updates import exported, usable
+from touchline.models.marts import team_performance
+from touchline.models.staging import MENS, Rules, conform_matches, in_scope
 from touchline.operators import running
 from touchline.operators.joins import lookup
 from touchline.operators.versions import latest
@@ -55,3 +57,11 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     then = F.lit(moment.isoformat()).cast("timestamp_ntz")
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= then)
     return history.where(begun & (F.col("is_current") | (F.col("valid_to") > then)))
+
+
+def team_performance_at(
+    history: DataFrame, tournaments: DataFrame, moment: datetime, rules: Rules = MENS
+) -> DataFrame:
+    """Each team's record from the matches as they stood at a moment in UTC, each counted once."""
+    played = in_scope(as_of(history, moment), tournaments, rules)
+    return team_performance(conform_matches(played, rules))

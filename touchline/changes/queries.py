@@ -1,8 +1,10 @@
 """The change jobs on a data folder's matches and `match_updates`, stored in scratch space."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.changes.history import version_history
+from touchline.changes.history import team_performance_at, version_history
 from touchline.changes.match_table import MatchTable
 from touchline.changes.team_mart import IncrementalTeamMart, change_report
 from touchline.sources.scratch import scratch_path
@@ -26,6 +28,14 @@ def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SILVER, "match_history")
 
 
+def team_performance_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 2, 1)
+) -> DataFrame:
+    """The team mart as it stood at a moment in UTC, from the stored version history."""
+    tournaments = read_table(spark, data_dir, "tournaments")
+    return team_performance_at(match_version_history(spark, data_dir), tournaments, moment)
+
+
 def incremental_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mart after it has been kept up to date through monthly batches of updates."""
     tournaments = read_table(spark, data_dir, "tournaments")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog import all_queries
 from touchline.changes.team_mart import IncrementalTeamMart
-from touchline.deliveries.files import list_folder
+from touchline.deliveries.files import folder_lines
 from touchline.deliveries.refresh import refresh_from_folder
 from touchline.forecasts.backtest import MODELS, backtest
 from touchline.functions.teams import SCOPES, TEAM_ALIASES
@@ -19,12 +19,13 @@ from touchline.models.staging import Rules, stage_matches
 from touchline.plans.backfill import MatchesByYear
 from touchline.plans.build import STANDARD_MODELS, TABLES, VIEWS, build
 from touchline.plans.controls import inventory
-from touchline.plans.dashboard import export_dashboard
-from touchline.plans.database import build_in_database, load_into_database
+from touchline.plans.dashboard import control_rows, export_dashboard, write_datasets
+from touchline.plans.database import DatabaseWarehouse
+from touchline.plans.gate import gated_build
 from touchline.plans.load import load
 from touchline.plans.refresh import refresh
 from touchline.plans.sample import write_sample
-from touchline.quality.constraints import failures
+from touchline.quality.constraints import KeyTestsFailed, require_keys
 from touchline.quality.validation import validate
 from touchline.schemas import RAW_TABLES, SCHEMAS
 from touchline.session import session_builder
@@ -44,9 +45,9 @@ STREAMS = {
     "updates": (MatchUpdateStream, "match_updates", ("matches",)),
     "goals": (live.GoalStream, "goal_feed", ()),
     "windows": (live.WindowCountStream, "goal_feed", ()),
-    "scores": (live.score_stream, "goal_feed", ()),
-    "bursts": (live.burst_stream, "goal_feed", ()),
-    "revocations": (live.revocation_stream, "goal_feed", ()),
+    "scores": (live.ScoreStream, "goal_feed", ()),
+    "bursts": (live.BurstStream, "goal_feed", ()),
+    "revocations": (live.RevocationStream, "goal_feed", ()),
 }
 
 _FOLDERS = {
@@ -61,12 +62,17 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.target, namespaces, args.namespace)
 
 
+def _database(spark: SparkSession, args: Namespace) -> DatabaseWarehouse:
+    schemas = {layer: getattr(args, f"{layer}_schema") for layer in LAYERS}
+    return DatabaseWarehouse(spark, Database.from_session(spark), schemas)
+
+
 def _raw(spark: SparkSession, args: Namespace, *names: str) -> dict[str, DataFrame]:
     return {name: _warehouse(spark, args).read(BRONZE, name) for name in names}
 
 
 def _rules(args: Namespace) -> Rules:
-    return Rules(args.scope, TEAM_ALIASES | dict(args.alias))
+    return Rules(args.scope, ({} if args.no_default_aliases else TEAM_ALIASES) | dict(args.alias))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,6 +94,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return inventory(warehouse, [*RAW_TABLES, *STANDARD_MODELS])
 
 
+def _gate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine the raw rows that break a key test, and replace the marts from the rest."""
+    return gated_build(_warehouse(spark, args), _rules(args), args.run_id)
+
+
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh from one folder of untidy files per delivery, and list those lacking."""
     return refresh_from_folder(args.source, _warehouse(spark, args), _rules(args), args.run_id)
@@ -98,6 +109,11 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return export_dashboard(_warehouse(spark, args), args.output)
 
 
+def _export_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the dashboard's datasets from the marts in the database."""
+    return control_rows(write_datasets(_database(spark, args).read_marts(), args.output))
+
+
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print a stored mart in display order."""
     return listing(args.mart, _warehouse(spark, args).read(GOLD, args.mart))
@@ -105,10 +121,10 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Test the raw tables' keys, and fail if any test does."""
-    failed = failures(_raw(spark, args, *RAW_TABLES)).collect()
-    if failed:
-        line = "{test} fails on {table_name}.{column_name}: {failing_rows} rows"
-        raise SystemExit("\n".join(line.format(**row.asDict()) for row in sorted(failed)))
+    try:
+        require_keys(_raw(spark, args, *RAW_TABLES))
+    except KeyTestsFailed as failure:
+        raise SystemExit(str(failure)) from None
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,11 +153,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.summary().orderBy("year")
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Replace the raw tables and marts in the database set by spark.touchline.jdbc.url."""
-    database = Database.from_session(spark)
-    load_into_database(_raw(spark, args, *RAW_TABLES), database)
-    build_in_database(spark, database)
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the raw tables and all models in the database set by spark.touchline.jdbc.url."""
+    _database(spark, args).replace(_raw(spark, args, *RAW_TABLES))
+    return _build_database(spark, args)
+
+
+def _build_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the models in the database from the raw tables that it already holds."""
+    warehouse = _database(spark, args)
+    warehouse.build(rules=_rules(args))
+    return warehouse.inventory(STANDARD_MODELS)
 
 
 def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,7 +185,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if watched:
         stream = watch_parquet(spark, args.source, SCHEMAS[watched], **limit)
     else:
-        stream = list_folder(spark, args.source, streaming=True, **limit)
+        stream = folder_lines(spark, args.source, streaming=True, **limit)
     job.run(stream, args.interval)
     # There is no result until the first file has arrived.
     with suppress(FileNotFoundError):
@@ -181,7 +203,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, *folders: str, builds: bool = False) -> ArgumentParser:
-        added = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
+        name = job.__name__[1:].replace("_", "-")
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(command=job)
         added.add_argument("--rows", type=int, default=50, help="how many result rows to print")
         for folder in folders:
@@ -190,10 +213,14 @@ def _parser() -> ArgumentParser:
             added.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="for unnamed layers")
             for layer in LAYERS:
                 added.add_argument(f"--{layer}", metavar="NAMESPACE")
-        if builds or job is _load:
+        if job in (_publish, _build_database, _export_database):
+            for layer in LAYERS:
+                added.add_argument(f"--{layer}-schema", help="the layer's schema in the database")
+        elif builds or job is _load:
             added.add_argument("--run-id", help="give a failed run's id again to resume it")
         if builds:
             added.add_argument("--scope", choices=SCOPES, default="men")
+            added.add_argument("--no-default-aliases", action="store_true")
             added.add_argument(
                 "--alias", nargs=2, action="append", default=[], metavar=("OLD_NAME", "NEW_NAME")
             )
@@ -204,6 +231,7 @@ def _parser() -> ArgumentParser:
         "--select", nargs="+", choices=[*VIEWS, *TABLES], default=STANDARD_MODELS
     )
     command(_refresh, "source", "target", builds=True)
+    command(_gate, "target", builds=True)
     command(_deliveries, "source", "target", builds=True)
     command(_export, "target", "output")
     command(_show, "target").add_argument("mart", choices=MARTS)
@@ -213,7 +241,9 @@ def _parser() -> ArgumentParser:
     backfill = command(_backfill, "target", "output")
     backfill.add_argument("--from-year", type=int, required=True)
     backfill.add_argument("--load-no", type=int, required=True)
-    command(_publish, "target")
+    command(_publish, "target", builds=True)
+    command(_build_database, builds=True)
+    command(_export_database, "output")
     command(_sample, "target", "output").add_argument("--share", type=float, default=0.1)
     command(_train, "target", "output").add_argument("--model", choices=MODELS, required=True)
     stream = command(_stream, "source", "target", "output")

@@ -1,12 +1,16 @@
 """The batch jobs, run from a data folder into scratch space. Each returns its job's report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.models.marts import TEAMS
+from touchline.models.marts import MARTS, TEAMS, from_raw
+from touchline.models.staging import MENS, Rules
+from touchline.operators.joins import union_all
+from touchline.plans import gate
 from touchline.plans.build import STANDARD_MODELS, build
 from touchline.plans.controls import inventory
-from touchline.plans.dashboard import export_dashboard
-from touchline.plans.database import build_in_database, load_into_database, read_mart
+from touchline.plans.dashboard import captions, export_dashboard, write_datasets
+from touchline.plans.database import DatabaseWarehouse
 from touchline.plans.load import attach_raw_tables, export_source_folder, load
 from touchline.plans.refresh import refresh
 from touchline.plans.sample import write_sample
@@ -53,12 +57,45 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(_built_warehouse(spark, data_dir), scratch_path(spark, "dashboard"))
 
 
+def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw rows that break a key test, build the marts from the rest, and report."""
+    warehouse = Warehouse.temporary(spark)
+    attach_raw_tables(warehouse, data_dir)
+    return gate.gated_build(warehouse)
+
+
+def _in_database(spark: SparkSession) -> DatabaseWarehouse:
+    return DatabaseWarehouse(spark, Database.from_session(spark, or_embedded=True))
+
+
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw tables into the session's database, publish the team mart there, and query it."""
-    database = Database.from_session(spark, or_embedded=True)
-    load_into_database(read_tables(spark, data_dir, "tournaments", "matches"), database)
-    build_in_database(spark, database, [TEAMS])
-    return read_mart(spark, database, TEAMS)
+    warehouse = _in_database(spark)
+    warehouse.replace(read_tables(spark, data_dir, "tournaments", "matches"))
+    warehouse.build([TEAMS])
+    return warehouse.read_mart(TEAMS)
+
+
+def database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the session's database, build men's and then women's models, and report after each.
+
+    The women's build renames no team.
+    """
+    warehouse, reports = _in_database(spark), []
+    warehouse.replace(read_tables(spark, data_dir, *RAW_TABLES))
+    for rules in (MENS, Rules("women", aliases={})):
+        warehouse.build(rules=rules)
+        found = warehouse.inventory([*RAW_TABLES, *STANDARD_MODELS])
+        reports.append(found.select(F.lit(rules.scope).alias("scope"), "*"))
+    return union_all(reports)
+
+
+def database_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts in the session's database, export the dashboard from there, and list it."""
+    warehouse = _in_database(spark)
+    raw = read_tables(spark, data_dir, "tournaments", "matches", "goals")
+    warehouse.replace({name: from_raw(name, raw.get) for name in MARTS})
+    return captions(write_datasets(warehouse.read_marts(), scratch_path(spark, "dashboard")))
 
 
 def sample_editions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import union_all
+from touchline.operators.joins import lookup, union_all
 from touchline.operators.versions import with_values
 
 REQUIRED_COLUMNS = {
@@ -26,6 +26,10 @@ NATURAL_IDS = {
 FOREIGN_KEYS = (("matches", "tournaments"), ("goals", "matches"), ("goals", "players"))
 
 
+class KeyTestsFailed(ValueError):
+    """Tables that had to pass the tests did not."""
+
+
 def null_counts(
     tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
 ) -> DataFrame:
@@ -49,24 +53,32 @@ def null_counts(
 def repeated_ids(
     tables: Mapping[str, DataFrame], natural_ids: Mapping[str, str] = NATURAL_IDS
 ) -> DataFrame:
-    """The ids that occur more than once. More than one of `versions` means that rows disagree."""
+    """The ids that occur more than once. More than one of `versions` means that rows disagree.
+
+    Ids are counted first, and contents are compared only for those that repeat. Even then it is
+    not the contents that are shuffled, but 128 bits of digest.
+    """
 
     def repeats(table: str) -> DataFrame:
-        rows = tables[table]
-        versions = rows.groupBy(*rows.drop("key_id").columns).agg(
-            F.count("*").alias("row_count"), F.max("key_id").alias("key_id")
-        )
-        per_id = versions.groupBy(F.col(natural_ids[table]).alias("id_value")).agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("versions"),
+        rows, key = tables[table], natural_ids[table]
+        content = F.unhex(F.md5(F.to_json(F.struct("*").dropFields("key_id"))))
+        digests = rows.select(F.col(key).alias("id_value"), content.alias("content"), "key_id")
+        repeated = lookup(digests, _repeat_counts(rows, key), "id_value", "left_semi")
+        per_id = repeated.groupBy("id_value").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("content").alias("versions"),
             F.max("key_id").alias("latest_key_id"),
         )
-        repeated = per_id.where(F.col("id_value").isNotNull() & (F.col("row_count") > 1))
-        return repeated.select(F.lit(table).alias("table_name"), "*")
+        return per_id.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(repeats, natural_ids))
 
 
+def _repeat_counts(rows: DataFrame, key: str) -> DataFrame:
+    ids = with_values(rows, key).groupBy(F.col(key).alias("id_value"))
+    return ids.agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
 def orphans(
     tables: Mapping[str, DataFrame], foreign_keys: Sequence[tuple[str, str]] = FOREIGN_KEYS
 ) -> DataFrame:
@@ -87,10 +99,15 @@ def orphans(
 
 def failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All three kinds of test together: the `failing_rows` of each test that does not pass."""
-    repeats = repeated_ids(tables).withColumn("column_name", F.col("table_name"))
+    repeats = union_all(
+        _repeat_counts(tables[table], key).withColumns(
+            {"table_name": F.lit(table), "column_name": F.lit(key)}
+        )
+        for table, key in NATURAL_IDS.items()
+    )
     tests = {
         "not_null": (null_counts(tables), "null_rows"),
-        "unique": (repeats.replace(NATURAL_IDS, subset="column_name"), "row_count"),
+        "unique": (repeats, "row_count"),
         "relationship": (orphans(tables), "orphan_rows"),
     }
     findings = [
@@ -103,3 +120,10 @@ def failures(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("test", "table_name", "column_name")
         .agg(F.sum("failing_rows").alias("failing_rows"))
     )
+
+
+def require_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Raise `KeyTestsFailed`, with a line for each failing test, unless all pass."""
+    if failed := failures(tables).collect():
+        line = "{test} fails on {table_name}.{column_name}: {failing_rows} rows"
+        raise KeyTestsFailed("\n".join(line.format(**row.asDict()) for row in sorted(failed)))

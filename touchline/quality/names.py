@@ -39,7 +39,8 @@ def team_name_suggestions(matches: DataFrame, times_as_common: int = 5) -> DataF
     """For each rare team name, the best much more common name within one edit of it.
 
     Case, padding and Unicode form cost no edit. Only the most common name under a key can be
-    anyone's best suggestion, so names are compared with that one and never in pairs.
+    anyone's best suggestion, so names are compared with that one and never in pairs. Names that
+    share no half with another are sieved out before they get their keys.
     """
     appearances = F.col("appearances")
     names = materialize(
@@ -50,7 +51,8 @@ def team_name_suggestions(matches: DataFrame, times_as_common: int = 5) -> DataF
         .withColumn("plain", F.trim(folded(F.col("team_name"))))
     )
     equal = names.withColumns({"edit_key": F.col("plain"), "edits": F.lit(0)})
-    near = with_edit_keys(names, "plain").withColumn("edits", F.lit(1))
+    suspects = materialize(with_possible_twin(names, [], "plain"))
+    near = with_edit_keys(suspects, "plain").withColumn("edits", F.lit(1))
     keyed = equal.unionByName(near).drop("plain")
 
     offer = F.struct("edits", (-appearances).alias("rarity"), F.col("team_name").alias("name"))

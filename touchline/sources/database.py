@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import is_local
+from touchline.functions.text import sql_name
+from touchline.session import defaults, is_local
 from touchline.sources import files
 from touchline.sources.scratch import materialize, scratch_path
 
 _SETTINGS = "spark.touchline.jdbc."
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,14 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/data;create=true", options)
 
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        """Create a schema with exactly this name, unless it exists."""
+        catalog = f"database_{uuid4().hex[:8]}"
+        prefix = f"spark.sql.catalog.{catalog}"
+        options = {f"{prefix}.{key}": value for key, value in self.options.items()}
+        with defaults(spark, {prefix: _JDBC_CATALOG, f"{prefix}.url": self.url, **options}):
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog}.{sql_name(schema)}")
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Replace a table's columns and rows, over several connections.
 
