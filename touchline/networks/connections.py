@@ -1,15 +1,17 @@
 """Which teams are connected through men's matches, and how."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.models.reports import title_counts
 from touchline.models.sides import between_two_teams, sides
 from touchline.models.staging import stage_tournaments, weighted_matches
 from touchline.operators.components import connected_components
-from touchline.operators.iteration import iterate
-from touchline.operators.joins import lookup
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_path
+
+_BROADCAST_TEAMS = 100_000
 
 
 def circuits(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -28,29 +30,28 @@ def circuits(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 def win_chains(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     """The fewest wins that lead from each team to the most titled champion, and the first of them.
 
-    This is a breadth-first search from the champion. Teams without such a chain have no row.
+    This is a breadth-first search from the champion. Each step joins only the teams that the last
+    one found, and adds one level to those stored. Teams without such a chain have no row.
     """
     wins = sides(between_two_teams(weighted_matches(matches, tournaments))).where("won")
-    champion = materialize(title_counts(stage_tournaments(tournaments)).limit(1).select("country"))
-    # Each team is also linked to itself, which keeps it in the search once it has been reached.
-    links = materialize(
-        wins.select(F.explode(F.array("opponent", "team_name")).alias("beaten"), "team_name")
-        .union(champion.select("country", "country"))
-        .distinct()
-    )
-    stays, distance = F.col("beaten") == F.col("team_name"), F.col("distance")
-    chain = F.struct(
-        F.when(stays, distance).otherwise(distance + 1).alias("distance"),
-        F.when(stays, F.col("via")).otherwise(F.col("beaten")).alias("via"),
-        (~stays).alias("is_new"),
-    )
-
-    def extend(reached: DataFrame) -> DataFrame:
-        offers = lookup(links, reached.withColumnRenamed("team_name", "beaten"), "beaten")
-        shortest = offers.where(stays | F.col("is_new")).groupBy("team_name")
-        return shortest.agg(F.min(chain).alias("chain")).select("team_name", "chain.*")
-
-    start = champion.selectExpr(
-        "country AS team_name", "0L AS distance", "string(NULL) AS via", "true AS is_new"
-    )
-    return iterate(start, extend, F.bool_or("is_new"), steps_per_write=4).drop("is_new")
+    links = materialize(wins.selectExpr("opponent AS beaten", "team_name").distinct())
+    champion = title_counts(stage_tournaments(tournaments)).limit(1)
+    level = champion.selectExpr("country AS team_name", "0L AS distance", "string(NULL) AS via")
+
+    spark = matches.sparkSession
+    folder, stored = scratch_path(spark, "levels"), spark.read.schema(level.schema)
+    for distance in count():
+        found = Observation()
+        level.observe(found, F.count("*").alias("teams")).write.mode("append").parquet(folder)
+        reached = stored.parquet(folder)
+        if not found.get["teams"]:
+            return reached
+        frontier = reached.where(F.col("distance") == distance).selectExpr("team_name AS beaten")
+        if found.get["teams"] <= _BROADCAST_TEAMS:
+            frontier = F.broadcast(frontier)
+        level = (
+            links.join(frontier, "beaten", "left_semi")
+            .groupBy("team_name")
+            .agg(F.lit(distance + 1).cast("long").alias("distance"), F.min("beaten").alias("via"))
+            .join(reached, "team_name", "left_anti")
+        )

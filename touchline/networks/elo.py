@@ -1,6 +1,8 @@
 """Elo-style ratings from men's matches, carried forward from year to year.
 
-Years have to follow one another, but within a year all matches are rated at once.
+Years have to follow one another, but within a year all matches are rated at once. Five years make a
+span, which is one Spark query on the teams that play in it. A team's rating is then stored under
+the next span in which it plays, so idle teams are in no shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from touchline.functions.teams import RESULTS
 from touchline.models.sides import between_two_teams, sides, weighted_count
 from touchline.models.staging import weighted_matches
-from touchline.operators.joins import lookup, union_all
+from touchline.operators.joins import lookup
 from touchline.operators.versions import with_values
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize_measured, scratch_path
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a team ten times as likely to win as to lose.
@@ -21,7 +23,7 @@ SCALE = 400
 # The most that one year can move a rating.
 SWING = 100
 
-_YEARS_PER_WRITE = 5
+_YEARS_PER_SPAN = 5
 
 
 def ratings_by_year(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -32,42 +34,61 @@ def ratings_by_year(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     """
     dated = with_values(weighted_matches(matches, tournaments, with_year=True), "year")
     earned = weighted_count(F.col("won")) + 0.5 * weighted_count(F.col("drew"))
-    # Each team also gets a row without year or opponent, which carries it through idle years.
-    keys = ["team_name", "year", "opponent"]
+    turn = F.pmod("year", F.lit(_YEARS_PER_SPAN))
+    # Each team also gets a row per span without turn or opponent, to carry it through the span.
+    keys = ["team_name", "span", "turn", "opponent"]
     meetings, years = materialize_measured(
         sides(between_two_teams(dated).where(F.col("result").isin(*RESULTS)))
-        .groupingSets([keys, ["team_name"]], *keys)
+        .withColumns({"span": F.col("year") - turn, "turn": turn})
+        .groupingSets([keys, keys[:2]], *keys)
         .agg(F.sum("copies").alias("matches_played"), earned.alias("earned"))
-        .sortWithinPartitions("year"),
-        F.sort_array(F.collect_set("year")),
+        .sortWithinPartitions("span"),
+        F.collect_set(F.col("span") + F.col("turn")),
     )
-    ratings = meetings.where(F.isnull("year")).withColumn("rating", F.lit(INITIAL_RATING))
-    history = [ratings.select("team_name", "year", "matches_played", "rating").where("false")]
-    for start in range(0, len(years), _YEARS_PER_WRITE):
-        span = years[start : start + _YEARS_PER_WRITE]
-        ratings = materialize(_play(span, meetings, ratings.select("team_name", "rating")))
-        cells = ", ".join(f"{year}L, played_{at}, rating_{at}" for at, year in enumerate(span))
-        stacked = f"stack({len(span)}, {cells}) AS (year, matches_played, rating)"
-        history.append(with_values(ratings.selectExpr("team_name", stacked), "matches_played"))
-    return union_all(history)
+
+    spark, career = matches.sparkSession, Window.partitionBy("team_name").orderBy("span")
+    schedule, results = (scratch_path(spark, name) for name in ("schedule", "ratings"))
+    entries = meetings.where("turn IS NULL").withColumns(
+        {"next_span": F.lead("span").over(career), "is_new": F.lag("span").over(career).isNull()}
+    )
+    planned = entries.unionByName(with_values(meetings, "turn"), allowMissingColumns=True)
+    planned.withColumn("folder", F.col("span")).write.partitionBy("folder").parquet(schedule)
+
+    turns = range(_YEARS_PER_SPAN)
+    notes = ", ".join(f"played_{at} long, rating_{at} double" for at in turns)
+    columns = f"team_name string, span long, next_span long, rating double, {notes}"
+    stored = spark.read.schema(columns)
+    newcomers = entries.where("is_new").selectExpr("team_name", "span AS next_span")
+    newcomers.withColumn("rating", F.lit(INITIAL_RATING)).write.parquet(results)
+    for span in sorted({year - year % _YEARS_PER_SPAN for year in years}):
+        due = stored.parquet(results).where(F.col("next_span") == span)
+        of_span = spark.read.schema(planned.schema).parquet(f"{schedule}/folder={span}")
+        played = [turn for turn in turns if span + turn in years]
+        rated = _play(played, of_span, due.select("team_name", "rating"))
+        rated.sortWithinPartitions("next_span").write.mode("append").parquet(results)
+
+    cells = ", ".join(f"span + {at}, played_{at}, rating_{at}" for at in turns)
+    stacked = f"stack({len(turns)}, {cells}) AS (year, matches_played, rating)"
+    return with_values(stored.parquet(results).selectExpr("team_name", stacked), "matches_played")
 
 
-def _play(years: Sequence[int], meetings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Advance `rating` through the years, noting `played_<n>` and `rating_<n>` after the nth."""
+def _play(turns: Sequence[int], meetings: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Advance `rating` through one span, noting `played_<turn>` and `rating_<turn>` on the way."""
     # A fixture has two rows, one from each side, which learn each other's rating from their sum.
     teams = ("team_name", "opponent")
     fixture = Window.partitionBy(F.least(*teams), F.greatest(*teams))
     lead = 2 * F.col("rating") - F.sum("rating").over(fixture)
     surprise = F.col("earned") - F.col("matches_played") / (1 + F.pow(10, -lead / SCALE))
 
-    is_meeting = F.isnotnull("year")
+    is_meeting = F.isnotnull("turn")
     played = F.sum(F.when(is_meeting, F.col("matches_played")))
     move = SWING * F.sum(F.when(is_meeting, F.col("surprise"))) / played
     rating = F.max("rating") + F.coalesce(move, F.lit(0.0))
-    noted = []
-    for at, year in enumerate(years):
-        met = lookup(meetings.where(f"year = {year} OR year IS NULL"), ratings, "team_name")
-        notes = {f"played_{at}": played, f"rating_{at}": rating}
+    noted = [F.max(name).alias(name) for name in ("span", "next_span")]
+    for turn in turns:
+        rows = meetings.where(f"turn = {turn} OR turn IS NULL")
+        met = lookup(rows, ratings.drop("span", "next_span"), "team_name")
+        notes = {f"played_{turn}": played, f"rating_{turn}": rating}
         ratings = met.withColumn("surprise", surprise).groupBy("team_name").agg(
             rating.alias("rating"), *noted, *[value.alias(name) for name, value in notes.items()]
         )
