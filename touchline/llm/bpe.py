@@ -66,10 +66,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            splitter = Splitter(self.rules)
-            for texts in batches:
-                for rows in portions(pc.binary_length(texts), _PORTION_BYTES):
-                    yield self.encode_texts(strings(texts[rows]), splitter)
+            return self.encode_batches(batches)
 
         return encode(text)
 
@@ -89,6 +86,27 @@ class Tokenizer:
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The `ids` of a text and what they are `decoded` to, from one visit to Python."""
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self.encode_batches(batches):
+                yield pa.StructArray.from_arrays([ids, self.decode_lists(ids)], ["ids", "decoded"])
+
+        return round_trip(text)
+
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Within a task, the lists of ids for batches of texts, a portion at a time."""
+        splitter = Splitter(self.rules)
+        for texts in batches:
+            for rows in portions(pc.binary_length(texts), _PORTION_BYTES):
+                yield self.encode_texts(strings(texts[rows]), splitter)
+
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """Within a task, the text for each list of ids."""
+        return _emit_labels(lists, self.labels, self.separator)
+
     def encode_texts(self, texts: list[str], splitter: Splitter) -> pa.Array:
         """A list of ids for each text of one portion."""
         specials = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))

@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
@@ -55,23 +55,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    documents = read(spark, data_dir, "documents")
-    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
 
+    # One function, since each further one would hold the batches in a process of its own.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in tokenizer.encode_batches(batches):
+            yield pa.array(map(_digests, lists, tokenizer.decode_lists(lists)))
+
+    documents = read(spark, data_dir, "documents")
+    return documents.select("doc_id", describe("text").alias("found")).select("doc_id", "found.*")
 
-def _ids_sha256(ids: Column) -> Column:
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (row.values.to_numpy().astype("<u4") for row in lists)
-            yield pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
 
-    return digest(ids)
+def _digests(ids: pa.ListScalar, decoded: pa.StringScalar) -> dict:
+    return {
+        "n_tokens": len(ids),
+        "ids_sha256": hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest(),
+        "decoded_sha256": hashlib.sha256(decoded.as_buffer()).hexdigest(),
+    }
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
