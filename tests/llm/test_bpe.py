@@ -23,7 +23,8 @@ from touchline.llm.presplit import Splitter
 WITH_WORD_ENDS, WITH_SPACES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Made up to sit on the edges of the pre-splitting rules.
-FRAGMENTS = [*"'sdtlre aA1!\n\t\0\x1c\x85\xa0İΣé😀", "e\u0301", "ll", "ve", "<|endoftext|>", "<|", "  "]
+FRAGMENTS = [*"'sdtlre aA1!\n\t\0\x1c\x85\xa0İΣé😀", "e\u0301", "ll", "ve"]
+FRAGMENTS += ["<|endoftext|>", "<|", "  "]
 
 
 def path_of(name):
@@ -69,7 +70,8 @@ def test_the_automaton_has_one_path_per_word_and_it_is_the_merged_one(seed):
 
     spelling = {path[0]: word for path, word in zip(found, words) if len(path) == 1}
     for a, b in itertools.product(spelling, repeat=2):
-        assert automaton.has_arcs(a, b) == (merge_in_turn(spelling[a] + spelling[b], merges) == [a, b])
+        stay_apart = merge_in_turn(spelling[a] + spelling[b], merges) == [a, b]
+        assert automaton.has_arcs(a, b) == stay_apart
 
 
 @settings(deadline=None, max_examples=60)
@@ -112,7 +114,8 @@ def test_the_generated_corpus_gets_the_library_s_digests_without_a_shuffle(spark
     for row in stored(folders["sf0.01"], "documents"):
         ids = theirs.encode(row["text"], add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), theirs.decode(ids, False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((row["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, folders["sf0.01"])
     assert bag(rows(result)) == bag(expected)
     assert "Exchange" not in final_plan(result)

@@ -57,7 +57,8 @@ def test_chance_overlaps_match_brute_force_with_any_filter(spark, monkeypatch, f
 def test_short_items_must_occur_whole_and_matches_never_span_texts(spark):
     short, tiny, long = prose("short", 8), prose("tiny", 4), prose("long", 20).split()
     items = [(1, short), (2, tiny), (3, " ".join(long)), (4, None), (5, "")]
-    texts = [f"x {short.upper()}!", edited(short, 7), tiny, " ".join(long[:10]), " ".join(long[10:])]
+    texts = [f"x {short.upper()}!", edited(short, 7), tiny]
+    texts += [" ".join(long[:10]), " ".join(long[10:])]
     assert flags(spark, [*texts, None, ""], items) == [True] + [False] * 6
 
 

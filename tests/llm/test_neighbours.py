@@ -32,7 +32,8 @@ def test_the_generated_embeddings_get_their_true_distances(spark, folders):
 
 
 def test_recall_on_structureless_vectors_in_several_shards(spark):
-    vectors = embeddings(spark, enumerate(np.random.default_rng(0).normal(size=(20_000, 64)).tolist()))
+    points = np.random.default_rng(0).normal(size=(20_000, 64))
+    vectors = embeddings(spark, enumerate(points.tolist()))
     asked = vectors.where("vec_id % 400 = 0")
     found = neighbours.nearest_neighbours(vectors, asked)
     assert 0.9 <= neighbours.recall(found, neighbours.exact_neighbours(vectors, asked))

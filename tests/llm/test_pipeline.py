@@ -18,7 +18,8 @@ def write_corpus(folder, texts, items):
     records = [(at, text, lang, len(text or ""), *EXTRAS) for at, text, lang in texts]
     documents = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema)
     pq.write_table(documents, table_path(folder, "documents"))
-    benchmark = pa.table([range(len(items)), items], pa.schema(dict(item_id="int64", text="string")))
+    schema = pa.schema(dict(item_id="int64", text="string"))
+    benchmark = pa.table([range(len(items)), items], schema=schema)
     pq.write_table(benchmark, table_path(folder, "benchmark"))
     return str(folder)
 

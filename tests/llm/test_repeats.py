@@ -71,7 +71,7 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark, bucket_rows):
     for row in repeats.repeat_groups(documents(spark, texts), bucket_rows=bucket_rows).collect():
         groups[row.group_id].add((row.doc_id, row.start, row.length))
     expected = [
-        {(at, m.start(), len(part)) for at, text in enumerate(texts) for m in re.finditer(part, text)}
+        {(at, m.start(), len(part)) for at in range(3) for m in re.finditer(part, texts[at])}
         for part in (second, first)
     ]
     assert sorted(groups.values(), key=len) == expected

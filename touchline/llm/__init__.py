@@ -3,10 +3,3 @@
 Each module holds one operator that takes and returns DataFrames, and `queries` applies them to the
 tables of a data folder. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -47,7 +47,7 @@ class TokenAutomaton:
         self._tabulate_labels({token: spellings[token] for token in targets})
 
     def _tabulate_arcs(self, targets: dict[int, array]) -> None:
-        """Number the cells of the full table row by row, and list where runs of gaps begin and end."""
+        """Number the cells of the full table row by row, and list where its gaps begin and end."""
         distinct = {id(bounds): bounds for bounds in targets.values()}
         first_cell = {state: row * self.width for row, state in enumerate(distinct)}
         self.rows = np.zeros(self.width, np.int64)
@@ -101,7 +101,7 @@ class TokenAutomaton:
             start, at, stop, label, moves = (x[open_words] for x in (start, at, stop, label, moves))
             label[moves] = self._longest_labels(symbols, at[moves], stop[moves])
         for walk in np.column_stack([start, at, stop, label]).tolist():
-            self._finish(symbols.data, arrived_by.data, *walk)
+            self._finish(symbols.data, arrived_by.data, walk)
         ends = np.flatnonzero(arrived_by != _NONE)
         return arrived_by[ends], np.searchsorted(ends, offsets, "right")
 
@@ -116,10 +116,9 @@ class TokenAutomaton:
             words = words[at[words] + depth < stop[words]]
         return self.longest[nodes]
 
-    def _finish(
-        self, symbols: memoryview, arrived_by: memoryview, start: int, at: int, stop: int, label: int
-    ) -> None:
+    def _finish(self, symbols: memoryview, arrived_by: memoryview, walk: list[int]) -> None:
         """The same walk for one word, from where it stands."""
+        start, at, stop, label = walk
         gaps, rows, columns = self.gaps.data, self.rows.data, self.columns.data
         lengths, shorter, steps = self.lengths.data, self.shorter.data, self.steps.data
         while at < stop:
@@ -140,7 +139,7 @@ class TokenAutomaton:
 
 def _add_gadgets(size: int, merges: Sequence[Merge]) -> tuple[list[int], dict[int, array]]:
     """Each token's column, and for those that label an arc, the ranges missing at its target."""
-    # A token's column is followed by those of all that is made by adding to its right, latest first.
+    # A token's column is followed by those of all tokens that extend it, latest first.
     widths, made = [1] * size, {merged for _, _, merged in merges}
     for left, _, merged in reversed(merges):
         widths[left] += widths[merged]

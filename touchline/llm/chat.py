@@ -168,8 +168,8 @@ def read_turns(text: Column, template: Template = Template()) -> Column:
         return found
 
     def with_role(fields: Column) -> Column:
-        texts = F.slice(fields, 2, F.size(fields))
-        return F.transform(texts, lambda text: F.struct(fields[0].alias("role"), text.alias("text")))
+        role, texts = fields[0].alias("role"), F.slice(fields, 2, F.size(fields))
+        return F.transform(texts, lambda text: F.struct(role, text.alias("text")))
 
     messages = F.split(F.substr(text, F.lit(len(template.begin) + 1)), _any_of(template.closings))
     return F.flatten(F.transform(F.transform(F.array_remove(messages, ""), turns_of), with_role))

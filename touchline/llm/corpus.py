@@ -28,7 +28,7 @@ IDENTITY = "doc struct<doc_id: long, checksum: int>"
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Each `doc` with all its columns inside `row`, where they cannot clash with working columns."""
+    """Each `doc` with all its columns inside `row`, where no working column can clash with them."""
     return documents.select(identity(), F.struct("*").alias("row"))
 
 

@@ -21,7 +21,7 @@ from touchline.llm.corpus import identity, join_texts, packed, settle
 from touchline.llm.hashing import pattern_hashes, word_hashes
 from touchline.operators.joins import lookup
 
-# The filter has a 64-bit word per seed, up to this many (32 MiB), and sets four bits in one of them.
+# The filter has a 64-bit word per seed, up to this many (32 MiB). A seed sets four bits in one.
 _MAX_FILTER_WORDS = 1 << 22
 _BIT_SHIFTS = (40, 46, 52, 58)
 

@@ -23,7 +23,7 @@ _WITHOUT_ELEMENT = set(
 )
 _NEVER_SHOWN = "iframe|noembed|noframes|noscript|script|style|template|textarea|title"
 _FURNITURE = set("aside audio button canvas dialog footer menu nav select svg video".split())
-# For a tag that needs no end tag: the open elements that a new one ends, and those that shield them.
+# For a tag that needs no end tag: the open elements that it ends, and those that shield them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"menu", "ol", "ul"}),
     "dd": ({"dd", "dt"}, {"dl"}),

@@ -1,8 +1,8 @@
 """Cutting texts into the words that BPE encodes, for many texts at a time.
 
 The rules are those of the two common tokenizer families, as array arithmetic. What counts as a
-letter, a number or lower case changes between Unicode versions, so the `tokenizers` library is asked
-once about each character that turns up.
+letter, a number or lower case changes between Unicode versions, so the `tokenizers` library is
+asked once about each character that turns up.
 """
 
 import unicodedata
@@ -97,9 +97,10 @@ class Splitter:
         return text.replace(_DOTTED_I, _DOTTED_I.lower()) if self.rules.lowers else text
 
     def _learn(self, codes: np.ndarray) -> None:
+        fold = normalizers.Lowercase().normalize_str if self.rules.lowers else str
         for code in np.unique(codes[self.kinds.take(codes) == _UNSEEN]).tolist():
-            char = normalizers.Lowercase().normalize_str(chr(code)) if self.rules.lowers else chr(code)
-            kinds = [kind for kind, eraser in self.erasers.items() if not eraser.normalize_str(char)]
+            char = fold(chr(code))
+            kinds = [kind for kind in self.erasers if not self.erasers[kind].normalize_str(char)]
             self.folded[code], self.kinds[code] = ord(char), kinds[0] if kinds else _OTHER
 
     def _word_starts(self, codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:

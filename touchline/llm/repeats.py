@@ -152,7 +152,8 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
         F.min(F.struct("doc", "start", "lead", "size")).alias("first"),
     )
     sizes = distinct.groupBy("anchor").agg(F.count("first").alias("bucket_size"))
-    wanted = F.struct(*_SEGMENT, "repeated", "bucket_size", "first.start", "first.lead", "first.size")
+    place = ["first.start", "first.lead", "first.size"]
+    wanted = F.struct(*_SEGMENT, "repeated", "bucket_size", *place)
     by_document = lookup(distinct, sizes, "anchor").groupBy("first.doc")
     by_document = by_document.agg(F.collect_list(wanted).alias("wanted"))
 
@@ -207,9 +208,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             rows = np.searchsorted(offsets, starts + resume, side="right") - 1
             whole = stops + resume <= offsets[rows + 1]
             starts, stops, rows = starts[whole], stops[whole], rows[whole]
-            at = anchors[starts]
-            names = hashes.of(at, at + width), hashes.of(starts, stops) + (stops - starts).view("u8")
-            places = rows, starts + resume - offsets[rows], at - starts, stops - starts
+            at, sizes = anchors[starts], stops - starts
+            names = hashes.of(at, at + width), hashes.of(starts, stops) + sizes.view(np.uint64)
+            places = rows, starts + resume - offsets[rows], at - starts, sizes
             found.append([*places, *(name.view(np.int64) for name in names)])
             resume += cuts[-1]
         if found:

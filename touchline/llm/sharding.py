@@ -65,7 +65,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write a new folder with a Parquet subfolder per shard, whose files hold the slots in order."""
+    """Write a new folder with a Parquet subfolder per shard, with its rows in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 

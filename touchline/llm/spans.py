@@ -27,7 +27,7 @@ def attach(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def gaps(spans: Column, length: Column) -> Column:
-    """The ranges, some perhaps empty, that sorted and disjoint spans leave between 0 and `length`."""
+    """The ranges, some perhaps empty, that sorted, disjoint spans leave from 0 to `length`."""
     return F.zip_with(
         F.array_prepend(spans["stop"], 0),
         F.array_append(spans["start"], length),
