@@ -55,6 +55,10 @@ def test_texts_without_a_letter_are_undetermined(spark, dictionaries):
     assert verdicts(spark, [None, "", " 12 !? "], dictionaries) == [("und", True)] * 3
 
 
+def test_one_known_word_is_enough(spark, dictionaries):
+    assert verdicts(spark, ["Children.", "Kinder!"], dictionaries) == [("en", False), ("de", False)]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, dictionaries):
     assert verdicts(spark, ["совсем другие слова"], dictionaries) == [("de", True)]
 

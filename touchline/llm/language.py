@@ -22,10 +22,11 @@ from touchline.llm.hashing import code_points
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# A long text would soon be its own dictionary, so it is compressed in pieces of this size.
-_PIECE_BYTES = 4096
-# Zstandard stores a block as it is unless it gains enough. This filler always gains enough, so
-# that even a text of three words shows what the dictionary saves.
+# A text that repeats itself would be its own dictionary. So it is compressed in pieces of this many
+# words, and each piece names a word only once.
+_PIECE_WORDS = 1000
+# Zstandard seeks no matches in the last bytes of a block, and stores a block as it is unless it
+# gains enough. With this filler at the end, even a single word shows what the dictionary saves.
 _FILLER = bytes(32)
 _IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(0x40000)])
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -106,9 +107,11 @@ class _Judge:
     def verdict(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        words = _words_only(text)
-        starts = range(0, len(words), _PIECE_BYTES)
-        pieces = [_FILLER + words[start : start + _PIECE_BYTES] for start in starts]
+        words = _words(text)
+        pieces = [
+            b" ".join([b"", *dict.fromkeys(words[start : start + _PIECE_WORDS]), _FILLER])
+            for start in range(0, len(words), _PIECE_WORDS)
+        ]
         sizes = [
             sum(max(len(compressor.compress(piece)) - self.overhead, 1) for piece in pieces)
             for compressor in self.compressors
@@ -134,9 +137,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _words_only(text: str) -> bytes:
-    """The words in lower case, with one space before, between and after them."""
-    codes = code_points(f" {text.lower()} ")
-    inside = _IN_WORD.take(codes, mode="clip")
-    wanted = inside | np.concatenate([[True], inside[:-1]])
-    return np.where(inside, codes, ord(" "))[wanted].tobytes().decode("utf-32-le").encode()
+def _words(text: str) -> list[bytes]:
+    """The runs of letters and marks, in lower case."""
+    codes = code_points(text.lower())
+    spaced = np.where(_IN_WORD.take(codes, mode="clip"), codes, ord(" "))
+    return spaced.tobytes().decode("utf-32-le").encode().split()
