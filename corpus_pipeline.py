@@ -53,9 +53,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`. A null text has no tokens."""
-    ids = Tokenizer.from_file(VOCABULARY).encode("text").alias("token_ids")
-    return docs.select("doc_id", ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each row's `doc_id`, `token_ids`, `n_tokens`, and a digest of the text that they decode to.
+
+    A null text has no tokens.
+    """
+    coded = Tokenizer.from_file(VOCABULARY).round_trip("text")
+    return docs.select("doc_id", coded.alias("coded")).select(
+        "doc_id",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
