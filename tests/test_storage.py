@@ -9,7 +9,7 @@ from touchline.operators.pruning import around_keys
 from touchline.sources import files
 from touchline.sources.commits import CommitFolder, KeyedTable
 from touchline.sources.database import Database
-from touchline.sources.scratch import materialize, shared_folder
+from touchline.sources.scratch import materialize, scratch_scope, shared_folder
 from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
@@ -22,6 +22,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,9 @@
 """Listings and renames on any file system that Spark can read."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +79,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a random name in `parent`, and remove it at the end of a block."""
+    system, location = _resolve(spark, f"{parent}/{uuid4().hex}")
+    system.mkdirs(location)
+    try:
+        yield system.makeQualified(location).toString()
+    finally:
+        system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one file system."""
     system, location = _resolve(spark, source)

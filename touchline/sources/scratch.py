@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -12,6 +15,8 @@ from touchline.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a single-machine session may go without one."""
@@ -29,10 +34,24 @@ def _application_folder(application_id: str, parent: str) -> str:
     return files.make_temporary_folder(SparkSession.active(), parent, name)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path, in a folder of this application's own that goes away when it ends."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{folder}/{label}-{uuid4().hex[:12]}"
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, the scratch space that this thread takes within it."""
+    with files.temporary_folder(spark, _own_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import defaults, is_local, listing_settings
+from touchline.sources.scratch import scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +48,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
@@ -65,3 +66,7 @@ class StreamJob(ABC):
                 query.awaitTermination()
             finally:
                 query.stop()
+
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, number)
