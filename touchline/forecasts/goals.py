@@ -18,8 +18,9 @@ from touchline.sources.scratch import materialize
 _PRIOR_GOALS = 12.0
 # The fit has settled when no strength is further than this share from what its goals imply.
 TOLERANCE = 1e-3
-# A full step would overshoot, since attacks and defences both make up for the same error.
-_STEP_SIZE = 0.7
+# Each step repeats this share of the last. That calms the swings which come from attacks and
+# defences making up for the same error, and hastens slow drifts.
+_MOMENTUM = 0.45
 _SETTINGS = 8
 
 
@@ -29,6 +30,11 @@ def _setting(side: str) -> Column:
     return F.expr(f"{int(side == 'home')} + 2 * int({side}_hosts) + 4 * int({other}_hosts)")
 
 
+def _own(column: str) -> Column:
+    """Aggregate: a column's value in the row in which a team meets itself."""
+    return F.max(F.when(F.col("is_own"), F.col(column)))
+
+
 def _scored(fixtures: DataFrame) -> DataFrame:
     return fixtures.where("home_team_score >= 0 AND away_team_score >= 0")
 
@@ -73,18 +79,21 @@ class GoalModel:
             return (goals + _PRIOR_GOALS) / (expected + _PRIOR_GOALS)
 
         targets = {"attack": implied("for", "leakiness"), "leakiness": implied("against", "attack")}
-        own = {name: F.max(F.when(F.col("is_own"), F.col(name))) for name in targets}
-        errors = {name: F.log(targets[name] / own[name]) for name in targets}
-        updates = [(own[name] * F.exp(_STEP_SIZE * errors[name])).alias(name) for name in targets]
+        errors = {name: F.log(targets[name] / _own(name)) for name in targets}
+        moves = {name: errors[name] + _MOMENTUM * _own(f"{name}_move") for name in targets}
+        updates = [(_own(name) * F.exp(moves[name])).alias(name) for name in targets]
+        updates += [moves[name].alias(f"{name}_move") for name in targets]
         error = F.greatest(*map(F.abs, errors.values())).alias("error")
 
         def step(teams: DataFrame) -> DataFrame:
             faced = lookup(pairs, teams.withColumnRenamed("team", "opponent"), "opponent")
             return faced.groupBy("team").agg(*updates, error)
 
-        average = pairs.where("is_own").selectExpr("team", "1D AS attack", "1D AS leakiness")
+        average = pairs.where("is_own").selectExpr(
+            "team", "1D AS attack", "1D AS leakiness", "0D AS attack_move", "0D AS leakiness_move"
+        )
         teams = iterate(average, step, F.max("error") > tolerance, steps_per_write=6, max_steps=600)
-        return cls(usual_goals, teams.drop("error"))
+        return cls(usual_goals, teams.select("team", *targets))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

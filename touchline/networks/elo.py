@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from touchline.functions.teams import RESULTS
 from touchline.models.sides import between_two_teams, sides, weighted_count
 from touchline.models.staging import weighted_matches
-from touchline.operators.joins import lookup
 from touchline.operators.versions import with_values
 from touchline.sources.scratch import materialize_measured, scratch_path
 
@@ -24,6 +23,10 @@ SCALE = 400
 SWING = 100
 
 _YEARS_PER_SPAN = 5
+_TURNS = range(_YEARS_PER_SPAN)
+_RESULTS = "team_name string, span long, next_span long, rating double, " + ", ".join(
+    f"played_{turn} long, rating_{turn} double" for turn in _TURNS
+)
 
 
 def ratings_by_year(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -32,65 +35,73 @@ def ratings_by_year(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     All matches of a year use the ratings from before it. A rating then moves by `SWING` times the
     team's mean of points earned less points expected, so a busy year counts as much as a quiet one.
     """
-    dated = with_values(weighted_matches(matches, tournaments, with_year=True), "year")
-    earned = weighted_count(F.col("won")) + 0.5 * weighted_count(F.col("drew"))
-    turn = F.pmod("year", F.lit(_YEARS_PER_SPAN))
-    # Each team also gets a row per span without turn or opponent, to carry it through the span.
-    keys = ["team_name", "span", "turn", "opponent"]
-    meetings, years = materialize_measured(
-        sides(between_two_teams(dated).where(F.col("result").isin(*RESULTS)))
-        .withColumns({"span": F.col("year") - turn, "turn": turn})
-        .groupingSets([keys, keys[:2]], *keys)
-        .agg(F.sum("copies").alias("matches_played"), earned.alias("earned"))
-        .sortWithinPartitions("span"),
-        F.collect_set(F.col("span") + F.col("turn")),
-    )
-
-    spark, career = matches.sparkSession, Window.partitionBy("team_name").orderBy("span")
-    schedule, results = (scratch_path(spark, name) for name in ("schedule", "ratings"))
+    spark = matches.sparkSession
+    meetings, years = _meetings(matches, tournaments)
+    career = Window.partitionBy("team_name").orderBy("span")
     entries = meetings.where("turn IS NULL").withColumns(
         {"next_span": F.lead("span").over(career), "is_new": F.lag("span").over(career).isNull()}
     )
     planned = entries.unionByName(with_values(meetings, "turn"), allowMissingColumns=True)
-    planned.withColumn("folder", F.col("span")).write.partitionBy("folder").parquet(schedule)
+    schedule, results = (scratch_path(spark, name) for name in ("schedule", "ratings"))
+    by_span = planned.withColumn("folder", F.col("span")).hint("rebalance", "folder")
+    by_span.write.partitionBy("folder").parquet(schedule)
 
-    turns = range(_YEARS_PER_SPAN)
-    notes = ", ".join(f"played_{at} long, rating_{at} double" for at in turns)
-    columns = f"team_name string, span long, next_span long, rating double, {notes}"
-    stored = spark.read.schema(columns)
     newcomers = entries.where("is_new").selectExpr("team_name", "span AS next_span")
     newcomers.withColumn("rating", F.lit(INITIAL_RATING)).write.parquet(results)
+    stored = spark.read.schema(_RESULTS)
     for span in sorted({year - year % _YEARS_PER_SPAN for year in years}):
-        due = stored.parquet(results).where(F.col("next_span") == span)
-        of_span = spark.read.schema(planned.schema).parquet(f"{schedule}/folder={span}")
-        played = [turn for turn in turns if span + turn in years]
-        rated = _play(played, of_span, due.select("team_name", "rating"))
+        rated = spark.sql(
+            _span_query([turn for turn in _TURNS if span + turn in years]),
+            meetings=spark.read.schema(planned.schema).parquet(f"{schedule}/folder={span}"),
+            ratings=stored.parquet(results).where(F.col("next_span") == span),
+        )
         rated.sortWithinPartitions("next_span").write.mode("append").parquet(results)
 
-    cells = ", ".join(f"span + {at}, played_{at}, rating_{at}" for at in turns)
-    stacked = f"stack({len(turns)}, {cells}) AS (year, matches_played, rating)"
+    cells = ", ".join(f"span + {turn}, played_{turn}, rating_{turn}" for turn in _TURNS)
+    stacked = f"stack({len(_TURNS)}, {cells}) AS (year, matches_played, rating)"
     return with_values(stored.parquet(results).selectExpr("team_name", stacked), "matches_played")
 
 
-def _play(turns: Sequence[int], meetings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Advance `rating` through one span, noting `played_<turn>` and `rating_<turn>` on the way."""
+def _meetings(matches: DataFrame, tournaments: DataFrame) -> tuple[DataFrame, list[int]]:
+    """What each team earned against each opponent in each `turn` of a `span`, and all the years.
+
+    Each team also gets a row per span without turn or opponent, to carry it through the span.
+    """
+    dated = with_values(weighted_matches(matches, tournaments, with_year=True), "year")
+    earned = weighted_count(F.col("won")) + 0.5 * weighted_count(F.col("drew"))
+    turn, keys = F.pmod("year", F.lit(_YEARS_PER_SPAN)), ["team_name", "span", "turn", "opponent"]
+    return materialize_measured(
+        sides(between_two_teams(dated).where(F.col("result").isin(*RESULTS)))
+        .withColumns({"span": F.col("year") - turn, "turn": turn})
+        .groupingSets([keys, keys[:2]], *keys)
+        .agg(F.sum("copies").alias("matches_played"), earned.alias("earned")),
+        F.collect_set(F.col("span") + F.col("turn")),
+    )
+
+
+def _span_query(turns: Sequence[int]) -> str:
+    """SQL that advances `rating` through a span, noting `played_<turn>` and `rating_<turn>`.
+
+    It is one statement because Spark would analyse a chain of DataFrame calls anew at every link.
+    """
     # A fixture has two rows, one from each side, which learn each other's rating from their sum.
-    teams = ("team_name", "opponent")
-    fixture = Window.partitionBy(F.least(*teams), F.greatest(*teams))
-    lead = 2 * F.col("rating") - F.sum("rating").over(fixture)
-    surprise = F.col("earned") - F.col("matches_played") / (1 + F.pow(10, -lead / SCALE))
-
-    is_meeting = F.isnotnull("turn")
-    played = F.sum(F.when(is_meeting, F.col("matches_played")))
-    move = SWING * F.sum(F.when(is_meeting, F.col("surprise"))) / played
-    rating = F.max("rating") + F.coalesce(move, F.lit(0.0))
-    noted = [F.max(name).alias(name) for name in ("span", "next_span")]
+    fixture = "PARTITION BY least(team_name, opponent), greatest(team_name, opponent)"
+    deficit = f"sum(rating) OVER ({fixture}) - 2 * rating"
+    surprise = f"earned - matches_played / (1 + pow(10, ({deficit}) / {SCALE}))"
+    played = "sum(IF(turn IS NULL, NULL, matches_played))"
+    rating = f"max(rating) + zeroifnull({SWING} * sum(IF(turn IS NULL, NULL, surprise)) / {played})"
+
+    query, noted = "SELECT * FROM {ratings}", []
     for turn in turns:
-        rows = meetings.where(f"turn = {turn} OR turn IS NULL")
-        met = lookup(rows, ratings.drop("span", "next_span"), "team_name")
-        notes = {f"played_{turn}": played, f"rating_{turn}": rating}
-        ratings = met.withColumn("surprise", surprise).groupBy("team_name").agg(
-            rating.alias("rating"), *noted, *[value.alias(name) for name, value in notes.items()]
-        )
-        noted += [F.max(name).alias(name) for name in notes]
-    return ratings
+        # As in `lookup`, the planner must not know of the grouping, or it would split no hot team.
+        known = ", ".join(["greatest(team_name, team_name) AS team_name", "rating", *noted])
+        kept = ", ".join(f"max({name}) AS {name}" for name in ["span", "next_span", *noted])
+        query = f"""
+            SELECT team_name, {kept}, {rating} AS rating,
+                   {played} AS played_{turn}, {rating} AS rating_{turn}
+            FROM (SELECT *, {surprise} AS surprise
+                  FROM {{meetings}} JOIN (SELECT {known} FROM ({query})) USING (team_name)
+                  WHERE turn = {turn} OR turn IS NULL)
+            GROUP BY team_name"""
+        noted += [f"played_{turn}", f"rating_{turn}"]
+    return query
