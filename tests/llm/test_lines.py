@@ -1,3 +1,5 @@
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -48,6 +50,29 @@ def test_a_frequent_line_alone_is_no_overlap_but_mass_copies_are(spark):
     assert found[41:] == [[f"copy {at}"] for at in range(1, 300)] + [["Hi."]] + [[]] * 39
 
 
+def brute_force(texts):
+    """Look at every pair of documents, given as lists of lines, and return what remains."""
+    holders = {line: [at for at, t in enumerate(texts) if line in t] for line in sum(texts, [])}
+    for at, later in enumerate(texts):
+        gone = set()
+        for first, earlier in enumerate(texts[:at]):
+            taken = [line for line in set(later) if line and holders[line][0] == first]
+            is_copy = any(later) and texts.index(later) == first
+            has_rare_line = any(len(holders[line]) <= 20 for line in taken)
+            if is_copy or has_rare_line or sum(map(len, taken)) >= 200:
+                for _, start, count in common_blocks(earlier, later):
+                    if count == len(later) or len("".join(later[start : start + count])) >= 50:
+                        gone.update(range(start, start + count))
+        yield "\n".join(line for place, line in enumerate(later) if place not in gone)
+
+
+def test_documents_drawn_from_few_lines_match_brute_force(spark):
+    draw, pool = random.Random(0), ["", *(prose(at, 1 + at % 15) for at in range(150))]
+    weights = [1 / rank for rank in range(1, len(pool) + 1)]
+    texts = [draw.choices(pool, weights, k=draw.randrange(1, 12)) for _ in range(200)]
+    assert list(map("\n".join, remaining(spark, texts))) == list(brute_force(texts))
+
+
 def test_a_very_long_document(spark):
     long = [f"{at} {A}" for at in range(30_000)]
     later = [line if at % 100 else f"new {at}" for at, line in enumerate(long)]

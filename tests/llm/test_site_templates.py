@@ -79,6 +79,7 @@ def test_hosts(spark):
         ('<p>body</p><form>Search</form><div id="comments"><p>a very long remark</div>', "body"),
         ('<article><header><h1>T</h1></header>a<div class="ad">x</div>b</article>z', "T a b"),
         ('<form><div class="has-sidebar"><h1>T</h1><p>in a form</div></form>', "T in a form"),
+        ('<article class="comments-open"><h1>T</h1></article><footer>a long footer', "T"),
         ("<article>a teaser that is longer</article><article><h1>T</h1>story</article>", "T story"),
         ("<div><h1>T</h1><p>the story itself</div><div>extra</div>", "T the story itself"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>see <a>this</a> too", "see this too"),

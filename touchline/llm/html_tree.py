@@ -152,7 +152,8 @@ class Page:
             kind, is_block = element.kind, element.tag in _BLOCKS
             # A form or a class such as "with-sidebar" may wrap the article itself.
             if kind == "suspect" and any(map(element.holds, landmarks)):
-                kind = element.tag if 2 * size(element) > size(self._root) else kind
+                wraps = element.tag in ("article", "main") or 2 * size(element) > size(self._root)
+                kind = element.tag if wraps else kind
             unwanted = kind in ("furniture", "suspect") or is_block and element.digest in universal
             if kind == "article":
                 article_to = max(article_to, element.stop)
