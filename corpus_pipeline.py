@@ -5,6 +5,8 @@ before the next one starts. All but the last return the columns that they were g
 passes through as an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from touchline.llm import decontamination, jaccard, language, lines
 from touchline.llm.bpe import Tokenizer
 from touchline.llm.corpus import read, settle
 from touchline.llm.queries import VOCABULARY
+from touchline.session import session_builder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
