@@ -32,12 +32,28 @@ def test_the_generated_corpus_matches_brute_force(spark, folders):
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_a_large_group_is_exact_however_it_is_tiled(spark, block_rows):
     draw, base = random.Random(0), prose("base", 150)
-    texts = [
-        edited(base, *draw.sample(range(150), draw.randrange(6)), mark=f"m{at}x") for at in range(250)
-    ]
+    edits = [draw.sample(range(150), draw.randrange(6)) for _ in range(250)]
+    texts = [edited(base, *places, mark=f"m{at}x") for at, places in enumerate(edits)]
     texts += [prose(at, 40) for at in range(30)]
     result = jaccard.similarity_join(documents(spark, texts), block_rows=block_rows)
-    assert bag(rows(result)) == bag(brute_force(dict(enumerate(texts))))
+    expected = brute_force(dict(enumerate(texts)))
+    assert bag(rows(result)) == bag(expected)
+    kept = jaccard.drop_near_duplicates(documents(spark, texts), block_rows=block_rows)
+    assert sorted(rows(kept, "doc_id")) == sorted({row[1:2] for row in expected})
+
+
+def test_dropping_a_crowd_of_near_copies_sends_each_text_to_few_tiles(spark, monkeypatch):
+    verify_tiles, sent = jaccard._verify_tiles, []
+
+    def counting(placed, **options):
+        sent.append(placed.count())
+        return verify_tiles(placed, **options)
+
+    monkeypatch.setattr(jaccard, "_verify_tiles", counting)
+    texts = [f"{prose('base', 100)} {at}" for at in range(5000)]
+    kept = jaccard.drop_near_duplicates(documents(spark, texts), block_rows=32)
+    assert rows(kept, "doc_id") == [(0,)]
+    assert sum(sent) < 4 * len(texts)
 
 
 def test_threshold_chains_and_odd_texts(spark):

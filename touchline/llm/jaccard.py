@@ -8,9 +8,12 @@
    verifies the tile's candidates on their full n-gram sets. A pair counts only in the group of the
    first band in which it meets, so no list of pairs is ever made, shuffled or deduplicated.
 5. A tile returns a row per node: its number of links, and one link that keeps it connected.
+
+Counting the links in a group takes all its tiles. Finding only the classes takes far fewer: each
+block first meets itself and the anchor, and only texts that stay apart from it meet the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -31,6 +34,8 @@ from touchline.operators.joins import lookup
 _BLOCK_NGRAMS = 500_000
 _TILE = ("anchor", "low_block", "high_block")
 
+Verify = Callable[[DataFrame], DataFrame]
+
 
 def similarity_join(documents: DataFrame, **options) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `class_id`, `class_size` and `n_links`.
@@ -45,14 +50,15 @@ def similarity_join(documents: DataFrame, **options) -> DataFrame:
     A text of fewer than `n` words is linked to those with the same words, and a text without words
     to its exact copies. A null text counts as empty.
     """
-    classes = _classes(documents, **options)
+    classes = _classes(documents, _all_links, **options)
     class_id = F.col("first.doc_id").alias("class_id")
     return classes.select("doc.doc_id", class_id, "class_size", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Of each class of `similarity_join`, keep the one row that names it, with all its columns."""
-    surplus = _classes(documents, **options).where(F.col("doc") != F.col("first")).select("doc")
+    classes = _classes(documents, _connecting_links, **options)
+    surplus = classes.where(F.col("doc") != F.col("first")).select("doc")
     kept = join_texts(packed(documents), settle(surplus.distinct()), "left_anti")
     repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
@@ -60,12 +66,13 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
 def _classes(
     documents: DataFrame,
+    find_links: Callable[[DataFrame, Column, Verify], DataFrame],
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.9999,
     block_rows: int = 1024,
 ) -> DataFrame:
-    """Each `doc` with the `first` document of its class, `class_size` and `n_links`."""
+    """Each `doc` with the `first` document of its class, `class_size` and the `n_links` found."""
     texts = documents.select(identity(), "text")
     sign = partial(_sign, n=n, banding=Banding.for_recall(threshold, recall))
     signed = settle(
@@ -79,10 +86,11 @@ def _classes(
     )
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(settle(_group_members(nodes)), nodes, texts, block_rows)
-    verify = partial(_verify, n=n, threshold=threshold)
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    links = settle(in_order.mapInArrow(verify, "node long, hub long, links long"))
+    members = settle(_group_members(nodes)).join(nodes.drop("digest"), "node")
+    wanted = join_texts(texts, members.select("doc").distinct(), "left_semi")
+    members = settle(members.join(wanted.dropDuplicates(["doc"]), "doc").drop("doc"))
+    verify = partial(_verify_tiles, n=n, threshold=threshold)
+    links = find_links(members, _blocks(block_rows), verify)
 
     related = lookup(signed.select("doc", "digest"), _related(nodes, links), "digest", "left")
     return related.select(
@@ -98,7 +106,7 @@ def _least(doc: str) -> Column:
 
 
 def _group_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each `anchor`'s group, and as bits the bands through which each belongs to it."""
+    """The nodes of each `anchor`'s group, and as bits the bands by which they belong to it."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     shared = lookup(entries, buckets.where("size > 1").drop("size"), "key")
@@ -106,28 +114,59 @@ def _group_members(nodes: DataFrame) -> DataFrame:
     return shared.groupBy("anchor", "node").agg(bands)
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
-    """Each member with its text, once for every tile that its block takes part in."""
+def _blocks(block_rows: int) -> Column:
+    """Aggregate: into how many blocks a group is cut."""
     size = F.count("*")
     # A group of middle size would fit fewer blocks, but would keep one task busy on its own.
     spread = F.least(size * 8 / block_rows, F.lit(16))
-    blocks = F.ceil(F.greatest(size / block_rows, F.sum("ngrams") / _BLOCK_NGRAMS, spread))
-    described = members.join(nodes.drop("digest"), "node")
-    placed = lookup(described, described.groupBy("anchor").agg(blocks.alias("blocks")), "anchor")
-
-    wanted = join_texts(texts, described.select("doc").distinct(), "left_semi")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        placed.join(wanted.dropDuplicates(["doc"]), "doc")
-        .select("*", block.alias("block"), other.alias("other"))
-        .select(
-            "anchor",
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-            *("block", "node", "copies", "bands", "group_bands", "text"),
-        )
+    by_length = F.least(F.sum("ngrams") / _BLOCK_NGRAMS, size)
+    return F.ceil(F.greatest(size / block_rows, by_length, spread))
+
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _all_of(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _all_links(members: DataFrame, blocks: Column, verify: Verify) -> DataFrame:
+    """Let every block of a group meet every other."""
+    placed = lookup(members, members.groupBy("anchor").agg(blocks.alias("blocks")), "anchor")
+    others = F.explode(_all_of(F.col("blocks")))
+    return verify(placed.withColumn("block", _one_of("blocks")).withColumn("other", others))
+
+
+def _connecting_links(members: DataFrame, blocks: Column, verify: Verify) -> DataFrame:
+    """Enough links to give the same classes as `_all_links`, though some may be counted twice."""
+    sizes = members.groupBy("anchor").agg(blocks.alias("blocks"))
+    placed = lookup(members, sizes, "anchor").withColumn("group_bands", F.lit(-1).cast("long"))
+    is_anchor = F.col("node") == F.col("anchor")
+    homes = F.when(is_anchor, _all_of(F.col("blocks"))).otherwise(F.array(_one_of("blocks")))
+    within = verify(placed.withColumn("block", F.explode(homes)).selectExpr("*", "block AS other"))
+
+    joined = within.where("hub = anchor AND node != anchor").select("anchor", "node", "hub")
+    large = placed.where("blocks > 1").join(joined, ["anchor", "node"], "left")
+    is_apart = F.isnull("hub") & ~is_anchor
+    outer = large.where(is_apart).groupBy("anchor").agg(blocks.alias("outer"))
+    block = F.when(is_apart, _one_of("outer")).otherwise(F.col("outer") + _one_of("blocks"))
+    others = F.explode(_all_of(F.col("outer") + F.when(is_apart, F.col("blocks")).otherwise(0)))
+    rest = lookup(large, outer, "anchor").withColumn("block", block).withColumn("other", others)
+    return within.unionByName(verify(rest))
+
+
+def _verify_tiles(placed: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Send each member to the tile of its `block` and an `other`, and store what the tiles find."""
+    tiles = placed.select(
+        "anchor",
+        F.least("block", "other").alias("low_block"),
+        F.greatest("block", "other").alias("high_block"),
+        *("block", "node", "copies", "bands", "group_bands", "text"),
     )
+    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    verify = partial(_verify, n=n, threshold=threshold)
+    return settle(in_order.mapInArrow(verify, "anchor long, node long, hub long, links long"))
 
 
 def _related(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -154,14 +193,16 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterat
         )
 
 
-def _verify(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _verify(
+    batches: Iterator[pa.RecordBatch], n: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
     for batch, tiles in arrow.whole_groups(arrow.text_portions(batches), *_TILE):
         sets = []
         for rows in arrow.portions(pc.binary_length(batch["text"])):
             grams, offsets = ngram_hashes(arrow.strings(batch["text"][rows]), n)
             sets += [_distinct(grams[start:stop]) for start, stop in pairwise(offsets)]
         found = np.hstack([_verify_tile(batch[tile], sets[tile], threshold) for tile in tiles])
-        yield pa.record_batch(list(found), names=["node", "hub", "links"])
+        yield pa.record_batch(list(found), names=["anchor", "node", "hub", "links"])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -170,7 +211,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _verify_tile(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """The linked nodes, the least node that each is connected to here, and each one's links."""
+    """For each linked node: the anchor, itself, the least node connected to it, and its links."""
     block, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
     left = np.flatnonzero(block == tile["low_block"].to_numpy())
     right = np.flatnonzero(block == tile["high_block"].to_numpy())
@@ -190,4 +231,4 @@ def _verify_tile(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: float)
         for side, others, edges in ((left, right, linked), (right, left, linked.T)):
             offers = np.where(edges, hubs[others], beyond).min(axis=1, initial=beyond)
             hubs[side] = np.minimum(hubs[side], offers)
-    return np.array([nodes, hubs, links])[:, links > 0]
+    return np.array([tile["anchor"].to_numpy(), nodes, hubs, links])[:, links > 0]
