@@ -8,6 +8,7 @@ from tests.llm.support import CLASHING, documents, edited, prose, stored, table,
 from tests.support import bag, rows
 from touchline.llm import decontamination, queries
 from touchline.llm.decontamination import Tolerance, decontaminate, flag_contaminated
+from touchline.operators.joins import lookup
 
 
 def benchmark(spark, items):
@@ -87,3 +88,29 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         Tolerance(masks=("1111111",))
+
+
+@pytest.mark.parametrize("crowd", [0, 1])
+def test_widening_seeds_changes_no_evidence(spark, monkeypatch, crowd):
+    items = [(at, prose(f"item{at}", 7 + at, vocabulary=3)) for at in range(20)]
+    texts = [prose(at, 1 + at % 60, vocabulary=3) for at in range(200)]
+    given = documents(spark, [*texts, None, ""]), benchmark(spark, items)
+    expected = rows(flag_contaminated(*given))
+    assert 20 < sum(row[1] for row in expected) < 180
+    monkeypatch.setattr(decontamination, "_CROWD", crowd)
+    assert bag(rows(flag_contaminated(*given))) == bag(expected)
+
+
+def test_a_document_does_not_meet_every_item_of_a_template(spark, monkeypatch):
+    template, partners = prose("template", 9), []
+    items = [(at, f"{template} {prose(at, 12).replace('w', 'item')}") for at in range(1000)]
+    texts = [f"{template} {prose(at, 12)}" for at in range(1000)]
+
+    def counting_lookup(hits, test_seeds, key):
+        partners.extend(count for _, count in rows(test_seeds.groupBy(key).count()))
+        return lookup(hits, test_seeds, key)
+
+    monkeypatch.setattr(decontamination, "lookup", counting_lookup)
+    leaked = edited(" ".join(items[500][1].split()[:13]), 9, 10)
+    assert flags(spark, [*texts, leaked], items) == [False] * 1000 + [True]
+    assert max(partners) < 10

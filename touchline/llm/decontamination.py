@@ -4,6 +4,10 @@ A seed is a hash of the words under the ones of a mask, so it survives any chang
 The seeds of documents are joined to those of the benchmark, and the words around each hit are then
 compared. Nearly all seeds of a corpus hit nothing, and a Bloom filter of bounded size discards them
 before the shuffle. It never discards a hit, so its size affects only the cost.
+
+Items made from one template share seeds, and a document with that template would be compared with
+each of them. Such a crowded seed is widened instead, on both sides, to every choice of words that
+makes an overlap. A hit then meets a bounded number of rows, and the result is the same.
 """
 
 from collections.abc import Iterator
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import rows_as_lists, strings, text_portions
 from touchline.llm.corpus import identity, join_texts, packed, settle
-from touchline.llm.hashing import pattern_hashes, word_hashes
+from touchline.llm.hashing import mix, odd_constants, pattern_hashes, word_hashes
 from touchline.operators.joins import lookup
 
 # The filter has a 64-bit word per seed, up to this many (32 MiB). A seed sets four bits in one.
 _MAX_FILTER_WORDS = 1 << 22
 _BIT_SHIFTS = (40, 46, 52, 58)
+# A seed is crowded if the benchmark has it in more different contexts than this.
+_CROWD = 256
+_HITS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,8 @@ class Tolerance:
     def __post_init__(self):
         if self.reach + self.window > 63:
             raise ValueError("the window is too long for masks this short")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("a mask is longer than the window")
         placements = [
             {start + place for place in places}
             for places in self.places
@@ -60,6 +69,17 @@ class Tolerance:
         """How many words before a seed a window that holds it can start."""
         return self.window - 1 - min(places[-1] for places in self.places)
 
+    def widenings(self, places: list[int]) -> np.ndarray:
+        """Each set of words that holds a seed and can make an overlap, as a mask on its context."""
+        choices = set()
+        for length in (*range(self.window - self.substitutions), self.window):
+            spare = min(self.substitutions, length - len(places)) if length == self.window else 0
+            for before in range(length - places[-1]):
+                run = frozenset(range(-before, length - before))
+                choices.update(map(run.difference, combinations(run.difference(places), spare)))
+        around = range(-self.reach, self.window)
+        return np.array([[at in choice for at in around] for choice in choices], bool)
+
 
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
@@ -70,7 +90,7 @@ def flag_contaminated(
     `first_word` and `last_word` that they cover, counted from 0. Words are compared without case
     and punctuation. An item shorter than the words that must agree has to occur whole, and one
     shorter than every mask is no evidence. Null and empty texts overlap nothing. Repeated items
-    count once, a null `item_id` still counts, and repeated documents add up their hits.
+    count once, a null `item_id` still counts, and repeated documents each get the same evidence.
     """
     overlaps = _overlaps(documents, benchmark, tolerance)
     return (
@@ -97,32 +117,44 @@ def decontaminate(
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     """A row for each `doc` with a verified hit."""
-    needed = F.least("n_words", F.lit(tolerance.window - tolerance.substitutions))
-    test_seeds = settle(
-        _seeds(benchmark.select("item_id", "text"), tolerance, padding=0)
-        .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    bloom = _bloom_filter(test_seeds)
-    training_seeds = _seeds(documents.select(identity(), "text"), tolerance, padding=1, bloom=bloom)
+    test_seeds = plain = _test_seeds(benchmark, tolerance)
+    crowded = _bloom_filter(plain.groupBy("seed").count().where(F.col("count") > _CROWD))
+    if crowded.any():
+        test_seeds = _test_seeds(benchmark, tolerance, crowded)
+    bloom = _bloom_filter(plain.union(test_seeds))
+    texts = documents.select(identity(), "text")
+    training_seeds = _seeds(texts, tolerance, padding=1, crowded=crowded, bloom=bloom)
 
     hits = lookup(training_seeds, test_seeds, "seed")
     verified = hits.where(_best_agreement(tolerance) >= F.col("needed"))
     return verified.groupBy("doc").agg(
         F.min("item_id").alias("item_id"),
-        F.count("*").alias("n_hits"),
+        F.count_distinct("first_word", "last_word").alias("n_hits"),
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
     )
 
 
+def _test_seeds(
+    benchmark: DataFrame, tolerance: Tolerance, crowded: np.ndarray | None = None
+) -> DataFrame:
+    """Each seed of the benchmark in each of its contexts, with the words `needed` to agree."""
+    needed = F.least("n_words", F.lit(tolerance.window - tolerance.substitutions))
+    return settle(
+        _seeds(benchmark.select("item_id", "text"), tolerance, padding=0, crowded=crowded)
+        .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
+        .agg(F.min("item_id").alias("item_id"))
+    )
+
+
 def _best_agreement(tolerance: Tolerance) -> Column:
-    """The most words that document and item have in the same places in a window around a hit."""
+    """The most words that document and item have in the same places in a window holding a hit."""
+    leeway = tolerance.window - 1 - (F.col("last_word") - F.col("first_word"))
 
     def best_window(bits: Column) -> Column:
         starts, whole = range(tolerance.reach + 1), (1 << tolerance.window) - 1
         counts = [F.bit_count(F.shiftright(bits, start).bitwiseAND(whole)) for start in starts]
-        return F.array_max(F.array(*counts))
+        return F.array_max(F.slice(F.array(*counts), 1, leeway.cast("int") + 1))
 
     same = F.zip_with("context", "item_context", lambda ours, theirs: (ours == theirs).cast("long"))
     return F.aggregate(same, F.lit(0).cast("long"), lambda bits, bit: bits * 2 + bit, best_window)
@@ -148,45 +180,85 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray | None) -> np.ndarray:
 
 
 def _seeds(
-    texts: DataFrame, tolerance: Tolerance, padding: int, bloom: np.ndarray | None = None
+    texts: DataFrame,
+    tolerance: Tolerance,
+    padding: int,
+    crowded: np.ndarray | None,
+    bloom: np.ndarray | None = None,
 ) -> DataFrame:
     """The seeds of each `text` that pass `bloom`, under the first column, with the words around.
 
     Beyond the ends of a text the context holds `padding`. The two sides of the join must pad with
-    different values, or missing words would agree.
+    different values, or missing words would agree. Seeds that pass `crowded` are widened.
     """
     key = texts.schema.fields[0]
     return texts.mapInArrow(
-        partial(_hash_seeds, tolerance=tolerance, padding=padding, bloom=bloom),
-        f"{key.name} {key.dataType.simpleString()}, seed long, first_word long, last_word long,"
-        " n_words long, context array<int>",
+        partial(_hash_seeds, tolerance=tolerance, padding=padding, crowded=crowded, bloom=bloom),
+        f"{key.name} {key.dataType.simpleString()}, first_word long, last_word long, n_words long,"
+        " seed long, context array<int>",
     )
 
 
 def _hash_seeds(
-    batches: Iterator[pa.RecordBatch], tolerance: Tolerance, padding: int, bloom: np.ndarray | None
+    batches: Iterator[pa.RecordBatch],
+    tolerance: Tolerance,
+    padding: int,
+    crowded: np.ndarray | None,
+    bloom: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
     around = np.arange(-tolerance.reach, tolerance.window)
+    widenings = [tolerance.widenings(places) for places in tolerance.places]
     for batch in text_portions(batches):
         words, offsets = word_hashes(strings(batch["text"]))
-        for family, places in enumerate(tolerance.places):
+        for family, (places, choices) in enumerate(zip(tolerance.places, widenings)):
             seeds = pattern_hashes(words, places, family).view(np.int64)
-            starts = _passing(seeds, bloom)
-            rows = np.searchsorted(offsets, starts, side="right") - 1
-            within_text = starts + places[-1] < offsets[rows + 1]
-            starts, rows = starts[within_text], rows[within_text]
-            if not len(starts):
-                continue
-            near = starts[:, None] + around
-            present = (near >= offsets[rows, None]) & (near < offsets[rows + 1, None])
-            context = np.where(present, words.take(near, mode="clip").astype(np.int32), padding)
-            yield pa.record_batch(
-                {
-                    batch.schema.names[0]: batch.column(0).take(rows),
-                    "seed": seeds[starts],
-                    "first_word": starts - offsets[rows],
-                    "last_word": starts - offsets[rows] + places[-1],
-                    "n_words": np.diff(offsets)[rows],
-                    "context": rows_as_lists(context),
-                }
-            )
+            for starts, rows in _located(_passing(seeds, bloom), offsets, places[-1]):
+                near = starts[:, None] + around
+                present = (near >= offsets[rows, None]) & (near < offsets[rows + 1, None])
+                context = np.where(present, words.take(near, mode="clip").astype(np.int32), padding)
+                hits = pa.record_batch(
+                    {
+                        batch.schema.names[0]: batch.column(0).take(rows),
+                        "first_word": starts - offsets[rows],
+                        "last_word": starts - offsets[rows] + places[-1],
+                        "n_words": np.diff(offsets)[rows],
+                    }
+                )
+                keys = seeds[starts]
+                if crowded is not None and len(wide := _passing(keys, crowded)):
+                    yield _widened(hits.take(wide), context[wide], choices, padding, bloom)
+                    rest = np.delete(np.arange(len(keys)), wide)
+                    hits, keys, context = hits.take(rest), keys[rest], context[rest]
+                yield _keyed(hits, keys, context)
+
+
+def _located(
+    starts: np.ndarray, offsets: np.ndarray, last_place: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts of the seeds that lie within one text, and their rows, a few at a time."""
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    within_text = np.flatnonzero(starts + last_place < offsets[rows + 1])
+    for first in range(0, len(within_text), _HITS_AT_ONCE):
+        some = within_text[first : first + _HITS_AT_ONCE]
+        yield starts[some], rows[some]
+
+
+def _widened(
+    hits: pa.RecordBatch,
+    context: np.ndarray,
+    widenings: np.ndarray,
+    padding: int,
+    bloom: np.ndarray | None,
+) -> pa.RecordBatch:
+    """Each hit under each widening that passes `bloom`, with no other words left in its context."""
+    weighted = context.astype(np.uint64) * odd_constants(context.shape[1])
+    seeds = mix(weighted @ widenings.T).view(np.int64).ravel()
+    kept = _passing(seeds, bloom)
+    rows, choices = np.divmod(kept, len(widenings))
+    masked = np.where(widenings[choices], context[rows], padding)
+    return _keyed(hits.take(rows), seeds[kept], masked)
+
+
+def _keyed(hits: pa.RecordBatch, seeds: np.ndarray, context: np.ndarray) -> pa.RecordBatch:
+    keyed = hits.append_column("seed", pa.array(seeds))
+    return keyed.append_column("context", rows_as_lists(context))
