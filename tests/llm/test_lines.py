@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,6 +80,30 @@ def test_a_very_long_document(spark):
     assert remaining(spark, [long, later]) == [long, later[::100]]
 
 
+@pytest.mark.parametrize("anthology_first", [True, False])
+def test_an_anthology_of_twenty_thousand_documents(spark, anthology_first):
+    parts = [[f"{at} {A}", f"{at} {B}", f"own {at}"] for at in range(20_000)]
+    anthology = [line for part in parts for line in part[:2]]
+    if anthology_first:
+        assert remaining(spark, [anthology, *parts]) == [anthology, *(part[2:] for part in parts)]
+    else:
+        assert remaining(spark, [*parts, anthology]) == [*parts, []]
+
+
+def test_blocks_of_short_lines_are_found_across_the_edges_of_sections(spark):
+    long = [f"line {at:05d}" for at in range(6 * lines.SECTION_LINES)]
+    later = [line if at % 6 else f"new {at}" for at, line in enumerate(long)]
+    preface = [f"preface {at}" for at in range(333)]
+    found = remaining(spark, [long, preface + later, long])
+    assert found == [long, preface + later[::6], []]
+
+
+def test_rows_that_share_an_id_are_not_all_paired(spark):
+    texts = [(doc_id, f"{at} {A}\n{B}") for doc_id in (1, 2) for at in range(300)]
+    blocks = rows(lines.duplicate_blocks(documents(spark, texts)), "earlier_id", "start", "stop")
+    assert blocks == [(1, 0, 2)] * 300
+
+
 def test_odd_rows(spark):
     untouched = [(1, A), (1, A), (None, A), (2, None), (3, ""), (4, "\n \n"), (5, "\n \n"), (6, B)]
     result = lines.remove_common_blocks(documents(spark, [*untouched, (6, A), (6, A)]))

@@ -7,13 +7,16 @@ diff on their line hashes, and the common blocks are deleted from the later one.
 
 A frequent line alone, such as a licence, is no sign that one text was taken from another. But the
 lines of a much-copied text are frequent too, so they count when there are enough of them.
+
+A very long document can have as many partners as lines. It takes part as overlapping sections, so
+that a partner is sent, and aligned with, a bounded number of its lines and not all of them.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import spans
@@ -21,6 +24,11 @@ from touchline.llm.corpus import IDENTITY, identity, packed, settle
 from touchline.llm.patience import common_blocks
 from touchline.operators.joins import lookup
 
+SECTION_LINES = 512
+# Each section repeats this many lines of the one before, so that a short block is whole in one.
+_OVERLAP = 64
+_PER_LINE = ("hashes", "lengths")
+
 
 def remove_common_blocks(
     documents: DataFrame,
@@ -38,7 +46,7 @@ def remove_common_blocks(
 
     `removed_lines` is added, or replaced, and counts what went. A copy is left with the empty text.
     Null and blank texts stay as they are, and so do rows with a null id. Rows that share an id are
-    not compared with each other.
+    not compared with each other. Each section of a text beyond `SECTION_LINES` counts as a row.
     """
     blocks = duplicate_blocks(documents, rare_documents, frequent_chars, block_chars)
     rows = spans.attach(packed(documents), settle(spans.merged(blocks)))
@@ -62,7 +70,7 @@ def duplicate_blocks(
 ) -> DataFrame:
     """What `remove_common_blocks` deletes: `doc`, `earlier_id`, and lines `start` up to `stop`."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    hashed = settle(
+    hashed = (
         documents.dropna(subset=["doc_id", "text"])
         .select(identity(), lines.alias("lines"))
         .select(
@@ -72,44 +80,64 @@ def duplicate_blocks(
         )
         .distinct()
     )
-    later = hashed.withColumn("doc_id", F.col("doc.doc_id"))
-    earlier = hashed.select("doc.doc_id", "hashes").toDF("earlier_id", "earlier_hashes")
-    pairs = _overlapping(later, rare_documents, frequent_chars)
-    both = lookup(pairs, earlier, "earlier_id").join(later, "doc_id").drop("doc_id")
+    sections = settle(_sections(hashed))
+    earlier = sections.select("section", "hashes").toDF("earlier", "earlier_hashes")
+    pairs = _overlapping(sections, rare_documents, frequent_chars)
+    both = lookup(pairs, earlier, "earlier").join(sections, "section")
+    named = both.select(
+        F.struct("section.doc_id", "section.checksum").alias("doc"),
+        F.col("earlier.doc_id").alias("earlier_id"),
+        *("section.offset", "earlier_hashes", "hashes", "lengths"),
+    )
     align = partial(_align, block_chars=block_chars)
-    return both.mapInArrow(align, f"{IDENTITY}, earlier_id long, start int, stop int")
+    return named.mapInArrow(align, f"{IDENTITY}, earlier_id long, start int, stop int")
+
+
+def _sections(hashed: DataFrame) -> DataFrame:
+    """Each `section`, named by its document and its `offset` in lines, and what it holds."""
+    last = F.greatest(F.size("hashes") - _OVERLAP - 1, F.lit(0))
+    offsets = F.sequence(F.lit(0), last, F.lit(SECTION_LINES - _OVERLAP))
+
+    def section(offset: Column) -> Column:
+        key = F.col("doc").withField("offset", offset).alias("section")
+        parts = [F.slice(name, offset + 1, SECTION_LINES).alias(name) for name in _PER_LINE]
+        return F.struct(key, *parts)
+
+    return hashed.select(F.inline(F.transform(offsets, section)))
 
 
-def _overlapping(hashed: DataFrame, rare_documents: int, frequent_chars: int) -> DataFrame:
-    """The pairs to align, as `doc_id` and `earlier_id`."""
+def _overlapping(sections: DataFrame, rare_documents: int, frequent_chars: int) -> DataFrame:
+    """The pairs to align, as a `section` and an `earlier` one."""
     # The whole text is one more line, long enough to tie even the shortest copy to its original.
     entries = F.arrays_zip(
         F.array_append("hashes", F.xxhash64("hashes")).alias("line"),
         F.array_append("lengths", max(frequent_chars, 1)).alias("length"),
     )
-    lines = hashed.where(F.array_max("lengths") > 0).select("doc_id", F.inline(entries))
+    lines = sections.where(F.array_max("lengths") > 0).select("section", F.inline(entries))
     lines = lines.where("length > 0").distinct()
 
     holders = lines.groupBy("line").agg(
-        F.min("doc_id").alias("earlier_id"), F.count("*").alias("documents")
+        F.min("section").alias("earlier"), F.count("*").alias("documents")
     )
-    pointers = lookup(lines, holders.where("documents > 1"), "line").where("earlier_id < doc_id")
+    shared = lookup(lines, holders.where("documents > 1"), "line")
+    pointers = shared.where("earlier.doc_id < section.doc_id")
     evidence = (F.min("documents") <= rare_documents) | (F.sum("length") >= frequent_chars)
-    pairs = pointers.groupBy("doc_id", "earlier_id").agg(evidence.alias("overlap"))
+    pairs = pointers.groupBy("section", "earlier").agg(evidence.alias("overlap"))
     return pairs.where("overlap").drop("overlap")
 
 
 def _align(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, starts, stops = [], [], []
+        offsets = batch["offset"].to_pylist()
         columns = zip(batch["earlier_hashes"], batch["hashes"], batch["lengths"])
         for row, lists in enumerate(columns):
             earlier, later, lengths = (values.values.to_numpy().tolist() for values in lists)
             for _, start, count in common_blocks(earlier, later):
                 if count == len(later) or sum(lengths[start : start + count]) >= block_chars:
                     rows.append(row)
-                    starts.append(start)
-                    stops.append(start + count)
+                    starts.append(offsets[row] + start)
+                    stops.append(offsets[row] + start + count)
         pairs = batch.select(["doc", "earlier_id"]).take(pa.array(rows, pa.int32()))
         pairs = pairs.append_column("start", pa.array(starts, pa.int32()))
         yield pairs.append_column("stop", pa.array(stops, pa.int32()))

@@ -37,10 +37,12 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
 
 def _landmarks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     """The places of the items that are once in each; failing that, of the rarest common items."""
-    counts = Counter(a) + Counter(b)
+    common = set(a).intersection(b)
+    if not common:
+        return []
+    counts = Counter(filter(common.__contains__, [*a, *b]))
     first_in_a, first_in_b = (dict(zip(s[::-1], reversed(range(len(s))))) for s in (a, b))
-    common = first_in_a.keys() & first_in_b.keys()
-    rarest = min((counts[item] for item in common), default=0)
+    rarest = min(counts.values())
     return sorted((first_in_a[item], first_in_b[item]) for item in common if counts[item] == rarest)
 
 
