@@ -49,6 +49,16 @@ def test_the_order_depends_on_the_seed_alone_and_looks_uniform(spark):
         assert 270 < ((cells - 25) ** 2 / 25).sum() < 460
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_shards(spark, hot_key):
+    given = spark.range(30_000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id + 10) AS id")
+    found = rows(sharding.shuffle_into_shards(given, 10, "id"))
+    assert bag(row[:1] for row in found) == bag(rows(given))
+    assert_even_and_gapless([row[1:] for row in found], 10)
+    hot = Counter((shard, slot // 300) for key, shard, slot in found if key in (None, 7))
+    assert len(hot) == 100 and 60 < min(hot.values()) and max(hot.values()) < 140
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     sources, targets = np.array([4, 6]), np.array([5, 5])
     seen = Counter(sharding.communication_matrix(sources, targets, s)[0, 0] for s in range(4000))

@@ -7,7 +7,8 @@ and deals out exactly those numbers, and each target permutes what it gets (Gust
 permutations in a coarse grained parallel environment", 2003). No step sorts or numbers all rows.
 
 Partitions and permutations come from hashes of the key. The result is therefore the same on any
-cluster and for any layout of the input, and a task that runs again deals the same rows.
+cluster and for any layout of the input, and a task that runs again deals the same rows. Only
+if one key crowds a source do that source's rows draw lots of their own, which are stored.
 """
 
 import json
@@ -18,9 +19,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.corpus import settle
+
 # Bounds the matrix, which is drawn in one place and broadcast, to about 8 MiB.
 MAX_CELLS = 1 << 20
 MAX_SOURCES = 1 << 10
+# Chance alone does not give a source twice its share of the rows and this many more.
+_SLACK = 100
 
 
 def shuffle_into_shards(
@@ -29,18 +34,16 @@ def shuffle_into_shards(
     """Give each row a `shard` from 0, and a `slot` in it that counts from 0 without gaps.
 
     Shards differ by one row at most, the lower ones being larger; with few rows some are empty.
-    `key` should tell rows apart. Rows with equal or null keys still get a slot each, but tend to
-    stay together. All columns are kept, except that any named `shard` or `slot` are replaced.
+    `key` should tell rows apart. Rows with equal or null keys still get a slot each. A few of them
+    tend to stay together; a crowd is spread, in an order that depends on the layout of the input.
+    All columns are kept, except that any named `shard` or `slot` are replaced.
     `rows` is read twice, the first time only for its keys, and must not change in between.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ValueError(f"shards must be between 1 and {MAX_CELLS}")
     lot = F.xxhash64(F.lit(seed), *([key] if isinstance(key, str) else key))
-    drawn = rows.select(F.struct("*").alias("row"), lot.alias("lot"))
+    drawn, counts = _spread(rows.select(F.struct("*").alias("row"), lot.alias("lot")))
 
-    counts = np.zeros(MAX_SOURCES, np.int64)
-    for source, count in drawn.groupBy(F.pmod("lot", F.lit(MAX_SOURCES))).count().collect():
-        counts[source] = count
     total = int(counts.sum())
     wanted = min(max(math.isqrt(total) // 2, 1), MAX_SOURCES, MAX_CELLS // shards)
     sources = 1 << (wanted.bit_length() - 1)
@@ -93,6 +96,24 @@ def _draw(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarra
     return taken
 
 
+def _spread(drawn: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Give the rows of crowded sources new lots, and count the rows of every source."""
+    source = F.pmod("lot", F.lit(MAX_SOURCES))
+
+    def count(rows: DataFrame) -> np.ndarray:
+        found = dict(rows.groupBy(source).count().collect())
+        return np.array([found.get(number, 0) for number in range(MAX_SOURCES)], np.int64)
+
+    counts = count(drawn)
+    crowded = counts > 2 * counts.mean() + _SLACK
+    if not crowded.any():
+        return drawn, counts
+    in_crowd = source.isin(np.flatnonzero(crowded).tolist())
+    own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
+    redrawn = settle(drawn.where(in_crowd).withColumn("lot", own_lot))
+    return drawn.where(~in_crowd).union(redrawn), np.where(crowded, 0, counts) + count(redrawn)
+
+
 def _even_sizes(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts).astype(np.int64)
 
