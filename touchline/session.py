@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterations and streams repeat plans with more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would make every stream and cached plan compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan again after every stage, and the short form costs far less.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
