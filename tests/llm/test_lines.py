@@ -43,14 +43,20 @@ def test_a_line_that_is_out_of_order_is_not_aligned(spark):
     assert remaining(spark, [[A, B, C], [C, A, B]]) == [[A, B, C], [C]]
 
 
-def test_a_frequent_line_alone_is_no_overlap_but_mass_copies_are(spark):
+def test_frequent_lines_and_mass_copies_stay_only_in_their_first_holder(spark):
     unrelated = [[prose(at, 12), E] for at in range(40)]
     copies = [[A, B, f"copy {at}", C, D] for at in range(300)]
     found = remaining(spark, [*unrelated, *copies, *[["Hi."]] * 40])
-    assert found[:41] == [*unrelated, copies[0]]
+    assert found[:41] == [unrelated[0], *(text[:1] for text in unrelated[1:]), copies[0]]
     assert found[41:] == [[f"copy {at}"] for at in range(1, 300)] + [["Hi."]] + [[]] * 39
 
 
+@pytest.mark.parametrize("holders", [9, 21, 79])
+def test_further_holders_never_bring_a_deleted_block_back(spark, holders):
+    texts = [[f"own {at}", A] for at in range(holders)]
+    assert remaining(spark, texts) == [texts[0], *(text[:1] for text in texts[1:])]
+
+
 def brute_force(texts):
     """Look at every pair of documents, given as lists of lines, and return what remains."""
     holders = {line: [at for at, t in enumerate(texts) if line in t] for line in sum(texts, [])}
@@ -59,8 +65,7 @@ def brute_force(texts):
         for first, earlier in enumerate(texts[:at]):
             taken = [line for line in set(later) if line and holders[line][0] == first]
             is_copy = any(later) and texts.index(later) == first
-            has_rare_line = any(len(holders[line]) <= 20 for line in taken)
-            if is_copy or has_rare_line or sum(map(len, taken)) >= 200:
+            if is_copy or taken:
                 for _, start, count in common_blocks(earlier, later):
                     if count == len(later) or len("".join(later[start : start + count])) >= 50:
                         gone.update(range(start, start + count))
@@ -101,7 +106,7 @@ def test_blocks_of_short_lines_are_found_across_the_edges_of_sections(spark):
 def test_rows_that_share_an_id_are_not_all_paired(spark):
     texts = [(doc_id, f"{at} {A}\n{B}") for doc_id in (1, 2) for at in range(300)]
     blocks = rows(lines.duplicate_blocks(documents(spark, texts)), "earlier_id", "start", "stop")
-    assert blocks == [(1, 0, 2)] * 300
+    assert sorted(blocks) == [(1, 0, 2)] * 300 + [(1, 1, 2)] * 299
 
 
 def test_odd_rows(spark):

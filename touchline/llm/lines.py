@@ -2,11 +2,8 @@
 
 Each line points to the first document that has it. So a document has no more partners than lines,
 and a line in a million documents makes a million pointers and not a million million pairs. Two
-documents overlap if a rare line points from one to the other. They are then aligned by patience
-diff on their line hashes, and the common blocks are deleted from the later one.
-
-A frequent line alone, such as a licence, is no sign that one text was taken from another. But the
-lines of a much-copied text are frequent too, so they count when there are enough of them.
+documents overlap if a line points from one to the other, however many others have it. They are then
+aligned by patience diff on their line hashes, and the common blocks are deleted from the later one.
 
 A very long document can have as many partners as lines. It takes part as overlapping sections, so
 that a partner is sent, and aligned with, a bounded number of its lines and not all of them.
@@ -30,25 +27,18 @@ _OVERLAP = 64
 _PER_LINE = ("hashes", "lengths")
 
 
-def remove_common_blocks(
-    documents: DataFrame,
-    rare_documents: int = 20,
-    frequent_chars: int = 200,
-    block_chars: int = 50,
-) -> DataFrame:
+def remove_common_blocks(documents: DataFrame, block_chars: int = 50) -> DataFrame:
     """The rows, with all their columns, after deleting from `text` the blocks that came earlier.
 
     A smaller `doc_id` is earlier. Lines end at line feeds and are compared without the spaces, tabs
-    and carriage returns around them. A line is rare if it is not blank and in at most
-    `rare_documents` rows. Documents also overlap if frequent lines of `frequent_chars` in all point
-    from one to the other, or if all their lines are the same. An aligned block is deleted if it has
-    `block_chars` characters or is the whole text, so a short line that is equal by chance stays.
+    and carriage returns around them. An aligned block is deleted if it has `block_chars` characters
+    or is the whole text, so a short line that is equal by chance stays.
 
     `removed_lines` is added, or replaced, and counts what went. A copy is left with the empty text.
     Null and blank texts stay as they are, and so do rows with a null id. Rows that share an id are
     not compared with each other. Each section of a text beyond `SECTION_LINES` counts as a row.
     """
-    blocks = duplicate_blocks(documents, rare_documents, frequent_chars, block_chars)
+    blocks = duplicate_blocks(documents, block_chars)
     rows = spans.attach(packed(documents), settle(spans.merged(blocks)))
     untouched = F.size("spans") == 0
     split = rows.withColumn("lines", F.when(~untouched, F.split("row.text", "\n")))
@@ -62,12 +52,7 @@ def remove_common_blocks(
     return split.select(row.alias("row")).select("row.*")
 
 
-def duplicate_blocks(
-    documents: DataFrame,
-    rare_documents: int = 20,
-    frequent_chars: int = 200,
-    block_chars: int = 50,
-) -> DataFrame:
+def duplicate_blocks(documents: DataFrame, block_chars: int = 50) -> DataFrame:
     """What `remove_common_blocks` deletes: `doc`, `earlier_id`, and lines `start` up to `stop`."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     hashed = (
@@ -82,7 +67,7 @@ def duplicate_blocks(
     )
     sections = settle(_sections(hashed))
     earlier = sections.select("section", "hashes").toDF("earlier", "earlier_hashes")
-    pairs = _overlapping(sections, rare_documents, frequent_chars)
+    pairs = _overlapping(sections)
     both = lookup(pairs, earlier, "earlier").join(sections, "section")
     named = both.select(
         F.struct("section.doc_id", "section.checksum").alias("doc"),
@@ -106,12 +91,12 @@ def _sections(hashed: DataFrame) -> DataFrame:
     return hashed.select(F.inline(F.transform(offsets, section)))
 
 
-def _overlapping(sections: DataFrame, rare_documents: int, frequent_chars: int) -> DataFrame:
+def _overlapping(sections: DataFrame) -> DataFrame:
     """The pairs to align, as a `section` and an `earlier` one."""
-    # The whole text is one more line, long enough to tie even the shortest copy to its original.
+    # The whole text is one more line, which ties even the shortest copy to its original.
     entries = F.arrays_zip(
         F.array_append("hashes", F.xxhash64("hashes")).alias("line"),
-        F.array_append("lengths", max(frequent_chars, 1)).alias("length"),
+        F.array_append("lengths", 1).alias("length"),
     )
     lines = sections.where(F.array_max("lengths") > 0).select("section", F.inline(entries))
     lines = lines.where("length > 0").distinct()
@@ -120,10 +105,7 @@ def _overlapping(sections: DataFrame, rare_documents: int, frequent_chars: int)
         F.min("section").alias("earlier"), F.count("*").alias("documents")
     )
     shared = lookup(lines, holders.where("documents > 1"), "line")
-    pointers = shared.where("earlier.doc_id < section.doc_id")
-    evidence = (F.min("documents") <= rare_documents) | (F.sum("length") >= frequent_chars)
-    pairs = pointers.groupBy("section", "earlier").agg(evidence.alias("overlap"))
-    return pairs.where("overlap").drop("overlap")
+    return shared.where("earlier.doc_id < section.doc_id").select("section", "earlier").distinct()
 
 
 def _align(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.RecordBatch]:
