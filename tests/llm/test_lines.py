@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -39,8 +40,17 @@ def test_aligned_blocks_go_from_the_later_document(spark):
     assert remaining(spark, texts) == [texts[0], [D, "own", "Thanks.", E], ["x"]]
 
 
-def test_a_line_that_is_out_of_order_is_not_aligned(spark):
-    assert remaining(spark, [[A, B, C], [C, A, B]]) == [[A, B, C], [C]]
+def test_lines_that_are_out_of_order_go_too(spark):
+    texts = [[A, B, C], [C, A, B], *([f"own {at}", C, B, A] for at in range(3))]
+    assert remaining(spark, texts) == [[A, B, C], [], ["own 0"], ["own 1"], ["own 2"]]
+
+
+def test_a_block_goes_although_each_of_its_lines_came_first_elsewhere(spark):
+    block = [f"short line number {at}" for at in range(4)]
+    scattered = [[line, f"apart {at}"] for at, line in enumerate(block * 2)]
+    before = [*scattered[:4], ["first", *block], *scattered[4:], [A], [A, "Thanks."]]
+    found = remaining(spark, [*before, ["second", *block], ["third", A, "Thanks."]])
+    assert found == [*before[:-1], ["Thanks."], ["second"], ["third"]]
 
 
 def test_frequent_lines_and_mass_copies_stay_only_in_their_first_holder(spark):
@@ -59,16 +69,13 @@ def test_further_holders_never_bring_a_deleted_block_back(spark, holders):
 
 def brute_force(texts):
     """Look at every pair of documents, given as lists of lines, and return what remains."""
-    holders = {line: [at for at, t in enumerate(texts) if line in t] for line in sum(texts, [])}
+    runs = [{tuple(t[a:b]) for a, b in combinations(range(len(t) + 1), 2)} for t in texts]
     for at, later in enumerate(texts):
-        gone = set()
-        for first, earlier in enumerate(texts[:at]):
-            taken = [line for line in set(later) if line and holders[line][0] == first]
-            is_copy = any(later) and texts.index(later) == first
-            if is_copy or taken:
-                for _, start, count in common_blocks(earlier, later):
-                    if count == len(later) or len("".join(later[start : start + count])) >= 50:
-                        gone.update(range(start, start + count))
+        gone = set(range(len(later))) if any(later) and later in texts[:at] else set()
+        for start, stop in combinations(range(len(later) + 1), 2):
+            block = tuple(later[start:stop])
+            if len("".join(block)) >= 50 and any(block in earlier for earlier in runs[:at]):
+                gone.update(range(start, stop))
         yield "\n".join(line for place, line in enumerate(later) if place not in gone)
 
 

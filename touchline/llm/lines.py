@@ -1,18 +1,25 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Each line points to the first document that has it. So a document has no more partners than lines,
-and a line in a million documents makes a million pointers and not a million million pairs. Two
-documents overlap if a line points from one to the other, however many others have it. They are then
-aligned by patience diff on their line hashes, and the common blocks are deleted from the later one.
+A seed is the shortest run of lines, from a line on or up to it, that is long enough to be deleted.
+A long line is its own seed, and every block that is long enough is covered by the seeds within it.
+
+Each seed points to the first document that has it, however many others do. So a seed in a million
+documents makes a million pointers and not a million million pairs. Two documents overlap if a seed
+points from one to the other. They are then aligned by patience diff on their line hashes, and the
+common blocks are deleted from the later one. An alignment finds only blocks that are in the same
+order in both, so the seeds that it leaves are looked for anywhere in the earlier document.
 
 A very long document can have as many partners as lines. It takes part as overlapping sections, so
 that a partner is sent, and aligned with, a bounded number of its lines and not all of them.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +32,16 @@ SECTION_LINES = 512
 # Each section repeats this many lines of the one before, so that a short block is whole in one.
 _OVERLAP = 64
 _PER_LINE = ("hashes", "lengths")
+_SECTIONS_AT_ONCE = 256
 
 
 def remove_common_blocks(documents: DataFrame, block_chars: int = 50) -> DataFrame:
     """The rows, with all their columns, after deleting from `text` the blocks that came earlier.
 
     A smaller `doc_id` is earlier. Lines end at line feeds and are compared without the spaces, tabs
-    and carriage returns around them. An aligned block is deleted if it has `block_chars` characters
-    or is the whole text, so a short line that is equal by chance stays.
+    and carriage returns around them. A block that any earlier document has, at any place, is
+    deleted if it has `block_chars` characters or is the whole text of both. So a short line that is
+    equal by chance stays, and further documents never bring a deleted block back.
 
     `removed_lines` is added, or replaced, and counts what went. A copy is left with the empty text.
     Null and blank texts stay as they are, and so do rows with a null id. Rows that share an id are
@@ -67,7 +76,7 @@ def duplicate_blocks(documents: DataFrame, block_chars: int = 50) -> DataFrame:
     )
     sections = settle(_sections(hashed))
     earlier = sections.select("section", "hashes").toDF("earlier", "earlier_hashes")
-    pairs = _overlapping(sections)
+    pairs = _overlapping(sections, block_chars)
     both = lookup(pairs, earlier, "earlier").join(sections, "section")
     named = both.select(
         F.struct("section.doc_id", "section.checksum").alias("doc"),
@@ -91,23 +100,64 @@ def _sections(hashed: DataFrame) -> DataFrame:
     return hashed.select(F.inline(F.transform(offsets, section)))
 
 
-def _overlapping(sections: DataFrame) -> DataFrame:
+def _overlapping(sections: DataFrame, block_chars: int) -> DataFrame:
     """The pairs to align, as a `section` and an `earlier` one."""
-    # The whole text is one more line, which ties even the shortest copy to its original.
-    entries = F.arrays_zip(
-        F.array_append("hashes", F.xxhash64("hashes")).alias("line"),
-        F.array_append("lengths", 1).alias("length"),
-    )
-    lines = sections.where(F.array_max("lengths") > 0).select("section", F.inline(entries))
-    lines = lines.where("length > 0").distinct()
+    schema = f"section {sections.schema['section'].dataType.simpleString()}, seeds array<long>"
+    hash_seeds = partial(_hash_seeds, block_chars=block_chars)
+    hashed = sections.where(F.array_max("lengths") > 0).mapInArrow(hash_seeds, schema)
+    seeds = hashed.select("section", F.explode("seeds").alias("seed"))
 
-    holders = lines.groupBy("line").agg(
+    holders = seeds.groupBy("seed").agg(
         F.min("section").alias("earlier"), F.count("*").alias("documents")
     )
-    shared = lookup(lines, holders.where("documents > 1"), "line")
+    # The shared seeds grow with the corpus, and are never broadcast.
+    shared = lookup(seeds, holders.where("documents > 1").hint("shuffle_hash"), "seed")
     return shared.where("earlier.doc_id < section.doc_id").select("section", "earlier").distinct()
 
 
+def _seeds(lengths: list[int], block_chars: int) -> set[tuple[int, int]]:
+    """The shortest runs of `block_chars` from each line on and up to it, as (start, stop)."""
+    before, runs = [0, *accumulate(lengths)], set()
+    for at in range(len(lengths)):
+        runs.add((at, bisect_left(before, before[at] + block_chars, at + 1)))
+        runs.add((bisect_right(before, before[at + 1] - block_chars, 0, at + 1) - 1, at + 1))
+    return {(start, stop) for start, stop in runs if start >= 0 and stop <= len(lengths)}
+
+
+def _hash_seeds(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.RecordBatch]:
+    def hashed(hashes: pa.ListScalar, lengths: pa.ListScalar) -> list[int]:
+        data = hashes.values.to_numpy().tobytes()
+        # The whole text is one more seed, which ties even the shortest copy to its original.
+        runs = _seeds(lengths.values.to_numpy().tolist(), block_chars) | {(0, len(lengths))}
+        return list({xxhash.xxh64_intdigest(data[8 * a : 8 * b]) - (1 << 63) for a, b in runs})
+
+    for batch in batches:
+        for first in range(0, len(batch), _SECTIONS_AT_ONCE):
+            some = batch.slice(first, _SECTIONS_AT_ONCE)
+            seeds = pa.array(map(hashed, some["hashes"], some["lengths"]), pa.list_(pa.int64()))
+            yield some.select(["section"]).append_column("seeds", seeds)
+
+
+def _shared_blocks(
+    earlier: list[int], later: list[int], lengths: list[int], block_chars: int
+) -> Iterator[tuple[int, int]]:
+    """Ranges of `later` that cover all its blocks that `earlier` has: aligned ones, then others."""
+    left = set(range(len(later)))
+    for _, start, count in common_blocks(earlier, later):
+        if earlier == later or sum(lengths[start : start + count]) >= block_chars:
+            left.difference_update(range(start, start + count))
+            yield start, start + count
+    if set(earlier).isdisjoint(later[at] for at in left):
+        return
+    # With a character for each line, finding a run of lines is finding a substring.
+    letters = {line: chr(number) for number, line in enumerate({*earlier, *later})}
+    known, text = ("".join(map(letters.get, lines)) for lines in (earlier, later))
+    for start, stop in sorted(_seeds(lengths, block_chars)):
+        if not left.isdisjoint(range(start, stop)) and text[start:stop] in known:
+            left.difference_update(range(start, stop))
+            yield start, stop
+
+
 def _align(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, starts, stops = [], [], []
@@ -115,11 +165,10 @@ def _align(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.R
         columns = zip(batch["earlier_hashes"], batch["hashes"], batch["lengths"])
         for row, lists in enumerate(columns):
             earlier, later, lengths = (values.values.to_numpy().tolist() for values in lists)
-            for _, start, count in common_blocks(earlier, later):
-                if count == len(later) or sum(lengths[start : start + count]) >= block_chars:
-                    rows.append(row)
-                    starts.append(offsets[row] + start)
-                    stops.append(offsets[row] + start + count)
+            for start, stop in _shared_blocks(earlier, later, lengths, block_chars):
+                rows.append(row)
+                starts.append(offsets[row] + start)
+                stops.append(offsets[row] + stop)
         pairs = batch.select(["doc", "earlier_id"]).take(pa.array(rows, pa.int32()))
         pairs = pairs.append_column("start", pa.array(starts, pa.int32()))
         yield pairs.append_column("stop", pa.array(stops, pa.int32()))
