@@ -76,11 +76,14 @@ def test_a_runaway_conversation_comes_in_bounded_parts(spark):
     assert bag(rows(audited)) == bag(digests(records))
 
 
-def test_the_generated_conversations_read_back_after_one_shuffle(spark, folders):
+def test_the_generated_conversations_are_read_back_before_their_parts_meet(spark, folders):
     records = sorted(tuple(row.values()) for row in stored(folders["sf0.01"], "conversations"))
     result = format_and_read_back(read(spark, folders["sf0.01"], "conversations"))
     assert bag(row[:5] for row in rows(result)) == bag(digests(records))
-    assert final_plan(result).count("Exchange") == 1
+    digesting, *before = final_plan(result).split("Exchange")
+    assert len(before) == 2
+    assert "collect_list" not in digesting and "regexp_replace" not in digesting
+    assert "collect_list" in before[0] and "regexp_replace" in before[0]
 
 
 def test_ambiguous_marks_are_refused():

@@ -35,21 +35,24 @@ def format_and_read_back(
     mask. `options` are those of `chat.format_conversations`.
 
     Formatting and reading back are Spark expressions. Spark's `sha2` would need a conversation of
-    any length in one value, though, so the parts are fed to a running digest one by one.
+    any length in one value, though, so the parts are fed to a running digest one by one. Only for
+    that do the parts of a conversation meet in one task.
     """
-    formatted = chat.format_conversations(turns.repartition("conv_id"), template, **options)
+    formatted = chat.format_conversations(turns, template, **options)
     read = formatted.withColumn("turns", chat.read_turns(F.col("text"), template))
     said = F.transform(
         "turns", lambda turn: F.concat_ws("", turn.role, F.lit("\n"), turn.text, F.lit("\n"))
     )
-    parts = read.sortWithinPartitions("conv_id", "part").select(
+    parts = read.select(
         F.col("conv_id").cast("long"),
+        "part",
         F.size("turns").alias("n_turns"),
         F.array_join(said, "").alias("said"),
         chat.read_learnt(F.col("text"), F.col("loss_spans")).alias("learnt"),
         F.length("text").alias("formatted_chars"),
     )
-    return parts.mapInArrow(_digest, from_arrow_schema(_DIGESTS))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest, from_arrow_schema(_DIGESTS))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
