@@ -76,6 +76,31 @@ def test_a_runaway_conversation_comes_in_bounded_parts(spark):
     assert bag(rows(audited)) == bag(digests(records))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 1024])
+def test_parts_concatenate_to_the_whole_conversation(spark, turns_per_part):
+    draw, roles = random.Random(0), ["user", "assistant", "assistant", "tool", None]
+    records = [
+        (conv_id, at, draw.choice(roles), draw.choice(["", "a", "[SEP]", "<s>😀"]))
+        for conv_id in [None, *range(40)]
+        for at in sorted(draw.sample(range(-2000, 5000), draw.randrange(1, 12)))
+    ]
+
+    def joined(size):
+        parts = chat.format_conversations(given, learn_closing=True, turns_per_part=size)
+        found = {}
+        for conv_id, _, text, spans in sorted(parts.collect(), key=lambda row: row.part):
+            before, mask = found.get(conv_id, ("", []))
+            shifted = [(len(before) + start, len(before) + stop) for start, stop in spans]
+            found[conv_id] = before + text, mask + shifted
+        return found
+
+    given = turns(spark, records)
+    whole = joined(10_000)
+    assert joined(turns_per_part) == whole
+    audited = format_and_read_back(given, turns_per_part=turns_per_part)
+    assert bag(rows(audited)) == bag((*row, len(whole[row[0]][0])) for row in digests(records))
+
+
 def test_the_generated_conversations_are_read_back_before_their_parts_meet(spark, folders):
     records = sorted(tuple(row.values()) for row in stored(folders["sf0.01"], "conversations"))
     result = format_and_read_back(read(spark, folders["sf0.01"], "conversations"))

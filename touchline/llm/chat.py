@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.spans import SPANS
@@ -85,7 +85,9 @@ def format_conversations(
 
     `loss_spans` are the half-open ranges of code points that hold the texts of `learnt_role`, and
     with `learn_closing` the marks that end its messages. Each range of `turns_per_part` turn
-    numbers is a part of its own, so a runaway conversation is never gathered in one place.
+    numbers is a part of its own, so a runaway conversation is never gathered in one place. In order
+    of `part`, the texts concatenate to the same conversation for any `turns_per_part`. Spans count
+    from the start of their own part.
 
     Turns are ordered by number, null last, and then by role and text. A repeated row is said again,
     and a null text is empty. Rows with a null `conv_id` make one conversation.
@@ -93,14 +95,23 @@ def format_conversations(
     last = (1 << 63) - 1
     part = F.coalesce(F.expr(f"turn div {int(turns_per_part)}"), F.lit(last)).alias("part")
     turn = F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    ordered = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    keyed = turns.select(F.struct("conv_id", part).alias("key"), "turn", "role", "text")
+    ordered = keyed.groupBy("key").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = ordered.join(_neighbours(keyed).hint("shuffle_hash"), "key", "left")
+    parts = parts.withColumn("messages", _merge_roles(F.col("turns")))
+
+    def pieces_of(message: Column, number: Column) -> Column:
+        def same_role(neighbour: Column) -> Column:
+            return neighbour.isNotNull() & neighbour.role.eqNullSafe(message.role)
 
-    def pieces_of(message: Column) -> Column:
         name = F.concat(template.escape(message.role), F.lit(template.separator))
         opening, closing = F.concat(F.lit(template.other[0]), name), F.lit(template.other[1])
         for role, before, after in template.frames:
             opening = F.when(message.role.eqNullSafe(role), before).otherwise(opening)
             closing = F.when(message.role.eqNullSafe(role), after).otherwise(closing)
+        continues = (number == 0) & same_role(F.col("previous"))
+        stays_open = (number == F.size("messages") - 1) & same_role(F.col("following"))
+        opening = F.when(continues, template.separator).otherwise(opening)
         learnt = message.role.eqNullSafe(learnt_role)
         body = F.transform(
             message.texts,
@@ -109,17 +120,31 @@ def format_conversations(
                 _piece(template.escape(text), learnt),
             ),
         )
-        return F.concat(F.flatten(body), F.array(_piece(closing, learnt & F.lit(learn_closing))))
+        end = _piece(closing, learnt & F.lit(learn_closing))
+        return F.concat(F.flatten(body), F.when(stays_open, F.array()).otherwise(F.array(end)))
 
-    pieces = F.flatten(F.transform(_merge_roles(F.col("turns")), pieces_of))
-    return ordered.select("conv_id", "part", pieces.alias("pieces")).select(
+    pieces = F.flatten(F.transform("messages", pieces_of))
+    begin = F.when(F.col("previous").isNull(), template.begin).otherwise("")
+    return parts.select("key.*", begin.alias("begin"), pieces.alias("pieces")).select(
         "conv_id",
         "part",
-        F.concat(F.lit(template.begin), F.array_join("pieces.text", "")).alias("text"),
-        _learnt_spans(F.col("pieces"), len(template.begin)).alias("loss_spans"),
+        F.concat("begin", F.array_join("pieces.text", "")).alias("text"),
+        _learnt_spans(F.col("pieces"), F.length("begin")).alias("loss_spans"),
     )
 
 
+def _neighbours(keyed: DataFrame) -> DataFrame:
+    """The `previous` and `following` turn, without text, of each part that has either."""
+    turn = F.struct("turn", "role")
+    edges = keyed.groupBy("key").agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
+    return edges.select(
+        "key",
+        F.lag("last").over(in_order).alias("previous"),
+        F.lead("first").over(in_order).alias("following"),
+    ).where(F.col("previous").isNotNull() | F.col("following").isNotNull())
+
+
 def _piece(text: Column, learnt: Column) -> Column:
     return F.struct(text.alias("text"), learnt.alias("learnt"))
 
@@ -142,19 +167,22 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, nothing, add)
 
 
-def _learnt_spans(pieces: Column, start: int) -> Column:
+def _learnt_spans(pieces: Column, start: Column) -> Column:
     def add(so_far: Column, piece: Column) -> Column:
         stop = so_far.at + F.length(piece.text)
         span = F.array(F.struct(so_far.at.alias("start"), stop.alias("stop")))
         spans = F.when(piece.learnt, F.concat(so_far.spans, span)).otherwise(so_far.spans)
         return F.struct(stop.alias("at"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(start).alias("at"), F.array().cast(SPANS).alias("spans"))
+    nothing = F.struct(start.alias("at"), F.array().cast(SPANS).alias("spans"))
     return F.aggregate(pieces, nothing, add, lambda so_far: so_far.spans)
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
-    """The turns that a formatted text was made from, as an array of `role` and `text`."""
+    """The turns that a formatted text was made from, as an array of `role` and `text`.
+
+    A part may start within a message whose role it does not name. See `read_continued` for that.
+    """
 
     def turns_of(message: Column) -> Column:
         def fields(opening: str) -> Column:
@@ -171,8 +199,17 @@ def read_turns(text: Column, template: Template = Template()) -> Column:
         role, texts = fields[0].alias("role"), F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role, text.alias("text")))
 
-    messages = F.split(F.substr(text, F.lit(len(template.begin) + 1)), _any_of(template.closings))
-    return F.flatten(F.transform(F.transform(F.array_remove(messages, ""), turns_of), with_role))
+    messages = F.array_remove(F.split(text, _any_of({template.begin, *template.closings})), "")
+    opened = F.filter(messages, lambda message: ~message.startswith(template.separator))
+    return F.flatten(F.transform(F.transform(opened, turns_of), with_role))
+
+
+def read_continued(text: Column, template: Template = Template()) -> Column:
+    """The texts with which a part continues the last message of the part before it."""
+    message = F.split(text, _any_of(template.closings), 2)[0]
+    body = F.substr(message, F.lit(len(template.separator) + 1))
+    texts = F.transform(F.split(body, re.escape(template.separator)), unescape)
+    return F.when(text.startswith(template.separator), texts).otherwise(F.array())
 
 
 def read_learnt(text: Column, loss_spans: Column) -> Column:

@@ -46,6 +46,8 @@ def format_and_read_back(
     parts = read.select(
         F.col("conv_id").cast("long"),
         "part",
+        chat.read_continued(F.col("text"), template).alias("continued"),
+        F.try_element_at("turns", F.lit(-1)).role.alias("last_role"),
         F.size("turns").alias("n_turns"),
         F.array_join(said, "").alias("said"),
         chat.read_learnt(F.col("text"), F.col("loss_spans")).alias("learnt"),
@@ -65,10 +67,15 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fold(conv_id: int | None, parts: Iterator[dict]) -> dict:
     said, learnt = hashlib.sha256(), hashlib.sha256()
     row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    role = ""
     for part in parts:
+        for text in part["continued"]:
+            said.update(f"{role}\n{text}\n".encode())
+        if part["n_turns"]:
+            role = part["last_role"] or ""
         said.update(part["said"].encode())
         learnt.update(part["learnt"].encode())
-        row["n_turns"] += part["n_turns"]
+        row["n_turns"] += len(part["continued"]) + part["n_turns"]
         row["loss_chars"] += len(part["learnt"])
         row["formatted_chars"] += part["formatted_chars"]
     return row | {"turns_sha256": said.hexdigest(), "loss_sha256": learnt.hexdigest()}
