@@ -29,6 +29,19 @@ def test_the_generated_corpus_is_dealt_without_python_or_a_single_partition(spar
     assert not any(w in final_plan(result) for w in ("Python", "Arrow", "RDD", "SinglePartition"))
 
 
+def test_sizes_and_digests_describe_the_texts_that_were_sharded(spark, folders, monkeypatch):
+    shuffle = sharding.shuffle_into_shards
+
+    # A fault made up for the test: every text gains a character on its way.
+    def damaging(*arguments):
+        return shuffle(*arguments).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(sharding, "shuffle_into_shards", damaging)
+    texts = [f"{row['text']}!".encode() for row in stored(folders["sf0.001"], "documents")]
+    found = rows(queries.document_shards(spark, folders["sf0.001"]), "size", "text_crc32")
+    assert bag(found) == bag((len(text) + 16, zlib.crc32(text)) for text in texts)
+
+
 @pytest.mark.parametrize("count, shards", [(0, 4), (3, 40), (20_011, 1), (20_011, 7), (5_000, 999)])
 def test_shard_sizes_are_exact(spark, count, shards):
     result = sharding.shuffle_into_shards(spark.range(count), shards, "id")

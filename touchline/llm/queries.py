@@ -98,14 +98,12 @@ def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a uniform shuffle into 40 shards with equal numbers of rows."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    described = read(spark, data_dir, "documents").select(
+    return sharding.shuffle_into_shards(documents, SHARDS).select(
         "doc_id",
         (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return sharding.shuffle_into_shards(described, SHARDS).select(
-        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
