@@ -1,27 +1,43 @@
 """Exact column profiles."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from touchline.functions.text import sql_name
+from touchline.models.sides import sums
 from touchline.operators.joins import union_all
 
+# What one task counts at once: bytes of rows before the shuffle, and cells after it.
+BYTES_PER_COUNT = 32 << 20
+CELLS_PER_TASK = 4_000_000
+
+_VALUE = {"slot": pa.int32(), "number": pa.int64(), "text": pa.string()}
+_COUNTS = pa.schema(_VALUE | {"rows": pa.int64()})
+
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's rows, nulls, distinct values, range and most frequent value.
 
-    Each table is scanned once, and each task counts its values before they are shuffled. Integers
-    compare as numbers and everything else as text.
+    Each table is scanned once, and each task counts its values before they are shuffled. The
+    counts are added up by more tasks as the tables grow, so that no task's memory grows with them.
+    Integers compare as numbers and everything else as text.
     """
     names = [(table, column) for table, rows in tables.items() for column in rows.columns]
     spark = next(iter(tables.values())).sparkSession
-    frequencies = [
-        _frequencies(rows, first_slot=names.index((table, rows.columns[0])))
+    counts = union_all(
+        _partial_counts(rows, first_slot=names.index((table, rows.columns[0])))
         for table, rows in tables.items()
-    ]
+    )
+    widths = union_all(rows.select(F.lit(len(rows.columns)).alias("n")) for rows in tables.values())
+    cells = widths.agg(F.sum("n")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, cells // CELLS_PER_TASK + 1)
+    frequencies = counts.repartition(tasks, *_VALUE).groupBy(*_VALUE).agg(*sums("rows"))
     # A frequency of nothing gives the columns of an empty table their rows.
     slots = spark.range(len(names), numPartitions=1).selectExpr("int(id) AS slot", "0L AS rows")
 
@@ -29,7 +45,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     top = F.min(F.when(filled, F.struct((-F.col("rows")).alias("rarity"), "number", "text")))
     table_names, column_names = (F.lit(list(values)) for values in zip(*names))
     return (
-        union_all([*frequencies, slots])
+        union_all([frequencies, slots])
         .groupBy("slot")
         .agg(
             F.get(table_names, F.col("slot")).alias("table_name"),
@@ -46,16 +62,41 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _frequencies(rows: DataFrame, first_slot: int) -> DataFrame:
-    """How many `rows` hold each value, a `number` or a `text`, in the column at each `slot`."""
-    cells = []
+def _partial_counts(rows: DataFrame, first_slot: int) -> DataFrame:
+    """How many `rows` hold each value, a `number` or a `text`, in the column at each `slot`.
+
+    A value has one count for each stretch of rows that it occurs in.
+    """
+    columns = []
     for slot, field in enumerate(rows.schema, first_slot):
-        value = sql_name(field.name)
-        is_number = isinstance(field.dataType, IntegralType)
-        number, text = (value, "NULL") if is_number else ("NULL", value)
-        cells.append(f"{slot}, bigint({number}), string({text})")
-    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (slot, number, text)")
-    return stacked.groupBy("slot", "number", "text").agg(F.count("*").alias("rows"))
+        kind = "bigint" if isinstance(field.dataType, IntegralType) else "string"
+        columns.append(f"{kind}({sql_name(field.name)}) AS slot_{slot}")
+    count = partial(_count_values, first_slot=first_slot, stretch_bytes=BYTES_PER_COUNT)
+    return rows.selectExpr(*columns).mapInArrow(count, from_arrow_schema(_COUNTS))
+
+
+def _count_values(
+    batches: Iterator[pa.RecordBatch], first_slot: int, stretch_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for stretch in _stretches(batches, stretch_bytes):
+        for slot, column in enumerate(stretch.columns, first_slot):
+            values, rows = column.value_counts().flatten()
+            nothing = pa.nulls(len(rows))
+            value = (values, nothing) if pa.types.is_integer(values.type) else (nothing, values)
+            slots = pa.repeat(slot, len(rows))
+            yield pa.record_batch([slots, *value, rows], _COUNTS.names).cast(_COUNTS)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _as_text(number: Column, text: Column) -> Column:
