@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from touchline.models.marts import MARTS, from_raw
 from touchline.models.staging import MENS, Rules
 from touchline.operators.actions import run_all
+from touchline.operators.flags import with_flags
 from touchline.operators.joins import lookup, union_all
+from touchline.operators.versions import with_values
 from touchline.plans.controls import CONTROL_COLUMNS, control_row
 from touchline.quality.constraints import FOREIGN_KEYS, NATURAL_IDS, REQUIRED_COLUMNS, require_keys
 from touchline.schemas import RAW_TABLES
@@ -28,22 +30,26 @@ def judge(table: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFr
 
     It is `null_key` if a required column is null, and `duplicate` for all but one latest row of an
     id. It is `orphan` if a reference finds no row in the `clean` tables, and otherwise `kept`.
-    Only keys take part in these tests; the whole rows are joined once, at the end.
+    Only keys take part in these tests; their results come to the whole rows as flags.
     """
     key, required = NATURAL_IDS[table], REQUIRED_COLUMNS[table]
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    keys = numbered.select("_row", "key_id", *required)
-    newest = keys.groupBy(key).agg(F.max_by("_row", F.struct("key_id", "_row")).alias("_newest"))
-    tested = lookup(keys, newest, key, "left")
-
-    fault = F.when(reduce(or_, map(F.isnull, required)), "null_key")
-    fault = fault.when(F.col("_row") != F.col("_newest"), "duplicate")
+    newest = numbered.groupBy(key).agg(F.max(F.struct("key_id", "_row"))["_row"].alias("_row"))
+    orphans = numbered.select("_row").limit(0)
     for target in (target for source, target in FOREIGN_KEYS if source == table):
-        known = clean[target].select(NATURAL_IDS[target], F.lit(True).alias(f"_in_{target}"))
-        tested = lookup(tested, known, NATURAL_IDS[target], "left")
-        fault = fault.when(F.isnull(f"_in_{target}"), "orphan")
-    faults = tested.select("_row", fault.alias("outcome")).dropna()
-    return numbered.join(faults, "_row", "left").fillna({"outcome": KEPT}).drop("_row")
+        reference = NATURAL_IDS[target]
+        used = with_values(numbered, reference).select("_row", reference)
+        dangling = lookup(used, clean[target].select(reference), reference, "left_anti")
+        orphans = orphans.union(dangling.select("_row"))
+
+    outcome = (
+        F.when(reduce(or_, map(F.isnull, required)), "null_key")
+        .when(~F.col("_newest"), "duplicate")
+        .when(F.col("_orphan"), "orphan")
+        .otherwise(KEPT)
+    )
+    flagged = with_flags(numbered, "_row", _newest=newest, _orphan=orphans)
+    return flagged.withColumn("outcome", outcome).drop("_row", "_newest", "_orphan")
 
 
 def gated_build(warehouse: Warehouse, rules: Rules = MENS, run_id: str | None = None) -> DataFrame:
@@ -56,7 +62,7 @@ def gated_build(warehouse: Warehouse, rules: Rules = MENS, run_id: str | None =
     clean = {}
 
     def split(table: str, run: Run) -> DataFrame:
-        judged = materialize(judge(table, warehouse.read(BRONZE, table), clean))
+        judged = judge(table, warehouse.read(BRONZE, table), clean)
         is_kept = F.col("outcome") == KEPT
         warehouse.replace(SILVER, f"quarantined_{table}", judged.where(~is_kept), run)
         warehouse.replace(SILVER, f"clean_{table}", judged.where(is_kept).drop("outcome"), run)
