@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import final_plan
 from touchline.models import marts
+from touchline.networks import queries as networks
+from touchline.networks import ratings
 from touchline.quality import queries as quality
 from touchline.sources.tables import read_table
 
@@ -28,6 +30,19 @@ def test_key_tests_shuffle_no_contents(spark, folders, query):
     assert shuffled.isdisjoint({"notes", "family_name", "home_team_name", "tournament_name"})
 
 
+def test_win_rank_steps_shuffle_no_names_and_the_links_once(spark, folders, monkeypatch):
+    states = []
+
+    def three_steps(start, step, *_):
+        states.append(step(step(step(start))))
+        return states[0]
+
+    monkeypatch.setattr(ratings, "iterate", three_steps)
+    networks.team_win_rank(spark, folders["awkward"])
+    assert shuffled_columns(states[0]).isdisjoint({"team_name", "opponent", "wins", "losses"})
+    assert final_plan(states[0]).count("ReusedExchange") == 2
+
+
 def test_the_host_mart_adds_up_only_the_hosts_records(spark, folders):
     mart = marts.from_raw(marts.HOSTS, lambda name: read_table(spark, folders["sf0.001"], name))
     _, _, below_first_sum = final_plan(mart).rpartition("partial_sum(copies")

@@ -56,33 +56,44 @@ def win_rank(
     to solve `x = 1 + damping * inflow(x)` and normalise at the end, with no global sum per step.
     """
     played = sides(between_two_teams(weighted_matches(matches, tournaments)))
-    links = materialize(
-        _pairs_with_self(played)
-        .where("is_self OR wins > 0")
-        .select("team_name", "opponent", "is_self", "wins", "losses")
-    )
-    inflow = F.sum(F.when(F.col("is_self"), 0).otherwise(F.col("wins") * F.col("per_loss")))
-    score = 1 + damping * inflow
-    measures = [
-        _own("wins").alias("total_wins"),
-        score.alias("score"),
-        F.try_divide(score, _own("losses")).alias("per_loss"),
-        (score - _own("score")).alias("change"),
-    ]
+    teams, links = _numbered_links(played)
+    score = 1 + damping * F.sum(F.col("share") * F.col("score"))
+    last_score = F.max(F.when(F.col("team") == F.col("loser"), F.col("score")))
+    measures = [score.alias("score"), (score - last_score).alias("change")]
 
     def step(state: DataFrame) -> DataFrame:
-        sent = state.selectExpr("team_name AS opponent", "score", "per_loss")
-        return lookup(links, sent, "opponent").groupBy("team_name").agg(*measures)
+        # This join neither sorts the links nor broadcasts all scores in each step.
+        sent = state.selectExpr("team AS loser", "score").hint("shuffle_hash")
+        return lookup(links, sent, "loser").groupBy("team").agg(*measures)
 
-    even = F.lit(1 / (1 - damping))
-    start = links.where("is_self").select(
-        "team_name", even.alias("score"), F.try_divide(even, "losses").alias("per_loss")
-    )
+    start = teams.select("team", F.lit(1 / (1 - damping)).alias("score"))
     # If every change lies in [a, b], every score lies between 1 - b and 1 - a times its true value.
     low, high = F.min("change"), F.max("change")
     state = iterate(start, step, high - low > tolerance * (1 - high), _STEPS_PER_WRITE, _MAX_STEPS)
     share = F.col("score") / state.agg(F.sum("score")).scalar()
-    return state.select("team_name", F.col("total_wins").alias("wins"), share.alias("score"))
+    return teams.join(state, "team").select("team_name", "wins", share.alias("score"))
+
+
+def _numbered_links(played: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The teams, each with a number as `team`, and the `share` of a `loser`'s score that each gets.
+
+    Names and totals stay with the teams, so that a step shuffles only numbers and scores. Each team
+    also has a link from itself, with no share, which keeps it in every step.
+    """
+    pairs = materialize(
+        _pairs_with_self(played)
+        .where("is_self OR wins > 0")
+        .select("team_name", "opponent", "is_self", "wins", "losses")
+    )
+    totals = pairs.where("is_self").select("team_name", "wins", "losses")
+    teams = materialize(totals.withColumn("team", F.monotonically_increasing_id()))
+    losers = teams.selectExpr("team_name AS opponent", "team AS loser", "losses")
+    won = pairs.where("NOT is_self").select("team_name", "opponent", "wins")
+    won = lookup(lookup(won, teams.select("team_name", "team"), "team_name"), losers, "opponent")
+    links = won.selectExpr("team", "loser", "wins / losses AS share")
+    links = materialize(links.union(teams.selectExpr("team", "team AS loser", "0D AS share")))
+    # Spark would filter a nullable `team` in all steps but the last, and shuffle the links twice.
+    return teams, links.fillna(0, "team")
 
 
 def adjusted_margins(
