@@ -186,7 +186,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame | None:
         stream = watch_parquet(spark, args.source, SCHEMAS[watched], **limit)
     else:
         stream = folder_lines(spark, args.source, streaming=True, **limit)
-    job.run(stream, args.interval)
+    job.run(stream, args.interval, args.source)
     # There is no result until the first file has arrived.
     with suppress(FileNotFoundError):
         return job.read()

@@ -71,7 +71,7 @@ def unpack(files: DataFrame, folder: str, subfolder: Column | str = "delivery_id
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `delivery_id` and `file_name` of all files under a folder, also stray and empty ones."""
-    with defaults(spark, listing_settings(spark)):
+    with defaults(spark, listing_settings(spark, folder)):
         return all_files(spark, folder).select(*file_identity())
 
 
@@ -81,15 +81,16 @@ def folder_lines(
     """The lines of the required files under a folder, at rest or as they arrive."""
     reader = watcher(spark) if streaming else spark.read.option("recursiveFileLookup", True)
     names = "{" + ",".join(REQUIRED_FILES) + "}"
-    with defaults(spark, listing_settings(spark)):
+    with defaults(spark, listing_settings(spark, folder)):
         return read_lines(reader.options(pathGlobFilter=names, **options), folder)
 
 
 def folder_chunks(lines: DataFrame) -> DataFrame:
     """The chunks of the files from `folder_lines`, with their `delivery_id` and `file_name`."""
     found, chunks = assemble_records(lines)
-    with_header = lookup(chunks, materialize(found.select("path", "header")), "path")
-    return with_header.select(*file_identity(), "header", "records")
+    # Stored headers compress so well that Spark would broadcast them, however many files there are.
+    headers = materialize(found.select("path", "header")).hint("shuffle_hash")
+    return lookup(chunks, headers, "path").select(*file_identity(), "header", "records")
 
 
 def file_identity() -> list[Column]:

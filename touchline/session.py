@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from touchline.sources.files import qualified
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,10 +35,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings to list many small folders with one task per core, and not one per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+def listing_settings(spark: SparkSession, folder: str | None = None) -> dict[str, str]:
+    """Settings to list many small folders with one task per core, and not one per folder.
+
+    A `folder` on a mounted file system takes no tasks at all. Planning needs each file's status
+    either way, and there a system call costs less than sending the path out and the status back.
+    """
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism)}
+    if folder and qualified(spark, folder).startswith("file:"):
+        settings[f"{discovery}.threshold"] = str(2**31 - 1)
+    return settings
 
 
 @contextmanager

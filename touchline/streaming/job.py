@@ -58,9 +58,9 @@ class StreamJob(ABC):
         with defaults(self.spark, settings):
             return writer.start()
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """`start` the job and wait until it ends."""
-        with defaults(self.spark, listing_settings(self.spark)):
+    def run(self, stream: DataFrame, interval: str | None = None, inbox: str | None = None) -> None:
+        """`start` the job and wait until it ends. `inbox` is the folder that `stream` watches."""
+        with defaults(self.spark, listing_settings(self.spark, inbox)):
             query = self.start(stream, interval)
             try:
                 query.awaitTermination()

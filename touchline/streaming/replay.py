@@ -50,5 +50,5 @@ def _release(job: StreamJob, waiting: str, watch: Callable[[str], DataFrame]) ->
     numbers = [int(name.removeprefix("batch=")) for name in files.names_in(job.spark, waiting)]
     for batch in sorted(numbers):
         files.rename(job.spark, f"{waiting}/batch={batch}", f"{inbox}/{batch}")
-        job.run(stream)
+        job.run(stream, inbox=inbox)
     return job.read()
