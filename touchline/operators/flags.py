gated_build: drop repeated passes over the tables

Symptom: The gated build read 42.5M rows to process 3.6M raw rows (ten times sf0.1).
Evidence: Each raw table was copied whole only to number its rows (115 MB written), the key tests ran 14 scans over 13.4M rows, and the report scanned the clean tables again to count them.
Fix: Rows are identified by their place in their Parquet file. The uniqueness and reference tests share one aggregate per id, the null test filters in the scan, and kept rows are counted while written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1388 -> 1251 s, shuffle 3.03 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.76 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 906 -> 1108 MB; at 6 GB of input CPU 5386 -> 4388 s, shuffle 20.98 -> 20.93 GB, spill 1.20 -> 0.92 GB, read 35.00 -> 17.02 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1309 -> 839 MB; with hot keys, at 1 GB of input CPU 1462 -> 1231 s, shuffle 3.06 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 2.73 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 906 -> 1108 MB.

@@ -15,28 +15,33 @@ _PIECE_BYTES = 64
 _PIECE_BITS = 8 * _PIECE_BYTES
 
 
-def with_flags(rows: DataFrame, serial: str, **members: DataFrame) -> DataFrame:
+def with_flags(rows: DataFrame, serial: str, *within: str, **members: DataFrame) -> DataFrame:
     """Add a boolean column for each of `members`: whether it holds the row's `serial` number.
 
     The members travel as one bit per number. So the numbers should come in long runs, like those
-    of `monotonically_increasing_id`, and none may be negative or null.
+    of `monotonically_increasing_id`, and none may be negative or null. If they start afresh for
+    each file or the like, `within` names the columns that tell those apart.
     """
     place = F.col(serial) % _BITMAP_BITS
+    bitmap = F.expr(f"{serial} div {_BITMAP_BITS}").alias("_bitmap")
     places = union_all(
-        found.select(F.expr(f"{serial} div {_BITMAP_BITS}").alias("_bitmap"), place.alias(name))
-        for name, found in members.items()
+        found.select(*within, bitmap, place.alias(name)) for name, found in members.items()
+    )
+    bitmaps = places.groupBy(*within, "_bitmap").agg(
+        *[F.bitmap_construct_agg(name).alias(name) for name in members]
     )
-    bitmaps = places.groupBy("_bitmap").agg(*[F.bitmap_construct_agg(n).alias(n) for n in members])
     starts = F.sequence(F.lit(0), F.lit(_BITMAP_BITS - 1), F.lit(_PIECE_BITS))
     cut = bitmaps.withColumn("_start", F.explode(starts)).selectExpr(
+        *within,
         f"(_bitmap * {_BITMAP_BITS} + _start) div {_PIECE_BITS} AS _piece",
         *[f"substring({name}, int(_start div 8) + 1, {_PIECE_BYTES}) {name}" for name in members],
     )
-    pieces, count = materialize_measured(cut, F.count("*"))
+    filled = cut.where(" OR ".join(f"bitmap_count({name}) > 0" for name in members))
+    pieces, count = materialize_measured(filled, F.count("*"))
     fits = count * len(members) * _PIECE_BYTES <= MAX_BROADCAST_BYTES
     return (
         rows.withColumn("_piece", F.expr(f"{serial} div {_PIECE_BITS}"))
-        .join(pieces.hint("broadcast" if fits else "shuffle_hash"), "_piece", "left")
+        .join(pieces.hint("broadcast" if fits else "shuffle_hash"), [*within, "_piece"], "left")
         .withColumns({name: _is_set(name, serial) for name in members})
         .drop("_piece")
     )

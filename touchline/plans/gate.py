@@ -1,10 +1,10 @@
 """A build behind the key tests: only raw rows that pass them reach the marts."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.models.marts import MARTS, from_raw
@@ -14,9 +14,9 @@ from touchline.operators.flags import with_flags
 from touchline.operators.joins import lookup, union_all
 from touchline.operators.versions import with_values
 from touchline.plans.controls import CONTROL_COLUMNS, control_row
-from touchline.quality.constraints import FOREIGN_KEYS, NATURAL_IDS, REQUIRED_COLUMNS, require_keys
+from touchline.quality.constraints import FOREIGN_KEYS, NATURAL_IDS, lacks_required, require_keys
 from touchline.schemas import RAW_TABLES
-from touchline.sources.scratch import materialize
+from touchline.sources.positions import POSITION, with_positions
 from touchline.sources.warehouse import BRONZE, GOLD, SILVER, Run, Warehouse
 
 KEPT = "kept"
@@ -32,24 +32,24 @@ def judge(table: str, rows: DataFrame, clean: Mapping[str, DataFrame]) -> DataFr
     id. It is `orphan` if a reference finds no row in the `clean` tables, and otherwise `kept`.
     Only keys take part in these tests; their results come to the whole rows as flags.
     """
-    key, required = NATURAL_IDS[table], REQUIRED_COLUMNS[table]
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    newest = numbered.groupBy(key).agg(F.max(F.struct("key_id", "_row"))["_row"].alias("_row"))
-    orphans = numbered.select("_row").limit(0)
+    numbered = with_positions(rows)
+    last = F.max(F.struct("key_id", *POSITION)).alias("last")
+    newest = numbered.groupBy(NATURAL_IDS[table]).agg(last).select("last.*")
+    orphans = numbered.select(*POSITION).limit(0)
     for target in (target for source, target in FOREIGN_KEYS if source == table):
         reference = NATURAL_IDS[target]
-        used = with_values(numbered, reference).select("_row", reference)
+        used = with_values(numbered, reference).select(*POSITION, reference)
         dangling = lookup(used, clean[target].select(reference), reference, "left_anti")
-        orphans = orphans.union(dangling.select("_row"))
+        orphans = orphans.union(dangling.select(*POSITION))
 
     outcome = (
-        F.when(reduce(or_, map(F.isnull, required)), "null_key")
+        F.when(lacks_required(table), "null_key")
         .when(~F.col("_newest"), "duplicate")
         .when(F.col("_orphan"), "orphan")
         .otherwise(KEPT)
     )
-    flagged = with_flags(numbered, "_row", _newest=newest, _orphan=orphans)
-    return flagged.withColumn("outcome", outcome).drop("_row", "_newest", "_orphan")
+    flagged = with_flags(numbered, "_row", "_file", _newest=newest, _orphan=orphans)
+    return flagged.withColumn("outcome", outcome).drop(*POSITION, "_newest", "_orphan")
 
 
 def gated_build(warehouse: Warehouse, rules: Rules = MENS, run_id: str | None = None) -> DataFrame:
@@ -59,13 +59,14 @@ def gated_build(warehouse: Warehouse, rules: Rules = MENS, run_id: str | None =
     its matches along, and they their goals. The report counts the stored rows of each raw table by
     outcome, and has a control row for each `published` mart.
     """
-    clean = {}
+    clean, kept_rows = {}, {}
 
     def split(table: str, run: Run) -> DataFrame:
         judged = judge(table, warehouse.read(BRONZE, table), clean)
         is_kept = F.col("outcome") == KEPT
         warehouse.replace(SILVER, f"quarantined_{table}", judged.where(~is_kept), run)
-        warehouse.replace(SILVER, f"clean_{table}", judged.where(is_kept).drop("outcome"), run)
+        kept = judged.where(is_kept).drop("outcome")
+        kept_rows[table] = _replace_counting(warehouse, f"clean_{table}", kept, run)
         return warehouse.read(SILVER, f"clean_{table}")
 
     with warehouse.run(run_id, "gate", rules) as run:
@@ -77,16 +78,28 @@ def gated_build(warehouse: Warehouse, rules: Rules = MENS, run_id: str | None =
             for name in MARTS
         }
         run_all(warehouse.spark, writes)
-    return _report(warehouse)
+    return _report(warehouse, kept_rows)
 
 
-def _report(warehouse: Warehouse) -> DataFrame:
+def _replace_counting(warehouse: Warehouse, table: str, rows: DataFrame, run: Run) -> int:
+    """Replace a silver table, and tell how many rows it holds. They are counted while written."""
+    written = Observation()
+    if warehouse.replace(SILVER, table, rows.observe(written, F.count("*").alias("rows")), run):
+        return written.get["rows"]
+    return warehouse.read(SILVER, table).count()
+
+
+def _report(warehouse: Warehouse, kept_rows: Mapping[str, int]) -> DataFrame:
+    sizes = [
+        {"object_name": table, "outcome": KEPT, "row_count": kept_rows[table]}
+        for table in RAW_TABLES
+    ]
+    kept = warehouse.spark.createDataFrame(pa.Table.from_pylist(sizes)).where("row_count > 0")
     outcomes = union_all(
-        warehouse.read(SILVER, f"{kind}_{table}").select(
-            F.lit(table).alias("object_name"), outcome.alias("outcome")
+        warehouse.read(SILVER, f"quarantined_{table}").select(
+            F.lit(table).alias("object_name"), "outcome"
         )
         for table in RAW_TABLES
-        for kind, outcome in (("clean", F.lit(KEPT)), ("quarantined", F.col("outcome")))
     )
     counts = outcomes.groupBy("object_name", "outcome").agg(F.count("*").alias("row_count"))
     marts = [
@@ -95,4 +108,4 @@ def _report(warehouse: Warehouse) -> DataFrame:
         )
         for name in MARTS
     ]
-    return union_all([counts, *marts])
+    return union_all([kept, counts, *marts])

@@ -1,8 +1,10 @@
 """Not-null, uniqueness and foreign-key tests. Each reports what it finds instead of failing."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup, union_all
@@ -30,6 +32,11 @@ class KeyTestsFailed(ValueError):
     """Tables that had to pass the tests did not."""
 
 
+def lacks_required(table: str) -> Column:
+    """Whether a row of a raw table has a null in any of its required columns."""
+    return reduce(or_, map(F.isnull, REQUIRED_COLUMNS[table]))
+
+
 def null_counts(
     tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
 ) -> DataFrame:
@@ -74,9 +81,22 @@ def repeated_ids(
     return union_all(map(repeats, natural_ids))
 
 
-def _repeat_counts(rows: DataFrame, key: str) -> DataFrame:
-    ids = with_values(rows, key).groupBy(F.col(key).alias("id_value"))
-    return ids.agg(F.count("*").alias("row_count")).where("row_count > 1")
+def _id_counts(rows: DataFrame, key: str, *users: DataFrame) -> DataFrame:
+    """The `row_count` of each id in `rows`, or in the tables that use it if it is `missing` there.
+
+    This answers the uniqueness and the foreign-key test, so one query runs both on one shuffle.
+    """
+    used = [user.select(key, F.lit(True).alias("used")) for user in users]
+    ids = with_values(union_all([rows.select(key), *used]), key)
+    uses = F.count("used") if users else F.lit(0)
+    own = F.count("*") - uses
+    return ids.groupBy(F.col(key).alias("id_value")).agg(
+        (own == 0).alias("missing"), F.when(own == 0, uses).otherwise(own).alias("row_count")
+    )
+
+
+def _repeat_counts(rows: DataFrame, key: str, *users: DataFrame) -> DataFrame:
+    return _id_counts(rows, key, *users).where("NOT missing AND row_count > 1").drop("missing")
 
 
 def orphans(
@@ -86,12 +106,12 @@ def orphans(
 
     def dangling(table: str, target: str) -> DataFrame:
         key = NATURAL_IDS[target]
-        used = with_values(tables[table], key).groupBy(key).agg(F.count("*").alias("orphan_rows"))
-        return used.join(tables[target].select(key).distinct(), key, "left_anti").select(
+        ids = _id_counts(tables[target], key, tables[table])
+        return ids.where("missing").select(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("column_name"),
-            F.col(key).alias("missing_id"),
-            "orphan_rows",
+            F.col("id_value").alias("missing_id"),
+            F.col("row_count").alias("orphan_rows"),
         )
 
     return union_all(dangling(table, target) for table, target in foreign_keys)
@@ -99,14 +119,20 @@ def orphans(
 
 def failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All three kinds of test together: the `failing_rows` of each test that does not pass."""
+
+    def users(table: str) -> list[DataFrame]:
+        return [tables[source] for source, target in FOREIGN_KEYS if target == table]
+
     repeats = union_all(
-        _repeat_counts(tables[table], key).withColumns(
+        _repeat_counts(tables[table], key, *users(table)).withColumns(
             {"table_name": F.lit(table), "column_name": F.lit(key)}
         )
         for table, key in NATURAL_IDS.items()
     )
+    # The filter reaches the scan, which skips all row groups and pages that hold no such null.
+    incomplete = {table: tables[table].where(lacks_required(table)) for table in REQUIRED_COLUMNS}
     tests = {
-        "not_null": (null_counts(tables), "null_rows"),
+        "not_null": (null_counts(incomplete), "null_rows"),
         "unique": (repeats, "row_count"),
         "relationship": (orphans(tables), "orphan_rows"),
     }
