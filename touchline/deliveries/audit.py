@@ -15,8 +15,15 @@ def count_file_records(files: DataFrame) -> DataFrame:
 
 
 def count_chunk_records(chunks: DataFrame) -> DataFrame:
-    """The `record_count` of each chunk; null for a file without a header."""
-    count = F.when(F.col("header").isNotNull(), F.size("records"))
+    """Each file's `record_count`, in one or more parts; null for a file without a header.
+
+    Chunks from a folder were counted as they were read, so their records are not read again.
+    """
+    size = F.size("records")
+    if "file_records" in chunks.columns:
+        size = F.col("file_records")
+        chunks = chunks.where(size.isNotNull())
+    count = F.when(F.col("header").isNotNull(), size)
     return chunks.select("delivery_id", "file_name", count.alias("record_count"))
 
 

@@ -19,10 +19,13 @@ from touchline.session import defaults, listing_settings
 from touchline.sources.arrivals import watcher
 from touchline.sources.csv_records import RECORDS_PER_CHUNK, assemble_records, read_lines
 from touchline.sources.files import all_files, make_folder, qualified
-from touchline.sources.scratch import materialize
 
 REQUIRED_FILES = tuple(f"{table}.csv" for table in RAW_TABLES)
 
+# Spark counts 4 MB for opening a file, so a task gets only a few small ones. Here every task also
+# calls Python and leaves a scratch file that later steps open again, which costs far more.
+PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def required(files: DataFrame) -> DataFrame:
     """The files that hold one of the raw tables."""
@@ -86,11 +89,16 @@ def folder_lines(
 
 
 def folder_chunks(lines: DataFrame) -> DataFrame:
-    """The chunks of the files from `folder_lines`, with their `delivery_id` and `file_name`."""
-    found, chunks = assemble_records(lines)
+    """The chunks of the files from `folder_lines`, with their `delivery_id` and `file_name`.
+
+    One chunk of each file has the number of records in the whole file, as `file_records`.
+    """
+    with defaults(lines.sparkSession, PACK_SMALL_FILES):
+        found, chunks = assemble_records(lines)
     # Stored headers compress so well that Spark would broadcast them, however many files there are.
-    headers = materialize(found.select("path", "header")).hint("shuffle_hash")
-    return lookup(chunks, headers, "path").select(*file_identity(), "header", "records")
+    headers = found.select("path", *file_identity(), "header").hint("shuffle_hash")
+    described = lookup(chunks, headers, "path")
+    return described.select("delivery_id", "file_name", "header", "records", "file_records")
 
 
 def file_identity() -> list[Column]:

@@ -29,7 +29,7 @@ def check_records(chunks: DataFrame) -> DataFrame:
     A record is at fault if it has a quote that is never closed, more fields than its header, or
     text in an integer column.
     """
-    file_columns = chunks.drop("header", "records").columns
+    file_columns = chunks.drop("header", "records", "file_records").columns
     field = "get(fields, c.position)"
     is_bad = f"{integer_sql(field)} IS NULL AND {value_sql(field)} IS NOT NULL"
     first_bad = F.expr(f"get(filter(integers, c -> {is_bad}), 0)")

@@ -32,6 +32,8 @@ def refresh_from_folder(
         audit = warehouse.read(BRONZE, AUDIT)
         complete = matching(chunks, audit.where("loadable"), "delivery_id")
         with cached(check_records(complete)) as checked:
+            # One write fills the cache first. Writes that begin together would each run that stage.
+            warehouse.replace(BRONZE, QUARANTINE, rejected(checked), run)
             tables = {table: accepted(checked, table) for table in RAW_TABLES}
-            refresh({**tables, QUARANTINE: rejected(checked)}, warehouse, rules, run)
+            refresh(tables, warehouse, rules, run)
     return audit.where(F.col("status") != "present").select("delivery_id", "file_name", "status")

@@ -7,7 +7,7 @@ other text is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -34,10 +34,13 @@ _PLACE = {"path": pa.string(), "block": pa.int64(), "starts_quoted": pa.bool_()}
 _READING = pa.schema(
     _PLACE
     | {"records": pa.list_(_BYTES), "head": _BYTES, "first": _BYTES, "tail": _BYTES}
-    | {"overflows": pa.bool_()}
+    | {"overflows": pa.bool_(), "inner_records": pa.int64()}
 )
+# The `records` at a block's edges. The last row of a file also describes the file as a whole.
 _SETTLED = pa.schema(
-    _PLACE | {"records": pa.list_(_BYTES), "header": _BYTES, "unclosed": pa.bool_()}
+    _PLACE
+    | {"records": pa.list_(_BYTES), "header": _BYTES, "unclosed": pa.bool_()}
+    | {"file_records": pa.int64()}
 )
 
 
@@ -54,7 +57,8 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From `read_lines`, a row per file and the chunks of the `records` after its header.
 
     A file has a `path`, a `header` (null if it has only empty lines), and whether its last record
-    is `unclosed`. Each file has at least one chunk, if only an empty one.
+    is `unclosed`. Each file has at least one chunk, if only an empty one. In exactly one of them
+    `file_records` is not null, and counts the records of them all.
     """
     line = F.col("line")
     marked = lines.select(
@@ -76,24 +80,28 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     holds = F.coalesce(F.col("starts_quoted") == F.col("quoted").isNotNull(), F.lit(True))
     inner = readings.where(~is_edge).join(quoted, ["path", "block"], "left").where(holds)
     chunk = [from_uri("path").alias("path"), F.col("records").cast("array<string>")]
-    found = settled.groupBy(from_uri("path").alias("path")).agg(
-        split_fields(F.max("header").cast("string")).alias("header"),
-        F.bool_or("unclosed").alias("unclosed"),
+    found = settled.where(F.col("file_records").isNotNull()).select(
+        from_uri("path").alias("path"),
+        split_fields(F.col("header").cast("string")).alias("header"),
+        "unclosed",
     )
-    return found, inner.select(*chunk).unionByName(settled.select(*chunk))
+    outer = settled.select(*chunk, "file_records")
+    return found, inner.select(*chunk).unionByName(outer, allowMissingColumns=True)
 
 
 class _Reading:
     """One block under one premise.
 
     `head` is the end of a record from an earlier block, and `tail` the start of one that is still
-    open. The `first` whole record is also held back, as it may be the file's header.
+    open. The `first` whole record is also held back, as it may be the file's header. The others
+    are passed on, and counted as `inner_records`.
     """
 
     def __init__(self, starts_quoted: bool):
         self.starts_quoted, self.overflows = starts_quoted, False
         self.head = self.first = None
         self.tail = b"" if starts_quoted else None
+        self.inner_records = 0
 
     @property
     def state(self) -> tuple:
@@ -120,6 +128,7 @@ class _Reading:
         records = records.filter(pc.greater(pc.binary_length(records), 0))
         if len(records) and self.first is None:
             self.first, records = records[0].as_py(), records[1:]
+        self.inner_records += len(records)
         return records
 
 
@@ -160,10 +169,13 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = (edge for batch in batches for edge in batch.to_pylist())
     for path, of_file in groupby(edges, itemgetter("path")):
-        has_header = False
-        for block in _follow_file(path, of_file):
-            if block["records"] and not has_header:
-                block["header"], has_header = block["records"].pop(0), True
+        header, count = None, 0
+        for block, following in pairwise(chain(_follow_file(path, of_file), [None])):
+            if block["records"] and header is None:
+                header = block["records"].pop(0)
+            count += block["inner_records"] + len(block["records"])
+            if following is None:
+                block |= {"header": header, "file_records": count}
             yield pa.RecordBatch.from_pylist([block], _SETTLED)
 
 
@@ -183,4 +195,4 @@ def _follow_file(path: str, edges: Iterable[dict]) -> Iterator[dict]:
             raise ValueError(f"a quote in {path} is not closed within {MAX_QUOTED_BYTES} bytes")
         yield block | {"records": records, "unclosed": False}
     if pending is not None:
-        yield {"path": path, "records": [pending], "unclosed": True}
+        yield {"path": path, "records": [pending], "inner_records": 0, "unclosed": True}
