@@ -2,9 +2,13 @@
 
 from datetime import datetime
 
-from tests.support import final_plan, rows, table
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.support import counting_reads, final_plan, rows, table
 from touchline.deliveries.files import folder_chunks, folder_lines
-from touchline.streaming.ingest import CsvIngestStream
+from touchline.schemas import RAW_TABLES
+from touchline.streaming.ingest import FILES_SEEN, CsvIngestStream
 from touchline.streaming.replay import replay_files
 
 
@@ -26,3 +30,54 @@ def test_the_headers_of_files_are_not_broadcast(spark, tmp_path):
     plan = final_plan(folder_chunks(folder_lines(spark, str(tmp_path))))
     (with_headers,) = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
     assert "Broadcast" not in with_headers
+
+
+def arrive(job, inbox, delivery, **contents):
+    (inbox / delivery).mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (inbox / delivery / f"{name}.csv").write_text(content)
+    job.run(folder_lines(job.spark, str(inbox), streaming=True))
+
+
+def test_the_report_does_not_read_the_loaded_rows(spark, tmp_path):
+    job = CsvIngestStream(spark, f"{tmp_path}/job")
+    arrive(job, tmp_path / "in", "1", goals="key_id\n" + "1\n" * 5000)
+    with counting_reads(spark) as read:
+        assert ("goals", 1, 5000, 0) in rows(job.read())
+    assert read[0] < 50
+
+
+def test_small_files_of_a_batch_share_a_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "1"})
+    for delivery in range(40):
+        (tmp_path / f"in/{delivery}").mkdir(parents=True)
+        (tmp_path / f"in/{delivery}/goals.csv").write_text("key_id\n1\n")
+    job, tasks = CsvIngestStream(spark, f"{tmp_path}/job"), []
+    job.store = lambda batch, _: tasks.append(batch.rdd.getNumPartitions())
+    job.run(folder_lines(spark, f"{tmp_path}/in", streaming=True))
+    assert tasks == [1]
+
+
+def test_the_report_counts_odd_rows_of_finished_batches_once(
+    spark, tmp_path, monkeypatch, configure
+):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    job, inbox = CsvIngestStream(spark, f"{tmp_path}/job"), tmp_path / "in"
+    assert sorted(rows(job.read())) == [(name, 0, 0, 0) for name in sorted(RAW_TABLES)]
+    arrive(job, inbox, "0", players="")
+    assert rows(job.read(), "loaded_rows", "rejected_rows") == [(0, 0)] * len(RAW_TABLES)
+
+    # The null, repeated and faulty records are made up for the test.
+    arrive(job, inbox, "1", goals="key_id\nNA\n1\n1\n", matches="key_id\none\n")
+    others = [("matches", 1, 0, 1), ("players", 1, 0, 0), ("tournaments", 0, 0, 0)]
+    monkeypatch.setattr(job.tables[FILES_SEEN], "write", crash)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        arrive(job, inbox, "2", goals="key_id\n1\n")
+    assert sorted(rows(job.read())) == [("goals", 1, 3, 0), *others]
+
+    restarted = CsvIngestStream(spark, f"{tmp_path}/job")
+    arrive(restarted, inbox, "2")
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    assert sorted(rows(restarted.read())) == [("goals", 2, 4, 0), *others]

@@ -48,6 +48,11 @@ def listing_settings(spark: SparkSession, folder: str | None = None) -> dict[str
     return settings
 
 
+def copy_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further settings, which jobs in other threads do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves open."""

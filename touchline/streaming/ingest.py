@@ -2,22 +2,31 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.deliveries.files import file_identity, folder_chunks
+from touchline.deliveries.files import PACK_SMALL_FILES, file_identity, folder_chunks
 from touchline.deliveries.records import accepted, check_records, rejected
 from touchline.models.sides import sums
 from touchline.operators.actions import cached, run_all
 from touchline.operators.joins import union_all
-from touchline.schemas import RAW_TABLES
+from touchline.schemas import RAW_TABLES, SCHEMAS
+from touchline.session import copy_with, defaults
 from touchline.sources.arrivals import files_of_batch
 from touchline.sources.commits import CommitFolder
+from touchline.sources.files import literal
 from touchline.streaming.job import StreamJob
 
 QUARANTINE = "quarantine"
 FILES_SEEN = "files"
 
+# Only Spark's newer Parquet source can answer a count from the footers of the files.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class CsvIngestStream(StreamJob):
     """Appends each file from `deliveries.files.folder_lines` to its raw table, exactly once.
@@ -30,10 +39,16 @@ class CsvIngestStream(StreamJob):
         names = (*RAW_TABLES, QUARANTINE, FILES_SEEN)
         self.tables = {name: CommitFolder(spark, f"{folder}/{name}") for name in names}
 
+    def run(self, stream: DataFrame, interval: str | None = None, inbox: str | None = None) -> None:
+        # A batch's files are dealt to tasks before `store` gets it, in the stream's own session.
+        with defaults(stream.sparkSession, PACK_SMALL_FILES):
+            super().run(stream, interval, inbox)
+
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(check_records(folder_chunks(batch))) as checked:
+            # One write fills the cache first. Writes that begin together would each run that stage.
+            self.tables[QUARANTINE].write(rejected(checked), number)
             rows = {table: accepted(checked, table) for table in RAW_TABLES}
-            rows[QUARANTINE] = rejected(checked)
             writes = {name: partial(self.tables[name].write, rows[name], number) for name in rows}
             run_all(batch.sparkSession, writes, threads=len(writes))
         # The list of files comes last, and makes the batch visible in all tables at once.
@@ -42,25 +57,37 @@ class CsvIngestStream(StreamJob):
 
     def read_table(self, name: str) -> DataFrame:
         """The finished batches of a raw table, the quarantine or the list of files seen."""
-        finished = self.tables[FILES_SEEN].newest()
-        return self.tables[name].read_all(before=finished.number + 1 if finished else 0)
+        return self.tables[name].read_all(before=self._next_batch())
 
     def read(self) -> DataFrame:
         """Per raw table, the `files` seen and the rows loaded and rejected."""
-        of_file = F.substring_index("file_name", ".", 1)
-        counted_as = {
-            FILES_SEEN: (of_file, "files"),
-            QUARANTINE: (of_file, "rejected_rows"),
-            **{table: (F.lit(table), "loaded_rows") for table in RAW_TABLES},
-        }
+        of_file = F.substring_index("file_name", ".", 1).alias("table_name")
         counts = ["files", "loaded_rows", "rejected_rows"]
         nothing = self.spark.range(1).select(
             F.explode(F.lit(list(RAW_TABLES))).alias("table_name"),
             *[F.lit(0).alias(count) for count in counts],
         )
-        found = [
-            self.read_table(name).select(table.alias("table_name"), F.lit(1).alias(count))
-            for name, (table, count) in counted_as.items()
-            if self.tables[FILES_SEEN].newest()
-        ]
+        found = []
+        if before := self._next_batch():
+            found = [
+                self.read_table(FILES_SEEN).select(of_file, F.lit(1).alias("files")),
+                self.read_table(QUARANTINE).select(of_file, F.lit(1).alias("rejected_rows")),
+                self._loaded_rows(before),
+            ]
         return union_all([nothing, *found]).groupBy("table_name").agg(*sums(*counts))
+
+    def _next_batch(self) -> int:
+        finished = self.tables[FILES_SEEN].newest()
+        return finished.number + 1 if finished else 0
+
+    def _loaded_rows(self, before: int) -> DataFrame:
+        """The number of rows stored in each raw table `before` a batch. No row is read for it."""
+        counting = copy_with(self.spark, _FOOTER_COUNTS)
+
+        def size(table: str) -> DataFrame:
+            paths = [literal(commit.path) for commit in self.tables[table].commits(before)]
+            stored = counting.read.schema(SCHEMAS[table]).parquet(*paths)
+            return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("loaded_rows"))
+
+        sizes = [row.asDict() for row in union_all(map(size, RAW_TABLES)).collect()]
+        return self.spark.createDataFrame(pa.Table.from_pylist(sizes))
